@@ -1,0 +1,60 @@
+"""Sets of small integers, such as the days of a month, packed into 64-bit words.
+
+The union of such sets is ``bit_or``: it ignores overlaps and repeats, needs constant memory per group and is
+combined before the shuffle, so a key with billions of rows sends one row per task.
+"""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+# Two bits stay unused, so that a mask is a difference of two positive powers of two.
+WORD_BITS = 62
+
+
+def _power_of_two(exponent: Column) -> Column:
+    return F.call_function("shiftleft", F.lit(1).cast("long"), exponent)
+
+
+def span_mask(lo: Column, hi: Column, width: Column | int = WORD_BITS) -> Column:
+    """A word with bits ``lo`` to ``hi`` set, clipped to its first ``width`` bits. Needs ``lo <= hi + 1``."""
+
+    def clipped(position: Column) -> Column:
+        return F.least(F.greatest(position, F.lit(0)), F.lit(width))
+
+    return _power_of_two(clipped(hi + 1)) - _power_of_two(clipped(lo))
+
+
+def union_of_spans(lo: Column, hi: Column, width: int) -> Column:
+    """Aggregate: the positions below ``width`` that any row's span covers, as an array of words.
+
+    A reversed span, or one with a null end, covers nothing.
+    """
+    masks = (F.when(lo <= hi, span_mask(lo - base, hi - base)).otherwise(0) for base in range(0, width, WORD_BITS))
+    return F.array(*map(F.bit_or, masks))
+
+
+def as_flags(words: Column, width: int) -> Column:
+    """Spell an array of words out as ``width`` characters, '1' or '0', position 0 first."""
+    pieces = (F.rpad(F.reverse(F.bin(words[base // WORD_BITS])), WORD_BITS, "0") for base in range(0, width, WORD_BITS))
+    return F.substring(F.concat(*pieces), 1, width)
+
+
+def flag_at(flags: Column | str, position: Column | int) -> Column:
+    """Whether a flag string is set at a position; false outside it."""
+    position = F.lit(position)
+    return (position >= 0) & (F.substring(flags, position + 1, 1) == "1")
+
+
+def count_flags(flags: Column | str) -> Column:
+    """How many positions of a flag string are set."""
+    return F.length(F.replace(flags, F.lit("0")))
+
+
+def count_runs(flags: Column | str) -> Column:
+    """How many unbroken runs of set positions a flag string has."""
+    return F.regexp_count(flags, F.lit("1+"))
+
+
+def trailing_gap(flags: Column | str) -> Column:
+    """How many positions follow the last set one."""
+    return F.length(flags) - F.length(F.rtrim(flags, F.lit("0")))
