@@ -1,8 +1,8 @@
 """The reporting calendar, and integer axes over it.
 
 Days, weeks, months and quarters are numbered from the start of the calendar, so that interval logic is plain
-integer arithmetic. The calendar's length is also the bound that many plans lean on: however many rows a customer
-has, it has at most 5,479 days and 180 months.
+integer arithmetic. ``*_index`` numbers a date column and ``*_number`` a Python date. The calendar's length is also
+the bound that many plans lean on: however many rows a customer has, it has at most 5,479 days and 180 months.
 """
 
 from datetime import date, timedelta
@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 CALENDAR_START = date(2015, 1, 1)
 CALENDAR_END = date(2029, 12, 31)
+CALENDAR_YEARS = CALENDAR_END.year - CALENDAR_START.year + 1
+CALENDAR_MONTHS = CALENDAR_YEARS * 12
 FIRST_MONDAY = CALENDAR_START - timedelta(days=CALENDAR_START.weekday())
 
 # How a pooled period is written, such as 2023-11, 2023-Q4 or 2023.
@@ -38,9 +40,9 @@ def week_index(day: Column | str) -> Column:
     return F.floor(F.datediff(day, F.lit(FIRST_MONDAY)) / 7).cast("int")
 
 
-def week_start(index: Column) -> Column:
+def week_start(index: str) -> Column:
     """The Monday of a week index."""
-    return F.date_add(F.lit(FIRST_MONDAY), index * 7)
+    return F.date_add(F.lit(FIRST_MONDAY), F.col(index) * 7)
 
 
 def week_number(day: date) -> int:
@@ -50,7 +52,7 @@ def week_number(day: date) -> int:
 
 def month_index(day: Column | str) -> Column:
     """Months since the start of the calendar; negative before it."""
-    return (F.year(day) - CALENDAR_START.year) * 12 + F.month(day) - 1
+    return F.year(day) * 12 + F.month(day) - (CALENDAR_START.year * 12 + 1)
 
 
 def month_start(index: Column | str) -> Column:
@@ -58,6 +60,12 @@ def month_start(index: Column | str) -> Column:
     return F.add_months(F.lit(CALENDAR_START), index)
 
 
+def month_length(index: Column | str) -> Column:
+    """The days in a month of the calendar, looked up in a constant array because it is needed once per output row."""
+    lengths = ", ".join(str(month_end(number).day) for number in range(CALENDAR_MONTHS))
+    return F.get(F.expr(f"array({lengths})"), index)
+
+
 def month_number(day: date) -> int:
     """The month index of a Python date."""
     return (day.year - CALENDAR_START.year) * 12 + day.month - 1
@@ -69,16 +77,33 @@ def month_end(number: int) -> date:
     return date(CALENDAR_START.year + years, month + 1, 1) - timedelta(days=1)
 
 
-def last_whole_month(day: date) -> int:
-    """The index of the latest month that has ended by the end of ``day``."""
-    return month_number(day + timedelta(days=1)) - 1
+def quarter_index(day: Column | str) -> Column:
+    """Quarters since the start of the calendar."""
+    return F.year(day) * 4 + F.quarter(day) - (CALENDAR_START.year * 4 + 1)
+
+
+def on_calendar(day: date) -> date:
+    """Refuse a reporting date that lies outside the calendar."""
+    if not CALENDAR_START <= day <= CALENDAR_END:
+        raise ValueError(f"{day} is outside the reporting calendar, {CALENDAR_START} to {CALENDAR_END}")
+    return day
 
 
 def reporting_month(as_of: date) -> int:
-    """The month index of an as-of date, which has to lie on the calendar."""
-    if not CALENDAR_START <= as_of <= CALENDAR_END:
-        raise ValueError(f"{as_of} is outside the reporting calendar, {CALENDAR_START} to {CALENDAR_END}")
-    return month_number(as_of)
+    """The index of the month that holds an as-of date. Monthly reports count all its days, later ones too."""
+    return month_number(on_calendar(as_of))
+
+
+def last_whole_month(as_of: date) -> int:
+    """The index of the latest month that is over at the end of an as-of date."""
+    return month_number(on_calendar(as_of) + timedelta(days=1)) - 1
+
+
+def cutoff_month(cutoff: date) -> int:
+    """The month index of a model's cutoff day, which has to end its month."""
+    if month_end(reporting_month(cutoff)) != cutoff:
+        raise ValueError(f"a cutoff is the last day of a month, not {cutoff}")
+    return month_number(cutoff)
 
 
 def checked_grain(grain: str) -> str:

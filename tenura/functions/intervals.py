@@ -20,7 +20,7 @@ def merge_intervals(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
         intervals.groupBy(*keys, "lo")
         .agg(F.max("hi").alias("hi"))
         .withColumns({"previous_hi": F.max("hi").over(before), "final_hi": F.max("hi").over(whole)})
-        .where(F.col("previous_hi").isNull() | (F.col("lo") > F.col("previous_hi") + 1))
+        .where("previous_hi IS NULL OR lo > previous_hi + 1")
     )
     return run_starts.select(
         *keys,
@@ -32,25 +32,26 @@ def merge_intervals(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def each_step(first: Column | int, last: Column | int) -> Column:
-    """Generator: one row per integer from ``first`` to ``last``, and none where they are reversed or null."""
-    first, last = F.lit(first), F.lit(last)
-    return F.explode(F.when(first <= last, F.sequence(first, last)))
+def each_step(first: str | int, last: str | int) -> Column:
+    """Generator: one row per integer between two SQL expressions, and none where they are reversed or null."""
+    return F.expr(f"explode(if({first} <= {last}, sequence({first}, {last}), NULL))")
 
 
-def fill_gaps(counts: DataFrame, keys: Sequence[str], axis: str, last: Column | int) -> DataFrame:
-    """Make a series of counts dense, from each key's first point through ``last``, with zeros in the gaps.
+def fill_gaps(counts: DataFrame, keys: Sequence[str], axis: str, last: int | None = None) -> DataFrame:
+    """Make a series of counts dense, with zeros in the gaps, from each key's first point through ``last``.
 
-    ``counts`` holds one row per key and point; all its other columns are counts. Points after ``last`` go.
+    ``counts`` holds one row per key and point; all its other columns are counts. Points after ``last`` go. Without
+    ``last``, each series ends at its own last point.
     """
     measures = [name for name in counts.columns if name not in (*keys, axis)]
-    following = F.lead(axis).over(Window.partitionBy(*keys).orderBy(axis))
+    until = f"coalesce(next_point - 1, {axis})" if last is None else f"least(next_point - 1, {last})"
     return (
-        counts.withColumn("until", F.least(following - 1, F.lit(last)))
-        .withColumn("point", each_step(F.col(axis), F.col("until")))
-        .select(
-            *keys,
-            F.col("point").alias(axis),
-            *(F.when(F.col("point") == F.col(axis), F.col(name)).otherwise(0).alias(name) for name in measures),
-        )
+        counts.withColumn("next_point", F.lead(axis).over(Window.partitionBy(*keys).orderBy(axis)))
+        .withColumn("point", each_step(axis, until))
+        .selectExpr(*keys, f"point AS {axis}", *(f"if(point = {axis}, {name}, 0) AS {name}" for name in measures))
     )
+
+
+def running_total(change: Column | str, keys: Sequence[str], axis: str) -> Column:
+    """The level of a series at each point, from its changes. A series has at most one row per point of the axis."""
+    return F.sum(change).over(Window.partitionBy(*keys).orderBy(axis))

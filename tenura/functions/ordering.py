@@ -1,85 +1,74 @@
 """Window functions over groups of any size.
 
-A plain window sorts a whole group in one task. Here the rows are range-partitioned by group and order, which
-cuts a large group into consecutive slices. Windows run inside each slice, and the little that has to cross a cut
-is carried over by a join. Only a group that straddles a cut has anything to carry, so the carried table has fewer
-rows than there are partitions and is safe to broadcast.
+A plain window sorts a whole group in one task. Here each group is cut into consecutive slices. The window runs
+inside each slice, and one row per slice, its head, meets the group's other heads to learn what the earlier slices
+add. No task holds more than one slice of a group, or one row for each of its slices.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass, replace
-from typing import Self
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tenura.functions.rows import join_null_safe
-from tenura.sources.scratch import materialize
+_latest = partial(F.last, ignorenulls=True)
 
 
-@dataclass(frozen=True)
-class OrderedGroups:
-    """Rows in groups by ``keys``, each ordered by the column ``order``, which is unique in it. Nulls come first."""
+def minute_slice(instant: str) -> Column:
+    """Slices for groups ordered by a timestamp without zone: the clock minute. A year has 525,600 of them."""
+    return F.expr(f"unix_date(to_date({instant})) * 1440L + hour({instant}) * 60 + minute({instant})")
 
-    sliced: DataFrame
-    keys: tuple[str, ...]
-    order: str
 
-    @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: str) -> Self:
-        """Cut the groups into slices. The cuts come from a sample, so they are written down to keep them fixed."""
-        sliced = rows.repartitionByRange(*keys, order).withColumn("slice", F.spark_partition_id())
-        return cls(materialize(sliced), tuple(keys), order)
+@dataclass(frozen=True)
+class SlicedWindow:
+    """Groups by ``keys``, each in the order of the columns ``order``, which leave no ties. Nulls come first.
 
-    @property
-    def rows(self) -> DataFrame:
-        """The rows, with the columns added so far."""
-        return self.sliced.drop("slice")
+    The rows need a column ``slice`` that never falls along that order.
+    """
 
-    def where(self, condition: Column) -> Self:
-        """Keep some rows; later steps see only those."""
-        return replace(self, sliced=self.sliced.where(condition))
+    keys: Sequence[str]
+    order: Sequence[str]
 
-    def with_previous(self, name: str, value: Column) -> Self:
+    def with_previous(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
         """Add the nearest non-null ``value`` among the group's earlier rows."""
-        return self._with_nearest(name, value, ascending=True)
+        return self._scan(rows, name, value, _latest, F.coalesce("inside", "outside"), F.asc)
 
-    def with_next(self, name: str, value: Column) -> Self:
+    def with_next(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
         """Add the nearest non-null ``value`` among the group's later rows."""
-        return self._with_nearest(name, value, ascending=False)
-
-    def with_count(self, name: str, condition: Column) -> Self:
-        """Add the number of the group's rows, up to and including this one, that meet ``condition``."""
-        within, across = self._windows(ascending=True)
-        joined = self._carry(F.count_if(condition), F.sum("summary").over(_earlier(across)))
-        count = F.count_if(condition).over(within) + F.coalesce("carried", F.lit(0))
-        return replace(self, sliced=joined.withColumn(name, count).drop("carried"))
-
-    def _with_nearest(self, name: str, value: Column, ascending: bool) -> Self:
-        within, across = self._windows(ascending)
-        outermost = F.max if ascending else F.min
-        summary = outermost(F.when(value.isNotNull(), F.struct(self.order, value.alias("nearest"))))["nearest"]
-        joined = self._carry(summary, F.last("summary", ignorenulls=True).over(_earlier(across)))
-        nearest = F.coalesce(F.last(value, ignorenulls=True).over(_earlier(within)), "carried")
-        return replace(self, sliced=joined.withColumn(name, nearest).drop("carried"))
-
-    def _windows(self, ascending: bool) -> tuple[WindowSpec, WindowSpec]:
-        direction = F.asc if ascending else F.desc
+        return self._scan(rows, name, value, _latest, F.coalesce("inside", "outside"), F.desc)
+
+    def with_row_number(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add the row's position in its group, from 1."""
+        position = F.expr("1 + coalesce(inside, 0) + coalesce(outside, 0)")
+        return self._scan(rows, name, F.lit(1), F.sum, position, F.asc)
+
+    def _scan(
+        self,
+        rows: DataFrame,
+        name: str,
+        value: Column,
+        aggregate: Callable[[Column | str], Column],
+        result: Column,
+        direction: Callable[[str], Column],
+    ) -> DataFrame:
+        """Aggregate ``value`` over the preceding rows ``inside`` and ``outside`` the slice, and combine the two."""
+        preceding = (Window.unboundedPreceding, -1)
+        everything = (Window.unboundedPreceding, Window.unboundedFollowing)
+        in_slice = Window.partitionBy(*self.keys, "slice").orderBy(*map(direction, self.order))
+        # Rows that are no heads stay in their slices and pass through.
+        among_heads = Window.partitionBy(*self.keys, "is_head", F.expr("if(is_head, NULL, slice)"))
+        earlier_heads = among_heads.orderBy(direction("slice")).rowsBetween(*preceding)
         return (
-            Window.partitionBy(*self.keys, "slice").orderBy(direction(self.order)),
-            Window.partitionBy(*self.keys).orderBy(direction("slice")),
+            rows.withColumns(
+                {
+                    "inside": aggregate(value).over(in_slice.rowsBetween(*preceding)),
+                    "whole_slice": aggregate(value).over(in_slice.rowsBetween(*everything)),
+                    "is_head": F.row_number().over(in_slice) == 1,
+                }
+            )
+            .withColumn("outside", aggregate("whole_slice").over(earlier_heads))
+            .withColumn("outside", F.first("outside").over(in_slice))
+            .withColumn(name, result)
+            .drop("inside", "whole_slice", "is_head", "outside")
         )
-
-    def _carry(self, summary: Column, carried: Column) -> DataFrame:
-        slice_keys = [*self.keys, "slice"]
-        carries = (
-            self.sliced.groupBy(*slice_keys)
-            .agg(summary.alias("summary"))
-            .select(*slice_keys, carried.alias("carried"))
-            .where(F.col("carried").isNotNull())
-        )
-        return join_null_safe(self.sliced, F.broadcast(carries), slice_keys, "left")
-
-
-def _earlier(window: WindowSpec) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, -1)

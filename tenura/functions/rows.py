@@ -1,28 +1,28 @@
-"""Working with repeated rows, null keys and summaries that have to be small."""
+"""Working with repeated rows, null keys and small local results."""
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-# The most copies of one row that a single task writes out.
+# The most copies of one row that travel to a task together.
 COPIES_PER_PIECE = 10_000
 
 
 def count_copies(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per distinct combination, nulls being equal, with its number of ``copies``."""
-    return rows.groupBy(*columns).agg(F.count("*").alias("copies"))
+    return rows.groupBy(*columns).agg(F.expr("count(*) AS copies"))
 
 
 def expand_copies(counted: DataFrame, spread_by: Sequence[str]) -> DataFrame:
     """Repeat each row ``copies`` times. A huge group of copies is cut into pieces that go to different tasks."""
-    last_copy = F.col("copies") - 1
-    piece = F.col("piece")
     return (
-        counted.withColumn("piece", F.explode(F.sequence(F.lit(0), last_copy, F.lit(COPIES_PER_PIECE))))
+        counted.selectExpr("*", f"explode(sequence(1, copies, {COPIES_PER_PIECE})) AS piece")
         .repartition(*spread_by, "piece")
-        .withColumn("copy", F.explode(F.sequence(piece, F.least(piece + COPIES_PER_PIECE - 1, last_copy))))
+        .selectExpr("*", f"explode(sequence(piece, least(piece + {COPIES_PER_PIECE - 1}, copies))) AS copy")
         .drop("copies", "piece", "copy")
     )
 
@@ -32,17 +32,29 @@ def join_null_safe(
 ) -> DataFrame:
     """Equi-join on which null matches null. The keys come from the left side."""
     renamed = {key: f"right_{key}" for key in keys}
-    terms = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
+    terms = [F.expr(f"{key} <=> {other}") for key, other in renamed.items()]
     if condition is not None:
         terms.append(condition)
     return left.join(right.withColumnsRenamed(renamed), terms, how).drop(*renamed.values())
 
 
+def touched_by(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The stored rows whose key occurs in a batch. For a small batch the stored table is scanned, not shuffled."""
+    return join_null_safe(stored, batch.select(*keys).distinct(), keys, "semi")
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name; a column that a frame lacks is null."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
 
 
-def no_rows(spark: SparkSession, schema: str) -> DataFrame:
-    """An empty frame that the optimiser knows to be empty, so that joins against it fall away."""
-    return spark.range(1).select(F.lit(None).cast(f"struct<{schema}>").alias("row")).select("row.*").limit(0)
+def sums(columns: Iterable[str]) -> list[Column]:
+    """Aggregates that add up partial counts under their own names."""
+    return [F.expr(f"sum({name}) AS {name}") for name in columns]
+
+
+def local_frame(spark: SparkSession, rows: Sequence[Sequence[object]], schema: str) -> DataFrame:
+    """A frame of a few Python rows. Going through Arrow makes it a constant of the plan, with a known size."""
+    fields = StructType.fromDDL(schema)
+    columns = {name: [row[position] for row in rows] for position, name in enumerate(fields.names)}
+    return spark.createDataFrame(pa.table(columns), fields)

@@ -1,4 +1,11 @@
-"""CSV in and out: loading a delivered export into the raw tables, and handing results to other tools."""
+"""CSV in and out: loading a delivered export into the raw tables, and handing results to other tools.
+
+An export is a folder named for its date that holds ``customers.csv``, ``activity.csv`` and ``acq_orders.csv``. Each
+is a file, or a folder of chunks with a header each. Partition-style names are understood as well::
+
+    deliveries/2024-08-09/activity.csv
+    deliveries/export_date=2024-08-16/file_name=activity.csv/chunk-0001.csv
+"""
 
 import logging
 from datetime import date
@@ -9,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tenura.functions.csv_records import type_records
+from tenura.functions.rows import union_all
 from tenura.sources.files import Location
 from tenura.sources.schemas import RAW_TABLES
 from tenura.sources.warehouse import Warehouse
@@ -18,95 +26,99 @@ log = logging.getLogger(__name__)
 # Up to this many files, their header positions (eight bytes each) are broadcast rather than shuffled against.
 MAX_BROADCAST_HEADERS = 1_000_000
 
+_EXPORT_FOLDERS = "{,export_date=}[0-9][0-9][0-9][0-9]-[0-9][0-9]-[0-9][0-9]"
+
 
 class BadFileError(ValueError):
     """A file of an export is missing or holds a bad line."""
 
 
+class Export(NamedTuple):
+    """One full delivery of the three files."""
+
+    export_date: date
+    folder: str
+
+
 class FileLoad(NamedTuple):
-    """What became of one file of an export: 'loaded', 'failed' or 'skipped', and the rows its table now holds."""
+    """What became of one file of an export ('loaded', 'failed' or 'skipped'), and what its table holds now."""
 
+    export_date: date
     table_name: str
     status: str
     table_rows: int | None
+    loaded_from: date | None
+
+
+def find_exports(spark: SparkSession, deliveries: str) -> list[Export]:
+    """The exports in a folder, oldest first."""
+    folders = Location(spark, deliveries).find(_EXPORT_FOLDERS)
+    return sorted(Export(date.fromisoformat(folder[-len("yyyy-MM-dd") :]), folder) for folder in folders)
 
 
-def read_records(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """Read a CSV file, or a folder of chunks with a header each, with the table's declared schema.
+def read_records(spark: SparkSession, export: Export, table: str) -> DataFrame:
+    """Read one file of an export with its table's declared schema, binding fields by position.
 
     Large files are split between tasks. The result holds the typed columns, ``line_text`` and the ``reason`` why
     a line is bad. A header is the first line of a file whatever it says, so one in mid-file is a bad line.
     """
-    files = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
+    paths = (f"{export.folder}/{table}.csv", f"{export.folder}/file_name={table}.csv")
+    path = next((path for path in paths if Location(spark, path).exists()), None)
+    files = path and spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
+    if not files or not (file_count := len(files.inputFiles())):
+        raise BadFileError(f"{table}.csv of {export.export_date} is missing")
     lines = files.select(
         F.regexp_replace("value", r"\r\z", "").alias("line_text"),
         F.monotonically_increasing_id().alias("position"),
-        F.col("_metadata.file_path").alias("file"),
-        (F.col("_metadata.file_block_start") == 0).alias("in_first_split"),
+        F.expr("_metadata.file_path AS file"),
+        F.expr("_metadata.file_block_start = 0 AS in_first_split"),
     )
     headers = lines.where("in_first_split").groupBy("file").agg(F.min("position").alias("position")).select("position")
-    if len(files.inputFiles()) <= MAX_BROADCAST_HEADERS:
+    if file_count <= MAX_BROADCAST_HEADERS:
         headers = F.broadcast(headers)
-    records = lines.join(headers, "position", "anti").select("line_text").where(F.col("line_text") != "")
+    records = lines.join(headers, "position", "anti").select("line_text").where("line_text <> ''")
     return type_records(records, RAW_TABLES[table])
 
 
-def load_file(folder: str, table: str, raw: Warehouse) -> None:
-    """Replace a raw table by ``<folder>/<table>.csv``, or raise ``BadFileError`` and leave it as it was."""
-    paths = (f"{folder}/{table}.csv", f"{folder}/file_name={table}.csv")
-    path = next((path for path in paths if Location(raw.spark, path).exists()), None)
-    if path is None:
-        raise BadFileError(f"{paths[0]} is missing")
+def is_loadable(spark: SparkSession, export: Export) -> bool:
+    """Whether an export has all three files and no bad line. Reading stops at the first bad one."""
+    try:
+        reasons = union_all(read_records(spark, export, table).select("reason") for table in RAW_TABLES)
+    except BadFileError:
+        return False
+    return reasons.where("reason IS NOT NULL").isEmpty()
+
+
+def load_file(export: Export, table: str, raw: Warehouse) -> None:
+    """Replace a raw table by its file in one pass, or raise ``BadFileError`` and leave the table as it was."""
     seen = Observation()
-    records = read_records(raw.spark, path, table).observe(seen, F.count("reason").alias("bad_lines"))
+    records = read_records(raw.spark, export, table).observe(seen, F.count("reason").alias("bad_lines"))
 
     def refuse_bad_lines() -> None:
         if bad_lines := seen.get["bad_lines"]:
-            raise BadFileError(f"{path} has {bad_lines} bad lines")
+            raise BadFileError(f"{table}.csv of {export.export_date} has {bad_lines} bad lines")
 
-    raw.replace(table, records.select(*RAW_TABLES[table]), verify=refuse_bad_lines)
+    raw.replace(table, records.select(*RAW_TABLES[table]), as_of=export.export_date, verify=refuse_bad_lines)
 
 
-def load_export(folder: str, raw: Warehouse) -> list[FileLoad]:
+def load_export(export: Export, raw: Warehouse) -> list[FileLoad]:
     """Load the three files of an export in order. The first that fails ends the load, and the rest are skipped."""
     statuses = dict.fromkeys(RAW_TABLES, "skipped")
     for table in RAW_TABLES:
         try:
-            load_file(folder, table, raw)
+            load_file(export, table, raw)
         except BadFileError as error:
             log.warning("%s is unchanged: %s", table, error)
             statuses[table] = "failed"
             break
         statuses[table] = "loaded"
+    rows = {table: raw.read(table).count() for table in RAW_TABLES if raw.has(table)}
     return [
-        FileLoad(table, status, raw.read(table).count() if raw.has(table) else None)
+        FileLoad(export.export_date, table, status, rows.get(table), raw.as_of(table))
         for table, status in statuses.items()
     ]
 
 
-def unpack_exports(lines: DataFrame, folder: str) -> dict[date, str]:
-    """Turn an archive of delivered lines back into CSV files, and return each export's folder in date order.
-
-    Chunks are packed into at most one piece per shuffle partition and file, each with one header line, so that
-    neither tiny chunks nor a huge one decide the size of the files.
-    """
-    pieces = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    place = ["export_date", "file_name", "piece"]
-    is_record = F.col("line_no") != 1
-    known = lines.where(F.col("file_name").isin([f"{table}.csv" for table in RAW_TABLES])).withColumn(
-        "piece", F.pmod(F.xxhash64("chunk_id", F.shiftright("line_no", 16)), F.lit(pieces))
-    )
-    records = known.where(is_record).select(*place, F.lit(True).alias("is_record"), "line_text")
-    headers = known.groupBy(*place).agg(
-        F.lit(False).alias("is_record"),
-        F.coalesce(F.min(F.when(~is_record, F.col("line_text"))), F.lit("")).alias("line_text"),
-    )
-    in_order = records.unionByName(headers).repartition(*place).sortWithinPartitions(*place, "is_record")
-    in_order.drop("is_record").write.option("maxRecordsPerFile", 0).partitionBy(*place).text(folder)
-    days = sorted(row.export_date for row in lines.select("export_date").distinct().collect())
-    return {day: f"{folder}/export_date={day}" for day in days}
-
-
 def write_csv(rows: DataFrame, folder: str) -> None:
     """Write a new folder of CSV files with headers, keeping every text exactly as it is."""
     rows.write.csv(folder, header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
@@ -114,7 +126,7 @@ def write_csv(rows: DataFrame, folder: str) -> None:
 
 def read_csv(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """Read back what ``write_csv`` wrote. An unquoted empty field is null, and a quoted one the empty text."""
-    # Spark reads any text equal to nullValue as null, and its default for that is the empty text.
+    # Spark reads any text equal to nullValue as null, and its default is the empty text. U+FFFF is no character.
     return spark.read.csv(
         folder, schema, header=True, escape='"', multiLine=True, lineSep="\n", nullValue="￿", mode="FAILFAST"
     )

@@ -1,4 +1,4 @@
-"""Declared schemas of the input tables. Nothing is inferred, and every column may be null."""
+"""Declared schemas of the input tables, and the names of the built ones. Every input column may be null."""
 
 COUNTRY = "customer_country"
 CATEGORY = "taxonomy_business_category_group"
@@ -41,6 +41,15 @@ INPUT_TABLES = {
 }
 
 ACTIVITY_COLUMNS = tuple(_ACTIVITY)
+# One subscription id under two customers makes two subscriptions.
+SUBSCRIPTION_KEY = ("customer_id", "subscription_id")
+PERIOD_KEY = (*SUBSCRIPTION_KEY, "subscription_period_start_date")
+
+RAW_NAMESPACE = "raw"
+PERIOD_FACT = "fct_customer_subscription_period"
+CUSTOMER_DIMENSION = "dim_customer"
+DATE_DIMENSION = "dim_date"
+MONTHLY_FACT = "fct_customer_monthly_activity"
 
 
 def schema_of(table: str) -> str:

@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,14 +28,27 @@ def scratch_folder(spark: SparkSession) -> OwnFolder:
     return folder
 
 
-def materialize(rows: DataFrame, folder: OwnFolder | None = None) -> DataFrame:
+def materialize(rows: DataFrame) -> DataFrame:
     """Write rows to scratch space and read them back.
 
     This cuts the lineage in a way that survives the loss of any executor. It also tells the planner the rows'
     true size: as a join side they are broadcast if they are small, and otherwise shuffled straight from the scan,
     which is the shape in which adaptive execution can split a hot key.
     """
-    spark = rows.sparkSession
-    path = f"{(folder or scratch_folder(spark)).path}/rows"
+    return _round_trip(rows.sparkSession, rows, scratch_folder(rows.sparkSession))
+
+
+@contextmanager
+def materialized(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
+    """Like ``materialize``, but read back through ``spark`` and removed at the end of the block."""
+    folder = scratch_folder(spark)
+    try:
+        yield _round_trip(spark, rows, folder)
+    finally:
+        folder.remove()
+
+
+def _round_trip(spark: SparkSession, rows: DataFrame, folder: OwnFolder) -> DataFrame:
+    path = f"{folder.path}/rows"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

@@ -1,34 +1,37 @@
-"""Stored tables: folders of Parquet that change wholly or not at all.
+"""Stored tables: folders of plain Parquet that change wholly or not at all.
 
-Every write goes to a new numbered folder and counts only once its manifest is there::
+Spark's overwrite deletes a table before it writes the new one, so a failure leaves nothing. Here every write goes
+to a new numbered folder and counts only once its manifest is there::
 
     dim_customer/000001-whole-/          superseded
     dim_customer/000002-whole-/          the table
     dim_customer/000003-part-2024-09/    rows appended or upserted by the batch '2024-09'
     dim_customer/000004-part-2024-10/    no manifest: a write that stopped, which readers ignore
 
-Nothing is overwritten, so a stop at any moment leaves the last complete table readable. A table has one writer
-at a time. A run removes only folders that it wrote itself; ``superseded`` lists what earlier runs left behind.
+A table has one writer at a time. A run removes only folders that it wrote itself; ``superseded`` lists what earlier
+runs left behind.
 """
 
 import json
 import re
 from collections.abc import Callable, Sequence
-from typing import NamedTuple, Self
+from datetime import date
+from typing import Any, NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tenura.functions.rows import join_null_safe, no_rows, union_all
+from tenura.functions.rows import join_null_safe, local_frame, union_all
 from tenura.sources.files import Location, OwnFolder
 from tenura.sources.scratch import scratch_folder
 
 MANIFEST = "_manifest.json"
-# Upserts are folded into a whole table after this many, which bounds the work of a read.
-MAX_PENDING_UPSERTS = 16
+# A table is compacted into one folder after this many batches, which bounds the work of a read.
+MAX_UPSERTS = 16
+MAX_APPENDS = 256
 
-_FOLDER_NAME = re.compile(r"/(\d{6,})-(whole|part)-([\w.-]*)$")
+_FOLDER_NAME = re.compile(r"/(\d{6,})-(whole|part|compacted)-([\w.-]*)$")
 
 
 class _Write(NamedTuple):
@@ -51,9 +54,19 @@ class Warehouse:
         Location(self.spark, f"{self.root}/{name}").make_folder()
         return type(self)(self.spark, f"{self.root}/{name}")
 
-    def has(self, table: str, batch: str | None = None) -> bool:
-        """Whether the table was ever written, or was written by the given batch."""
-        return any(batch in (None, write.batch) for write in self._complete(table))
+    def has(self, table: str) -> bool:
+        """Whether the table was ever written."""
+        return bool(self._current(table))
+
+    def batches(self, table: str) -> list[str]:
+        """The batches applied since the table was last replaced. Those before the last compaction may be missing."""
+        return [write.batch for write in self._since(table, "whole") if write.kind == "part"]
+
+    def as_of(self, table: str) -> date | None:
+        """The date that the table's content stands for, if its last write named one."""
+        writes = self._current(table)
+        day = self._manifest(writes[-1])["as_of"] if writes else None
+        return day and date.fromisoformat(day)
 
     def read(self, table: str, default_schema: str | None = None) -> DataFrame:
         """The table's rows. One that was never written is an error, or empty if ``default_schema`` is given."""
@@ -61,78 +74,87 @@ class Warehouse:
         if not writes:
             if default_schema is None:
                 raise FileNotFoundError(f"no table {table} in {self.root}")
-            return no_rows(self.spark, default_schema)
-        schema, key = self._describe(writes[-1])
-        if not key or len(writes) == 1:
-            return self._scan(writes, schema)
-        numbered = [self._scan([write], schema).withColumn("write", F.lit(write.number)) for write in writes]
+            return local_frame(self.spark, [], default_schema)
+        key = self._manifest(writes[-1])["key"] if len(writes) > 1 else None
+        if not key:
+            return self._scan(writes)
+        numbered = [self._scan([write]).withColumn("write", F.lit(write.number)) for write in writes]
         latest = union_all(numbered[1:]).groupBy(*key).agg(F.max("write").alias("latest"))
-        return join_null_safe(union_all(numbered), latest, key, "anti", F.col("write") < F.col("latest")).drop("write")
+        return join_null_safe(union_all(numbered), latest, key, "anti", F.expr("write < latest")).drop("write")
+
+    def read_base(self, table: str) -> DataFrame:
+        """The table as it was last replaced, before any batch."""
+        return self._scan(self._since(table, "whole")[:1])
 
     def read_batch(self, table: str, batch: str) -> DataFrame:
         """The rows that one batch wrote."""
-        (write,) = (write for write in self._complete(table) if write.batch == batch)
-        return self._scan([write], self._describe(write)[0])
+        return self._scan([write for write in self._since(table, "whole") if write.batch == batch])
 
     def replace(
         self,
         table: str,
         rows: DataFrame,
         *,
-        batch: str = "",
+        as_of: date | None = None,
         partition_by: Sequence[str] = (),
         verify: Callable[[], None] | None = None,
     ) -> DataFrame:
         """Make ``rows`` the whole table and return it as stored.
 
-        ``verify`` runs once the files are written; if it raises, the table stays as it was. The version just
-        replaced is kept for readers that are still on it, and this run's older ones are removed.
+        ``verify`` runs once the files are written; if it raises, the table stays as it was.
         """
-        replaced = self._current(table)
-        self._write(table, rows, "whole", batch, partition_by=partition_by, verify=verify)
-        if replaced:
-            self._remove_own(lambda name, number: name == table and number < replaced[0].number)
+        self._write(table, rows, "whole-", as_of, partition_by=partition_by, verify=verify)
         return self.read(table)
 
-    def append(self, table: str, rows: DataFrame, batch: str) -> None:
-        """Add rows, unless this batch has added its rows already."""
-        self._write(table, rows, "part", batch)
+    def append(self, table: str, rows: DataFrame, batch: str, *, as_of: date | None = None) -> None:
+        """Add rows, unless this batch has been applied already."""
+        self._add_part(table, rows, (), batch, as_of, MAX_APPENDS)
 
-    def upsert(self, table: str, rows: DataFrame, key: Sequence[str], batch: str = "") -> None:
-        """Let ``rows`` take the place of all stored rows with the same key, nulls being equal.
+    def upsert(self, table: str, rows: DataFrame, key: Sequence[str], batch: str, *, as_of: date | None = None) -> None:
+        """Let ``rows`` replace all stored rows with the same key, unless this batch has been applied already.
 
-        Only the given rows are written. A named batch is applied once.
+        Nulls in the key are equal. Only the given rows are written; readers prefer them to the older ones.
         """
-        self._write(table, rows, "part", batch, key=key)
-        if len(self._current(table)) > MAX_PENDING_UPSERTS:
-            self.replace(table, self.read(table))
+        self._add_part(table, rows, key, batch, as_of, MAX_UPSERTS)
 
     def superseded(self, table: str) -> list[str]:
-        """Folders that are no longer part of the table and can be left to the storage's retention policy."""
+        """The folders from before the table was last replaced. They are no part of it and safe to delete."""
+        base = min((write.number for write in self._since(table, "whole")), default=0)
+        return [write.path for write in self._find(table, "") if write.number < base]
+
+    def purge(self, table: str) -> list[str]:
+        """Remove the superseded folders that were written through this object, and return the other ones."""
+        superseded = self.superseded(table)
+        self._remove_own(table, [write for write in self._find(table, "") if write.path in superseded])
+        return self.superseded(table)
+
+    def _add_part(
+        self, table: str, rows: DataFrame, key: Sequence[str], batch: str, as_of: date | None, most: int
+    ) -> None:
+        if not re.fullmatch(r"[\w.-]+", batch):
+            raise ValueError(f"a batch name holds only letters, digits, '.', '_' and '-', not {batch!r}")
+        if batch in self.batches(table):
+            return
+        self._write(table, rows, f"part-{batch}", as_of, key=key)
         current = self._current(table)
-        newest = current[-1].number if current else 0
-        return [write.path for write in self._find(table, "") if write.number < newest and write not in current]
-
-    def discard(self) -> None:
-        """Remove everything that was written through this object."""
-        self._remove_own(lambda name, number: True)
+        if len(current) > most:
+            self._write(table, self.read(table), "compacted-", as_of)
+            # The folders just compacted stay for readers that are still on them, and so does the base.
+            older = [write for write in self._since(table, "whole") if write.number < current[0].number]
+            self._remove_own(table, [write for write in older if write.kind != "whole"])
 
     def _write(
         self,
         table: str,
         rows: DataFrame,
-        kind: str,
-        batch: str,
+        label: str,
+        as_of: date | None,
         key: Sequence[str] = (),
         partition_by: Sequence[str] = (),
         verify: Callable[[], None] | None = None,
     ) -> None:
-        if batch and self.has(table, batch):
-            return
         number = max((write.number for write in self._find(table, "")), default=0) + 1
-        folder = OwnFolder(self.spark, f"{self.root}/{table}/{number:06d}-{kind}-{batch}")
-        if not _FOLDER_NAME.search(folder.path):
-            raise ValueError(f"a batch name holds only letters, digits, '.', '_' and '-', not {batch!r}")
+        folder = OwnFolder(self.spark, f"{self.root}/{table}/{number:06d}-{label}")
         try:
             rows.write.partitionBy(*partition_by).parquet(folder.path)
             if verify:
@@ -141,29 +163,31 @@ class Warehouse:
             folder.remove()
             raise
         self._own[table, number] = folder
-        manifest = {"schema": rows.schema.jsonValue(), "key": list(key)}
+        manifest = {"schema": rows.schema.jsonValue(), "key": list(key), "as_of": as_of and as_of.isoformat()}
         Location(self.spark, f"{folder.path}/{MANIFEST}").publish_text(json.dumps(manifest))
 
-    def _remove_own(self, chosen: Callable[[str, int], bool]) -> None:
-        for written in [written for written in list(self._own) if chosen(*written)]:
-            self._own.pop(written).remove()
+    def _remove_own(self, table: str, writes: Sequence[_Write]) -> None:
+        for write in writes:
+            if folder := self._own.pop((table, write.number), None):
+                folder.remove()
 
     def _find(self, table: str, suffix: str) -> list[_Write]:
         paths = (path.removesuffix(suffix) for path in Location(self.spark, f"{self.root}/{table}").find(f"*{suffix}"))
         matches = filter(None, map(_FOLDER_NAME.search, paths))
         return sorted(_Write(int(match[1]), match[2], match[3], match.string) for match in matches)
 
-    def _complete(self, table: str) -> list[_Write]:
-        return self._find(table, f"/{MANIFEST}")
+    def _since(self, table: str, *kinds: str) -> list[_Write]:
+        """The finished writes, from the latest one of the given kinds on."""
+        writes = self._find(table, f"/{MANIFEST}")
+        start = max((write.number for write in writes if write.kind in kinds), default=0)
+        return [write for write in writes if write.number >= start]
 
     def _current(self, table: str) -> list[_Write]:
-        writes = self._complete(table)
-        start = max((write.number for write in writes if write.kind == "whole"), default=0)
-        return [write for write in writes if write.number >= start]
+        return self._since(table, "whole", "compacted")
 
-    def _describe(self, write: _Write) -> tuple[StructType, list[str]]:
-        manifest = json.loads(Location(self.spark, f"{write.path}/{MANIFEST}").read_text())
-        return StructType.fromJson(manifest["schema"]), manifest["key"]
+    def _manifest(self, write: _Write) -> dict[str, Any]:
+        return json.loads(Location(self.spark, f"{write.path}/{MANIFEST}").read_text())
 
-    def _scan(self, writes: Sequence[_Write], schema: StructType) -> DataFrame:
+    def _scan(self, writes: Sequence[_Write]) -> DataFrame:
+        schema = StructType.fromJson(self._manifest(writes[-1])["schema"])
         return self.spark.read.schema(schema).parquet(*(write.path for write in writes)).select(*schema.names)
