@@ -2,6 +2,7 @@
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +12,9 @@ from tenura.sources.scratch import materialize
 
 FACTORS = ("country", "category", "tenure")
 
+# The value of every indicator in the anchor example. Its pull on the weights is about the inverse of this.
+_ANCHOR_VALUE = 2.0**40
+
 
 def churn_odds(monthly: DataFrame, penalty: float = 0.0005, max_tenure: int = 12) -> DataFrame:
     """An odds ratio for each level of each factor, from a ridge logistic regression on the months at risk.
@@ -37,18 +41,35 @@ def churn_odds(monthly: DataFrame, penalty: float = 0.0005, max_tenure: int = 12
         .agg(F.sum("examples").alias("examples"), F.expr("sum(if(label = 1, examples, 0)) AS churns"))
         .withColumn("term", F.expr("md5(factor || level)"))
     )
-    # The model knows a level by its digest, so that pasted texts stay with the executors.
-    terms = sorted(row.term for row in levels.select("term").collect())
-    weights = _fit(cells, terms, penalty) if cells.select("label").distinct().count() == 2 else []
-    fitted = local_frame(monthly.sparkSession, list(zip(terms, weights)), "term string, weight double")
+    examples, churns = cells.selectExpr("sum(examples)", "sum(examples * label)").first()
+    weights = []
+    if churns and churns < examples:
+        # The model knows a level by its digest, so that pasted texts stay with the executors.
+        terms = sorted(row.term for row in levels.select("term").collect())
+        weights = list(zip(terms, _fit(cells, terms, penalty, examples, churns / examples)))
+    fitted = local_frame(monthly.sparkSession, weights, "term string, weight double")
     return levels.join(fitted, "term").selectExpr("factor", "level", "examples", "churns", "exp(weight) AS odds_ratio")
 
 
-def _fit(cells: DataFrame, terms: list[str], penalty: float) -> list[float]:
+def _fit(cells: DataFrame, terms: list[str], penalty: float, examples: int, churn_rate: float) -> list[float]:
+    """The weight of each term.
+
+    Spark's solver divides every indicator by its spread, even when told not to standardise the penalty. For a level
+    with a handful of examples among millions, the penalty then becomes so steep that thousands of iterations don't
+    converge. One anchor example with huge values and next to no weight puts a floor under all spreads, at which the
+    penalty is as steep as the loss. It doesn't move the optimum, and a few dozen iterations do at any size.
+    """
     digests = ", ".join(f"md5('{factor}' || {factor})" for factor in FACTORS)
-    indicators = CountVectorizerModel.from_vocabulary(terms, inputCol="terms", outputCol="features")
+    indicators = CountVectorizerModel.from_vocabulary(terms, inputCol="terms", outputCol="features").transform(
+        cells.withColumn("terms", F.expr(f"array_compact(array({digests}))"))
+    )
+    variance_floor = 2 * penalty / (churn_rate * (1 - churn_rate))
+    anchor = cells.sparkSession.range(1, numPartitions=1).select(
+        array_to_vector(F.array_repeat(F.lit(_ANCHOR_VALUE), len(terms))).alias("features"),
+        F.lit(0.0).alias("label"),
+        F.lit(examples * variance_floor / _ANCHOR_VALUE**2).alias("examples"),
+    )
     regression = LogisticRegression(
-        weightCol="examples", regParam=2 * penalty, standardization=False, tol=1e-14, maxIter=2_000
+        weightCol="examples", regParam=2 * penalty, standardization=False, tol=1e-9, maxIter=500
     )
-    model = regression.fit(indicators.transform(cells.withColumn("terms", F.expr(f"array_compact(array({digests}))"))))
-    return model.coefficients.toArray().tolist()
+    return regression.fit(indicators.select(*anchor.columns).union(anchor)).coefficients.toArray().tolist()

@@ -8,10 +8,10 @@ The fit takes about ten passes over the examples and draws no random numbers, so
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.ml.feature import FeatureHasher, VectorAssembler
+import numpy as np
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenura.functions.dates import cutoff_month
@@ -19,12 +19,18 @@ from tenura.models.features import FEATURES, examples
 from tenura.sources.schemas import CATEGORY, COUNTRY
 from tenura.sources.scratch import materialize
 
-# Countries and categories are hashed into this many inputs, so stray spellings can't make the model grow.
-LABEL_BUCKETS = 128
+# Countries and categories are hashed into this many groups, so stray spellings can't make the model grow. Each group's
+# mean outcome is drawn toward the overall one as if by this many examples.
+LABEL_GROUPS = 512
+LABEL_SMOOTHING = 100
 # The ridge penalty is worth this many examples, and never less than the floor, which keeps the fit well posed.
 PRIOR_EXAMPLES = 20
 MIN_PENALTY = 1e-6
 
+_LABELS = (COUNTRY, CATEGORY)
+_INPUTS = tuple(f"input_{number}" for number in range(len(FEATURES)))
+_KEPT = ("customer_id", "days_ahead", "horizon_days")
+
 
 @dataclass(frozen=True)
 class Target:
@@ -54,32 +60,39 @@ def score_customers(
     """The target's population at a month end, with the model's ``score`` and the ``outcome`` as far as it is known."""
     month = cutoff_month(cutoff)
     cutoffs = [month, *(month - lag for lag in target.training_lags)]
-    inputs = ", ".join(f"coalesce(double({feature}), 0)" for feature in FEATURES)
     rows = materialize(
         examples(activity, customers, acq_orders, cutoffs, target.horizon)
         .where(target.population)
-        .selectExpr("*", f"double({target.outcome}) AS outcome")
-    ).withColumn("history", array_to_vector(F.expr(f"array({inputs})")))
-    rows = rows.withMetadata("history", {"ml_attr": {"num_attrs": len(FEATURES)}})
-    rows = FeatureHasher(numFeatures=LABEL_BUCKETS, inputCols=[COUNTRY, CATEGORY], outputCol="labels").transform(rows)
-    rows = VectorAssembler(inputCols=["history", "labels"], outputCol="features").transform(rows)
-    scored = _fit_and_score(rows.where(f"cutoff < {month}").select("features", "outcome"), rows.where(f"cutoff = {month}"))
-    return scored.select("customer_id", "score", "outcome", "days_ahead", "horizon_days")
-
-
-def _fit_and_score(training: DataFrame, current: DataFrame) -> DataFrame:
-    training.persist()
-    try:
-        count, total = training.selectExpr("count(*)", "coalesce(sum(outcome), 0)").first()
-        if total in (0, count):
-            # With no examples, or all alike, there is nothing to fit: everyone gets the smoothed base rate.
-            return current.withColumn("score", F.lit((total + 1) / (count + 2)))
-        regression = GeneralizedLinearRegression(
-            family="binomial",
-            labelCol="outcome",
-            predictionCol="score",
-            regParam=max(PRIOR_EXAMPLES / count, MIN_PENALTY),
+        .selectExpr(
+            *_KEPT,
+            "cutoff",
+            f"double({target.outcome}) AS outcome",
+            *(f"int(pmod(xxhash64({label}), {LABEL_GROUPS})) AS {label}" for label in _LABELS),
+            *(f"coalesce(double({feature}), 0) AS {name}" for feature, name in zip(FEATURES, _INPUTS)),
         )
-        return regression.fit(training).transform(current)
+    )
+    score = _fit(rows.where(f"cutoff < {month}"))
+    return rows.where(f"cutoff = {month}").select(*_KEPT, score.alias("score"), "outcome")
+
+
+def _fit(training: DataFrame) -> Column:
+    """Learn from the examples, and return the model as an expression over the same columns."""
+    sizes, totals = np.zeros((2, len(_LABELS), LABEL_GROUPS))
+    groups = training.select("outcome", F.posexplode(F.array(*_LABELS))).groupBy("pos", "col")
+    for label, group, size, total in groups.agg(F.count("*"), F.sum("outcome")).collect():
+        sizes[label, group], totals[label, group] = size, total
+    size, total = sizes[0].sum(), totals[0].sum()
+    if total in (0, size):
+        # With no examples, or all alike, there is nothing to fit: everyone gets the smoothed base rate.
+        return F.lit((total + 1) / (size + 2))
+    means = (totals + LABEL_SMOOTHING * total / size) / (sizes + LABEL_SMOOTHING)
+    log_odds = np.log(means / (1 - means))
+    inputs = [*map(F.col, _INPUTS), *(F.get(F.lit(odds), label) for odds, label in zip(log_odds, _LABELS))]
+    vectors = training.select(array_to_vector(F.array(*inputs)).alias("features"), "outcome").persist()
+    try:
+        penalty = max(PRIOR_EXAMPLES / size, MIN_PENALTY)
+        model = GeneralizedLinearRegression(family="binomial", labelCol="outcome", regParam=penalty).fit(vectors)
     finally:
-        training.unpersist()
+        vectors.unpersist()
+    terms = F.zip_with(F.array(*inputs), F.lit(model.coefficients.toArray()), lambda value, weight: value * weight)
+    return 1 / (1 + F.exp(-F.aggregate(terms, F.lit(model.intercept), lambda margin, term: margin + term)))

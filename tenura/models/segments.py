@@ -15,7 +15,7 @@ from tenura.sources.scratch import materialize
 MEASURES = ("active_months", "active_runs", "months_since_active")
 # The distinct points are spread in a fixed way, so that the seeded start doesn't depend on the input's layout.
 POINT_PARTITIONS = 2
-RESTARTS = 3
+MAX_STARTS = 10
 
 
 def behaviour_measures(activity: DataFrame, as_of: date) -> DataFrame:
@@ -42,7 +42,7 @@ def customer_segments(activity: DataFrame, as_of: date, segments: int = 5) -> Da
         return customers.withColumn("segment", F.lit(0).cast("long"))
     scaled = array_to_vector(F.array(*(F.col(name) / (spread or 1) for name, spread in zip(MEASURES, spreads))))
     points = customers.groupBy(*MEASURES).count().repartition(POINT_PARTITIONS, *MEASURES)
-    model = _best_clustering(points.sortWithinPartitions(*MEASURES).withColumn("features", scaled), segments)
+    model = _cluster(points.sortWithinPartitions(*MEASURES).withColumn("features", scaled), segments)
     centres = model.clusterCenters()
     by_recency = sorted(range(len(centres)), key=lambda cluster: tuple(reversed(centres[cluster])))
     segment = F.array_position(F.lit(by_recency), F.col("prediction")) - 1
@@ -51,14 +51,15 @@ def customer_segments(activity: DataFrame, as_of: date, segments: int = 5) -> Da
     )
 
 
-def _best_clustering(points: DataFrame, segments: int) -> KMeansModel:
-    """Of a few seeded starts, the one that uses the most segments, and of those the tightest."""
+def _cluster(points: DataFrame, segments: int) -> KMeansModel:
+    """Run k-means, and start it again in the rare case that a segment ends up empty while points could fill it."""
     points.persist()
     try:
-        models = [
-            KMeans(k=segments, weightCol="count", initSteps=segments, maxIter=100, seed=seed).fit(points)
-            for seed in range(RESTARTS)
-        ]
-        return max(models, key=lambda model: (sum(map(bool, model.summary.clusterSizes)), -model.summary.trainingCost))
+        fillable = min(segments, points.count())
+        for seed in range(MAX_STARTS):
+            model = KMeans(k=segments, weightCol="count", maxIter=100, tol=1e-3, seed=seed).fit(points)
+            if sum(size > 0 for size in model.summary.clusterSizes) == fillable:
+                break
+        return model
     finally:
         points.unpersist()
