@@ -26,10 +26,10 @@ def collect_days(spans: DataFrame, keys: Sequence[str], start: str, end: str) ->
     covers = f"lo <= hi AND hi >= 0 AND lo < {CALENDAR_YEARS * YEAR_SLOTS}"
     slots = union_of_spans(f"lo - year * {YEAR_SLOTS}", f"hi - year * {YEAR_SLOTS}", YEAR_SLOTS)
     years = (
-        spans.selectExpr(*keys, start, f"{_slot(start)} AS lo", f"{_slot(end)} AS hi")
+        spans.selectExpr(*keys, f"{start} AS earliest_start", f"{_slot(start)} AS lo", f"{_slot(end)} AS hi")
         .selectExpr("*", f"explode_outer(if({covers}, sequence({first_year}, {last_year}), NULL)) AS year")
         .groupBy(*keys, "year")
-        .agg(F.min(start).alias("earliest_start"), slots.alias("slots"))
+        .agg(F.min("earliest_start").alias("earliest_start"), slots.alias("slots"))
     )
     return years.groupBy(*keys).agg(
         F.min("earliest_start").alias("earliest_start"),

@@ -77,17 +77,15 @@ def score_customers(
 
 def _fit(training: DataFrame) -> Column:
     """Learn from the examples, and return the model as an expression over the same columns."""
-    sizes, totals = np.zeros((2, len(_LABELS), LABEL_GROUPS))
-    groups = training.select("outcome", F.posexplode(F.array(*_LABELS))).groupBy("pos", "col")
-    for label, group, size, total in groups.agg(F.count("*"), F.sum("outcome")).collect():
-        sizes[label, group], totals[label, group] = size, total
-    size, total = sizes[0].sum(), totals[0].sum()
-    if total in (0, size):
+    size, total, *varies = training.selectExpr(
+        "count(*)", "coalesce(sum(outcome), 0)", *(f"min({name}) < max({name})" for name in _INPUTS)
+    ).first()
+    # A constant input would make the equations singular, and Spark would fall back on an inexact solver.
+    inputs = [F.col(name) for name, useful in zip(_INPUTS, varies) if useful]
+    if total in (0, size) or not inputs:
         # With no examples, or all alike, there is nothing to fit: everyone gets the smoothed base rate.
         return F.lit((total + 1) / (size + 2))
-    means = (totals + LABEL_SMOOTHING * total / size) / (sizes + LABEL_SMOOTHING)
-    log_odds = np.log(means / (1 - means))
-    inputs = [*map(F.col, _INPUTS), *(F.get(F.lit(odds), label) for odds, label in zip(log_odds, _LABELS))]
+    inputs += _label_inputs(training, total / size)
     vectors = training.select(array_to_vector(F.array(*inputs)).alias("features"), "outcome").persist()
     try:
         penalty = max(PRIOR_EXAMPLES / size, MIN_PENALTY)
@@ -96,3 +94,17 @@ def _fit(training: DataFrame) -> Column:
         vectors.unpersist()
     terms = F.zip_with(F.array(*inputs), F.lit(model.coefficients.toArray()), lambda value, weight: value * weight)
     return 1 / (1 + F.exp(-F.aggregate(terms, F.lit(model.intercept), lambda margin, term: margin + term)))
+
+
+def _label_inputs(training: DataFrame, base_rate: float) -> list[Column]:
+    """For country and category, where they make a difference: the log odds of the outcome in the customer's group."""
+    sizes, totals = np.zeros((2, len(_LABELS), LABEL_GROUPS))
+    groups = training.select("outcome", F.posexplode(F.array(*_LABELS))).groupBy("pos", "col")
+    for label, group, size, total in groups.agg(F.count("*"), F.sum("outcome")).collect():
+        sizes[label, group], totals[label, group] = size, total
+    means = (totals + LABEL_SMOOTHING * base_rate) / (sizes + LABEL_SMOOTHING)
+    return [
+        F.get(F.lit(np.log(rates / (1 - rates))), label)
+        for label, rates, used in zip(_LABELS, means, sizes > 0)
+        if np.ptp(rates[used]) > 1e-9
+    ]
