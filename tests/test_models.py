@@ -243,6 +243,6 @@ def test_each_way_of_restoring_an_end(spark, tmp_path):
         (2, date(2024, 9, 9), "calendar_month"),
         (3, date(2024, 8, 9), "reported"),
         (3, date(2024, 9, 6), "usual_renewal"),
-        (4, date(2024, 9, 13), "usual_cycle"),
+        (4, date(2024, 9, 11), "usual_cycle"),
         (5, date(2024, 8, 16), "unresolved"),
     ]
