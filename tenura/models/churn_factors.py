@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenura.functions.rows import local_frame
+from tenura.operators.monthly import AT_RISK
 from tenura.sources.schemas import CATEGORY, COUNTRY
 from tenura.sources.scratch import materialize
 
@@ -24,7 +25,7 @@ def churn_odds(monthly: DataFrame, penalty: float = 0.0005, max_tenure: int = 12
     every iteration sees only the combinations that occur. There are no rows unless both outcomes do.
     """
     cells = materialize(
-        monthly.where("is_churn OR is_active AND NOT is_acquisition AND NOT is_reactivation")
+        monthly.where(AT_RISK)
         .selectExpr(
             f"{COUNTRY} AS country",
             f"{CATEGORY} AS category",

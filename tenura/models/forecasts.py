@@ -35,7 +35,8 @@ class CohortModel:
     def fit(cls, cells: DataFrame, last: int) -> Self:
         """Learn from the cells through the month ``last``. Tenures that nobody has reached add no further loss."""
         active = np.zeros((last + 1, CALENDAR_MONTHS))
-        for cohort, month, customers in cells.where(f"month <= {last}").groupBy("cohort", "month").sum("active").collect():
+        totals = cells.where(f"month <= {last}").groupBy("cohort", "month").sum("active")
+        for cohort, month, customers in totals.collect():
             active[cohort, month - cohort] = customers
         ratios = np.ones(CALENDAR_MONTHS)
         for tenure in range(1, last + 1):

@@ -21,14 +21,24 @@ def account_links(activity: DataFrame) -> DataFrame:
     return holders.join(materialize(shared), "subscription_id").selectExpr("customer_id AS node", "neighbour")
 
 
+def account_components(activity: DataFrame) -> DataFrame:
+    """The ``component`` of every account that has a link, through chains of any length. It is one member's id."""
+    return connected_components(account_links(activity)).withColumnRenamed("node", "customer_id")
+
+
+def merge_linked_accounts(activity: DataFrame) -> DataFrame:
+    """The activity with one customer id for all accounts of a group."""
+    grouped = activity.join(materialize(account_components(activity)), "customer_id", "left")
+    return grouped.withColumn("customer_id", F.coalesce("component", "customer_id")).drop("component")
+
+
 def linked_accounts(activity: DataFrame) -> DataFrame:
-    """Each customer's group of accounts that passed subscriptions on, through chains of any length.
+    """Each customer's group of accounts that passed subscriptions on, with the group's size and first start.
 
     Only accounts with a link take part in the search for groups. The others are groups of one.
     """
     accounts = identified(activity).groupBy("customer_id").agg(F.min("from_date").alias("join_date"))
-    components = connected_components(account_links(activity)).withColumnRenamed("node", "customer_id")
-    members = materialize(accounts.join(components, "customer_id", "left"))
+    members = materialize(accounts.join(account_components(activity), "customer_id", "left"))
     linked = members.where("component IS NOT NULL")
     groups = linked.groupBy("component").agg(
         F.min("customer_id").alias("group_id"),

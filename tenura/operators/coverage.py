@@ -28,6 +28,11 @@ def identified(activity: DataFrame) -> DataFrame:
     return activity.where("customer_id IS NOT NULL")
 
 
+def sound_rows(activity: DataFrame) -> DataFrame:
+    """The rows without a null whose period ends on or after its start."""
+    return identified(activity).where("subscription_id IS NOT NULL AND from_date <= to_date")
+
+
 def covered_spans(
     activity: DataFrame,
     axis: Callable[[Column], Column] = day_index,

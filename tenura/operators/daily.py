@@ -59,7 +59,8 @@ def grace_period_churn(activity: DataFrame, as_of: date, grace_days: Sequence[in
         .withColumn("grace", F.explode(F.lit(sorted(set(grace_days)))))
         .withColumn("lapse_day", F.expr("hi + grace + 1"))
         .where(f"lapse_day < coalesce(next_lo, {day_number(as_of) + 1})")
-        .groupBy(F.expr("bigint(grace) AS grace_days"), F.trunc(day_date("lapse_day"), "month").alias("month_start_date"))
+        .withColumn("month_start_date", F.trunc(day_date("lapse_day"), "month"))
+        .groupBy(F.expr("bigint(grace) AS grace_days"), "month_start_date")
         .agg(
             F.count("*").alias("lapses"),
             F.count_distinct("customer_id").alias("lapsed_customers"),

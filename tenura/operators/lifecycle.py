@@ -24,7 +24,7 @@ STATES = ("dormant", "reactivated", "churned", "retained", "new")
 
 
 def state_moves(activity: DataFrame, as_of: date, since: int = 0) -> DataFrame:
-    """The ``customers`` per ``from_state``, ``to_state`` and ``month`` from ``since`` on. New ones have no from-state."""
+    """The ``customers`` per ``from_state``, ``to_state`` and ``month`` from ``since`` on; new ones come from null."""
     each_month = each_step(f"greatest(first_month, {since})", reporting_month(as_of))
     months = active_months(activity, as_of).withColumn("month", each_month)
     from_code = F.when(F.expr("month > first_month"), _state_code("month - 1"))
@@ -60,17 +60,13 @@ def min_active_days_rates(activity: DataFrame, as_of: date, min_days: Sequence[i
     if not min_days or min(min_days) < 1:
         raise ValueError("being active takes at least one day")
     in_time = Window.partitionBy("customer_id").orderBy("month")
-    history = (
-        active_days_by_month(identified(activity))
-        .withColumn("month", month_index("month_start_date"))
-        .withColumns(
-            {
-                "days_before": F.when(F.lag("month").over(in_time) == F.expr("month - 1"), F.lag("active_days").over(in_time)),
-                "best_before": F.max("active_days").over(in_time.rowsBetween(Window.unboundedPreceding, -1)),
-            }
-        )
-        .fillna(0, ["days_before", "best_before"])
-    )
+    follows_on = F.lag("month").over(in_time) == F.expr("month - 1")
+    before = {
+        "days_before": F.when(follows_on, F.lag("active_days").over(in_time)),
+        "best_before": F.max("active_days").over(in_time.rowsBetween(Window.unboundedPreceding, -1)),
+    }
+    months = active_days_by_month(identified(activity)).withColumn("month", month_index("month_start_date"))
+    history = months.withColumns(before).fillna(0, list(before))
     qualifies = "active_days >= min_days"
     counts = (
         history.withColumn("min_days", F.explode(F.lit(sorted(set(min_days))).cast("array<bigint>")))

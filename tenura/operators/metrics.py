@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tenura.functions.dates import CALENDAR_START, checked_grain
 from tenura.functions.rows import union_all
+from tenura.operators.monthly import AT_RISK, RETAINED
 from tenura.operators.selection import EVERYTHING, Selection, slice_activity
 from tenura.sources.schemas import CATEGORY, COUNTRY
 
@@ -32,16 +33,14 @@ class Ratio(NamedTuple):
     denominator: str
 
 
-_RETAINED = "is_active AND NOT is_acquisition AND is_reactivation IS NOT TRUE"
-
 MEASURES = {
     "active_customers": Measure("months", "count(DISTINCT if(is_active, customer_id, NULL))"),
     "active_customer_months": Measure("months", "count_if(is_active)"),
     "new_customers": Measure("months", "count_if(is_acquisition)"),
     "reactivations": Measure("months", "count_if(is_reactivation)"),
     "churns": Measure("months", "count_if(is_churn)"),
-    "retentions": Measure("months", f"count_if({_RETAINED})"),
-    "months_at_risk": Measure("months", f"count_if(is_churn OR {_RETAINED})"),
+    "retentions": Measure("months", f"count_if({RETAINED})"),
+    "months_at_risk": Measure("months", f"count_if({AT_RISK})"),
     "gains": Measure("months", "count_if(is_acquisition OR is_reactivation)"),
     "active_days": Measure("months", "sum(active_days)"),
     "subscriptions_started": Measure("periods", "sum(first_periods)"),
@@ -119,7 +118,8 @@ def query_metrics(facts: Mapping[str, DataFrame], request: MetricRequest) -> Dat
     ]
     parts = []
     for name, fact in facts.items():
-        if aggregates := [F.expr(MEASURES[each].aggregate).alias(each) for each in needed if MEASURES[each].fact == name]:
+        aggregates = [F.expr(MEASURES[each].aggregate).alias(each) for each in needed if MEASURES[each].fact == name]
+        if aggregates:
             parts.append(slice_activity(fact, request.selection).groupBy(*groups).agg(*aggregates))
     keys = ["period_start", *request.dimensions]
     measures = union_all(parts).groupBy(*keys).agg(*(F.expr(f"coalesce(sum({each}), 0) AS {each}") for each in needed))

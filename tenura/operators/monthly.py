@@ -35,6 +35,10 @@ MONTHLY_COLUMNS = (
     "is_churn",
 )
 
+# The rows of customers who were active in the month before: those who still are, and those together with the churned.
+RETAINED = "is_active AND NOT is_acquisition AND NOT is_reactivation"
+AT_RISK = f"is_churn OR ({RETAINED})"
+
 _PUBLISHED_VALUES = ("active_days", "is_acquisition", "is_reactivation", "is_churn")
 
 
@@ -124,30 +128,34 @@ def active_days_by_month(activity: DataFrame) -> DataFrame:
 
 
 def merge_coverage(stored: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """The coverage of the customers that the deliveries touch, next to their ``old_first_date`` and ``old_days``."""
+    """The coverage of the customers that the deliveries touch, next to their ``old_first_date`` and ``old_days``.
+
+    ``revised_from`` is the month of the earliest delivered start. No month before it can have changed, and if it
+    precedes the old cohort, all have.
+    """
     before = touched_by(stored, deliveries, ["customer_id"]).selectExpr(
         "customer_id", "first_active_date AS old_first_date", "days AS old_days"
     )
     return join_null_safe(customer_coverage(deliveries), before, ["customer_id"], "left").withColumns(
         {
+            "revised_from": month_index("first_active_date"),
             "first_active_date": F.least("first_active_date", "old_first_date"),
             "days": day_sets.union("days", "old_days"),
         }
     )
 
 
-def refreshed_rows(
-    coverage: DataFrame, profiles: DataFrame, deliveries: DataFrame, published: date, as_of: date
-) -> DataFrame:
-    """The rows that bring a monthly table as of ``published`` up to ``as_of``; ``coverage`` includes the deliveries.
+def corrected_months(revised: DataFrame, profiles: DataFrame, published: date) -> DataFrame:
+    """The published rows that have to be written again for the result of ``merge_coverage``."""
+    late = revised.where(f"revised_from <= {reporting_month(published)}")
+    return monthly_rows(late, touched_by(profiles, late, ["customer_id"]), published, since="revised_from")
 
-    They are everybody's new months, and a delivered customer's months from its earliest delivered start on. That
-    is all its months if the start precedes its cohort. No other row can have changed.
-    """
-    revised = deliveries.groupBy("customer_id").agg(month_index(F.min("from_date")).alias("revised_from"))
-    since = f"least(revised_from, {reporting_month(published) + 1})"
-    due = join_null_safe(coverage, revised, ["customer_id"], "left").where(f"{since} <= {reporting_month(as_of)}")
-    return monthly_rows(due, profiles, as_of, since)
+
+def new_months(coverage: DataFrame, profiles: DataFrame, published: date, as_of: date) -> DataFrame:
+    """Everybody's rows for the months after the published one, through the as-of month."""
+    first = reporting_month(published) + 1
+    due = coverage.where(F.lit(first <= reporting_month(as_of)))
+    return monthly_rows(due, profiles, as_of, since=str(first))
 
 
 def restatements(activity: DataFrame, deliveries: DataFrame, published: date) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tenura.functions.rows import join_null_safe, touched_by
+from tenura.operators.coverage import sound_rows
 from tenura.sources.schemas import ACTIVITY_COLUMNS, PERIOD_KEY, SUBSCRIPTION_KEY
 
 _DERIVED_COLUMNS = ("subscription_period_end_date", "subscription_start_date", "subscription_period")
@@ -93,3 +94,18 @@ def renewal_funnel(activity: DataFrame, as_of: date) -> DataFrame:
         )
         .withColumn("renewal_rate", F.expr("renewed_periods / due_periods"))
     )
+
+
+def billing_calendar(activity: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Each day of the calendar dimension with the subscriptions that start, renew and reach a period's end on it."""
+    first_start = F.min("from_date").over(Window.partitionBy(*SUBSCRIPTION_KEY))
+    start = "if(from_date = first_start, 'new_subscriptions', 'renewals')"
+    events = ("new_subscriptions", "renewals", "period_ends")
+    per_day = (
+        collapse_periods(sound_rows(activity))
+        .withColumn("first_start", first_start)
+        .selectExpr(f"stack(2, from_date, {start}, to_date, 'period_ends') AS (date_day, event)")
+        .groupBy("date_day")
+        .agg(*(F.expr(f"count_if(event = '{event}') AS {event}") for event in events))
+    )
+    return calendar.join(per_day, "date_day", "left").fillna(0, events)

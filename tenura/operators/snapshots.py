@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tenura.functions.intervals import each_step
+from tenura.operators.coverage import sound_rows
 from tenura.operators.periods import collapse_periods, in_renewal_order
-from tenura.operators.subscriptions import sound_rows
 from tenura.sources.schemas import ACTIVITY_COLUMNS, SUBSCRIPTION_KEY
 
 # No billing cycle is longer than a year. Longer periods are placeholders and teach nothing.

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from tenura.functions.dates import day_date, on_calendar
 from tenura.functions.intervals import merge_intervals, running_total
-from tenura.operators.coverage import covered_spans
-from tenura.sources.schemas import ACTIVITY_COLUMNS, SUBSCRIPTION_KEY
+from tenura.operators.coverage import covered_spans, sound_rows
+from tenura.sources.schemas import SUBSCRIPTION_KEY
 
 # Pointer doubling over an array of links, each with the position of the link before it or 0. Every pass makes a
 # link skip to its parent's parent, so a chain of n links is resolved in log2(n) passes.
@@ -35,11 +35,6 @@ _RESOLVE_ROOTS = """
 """
 
 
-def sound_rows(activity: DataFrame) -> DataFrame:
-    """The rows without a null whose period ends on or after its start."""
-    return activity.where(" AND ".join(f"{name} IS NOT NULL" for name in ACTIVITY_COLUMNS) + " AND from_date <= to_date")
-
-
 def overlap_share(activity: DataFrame) -> DataFrame:
     """The share of customers who ever held two subscriptions on one day, per joining year and (year null) overall.
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tenura.functions.dates import grain_label, month_index
 from tenura.functions.rows import sums
+from tenura.operators.monthly import AT_RISK
 from tenura.sources.schemas import CATEGORY, COUNTRY
 
 # Each count of the monthly report, and the flag of the monthly table that it counts.
@@ -119,3 +120,69 @@ def churn_spikes(monthly: DataFrame, baseline_months: int = 6, threshold: float
         )
         .withColumn("is_spike", F.col("z_score") > threshold)
     )
+
+
+def churn_mix_effects(monthly: DataFrame, tenure_bands: Sequence[int] = (1, 2, 4, 7, 13)) -> DataFrame:
+    """Split each month's change in the churn rate into a mix and a rate effect per band of tenure.
+
+    New customers churn fastest, so a good month for acquisition raises next month's churn although nobody behaves
+    differently. The mix effect is a band's change in share of the base at its mean rate, the rate effect its change in
+    rate at its mean share (Kitagawa, 1955); over all bands they add up to the change. A band is named by its first
+    tenure. Only months that have a base, as the month before them has, are reported.
+    """
+    starts = sorted({1, *tenure_bands})
+    band = F.expr(f"CASE {' '.join(f'WHEN tenure >= {start:d} THEN {start:d}L' for start in reversed(starts))} END")
+    cells = (
+        monthly.where(AT_RISK)
+        .withColumnRenamed("months_since_acquisition", "tenure")
+        .groupBy("month_start_date", band.alias("tenure_from"))
+        .agg(F.count("*").alias("base"), F.count_if("is_churn").alias("churned"))
+        .withColumn("share", F.expr("base / sum(base) OVER (PARTITION BY month_start_date)"))
+        .withColumn("cell", F.expr("struct(base, share, churned / base AS rate)"))
+    )
+    in_month = Window.partitionBy("month_start_date")
+    neighbours = (
+        cells.withColumn("next_month", F.add_months("month_start_date", 1))
+        .selectExpr("tenure_from", "stack(2, month_start_date, cell, NULL, next_month, NULL, cell)")
+        .toDF("tenure_from", "month_start_date", "now", "before")
+        .groupBy("month_start_date", "tenure_from")
+        .agg(F.max("now").alias("now"), F.max("before").alias("before"))
+        .withColumn("comparable", F.least(F.count("now").over(in_month), F.count("before").over(in_month)) > 0)
+    )
+    # A band that is empty in one of the two months has no rate there, and is taken to have kept the other month's.
+    share, old_share = "coalesce(now.share, 0)", "coalesce(before.share, 0)"
+    rate, old_rate = "coalesce(now.rate, before.rate)", "coalesce(before.rate, now.rate)"
+    return neighbours.where("comparable").selectExpr(
+        "month_start_date",
+        "tenure_from",
+        "coalesce(now.base, 0) AS prior_active",
+        "now.rate AS churn_rate",
+        f"({share} - {old_share}) * ({rate} + {old_rate}) / 2 AS mix_effect",
+        f"({rate} - {old_rate}) * ({share} + {old_share}) / 2 AS rate_effect",
+    )
+
+
+def monthly_reconciliation(monthly: DataFrame, months: DataFrame) -> DataFrame:
+    """For each month of a spine, the walk from the opening to the closing active base, and whether it balances.
+
+    Two kinds of dirty data break 'opening + new + reactivated - churned = closing', and each gets its own line:
+    customers acquired by a period that covers no day, and those who were active before the calendar starts. Anything
+    ``unexplained`` beyond them means that the stored table has lost or gained rows.
+    """
+    lines = {
+        "new_customers": "is_acquisition",
+        "reactivated_customers": "is_reactivation",
+        "churned_customers": "is_churn",
+        "acquired_inactive": "is_acquisition AND NOT is_active",
+        "carried_in": "is_active AND is_reactivation IS NULL",
+        "closing_customers": "is_active",
+    }
+    counts = (F.expr(f"count_if({condition}) AS {name}") for name, condition in lines.items())
+    moves = "new_customers - acquired_inactive + carried_in + reactivated_customers - churned_customers"
+    return (
+        months.join(monthly.groupBy("month_start_date").agg(*counts), "month_start_date", "left")
+        .fillna(0, list(lines))
+        .withColumn("opening_customers", F.lag("closing_customers", default=0).over(Window.orderBy("month_start_date")))
+        .select(*months.columns, "opening_customers", *lines)
+        .withColumn("unexplained", F.expr(f"closing_customers - opening_customers - ({moves})"))
+    )

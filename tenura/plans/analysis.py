@@ -1,11 +1,23 @@
 """Analyses that work on the activity itself, because they need days, subscriptions or other rules than months do."""
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tenura.operators import accounts, audiences, cohorts, coverage, daily, dimensions, lifecycle, periods, subscriptions
+from tenura.operators import (
+    accounts,
+    audiences,
+    cohorts,
+    coverage,
+    daily,
+    dimensions,
+    lifecycle,
+    monthly,
+    periods,
+    subscriptions,
+    trends,
+)
 from tenura.plans.building import profiles, stg_acq_orders, stg_activity, stg_customers
 from tenura.plans.defaults import AS_OF, TRADING_START, TRAILING_YEAR_START
 from tenura.plans.registry import job
@@ -125,6 +137,15 @@ def renewal_funnel(spark: SparkSession, source: str, *, as_of: date = AS_OF) ->
     return periods.renewal_funnel(stg_activity(spark, source), as_of)
 
 
+@job
+def billing_calendar(
+    spark: SparkSession, source: str, *, since: date = TRADING_START, as_of: date = AS_OF
+) -> DataFrame:
+    """New subscriptions, renewals and period ends on every calendar day, to show weekday and month-end peaks."""
+    calendar = dimensions.dim_date(dimensions.date_spine(spark, since, as_of + timedelta(days=1)))
+    return periods.billing_calendar(stg_activity(spark, source), calendar)
+
+
 @job
 def overlap_share(spark: SparkSession, source: str) -> DataFrame:
     """The share of customers who ever hold two subscriptions at once, by joining year and overall."""
@@ -147,3 +168,10 @@ def subscription_succession(spark: SparkSession, source: str, *, max_gap_days: i
 def linked_accounts(spark: SparkSession, source: str) -> DataFrame:
     """Group the accounts that passed subscriptions between them, with each group's size and true join date."""
     return accounts.linked_accounts(stg_activity(spark, source))
+
+
+@job
+def linked_monthly_rates(spark: SparkSession, source: str, *, as_of: date = AS_OF) -> DataFrame:
+    """The monthly report with each group of linked accounts as one customer, so that changing account is no churn."""
+    groups = monthly.customer_coverage(accounts.merge_linked_accounts(stg_activity(spark, source)))
+    return trends.monthly_rates(monthly.lifecycle_flags(monthly.customer_months(groups, as_of)))

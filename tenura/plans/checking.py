@@ -7,11 +7,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenura.functions.rows import union_all
-from tenura.operators import profiling, quality, snapshots
-from tenura.plans.building import built_relations, profiles, stg_acq_orders, stg_activity, stg_customers
+from tenura.operators import dimensions, profiling, quality, snapshots, trends
+from tenura.plans.building import (
+    built_relations,
+    profiles,
+    stg_acq_orders,
+    stg_activity,
+    stg_customers,
+    stored_monthly_table,
+)
 from tenura.plans.defaults import EXTRACT_DATE
 from tenura.plans.registry import job
-from tenura.sources.schemas import ACTIVITY_COLUMNS, CATEGORY, COUNTRY, CUSTOMER_DIMENSION
+from tenura.sources.schemas import ACTIVITY_COLUMNS, CATEGORY, COUNTRY, CUSTOMER_DIMENSION, MONTHLY_FACT
 from tenura.sources.tables import read_raw_tables
 from tenura.sources.warehouse import Warehouse
 
@@ -36,6 +43,15 @@ def run_checks(spark: SparkSession, source: str, target: str | None = None) -> D
     return results
 
 
+@job
+def monthly_reconciliation(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Walk each month's opening active base to its closing one, to prove that the stored monthly table adds up."""
+    store = Warehouse(spark, target)
+    monthly = stored_monthly_table(spark, source, store.root)
+    months = dimensions.month_spine(dimensions.dim_date(dimensions.date_spine(spark)), store.as_of(MONTHLY_FACT))
+    return trends.monthly_reconciliation(monthly, months)
+
+
 @job
 def check_unique(spark: SparkSession, source: str) -> DataFrame:
     """The customer ids that occur more than once among the accounts, the orders or the customer dimension."""

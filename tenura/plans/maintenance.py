@@ -9,6 +9,7 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tenura.functions.rows import local_frame
 from tenura.operators import customer_changes, erasure, monthly, periods
@@ -16,7 +17,7 @@ from tenura.plans.building import built_relations, profiles, stg_activity, stg_c
 from tenura.plans.defaults import AS_OF, FEED_AS_OF, FEED_START
 from tenura.plans.registry import job
 from tenura.session import run_together
-from tenura.sources.batches import monthly_batches
+from tenura.sources.batches import Batch, monthly_batches
 from tenura.sources.schemas import (
     ACTIVITY_COLUMNS,
     CUSTOMER_DIMENSION,
@@ -26,7 +27,7 @@ from tenura.sources.schemas import (
     RAW_TABLES,
     SUBSCRIPTION_KEY,
 )
-from tenura.sources.scratch import materialize, materialized
+from tenura.sources.scratch import materialized
 from tenura.sources.tables import read_table
 from tenura.sources.warehouse import Warehouse
 
@@ -60,34 +61,47 @@ def monthly_activity_refresh(
 ) -> DataFrame:
     """Roll the stored monthly table forward to ``as_of``, correcting past months for what the feed delivered.
 
-    Each month of deliveries moves the table's date to that month's end. Customers' sets of days are kept in a table of
-    their own, so the bulk activity is read once and not for every batch.
+    Each month of deliveries first corrects the published rows of its own customers, and then moves the table's date to
+    that month's end by appending the new rows. The table is complete after either step. Customers' sets of days are
+    kept in a table of their own, so the bulk activity is read once and not for every batch.
     """
     store = Warehouse(spark, target)
     if as_of < (store.as_of(MONTHLY_FACT) or AS_OF):
         raise ValueError(f"the monthly table is already past {as_of}; only a full build goes back in time")
-    feed = read_table(spark, source, "activity_feed")
-    customers = materialize(profiles(spark, source))
-    if not store.batches(MONTHLY_FACT):
-        built_from = periods.as_activity(store.read(PERIOD_FACT)) if store.has(PERIOD_FACT) else stg_activity(spark, source)
-        store.replace(COVERAGE, monthly.customer_coverage(built_from))
-    if not store.has(MONTHLY_FACT):
-        store.replace(MONTHLY_FACT, monthly.monthly_rows(store.read(COVERAGE), customers, AS_OF), as_of=AS_OF)
-    for batch in monthly_batches(feed):
-        _refresh_months(store, customers, batch.rows, batch.name, min(batch.last_day, as_of))
-    if store.as_of(MONTHLY_FACT) < as_of:
-        _refresh_months(store, customers, feed.limit(0), f"through-{as_of}", as_of)
+    with materialized(spark, profiles(spark, source)) as customers:
+        if not store.batches(MONTHLY_FACT):
+            _start_refresh(source, store, customers)
+        for batch in monthly_batches(read_table(spark, source, "activity_feed")):
+            _correct_months(store, customers, batch)
+            _add_months(store, customers, min(batch.last_day, as_of))
+        _add_months(store, customers, as_of)
     return store.read(MONTHLY_FACT)
 
 
-def _refresh_months(store: Warehouse, customers: DataFrame, deliveries: DataFrame, batch: str, as_of: date) -> None:
-    """Add the deliveries to the coverage, then write the months that follow from it."""
-    published = store.as_of(MONTHLY_FACT)
-    as_of = max(as_of, published)
+def _start_refresh(source: str, store: Warehouse, customers: DataFrame) -> None:
+    """Store the coverage that a freshly built monthly table stands on, and that table too if there is none."""
+    built = store.has(PERIOD_FACT)
+    activity = periods.as_activity(store.read(PERIOD_FACT)) if built else stg_activity(store.spark, source)
+    coverage = store.replace(COVERAGE, monthly.customer_coverage(activity).withColumn("revised_from", F.lit(0)))
+    if not store.has(MONTHLY_FACT):
+        store.replace(MONTHLY_FACT, monthly.monthly_rows(coverage, customers, AS_OF), as_of=AS_OF)
+
+
+def _correct_months(store: Warehouse, customers: DataFrame, batch: Batch) -> None:
+    if batch.name in store.batches(MONTHLY_FACT):
+        return
     stored = store.read(COVERAGE)
-    store.upsert(COVERAGE, monthly.merge_coverage(stored, deliveries).select(*stored.columns), ["customer_id"], batch)
-    rows = monthly.refreshed_rows(store.read(COVERAGE), customers, deliveries, published, as_of)
-    store.upsert(MONTHLY_FACT, rows, monthly.MONTHLY_KEY, batch, as_of=as_of)
+    merged = monthly.merge_coverage(stored, batch.rows).select(*stored.columns)
+    store.upsert(COVERAGE, merged, ["customer_id"], batch.name)
+    rows = monthly.corrected_months(store.read_batch(COVERAGE, batch.name), customers, store.as_of(MONTHLY_FACT))
+    store.upsert(MONTHLY_FACT, rows, monthly.MONTHLY_KEY, batch.name)
+
+
+def _add_months(store: Warehouse, customers: DataFrame, as_of: date) -> None:
+    published = store.as_of(MONTHLY_FACT)
+    if published < as_of:
+        rows = monthly.new_months(store.read(COVERAGE), customers, published, as_of)
+        store.append(MONTHLY_FACT, rows, f"through-{as_of}", as_of=as_of)
 
 
 @job
@@ -107,10 +121,11 @@ def customers_upsert(spark: SparkSession, source: str, target: str | None = None
         store.replace(CUSTOMER_STATES, customer_changes.initial_states(stg_customers(spark, source)))
     for batch in monthly_batches(read_table(spark, source, "customer_feed")):
         changed = customer_changes.merge_changes(store.read(CUSTOMER_STATES), batch.rows)
+        invalid = customer_changes.invalid_changes(batch.rows)
         run_together(
             spark,
             partial(store.upsert, CUSTOMER_STATES, changed, ["customer_id"], batch.name),
-            partial(store.upsert, INVALID_CHANGES, customer_changes.invalid_changes(batch.rows), ["change_id"], batch.name),
+            partial(store.upsert, INVALID_CHANGES, invalid, ["change_id"], batch.name),
         )
     return customer_changes.current_customers(store.read(CUSTOMER_STATES))
 
@@ -127,7 +142,8 @@ def monthly_counts_by_country_then(
     spark: SparkSession, source: str, *, since: date = FEED_START, as_of: date = FEED_AS_OF
 ) -> DataFrame:
     """Active and churned customers by the country that they had at each month's end rather than today's."""
-    activity = stg_activity(spark, source).unionByName(read_table(spark, source, "activity_feed").select(*ACTIVITY_COLUMNS))
+    deliveries = read_table(spark, source, "activity_feed").select(*ACTIVITY_COLUMNS)
+    activity = stg_activity(spark, source).unionByName(deliveries)
     history = customer_changes.country_history(stg_customers(spark, source), read_table(spark, source, "customer_feed"))
     return customer_changes.monthly_counts_by_country_then(activity, history, since, as_of)
 

@@ -103,6 +103,14 @@ def churn_spikes(
     return trends.churn_spikes(stored_monthly_table(spark, source, target), baseline_months, threshold)
 
 
+@job
+def churn_mix_effects(
+    spark: SparkSession, source: str, target: str | None = None, *, tenure_bands: Sequence[int] = (1, 2, 4, 7, 13)
+) -> DataFrame:
+    """Tell how much of each month's change in churn comes from a younger or older base, and how much from behaviour."""
+    return trends.churn_mix_effects(stored_monthly_table(spark, source, target), tenure_bands)
+
+
 @job
 def cohort_retention(
     spark: SparkSession,

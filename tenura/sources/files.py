@@ -55,6 +55,7 @@ class OwnFolder(Location):
         super().__init__(spark, path)
         if self.exists():
             raise FileExistsError(path)
+        self.make_folder()
         self.path = path
 
     def remove(self) -> None:
@@ -63,6 +64,5 @@ class OwnFolder(Location):
         self._system.cancelDeleteOnExit(self._path)
 
     def remove_on_exit(self) -> None:
-        """Create the folder, and have it removed when the application ends."""
-        self.make_folder()
+        """Have the folder removed when the application ends."""
         self._system.deleteOnExit(self._path)

@@ -3,10 +3,10 @@
 Spark's overwrite deletes a table before it writes the new one, so a failure leaves nothing. Here every write goes
 to a new numbered folder and counts only once its manifest is there::
 
-    dim_customer/000001-whole-/          superseded
-    dim_customer/000002-whole-/          the table
-    dim_customer/000003-part-2024-09/    rows appended or upserted by the batch '2024-09'
-    dim_customer/000004-part-2024-10/    no manifest: a write that stopped, which readers ignore
+    customer_states/000001-whole/             superseded
+    customer_states/000002-whole/             the table
+    customer_states/000003-upsert-2024-09/    the rows that the batch '2024-09' replaced
+    customer_states/000004-upsert-2024-10/    no manifest: a write that stopped, which readers ignore
 
 A table has one writer at a time. A run removes only folders that it wrote itself; ``superseded`` lists what earlier
 runs left behind.
@@ -27,11 +27,13 @@ from tenura.sources.files import Location, OwnFolder
 from tenura.sources.scratch import scratch_folder
 
 MANIFEST = "_manifest.json"
-# A table is compacted into one folder after this many batches, which bounds the work of a read.
-MAX_UPSERTS = 16
-MAX_APPENDS = 256
+# A table is compacted once it has this many batches of a kind, which bounds the work of a read.
+MAX_PENDING = {"upsert": 16, "append": 256}
+# Up to this many upserted rows, a read broadcasts their keys and leaves the table itself unshuffled. Rows are counted
+# because Spark's own estimate, from well compressed files, would let tens of millions of keys through.
+MAX_BROADCAST_KEYS = 1_000_000
 
-_FOLDER_NAME = re.compile(r"/(\d{6,})-(whole|part|compacted)-([\w.-]*)$")
+_FOLDER_NAME = re.compile(r"/(\d{6,})-(whole|compacted|append|upsert)-?([\w.-]*)$")
 
 
 class _Write(NamedTuple):
@@ -59,14 +61,14 @@ class Warehouse:
         return bool(self._current(table))
 
     def batches(self, table: str) -> list[str]:
-        """The batches applied since the table was last replaced. Those before the last compaction may be missing."""
-        return [write.batch for write in self._since(table, "whole") if write.kind == "part"]
+        """The batches applied since the table was last replaced. Long compacted ones may be forgotten."""
+        return [write.batch for write in self._since(table, "whole") if write.batch]
 
     def as_of(self, table: str) -> date | None:
-        """The date that the table's content stands for, if its last write named one."""
+        """The date that the table's content stands for. Batches keep it unless they name another."""
         writes = self._current(table)
         day = self._manifest(writes[-1])["as_of"] if writes else None
-        return day and date.fromisoformat(day)
+        return date.fromisoformat(day) if day else None
 
     def read(self, table: str, default_schema: str | None = None) -> DataFrame:
         """The table's rows. One that was never written is an error, or empty if ``default_schema`` is given."""
@@ -75,12 +77,16 @@ class Warehouse:
             if default_schema is None:
                 raise FileNotFoundError(f"no table {table} in {self.root}")
             return local_frame(self.spark, [], default_schema)
-        key = self._manifest(writes[-1])["key"] if len(writes) > 1 else None
-        if not key:
+        upserts = {write: self._manifest(write) for write in writes[1:] if write.kind == "upsert"}
+        upserted_rows = sum(manifest["rows"] for manifest in upserts.values())
+        if not upserted_rows:
             return self._scan(writes)
-        numbered = [self._scan([write]).withColumn("write", F.lit(write.number)) for write in writes]
-        latest = union_all(numbered[1:]).groupBy(*key).agg(F.max("write").alias("latest"))
-        return join_null_safe(union_all(numbered), latest, key, "anti", F.expr("write < latest")).drop("write")
+        key = upserts[max(upserts)]["key"]
+        numbered = {write: self._scan([write]).withColumn("write", F.lit(write.number)) for write in writes}
+        latest = union_all(numbered[write] for write in upserts).groupBy(*key).agg(F.max("write").alias("latest"))
+        latest = latest.hint("broadcast" if upserted_rows <= MAX_BROADCAST_KEYS else "merge")
+        versions = join_null_safe(union_all(numbered.values()), latest, key, "left")
+        return versions.where("write >= coalesce(latest, 0)").drop("write", "latest")
 
     def read_base(self, table: str) -> DataFrame:
         """The table as it was last replaced, before any batch."""
@@ -103,81 +109,86 @@ class Warehouse:
 
         ``verify`` runs once the files are written; if it raises, the table stays as it was.
         """
-        self._write(table, rows, "whole-", as_of, partition_by=partition_by, verify=verify)
+        self._commit(self._write(table, "whole", rows, partition_by, verify), rows.schema, as_of)
         return self.read(table)
 
     def append(self, table: str, rows: DataFrame, batch: str, *, as_of: date | None = None) -> None:
         """Add rows, unless this batch has been applied already."""
-        self._add_part(table, rows, (), batch, as_of, MAX_APPENDS)
+        if batch not in self.batches(table):
+            self._commit(self._write(table, f"append-{batch}", rows), rows.schema, as_of or self.as_of(table))
+            self._compact_if_due(table, "append")
 
-    def upsert(self, table: str, rows: DataFrame, key: Sequence[str], batch: str, *, as_of: date | None = None) -> None:
+    def upsert(self, table: str, rows: DataFrame, key: Sequence[str], batch: str) -> None:
         """Let ``rows`` replace all stored rows with the same key, unless this batch has been applied already.
 
         Nulls in the key are equal. Only the given rows are written; readers prefer them to the older ones.
         """
-        self._add_part(table, rows, key, batch, as_of, MAX_UPSERTS)
+        if batch not in self.batches(table):
+            path = self._write(table, f"upsert-{batch}", rows)
+            written = self.spark.read.schema(rows.schema).parquet(path).count()
+            self._commit(path, rows.schema, self.as_of(table), key=list(key), rows=written)
+            self._compact_if_due(table, "upsert")
+
+    def compact(self, table: str) -> None:
+        """Rewrite the table and its batches as one folder, so that reading it is a plain scan again."""
+        oldest = self._current(table)[0].number
+        rows = self.read(table)
+        self._commit(self._write(table, "compacted", rows), rows.schema, self.as_of(table))
+        # The folders just compacted stay for readers that are still on them, and so does the base.
+        older = [write for write in self._since(table, "whole") if write.number < oldest and write.kind != "whole"]
+        self._remove_own(table, older)
 
     def superseded(self, table: str) -> list[str]:
         """The folders from before the table was last replaced. They are no part of it and safe to delete."""
-        base = min((write.number for write in self._since(table, "whole")), default=0)
-        return [write.path for write in self._find(table, "") if write.number < base]
+        return [write.path for write in self._superseded(table)]
 
     def purge(self, table: str) -> list[str]:
         """Remove the superseded folders that were written through this object, and return the other ones."""
-        superseded = self.superseded(table)
-        self._remove_own(table, [write for write in self._find(table, "") if write.path in superseded])
+        self._remove_own(table, self._superseded(table))
         return self.superseded(table)
 
-    def _add_part(
-        self, table: str, rows: DataFrame, key: Sequence[str], batch: str, as_of: date | None, most: int
-    ) -> None:
-        if not re.fullmatch(r"[\w.-]+", batch):
-            raise ValueError(f"a batch name holds only letters, digits, '.', '_' and '-', not {batch!r}")
-        if batch in self.batches(table):
-            return
-        self._write(table, rows, f"part-{batch}", as_of, key=key)
-        current = self._current(table)
-        if len(current) > most:
-            self._write(table, self.read(table), "compacted-", as_of)
-            # The folders just compacted stay for readers that are still on them, and so does the base.
-            older = [write for write in self._since(table, "whole") if write.number < current[0].number]
-            self._remove_own(table, [write for write in older if write.kind != "whole"])
+    def _compact_if_due(self, table: str, kind: str) -> None:
+        if sum(write.kind == kind for write in self._current(table)) >= MAX_PENDING[kind]:
+            self.compact(table)
 
     def _write(
         self,
         table: str,
-        rows: DataFrame,
         label: str,
-        as_of: date | None,
-        key: Sequence[str] = (),
+        rows: DataFrame,
         partition_by: Sequence[str] = (),
         verify: Callable[[], None] | None = None,
-    ) -> None:
-        number = max((write.number for write in self._find(table, "")), default=0) + 1
+    ) -> str:
+        if not re.fullmatch(r"[\w.-]+", label):
+            raise ValueError(f"a batch name holds only letters, digits, '.', '_' and '-': {label!r}")
+        number = max((write.number for write in self._find(table)), default=0) + 1
         folder = OwnFolder(self.spark, f"{self.root}/{table}/{number:06d}-{label}")
         try:
-            rows.write.partitionBy(*partition_by).parquet(folder.path)
+            rows.write.mode("append").partitionBy(*partition_by).parquet(folder.path)
             if verify:
                 verify()
         except Exception:
             folder.remove()
             raise
         self._own[table, number] = folder
-        manifest = {"schema": rows.schema.jsonValue(), "key": list(key), "as_of": as_of and as_of.isoformat()}
-        Location(self.spark, f"{folder.path}/{MANIFEST}").publish_text(json.dumps(manifest))
+        return folder.path
+
+    def _commit(self, path: str, schema: StructType, as_of: date | None, **details: Any) -> None:
+        manifest = {"schema": schema.jsonValue(), "as_of": as_of.isoformat() if as_of else None, **details}
+        Location(self.spark, f"{path}/{MANIFEST}").publish_text(json.dumps(manifest))
 
     def _remove_own(self, table: str, writes: Sequence[_Write]) -> None:
         for write in writes:
             if folder := self._own.pop((table, write.number), None):
                 folder.remove()
 
-    def _find(self, table: str, suffix: str) -> list[_Write]:
+    def _find(self, table: str, suffix: str = "") -> list[_Write]:
         paths = (path.removesuffix(suffix) for path in Location(self.spark, f"{self.root}/{table}").find(f"*{suffix}"))
         matches = filter(None, map(_FOLDER_NAME.search, paths))
         return sorted(_Write(int(match[1]), match[2], match[3], match.string) for match in matches)
 
     def _since(self, table: str, *kinds: str) -> list[_Write]:
-        """The finished writes, from the latest one of the given kinds on."""
+        """The committed writes, from the latest one of the given kinds on."""
         writes = self._find(table, f"/{MANIFEST}")
         start = max((write.number for write in writes if write.kind in kinds), default=0)
         return [write for write in writes if write.number >= start]
@@ -185,6 +196,10 @@ class Warehouse:
     def _current(self, table: str) -> list[_Write]:
         return self._since(table, "whole", "compacted")
 
+    def _superseded(self, table: str) -> list[_Write]:
+        base = min((write.number for write in self._since(table, "whole")), default=0)
+        return [write for write in self._find(table) if write.number < base]
+
     def _manifest(self, write: _Write) -> dict[str, Any]:
         return json.loads(Location(self.spark, f"{write.path}/{MANIFEST}").read_text())
 

@@ -27,7 +27,7 @@ _COUNTS_SCHEMA = f"window_start date, {COUNTRY} string, changes bigint"
 
 
 def flows(store: Warehouse, feed: DataFrame, customers: DataFrame) -> list[Flow]:
-    """Set late and untimed deliveries aside, store the changes that are new, and append what they add to each window."""
+    """Set late and untimed deliveries aside, store the new changes, and append what they add to each window."""
 
     def apply_batch(rows: DataFrame, batch: str) -> None:
         store.append(SET_ASIDE, rows.where(f"changed_at IS NULL OR {IS_LATE}"), batch)

@@ -17,15 +17,14 @@ EVENTS = "conversion_events"
 CONVERSIONS = "signup_conversions"
 CONVERSION_WINDOW = "INTERVAL 168 HOURS"
 
+_EVENT_KEY = ("customer_id", "changed_at")
 _SCHEMA = "customer_id bigint, signup_at timestamp_ntz, converted_at timestamp_ntz, converted boolean"
 
 
 def flows(store: Warehouse, customer_feed: DataFrame, activity_feed: DataFrame) -> list[Flow]:
     """Store each batch's events, then settle again the sign-ups that are close enough in time to be affected."""
-    signups = customer_feed.where("change_type = 'insert'").selectExpr("customer_id", "changed_at", "false AS subscribes")
-    subscriptions = activity_feed.where("from_date <= to_date").selectExpr(
-        "customer_id", "changed_at", "true AS subscribes"
-    )
+    signups = customer_feed.where("change_type = 'insert'").selectExpr(*_EVENT_KEY, "false AS subscribes")
+    subscriptions = activity_feed.where("from_date <= to_date").selectExpr(*_EVENT_KEY, "true AS subscribes")
 
     def apply_batch(rows: DataFrame, batch: str) -> None:
         store.append(EVENTS, rows.distinct(), batch)
@@ -46,7 +45,7 @@ def result(store: Warehouse) -> DataFrame:
 
 def match_signups(events: DataFrame) -> DataFrame:
     """Each sign-up among the events, with its customer's first subscription from that instant to a week later."""
-    timeline = events.select("customer_id", "changed_at", "subscribes").distinct()
+    timeline = events.select(*_EVENT_KEY, "subscribes").distinct()
     in_time = SlicedWindow(["customer_id"], ["changed_at", "subscribes"])
     subscribed_at = F.expr("if(subscribes, changed_at, NULL)")
     return (
@@ -66,11 +65,12 @@ def _affected_times(events: DataFrame, arrived: DataFrame) -> DataFrame:
     near_arrivals = arrived.groupBy("customer_id").agg(
         F.expr(f"min(changed_at) - {CONVERSION_WINDOW} AS near_from"), F.expr("max(changed_at) AS near_to")
     )
-    signups = events.where("NOT subscribes").groupBy("customer_id").agg(
-        F.min("changed_at").alias("first_signup"), F.max("changed_at").alias("last_signup")
+    signups = (
+        events.where("NOT subscribes")
+        .groupBy("customer_id")
+        .agg(F.min("changed_at").alias("first_signup"), F.max("changed_at").alias("last_signup"))
     )
-    return (
-        near_arrivals.join(signups, "customer_id")
-        .selectExpr("customer_id", "greatest(near_from, first_signup) AS earliest", "least(near_to, last_signup) AS latest")
-        .where("earliest <= latest")
+    times = near_arrivals.join(signups, "customer_id").selectExpr(
+        "customer_id", "greatest(near_from, first_signup) AS earliest", "least(near_to, last_signup) AS latest"
     )
+    return times.where("earliest <= latest")

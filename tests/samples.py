@@ -52,7 +52,7 @@ def awkward_tables(seed):
         "customer_feed": _customer_feed(rng, [*ids[::2], 100, 101]),
         "export_lines": _export_lines(rng, ids),
         "report_requests": _requests(rng),
-        "country_markets": [("Aldermoor", "West"), ("Brevia", "West"), ("São Veludo", None), ("", "East"), ("X", "Far")],
+        "country_markets": [("Aldermoor", "West"), ("Brevia", "West"), ("São Veludo", None), ("", "East"), ("X", "Y")],
     }
 
 
@@ -111,8 +111,10 @@ def _customer_feed(rng, ids):
 def csv_line(rng, values):
     """A record as a CSV line, quoted where it has to be and sometimes where it needn't."""
     fields = ["" if value is None else str(value) for value in values]
-    must_quote = [field.startswith('"') or "," in field or rng.random() < 0.2 for field in fields]
-    return ",".join('"' + field.replace('"', '""') + '"' if quote else field for field, quote in zip(fields, must_quote))
+    return ",".join(
+        '"' + field.replace('"', '""') + '"' if field.startswith('"') or "," in field or rng.random() < 0.2 else field
+        for field in fields
+    )
 
 
 def _export_lines(rng, ids):

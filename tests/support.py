@@ -1,7 +1,8 @@
 """Writing input tables, comparing results, and stopping a job part-way."""
 
 from collections import Counter
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
+from io import StringIO
 from itertools import count
 from pathlib import Path
 from unittest import mock
@@ -59,7 +60,8 @@ def bag(result):
 
 def assert_same_table(actual, expected):
     """The same columns, types and rows in any order. Doubles may differ in their last digits."""
-    assert dict(zip(actual.schema.names, actual.schema.types)) == dict(zip(expected.schema.names, expected.schema.types))
+    types, expected_types = ({field.name: field.type for field in table.schema} for table in (actual, expected))
+    assert types == expected_types
     assert actual.num_rows == expected.num_rows
     fields = sorted(actual.schema, key=lambda field: field.type == pa.float64())
     actual, expected = (table.sort_by([(field.name, "ascending") for field in fields]) for table in (actual, expected))
@@ -77,6 +79,13 @@ def assert_as_specified(result, name, source):
     assert_same_table(result.toArrow(), sql(source, specification(name)))
 
 
+def plan_of(frame):
+    """A frame's physical plan as text."""
+    with redirect_stdout(StringIO()) as text:
+        frame.explain()
+    return text.getvalue()
+
+
 @contextmanager
 def stopping(at_write, committed=False):
     """Expect the block to die at its n-th write to a stored table, just before or just after that is committed."""

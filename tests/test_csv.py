@@ -111,7 +111,8 @@ def test_each_chunk_loses_exactly_its_first_line_however_it_is_split(spark, tmp_
 def test_the_latest_clean_export_becomes_the_report_even_after_a_stop(spark, deliveries, example, target):
     with stopping(at_write=6):
         loading.csv_to_monthly_rates(spark, deliveries, target)
-    assert tuples(loading.csv_to_monthly_rates(spark, deliveries, target)) == tuples(reporting.monthly_rates(spark, example))
+    report = loading.csv_to_monthly_rates(spark, deliveries, target)
+    assert tuples(report) == tuples(reporting.monthly_rates(spark, example))
     assert Warehouse(spark, target).read(checking.CHECK_RESULTS).count() == 11
 
 
@@ -122,7 +123,8 @@ def test_without_a_clean_export_nothing_is_written(spark, tmp_path, target):
 
 
 def test_written_csv_reads_back_to_the_same_values(spark, tmp_path):
-    texts = [None, "", " ", " padded ", '"', '""', 'a "b", c', "back\\slash\\", '\\"', "two\nlines", "a\r\nb", "a\rb", "a\r"]
+    texts = [None, "", " ", " padded ", '"', '""', 'a "b", c', "back\\slash\\", '\\"']
+    texts += ["two\nlines", "a\r\nb", "a\rb", "a\r"]
     texts += ["NULL", "#comment", "\ttab", "﻿mark", "nul\0", "霧 \U0001f3dd", "long " * 5000]
     rows = local_frame(spark, list(enumerate(texts)), "id bigint, text string")
     csv_files.write_csv(rows, str(tmp_path / "out"))

@@ -90,8 +90,9 @@ def test_intervals_merge_into_maximal_runs(spark):
 
 
 def test_gaps_are_filled_with_zeros_up_to_the_last_point(spark):
-    counts = local_frame(spark, [("a", 1, 5), ("a", 3, 6), ("a", 9, 7), (None, 4, 1), ("c", 5, 2)], "k string, t int, n int")
-    assert bag(fill_gaps(counts, ["k"], "t", 4)) == bag([("a", 1, 5), ("a", 2, 0), ("a", 3, 6), ("a", 4, 0), (None, 4, 1)])
+    counts = [("a", 1, 5), ("a", 3, 6), ("a", 9, 7), (None, 4, 1), ("c", 5, 2)]
+    dense = fill_gaps(local_frame(spark, counts, "key string, t int, n int"), ["key"], "t", 4)
+    assert bag(dense) == bag([("a", 1, 5), ("a", 2, 0), ("a", 3, 6), ("a", 4, 0), (None, 4, 1)])
 
 
 def test_copies_are_expanded_exactly_at_the_edges_of_a_piece(spark):
@@ -118,7 +119,7 @@ def test_sliced_windows_equal_plain_ones(spark, slice_width):
 
 
 def test_minute_slices_rise_with_time(spark):
-    instants = [datetime(1, 1, 1), datetime(1969, 12, 31, 23, 59, 59), datetime(1970, 1, 1), datetime(2024, 10, 6, 1, 59)]
+    instants = [datetime.min, datetime(1969, 12, 31, 23, 59, 59), datetime(1970, 1, 1), datetime(2024, 10, 6, 1, 59)]
     instants += [datetime(2024, 10, 6, 2, 15), datetime(2024, 10, 6, 2, 31), datetime(9999, 12, 31, 23, 59)]
     frame = local_frame(spark, [(instant,) for instant in instants], "at timestamp_ntz")
     slices = tuples(frame.select(minute_slice("at")))

@@ -55,7 +55,7 @@ def test_a_merge_survives_stops_and_a_growing_feed(spark, awkward, tmp_path, tar
 
 def test_a_stopped_refresh_leaves_a_whole_table_as_of_an_earlier_date(spark, awkward, tmp_path, target):
     building.build_warehouse(spark, awkward, target)
-    with stopping(at_write=5):
+    with stopping(at_write=6):
         maintenance.monthly_activity_refresh(spark, awkward, target)
     store = Warehouse(spark, target)
     assert store.as_of(MONTHLY_FACT) == date(2024, 8, 31)
@@ -80,7 +80,8 @@ def test_merging_the_same_deliveries_again_changes_no_row(spark, awkward):
     feed, changes = (read_table(spark, awkward, table) for table in ("activity_feed", "customer_feed"))
     merged = periods.merge_deliveries(periods.subscription_periods(building.stg_activity(spark, awkward)), feed)
     assert bag(periods.merge_deliveries(merged, feed)) == bag(merged)
-    states = customer_changes.merge_changes(customer_changes.initial_states(building.stg_customers(spark, awkward)), changes)
+    initial = customer_changes.initial_states(building.stg_customers(spark, awkward))
+    states = customer_changes.merge_changes(initial, changes)
     assert bag(customer_changes.merge_changes(states, changes)) == bag(states)
 
 

@@ -222,7 +222,8 @@ def test_segments_are_tight_and_all_used(spark, source):
 def test_repaired_ends_match_those_that_the_feed_delivers_later(spark, medium):
     repaired = {row[:3]: row[4] for row in tuples(checking.snapshot_tail_repair(spark, medium)) if row[5] != "reported"}
     statement = "SELECT customer_id, subscription_id, from_date, max(to_date) FROM activity_feed GROUP BY ALL"
-    errors = [abs((repaired[row[:3]] - row[3]).days) for row in tuples(sql(medium, statement)) if row[:3] in repaired and row[3]]
+    delivered = {row[:3]: row[3] for row in tuples(sql(medium, statement)) if row[3]}
+    errors = [abs((repaired[period] - delivered[period]).days) for period in repaired.keys() & delivered.keys()]
     assert len(errors) > 1000
     assert np.mean(np.array(errors) == 0) >= 0.75
     assert np.mean(np.array(errors) <= 2) >= 0.9

@@ -11,7 +11,7 @@ from tenura.functions.rows import local_frame
 from tenura.sources import scratch, warehouse
 from tenura.sources.files import OwnFolder
 from tenura.sources.warehouse import Warehouse
-from tests.support import bag, stopping
+from tests.support import bag, plan_of, stopping
 
 
 @pytest.fixture
@@ -40,7 +40,9 @@ def test_a_write_that_fails_or_stops_leaves_the_table(store, rows):
     assert bag(store.replace("t", rows((3, "new")))) == bag([(3, "new")])
 
 
-def test_an_upsert_replaces_all_rows_of_a_key_and_is_applied_once(store, rows):
+@pytest.mark.parametrize(("most_keys", "join"), [(5, "BroadcastHashJoin"), (4, "SortMergeJoin")])
+def test_an_upsert_replaces_all_rows_of_a_key_and_is_applied_once(store, rows, monkeypatch, most_keys, join):
+    monkeypatch.setattr(warehouse, "MAX_BROADCAST_KEYS", most_keys)
     store.replace("t", rows((1, "a"), (1, "b"), (2, "c"), (None, "d")))
     store.upsert("t", rows((1, "e"), (None, "f"), (None, "f")), ["key"], "first")
     store.upsert("t", rows((1, "g"), (3, "h")), ["key"], "second")
@@ -48,6 +50,14 @@ def test_an_upsert_replaces_all_rows_of_a_key_and_is_applied_once(store, rows):
     assert bag(store.read("t")) == bag([(1, "g"), (2, "c"), (3, "h"), (None, "f"), (None, "f")])
     assert bag(store.read_batch("t", "second")) == bag([(1, "g"), (3, "h")])
     assert store.read_base("t").count() == 4
+    assert plan_of(store.read("t")).count(join) == 1
+
+
+def test_appends_and_upserts_take_effect_in_order(store, rows):
+    store.append("t", rows((1, "a"), (2, "b")), "first")
+    store.upsert("t", rows((1, "c")), ["key"], "second")
+    store.append("t", rows((1, "d")), "third")
+    assert bag(store.read("t")) == bag([(1, "c"), (1, "d"), (2, "b")])
 
 
 def test_replacing_a_table_forgets_its_batches(store, rows):
@@ -58,10 +68,10 @@ def test_replacing_a_table_forgets_its_batches(store, rows):
 
 
 def test_compaction_keeps_the_rows_the_base_and_the_latest_batch(store, rows, monkeypatch):
-    monkeypatch.setattr(warehouse, "MAX_UPSERTS", 2)
-    store.replace("t", rows((9, "base")))
+    monkeypatch.setitem(warehouse.MAX_PENDING, "upsert", 2)
+    store.replace("t", rows((9, "base")), as_of=date(2024, 1, 6))
     for number in range(6):
-        store.upsert("t", rows((number % 2, str(number))), ["key"], f"b{number}", as_of=date(2024, 1, number + 1))
+        store.upsert("t", rows((number % 2, str(number))), ["key"], f"b{number}")
         assert store.batches("t")[-1] == f"b{number}"
     assert bag(store.read("t")) == bag([(9, "base"), (0, "4"), (1, "5")])
     assert (store.read_base("t").count(), store.as_of("t")) == (1, date(2024, 1, 6))
@@ -76,8 +86,8 @@ def test_a_run_removes_only_what_it_wrote(spark, store, rows):
     Warehouse(spark, store.root).replace("t", rows((1, "earlier run")))
     store.replace("t", rows((2, "this run")))
     store.replace("t", rows((3, "current")))
-    assert [Path(folder).name for folder in store.purge("t")] == ["000001-whole-"]
-    assert sorted(folder.name for folder in Path(store.root, "t").iterdir()) == ["000001-whole-", "000003-whole-"]
+    assert [Path(folder).name for folder in store.purge("t")] == ["000001-whole"]
+    assert sorted(folder.name for folder in Path(store.root, "t").iterdir()) == ["000001-whole", "000003-whole"]
     with pytest.raises(FileExistsError):
         OwnFolder(spark, store.root)
 
@@ -89,7 +99,8 @@ def test_a_batch_name_cannot_leave_the_table_folder(store, rows):
 
 def test_a_cluster_has_to_name_its_shared_folder():
     def cluster(settings):
-        return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+        context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+        return SimpleNamespace(conf=settings, sparkContext=context)
 
     assert scratch.shared_folder(cluster({"spark.checkpoint.dir": "hdfs:///shared/"})) == "hdfs:///shared"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -149,7 +149,8 @@ def test_a_repeated_account_fails_on_every_layer(spark, tmp_path):
 
 
 def test_any_rule_can_be_checked(spark, example):
-    assert {row.customer_id for row in checking.check_expression(spark, example, rule="to_date > from_date").collect()} == {2, 3}
+    one_day_periods = checking.check_expression(spark, example, rule="to_date > from_date")
+    assert {row.customer_id for row in one_day_periods.collect()} == {2, 3}
 
 
 def test_quarantine_accounts_for_every_row_and_is_replaced_by_a_rerun(spark, example, awkward, target):
