@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tenura.functions.rows import broadcast_if_few
 from tenura.sources.scratch import materialize
 
 
@@ -12,22 +13,25 @@ def connected_components(links: DataFrame) -> DataFrame:
     This is randomised contraction (Bögeholz, Brand and Todor, 2020). Each pass merges every node into the
     neighbour with the lowest hash and carries on with the smaller graph. The graph shrinks by a constant factor
     per pass whatever its shape, so a chain of a million links takes tens of passes. Each pass reads what the last
-    one wrote, which keeps the plan short and lets adaptive execution split the join partition of a hub.
+    one wrote, which keeps the plan short and survives lost executors.
     """
     edges = materialize(
         links.where("node <> neighbour")
         .selectExpr("stack(2, node, neighbour, neighbour, node) AS (node, neighbour)")
         .distinct()
     )
-    merges: list[DataFrame] = []
-    while not edges.isEmpty():
-        merges.append(materialize(_choose_leaders(edges, seed=len(merges))))
-        edges = materialize(_contract(edges, merges[-1]))
-    labels = merges.pop() if merges else edges.selectExpr("node", "node AS leader")
-    for earlier in reversed(merges):
-        followed = earlier.join(labels.selectExpr("node AS leader", "leader AS final"), "leader", "left")
-        labels = followed.selectExpr("node", "coalesce(final, leader) AS leader")
-    return labels.withColumnRenamed("leader", "component")
+    # Per pass: each node's leader, and the number of edges, which is at least the number of nodes.
+    passes: list[tuple[DataFrame, int]] = []
+    while size := edges.count():
+        leaders = materialize(_choose_leaders(edges, seed=len(passes)))
+        passes.append((leaders, size))
+        edges = materialize(_contract(edges, broadcast_if_few(leaders, size)))
+    labels, labelled = edges.selectExpr("node", "node AS component"), 0
+    for leaders, size in reversed(passes):
+        later = broadcast_if_few(labels.withColumnRenamed("node", "leader"), labelled)
+        labels = leaders.join(later, "leader", "left").selectExpr("node", "coalesce(component, leader) AS component")
+        labelled = size
+    return labels
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:

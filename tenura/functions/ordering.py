@@ -1,74 +1,82 @@
 """Window functions over groups of any size.
 
-A plain window sorts a whole group in one task. Here each group is cut into consecutive slices. The window runs
-inside each slice, and one row per slice, its head, meets the group's other heads to learn what the earlier slices
-add. No task holds more than one slice of a group, or one row for each of its slices.
+A plain window sorts a whole group in one task. Here all n rows are sorted across the cluster and cut into slices of
+sqrt(n) rows. The window runs inside each slice, and one row per slice and group, its head, meets the group's other
+heads to learn what the earlier slices add. So no window holds much more than sqrt(n) rows, whatever the skew.
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
+from math import isqrt
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_latest = partial(F.last, ignorenulls=True)
-
+from tenura.sources.scratch import materialize
 
-def minute_slice(instant: str) -> Column:
-    """Slices for groups ordered by a timestamp without zone: the clock minute. A year has 525,600 of them."""
-    return F.expr(f"unix_date(to_date({instant})) * 1440L + hour({instant}) * 60 + minute({instant})")
+_latest = partial(F.last, ignorenulls=True)
 
 
 @dataclass(frozen=True)
-class SlicedWindow:
-    """Groups by ``keys``, each in the order of the columns ``order``, which leave no ties. Nulls come first.
-
-    The rows need a column ``slice`` that never falls along that order.
-    """
+class OrderedGroups:
+    """Rows in groups by ``keys``, each in the order of the columns ``order``, which leave no ties. Nulls come first."""
 
+    sliced: DataFrame
     keys: Sequence[str]
     order: Sequence[str]
 
-    def with_previous(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
+    @classmethod
+    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Self:
+        """Sort and slice the rows. Their positions depend on a sample, so they are written down to keep them fixed."""
+        in_order = materialize(rows.orderBy(*keys, *order).withColumn("slice", F.monotonically_increasing_id()))
+        return cls(in_order.withColumn("slice", F.expr(f"slice div {isqrt(in_order.count()) + 1}")), keys, order)
+
+    @property
+    def rows(self) -> DataFrame:
+        """The rows, with the columns added so far."""
+        return self.sliced.drop("slice")
+
+    def where(self, condition: str) -> Self:
+        """Keep some rows; later steps see only those."""
+        return replace(self, sliced=self.sliced.where(condition))
+
+    def with_previous(self, name: str, value: Column | str) -> Self:
         """Add the nearest non-null ``value`` among the group's earlier rows."""
-        return self._scan(rows, name, value, _latest, F.coalesce("inside", "outside"), F.asc)
+        return self._scan(name, value, _latest, F.coalesce("inside", "outside"), F.asc)
 
-    def with_next(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
+    def with_next(self, name: str, value: Column | str) -> Self:
         """Add the nearest non-null ``value`` among the group's later rows."""
-        return self._scan(rows, name, value, _latest, F.coalesce("inside", "outside"), F.desc)
+        return self._scan(name, value, _latest, F.coalesce("inside", "outside"), F.desc)
 
-    def with_row_number(self, rows: DataFrame, name: str) -> DataFrame:
+    def with_row_number(self, name: str) -> Self:
         """Add the row's position in its group, from 1."""
-        position = F.expr("1 + coalesce(inside, 0) + coalesce(outside, 0)")
-        return self._scan(rows, name, F.lit(1), F.sum, position, F.asc)
+        return self._scan(name, F.lit(1), F.sum, F.expr("1 + coalesce(inside, 0) + coalesce(outside, 0)"), F.asc)
 
     def _scan(
         self,
-        rows: DataFrame,
         name: str,
-        value: Column,
+        value: Column | str,
         aggregate: Callable[[Column | str], Column],
         result: Column,
         direction: Callable[[str], Column],
-    ) -> DataFrame:
+    ) -> Self:
         """Aggregate ``value`` over the preceding rows ``inside`` and ``outside`` the slice, and combine the two."""
         preceding = (Window.unboundedPreceding, -1)
         everything = (Window.unboundedPreceding, Window.unboundedFollowing)
         in_slice = Window.partitionBy(*self.keys, "slice").orderBy(*map(direction, self.order))
         # Rows that are no heads stay in their slices and pass through.
-        among_heads = Window.partitionBy(*self.keys, "is_head", F.expr("if(is_head, NULL, slice)"))
-        earlier_heads = among_heads.orderBy(direction("slice")).rowsBetween(*preceding)
-        return (
-            rows.withColumns(
+        among_heads = Window.partitionBy(*self.keys, F.expr("if(is_head, NULL, slice)")).orderBy(direction("slice"))
+        scanned = (
+            self.sliced.withColumns(
                 {
                     "inside": aggregate(value).over(in_slice.rowsBetween(*preceding)),
                     "whole_slice": aggregate(value).over(in_slice.rowsBetween(*everything)),
                     "is_head": F.row_number().over(in_slice) == 1,
                 }
             )
-            .withColumn("outside", aggregate("whole_slice").over(earlier_heads))
+            .withColumn("outside", aggregate("whole_slice").over(among_heads.rowsBetween(*preceding)))
             .withColumn("outside", F.first("outside").over(in_slice))
-            .withColumn(name, result)
-            .drop("inside", "whole_slice", "is_head", "outside")
         )
+        return replace(self, sliced=scanned.select(*self.sliced.columns, result.alias(name)))

@@ -10,6 +10,8 @@ from pyspark.sql.types import StructType
 
 # The most copies of one row that travel to a task together.
 COPIES_PER_PIECE = 10_000
+# The most rows of a few fixed-width columns that are broadcast: about 100 MB as a hash table.
+MAX_BROADCAST_ROWS = 1_000_000
 
 
 def count_copies(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -38,6 +40,14 @@ def join_null_safe(
     return left.join(right.withColumnsRenamed(renamed), terms, how).drop(*renamed.values())
 
 
+def broadcast_if_few(side: DataFrame, rows: int) -> DataFrame:
+    """Choose a join's strategy by the counted rows of its smaller side.
+
+    Spark's own estimate comes from file sizes, and ids compress so well that it would let tens of millions through.
+    """
+    return side.hint("broadcast" if rows <= MAX_BROADCAST_ROWS else "merge")
+
+
 def touched_by(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The stored rows whose key occurs in a batch. For a small batch the stored table is scanned, not shuffled."""
     return join_null_safe(stored, batch.select(*keys).distinct(), keys, "semi")

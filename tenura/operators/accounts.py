@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tenura.functions.graphs import connected_components
 from tenura.operators.coverage import identified
 from tenura.sources.schemas import SUBSCRIPTION_KEY
-from tenura.sources.scratch import materialize
+from tenura.sources.scratch import lookup_table, materialize
 
 
 def account_links(activity: DataFrame) -> DataFrame:
@@ -18,7 +18,7 @@ def account_links(activity: DataFrame) -> DataFrame:
         .where("neighbour < last_holder")
         .drop("last_holder")
     )
-    return holders.join(materialize(shared), "subscription_id").selectExpr("customer_id AS node", "neighbour")
+    return holders.join(lookup_table(shared), "subscription_id").selectExpr("customer_id AS node", "neighbour")
 
 
 def account_components(activity: DataFrame) -> DataFrame:
@@ -28,7 +28,7 @@ def account_components(activity: DataFrame) -> DataFrame:
 
 def merge_linked_accounts(activity: DataFrame) -> DataFrame:
     """The activity with one customer id for all accounts of a group."""
-    grouped = activity.join(materialize(account_components(activity)), "customer_id", "left")
+    grouped = activity.join(lookup_table(account_components(activity)), "customer_id", "left")
     return grouped.withColumn("customer_id", F.coalesce("component", "customer_id")).drop("component")
 
 
@@ -48,4 +48,4 @@ def linked_accounts(activity: DataFrame) -> DataFrame:
     alone = members.where("component IS NULL").selectExpr(
         "customer_id", "customer_id AS group_id", "1L AS group_size", "join_date AS group_join_date"
     )
-    return alone.unionByName(linked.join(materialize(groups), "component").select(*alone.columns))
+    return alone.unionByName(linked.join(lookup_table(groups), "component").select(*alone.columns))

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenura.functions.dates import month_end, month_index, month_start, reporting_month
-from tenura.functions.ordering import SlicedWindow, minute_slice
+from tenura.functions.ordering import OrderedGroups
 from tenura.functions.rows import touched_by, union_all
 from tenura.operators.coverage import active_months, identified, month_by_month
 from tenura.sources.schemas import COUNTRY
@@ -82,29 +82,26 @@ def deleted_customers(feed: DataFrame) -> DataFrame:
 def country_history(customers: DataFrame, feed: DataFrame) -> DataFrame:
     """Each customer's countries as versions, valid from the change that set one up to the next that alters anything.
 
-    An account that changes very often is ordered minute by minute, not in one task. Accounts without a change have
+    An account that changes very often is ordered slice by slice, not in one task. Accounts without a change have
     a single version and skip the ordering.
     """
     winner = F.max(F.struct("change_id", "is_deleted", COUNTRY)).alias("winner")
     changes = valid_changes(feed).groupBy("customer_id", "changed_at").agg(winner)
     changed = valid_changes(feed).select("customer_id").distinct().withColumn("has_changes", F.lit(True))
     initial = initial_states(customers).join(changed, "customer_id", "left")
-    events = union_all([initial.where("has_changes"), changes.select("customer_id", "changed_at", "winner.*")]).select(
-        "customer_id",
-        F.col("changed_at").alias("valid_from"),
-        F.struct("is_deleted", COUNTRY).alias("state"),
-        minute_slice("changed_at").alias("slice"),
-    )
-    in_time = SlicedWindow(["customer_id"], ["valid_from"])
-    effective = in_time.with_previous(events, "previous", F.col("state")).where("NOT state <=> previous")
-    dated = in_time.with_next(effective, "valid_to", F.col("valid_from"))
-    versions = in_time.with_row_number(dated.where("NOT state.is_deleted"), "version_number")
-    return union_all(
-        [
-            versions.select("customer_id", "version_number", f"state.{COUNTRY}", "valid_from", "valid_to"),
-            initial.where("has_changes IS NULL").selectExpr("customer_id", "1L AS version_number", COUNTRY),
-        ]
+    events = union_all([initial.where("has_changes"), changes.select("customer_id", "changed_at", "winner.*")])
+    states = events.selectExpr("customer_id", "changed_at AS valid_from", f"struct(is_deleted, {COUNTRY}) AS state")
+    versions = (
+        OrderedGroups.of(states, ["customer_id"], ["valid_from"])
+        .with_previous("previous", "state")
+        .where("NOT state <=> previous")
+        .with_next("valid_to", "valid_from")
+        .where("NOT state.is_deleted")
+        .with_row_number("version_number")
+        .rows.select("customer_id", "version_number", f"state.{COUNTRY}", "valid_from", "valid_to")
     )
+    unchanged = initial.where("has_changes IS NULL").selectExpr("customer_id", "1L AS version_number", COUNTRY)
+    return union_all([versions, unchanged])
 
 
 def monthly_counts_by_country_then(activity: DataFrame, history: DataFrame, since: date, as_of: date) -> DataFrame:

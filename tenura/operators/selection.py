@@ -7,9 +7,8 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tenura.functions.ordering import SlicedWindow
+from tenura.functions.ordering import OrderedGroups
 from tenura.sources.schemas import CATEGORY, COUNTRY
-from tenura.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -49,8 +48,7 @@ def month_bounds(monthly: DataFrame) -> DataFrame:
 def filter_options(monthly: DataFrame) -> DataFrame:
     """The countries and categories that occur, numbered in code point order, and the two month bounds.
 
-    Free text can have any number of spellings, so they are numbered range by range and not in one task. The ranges
-    come from a sample and are written down to keep them fixed if a task has to run again.
+    Free text can have any number of spellings, so they are numbered range by range and not in one task.
     """
     values = (
         monthly.selectExpr(f"{COUNTRY} AS country", f"{CATEGORY} AS category")
@@ -59,7 +57,6 @@ def filter_options(monthly: DataFrame) -> DataFrame:
         .dropna()
         .distinct()
     )
-    ranges = materialize(values.repartitionByRange("dimension", "value").withColumn("slice", F.spark_partition_id()))
-    texts = SlicedWindow(["dimension"], ["value"]).with_row_number(ranges, "position").drop("slice")
+    texts = OrderedGroups.of(values, ["dimension"], ["value"]).with_row_number("position").rows
     bounds = month_bounds(monthly).unpivot([], ["min_month", "max_month"], "dimension", "month")
     return texts.unionByName(bounds.selectExpr("dimension", "string(month) AS value", "1L AS position"))

@@ -17,7 +17,7 @@ from tenura.plans.building import built_relations, profiles, stg_activity, stg_c
 from tenura.plans.defaults import AS_OF, FEED_AS_OF, FEED_START
 from tenura.plans.registry import job
 from tenura.session import run_together
-from tenura.sources.batches import Batch, monthly_batches
+from tenura.sources.batches import Batch, pending_batches
 from tenura.sources.schemas import (
     ACTIVITY_COLUMNS,
     CUSTOMER_DIMENSION,
@@ -27,7 +27,7 @@ from tenura.sources.schemas import (
     RAW_TABLES,
     SUBSCRIPTION_KEY,
 )
-from tenura.sources.scratch import materialized
+from tenura.sources.scratch import lookup_table, materialize, scratch_scope
 from tenura.sources.tables import read_table
 from tenura.sources.warehouse import Warehouse
 
@@ -49,9 +49,10 @@ def periods_merge(spark: SparkSession, source: str, target: str | None = None) -
     store = Warehouse(spark, target)
     if not store.has(PERIOD_FACT):
         store.replace(PERIOD_FACT, periods.subscription_periods(stg_activity(spark, source)))
-    for batch in monthly_batches(read_table(spark, source, "activity_feed")):
-        rebuilt = periods.merge_deliveries(store.read(PERIOD_FACT), batch.rows)
-        store.upsert(PERIOD_FACT, rebuilt, SUBSCRIPTION_KEY, batch.name)
+    with scratch_scope():
+        for batch in pending_batches(read_table(spark, source, "activity_feed"), store.batches(PERIOD_FACT)):
+            rebuilt = periods.merge_deliveries(store.read(PERIOD_FACT), batch.rows)
+            store.upsert(PERIOD_FACT, rebuilt, SUBSCRIPTION_KEY, batch.name)
     return periods.with_change_kind(store.read(PERIOD_FACT), store.read_base(PERIOD_FACT))
 
 
@@ -68,10 +69,11 @@ def monthly_activity_refresh(
     store = Warehouse(spark, target)
     if as_of < (store.as_of(MONTHLY_FACT) or AS_OF):
         raise ValueError(f"the monthly table is already past {as_of}; only a full build goes back in time")
-    with materialized(spark, profiles(spark, source)) as customers:
+    with scratch_scope():
+        customers = materialize(profiles(spark, source))
         if not store.batches(MONTHLY_FACT):
             _start_refresh(source, store, customers)
-        for batch in monthly_batches(read_table(spark, source, "activity_feed")):
+        for batch in pending_batches(read_table(spark, source, "activity_feed"), store.batches(MONTHLY_FACT)):
             _correct_months(store, customers, batch)
             _add_months(store, customers, min(batch.last_day, as_of))
         _add_months(store, customers, as_of)
@@ -88,8 +90,6 @@ def _start_refresh(source: str, store: Warehouse, customers: DataFrame) -> None:
 
 
 def _correct_months(store: Warehouse, customers: DataFrame, batch: Batch) -> None:
-    if batch.name in store.batches(MONTHLY_FACT):
-        return
     stored = store.read(COVERAGE)
     merged = monthly.merge_coverage(stored, batch.rows).select(*stored.columns)
     store.upsert(COVERAGE, merged, ["customer_id"], batch.name)
@@ -119,14 +119,11 @@ def customers_upsert(spark: SparkSession, source: str, target: str | None = None
     store = Warehouse(spark, target)
     if not store.has(CUSTOMER_STATES):
         store.replace(CUSTOMER_STATES, customer_changes.initial_states(stg_customers(spark, source)))
-    for batch in monthly_batches(read_table(spark, source, "customer_feed")):
-        changed = customer_changes.merge_changes(store.read(CUSTOMER_STATES), batch.rows)
-        invalid = customer_changes.invalid_changes(batch.rows)
-        run_together(
-            spark,
-            partial(store.upsert, CUSTOMER_STATES, changed, ["customer_id"], batch.name),
-            partial(store.upsert, INVALID_CHANGES, invalid, ["change_id"], batch.name),
-        )
+    with scratch_scope():
+        for batch in pending_batches(read_table(spark, source, "customer_feed"), store.batches(CUSTOMER_STATES)):
+            store.upsert(INVALID_CHANGES, customer_changes.invalid_changes(batch.rows), ["change_id"], batch.name)
+            changed = customer_changes.merge_changes(store.read(CUSTOMER_STATES), batch.rows)
+            store.upsert(CUSTOMER_STATES, changed, ["customer_id"], batch.name)
     return customer_changes.current_customers(store.read(CUSTOMER_STATES))
 
 
@@ -158,8 +155,8 @@ def customer_erasure(spark: SparkSession, source: str, target: str | None = None
     """
     store = Warehouse(spark, target)
     homes = _erasable_tables(source, store)
-    deleted = customer_changes.deleted_customers(read_table(spark, source, "customer_feed"))
-    with materialized(spark, deleted) as erased:
+    with scratch_scope():
+        erased = lookup_table(customer_changes.deleted_customers(read_table(spark, source, "customer_feed")))
         ledger = erasure.erasure_ledger({table: home.read(table) for table, home in homes.items()}, erased).collect()
         # The ledger is filed under the set of ids before anything changes, so that a restart reports the same numbers.
         ids, digest = erased.selectExpr("count(*)", "hex(bit_xor(xxhash64(customer_id)))").first()

@@ -1,11 +1,14 @@
 """Cutting a feed into batches by the time of arrival, for the jobs that merge it into stored tables."""
 
+from collections.abc import Collection, Iterator
 from datetime import date, timedelta
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tenura.sources.scratch import materialize
+
 
 class Batch(NamedTuple):
     """The deliveries that were received in one calendar month, which ends on ``last_day``."""
@@ -15,16 +18,17 @@ class Batch(NamedTuple):
     rows: DataFrame
 
 
-def monthly_batches(feed: DataFrame) -> list[Batch]:
-    """The feed's batches, oldest first.
+def pending_batches(feed: DataFrame, applied: Collection[str]) -> Iterator[Batch]:
+    """The feed's batches whose names aren't among the ``applied`` ones, oldest first.
 
     A name holds the number of deliveries, so a month that has grown since it was merged counts as a new batch and
-    is merged again. The merges are built so that meeting a delivery twice is harmless.
+    is merged again. The merges are built so that meeting a delivery twice is harmless. Each batch is copied out of the
+    feed, which is then scanned only once for it and doesn't make a small batch look too large to broadcast.
     """
     months = feed.groupBy(F.expr("last_day(to_date(received_at))")).count().collect()
-    batches = []
     for last_day, deliveries in sorted(months):
         start, end = last_day.replace(day=1), last_day + timedelta(days=1)
-        rows = feed.where(f"received_at >= TIMESTAMP_NTZ '{start}' AND received_at < TIMESTAMP_NTZ '{end}'")
-        batches.append(Batch(f"{start:%Y-%m}.{deliveries}", last_day, rows))
-    return batches
+        name = f"{start:%Y-%m}.{deliveries}"
+        if name not in applied:
+            rows = feed.where(f"received_at >= TIMESTAMP_NTZ '{start}' AND received_at < TIMESTAMP_NTZ '{end}'")
+            yield Batch(name, last_day, materialize(rows))

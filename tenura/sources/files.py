@@ -61,7 +61,6 @@ class OwnFolder(Location):
     def remove(self) -> None:
         """Remove the folder with all it holds."""
         self._system.delete(self._path, True)
-        self._system.cancelDeleteOnExit(self._path)
 
     def remove_on_exit(self) -> None:
         """Have the folder removed when the application ends."""

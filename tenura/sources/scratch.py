@@ -3,12 +3,16 @@
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tenura.functions.rows import broadcast_if_few
 from tenura.sources.files import OwnFolder
 
+_cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may fall back on a temporary one."""
@@ -21,34 +25,40 @@ def shared_folder(spark: SparkSession) -> str:
     return tempfile.gettempdir()
 
 
-def scratch_folder(spark: SparkSession) -> OwnFolder:
-    """A new, empty folder that lasts until the application ends."""
+def scratch_folder(spark: SparkSession) -> str:
+    """A new, empty folder that lasts until the enclosing ``scratch_scope`` or else the application ends."""
     folder = OwnFolder(spark, f"{shared_folder(spark)}/tenura-{uuid.uuid4().hex}")
-    folder.remove_on_exit()
-    return folder
-
-
-def materialize(rows: DataFrame) -> DataFrame:
-    """Write rows to scratch space and read them back.
-
-    This cuts the lineage in a way that survives the loss of any executor. It also tells the planner the rows'
-    true size: as a join side they are broadcast if they are small, and otherwise shuffled straight from the scan,
-    which is the shape in which adaptive execution can split a hot key.
-    """
-    return _round_trip(rows.sparkSession, rows, scratch_folder(rows.sparkSession))
+    if cleanup := _cleanup.get():
+        cleanup.callback(folder.remove)
+    else:
+        folder.remove_on_exit()
+    return folder.path
 
 
 @contextmanager
-def materialized(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
-    """Like ``materialize``, but read back through ``spark`` and removed at the end of the block."""
-    folder = scratch_folder(spark)
-    try:
-        yield _round_trip(spark, rows, folder)
-    finally:
-        folder.remove()
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders that this thread makes within the block at its end, as after each of many batches."""
+    with ExitStack() as cleanup:
+        cleanup.callback(_cleanup.reset, _cleanup.set(cleanup))
+        yield
+
 
+def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Write rows to scratch space and read them back, in their own session unless another is given.
 
-def _round_trip(spark: SparkSession, rows: DataFrame, folder: OwnFolder) -> DataFrame:
-    path = f"{folder.path}/rows"
+    This cuts the lineage in a way that survives the loss of any executor, and tells the planner the rows' true size.
+    """
+    spark = spark or rows.sparkSession
+    path = f"{scratch_folder(spark)}/rows"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def lookup_table(rows: DataFrame) -> DataFrame:
+    """Prepare narrow rows with a unique key for a join in which the other side may have a hot key.
+
+    Few rows are broadcast, so the hot key isn't shuffled at all. Many are shuffled straight from a scan, which is the
+    shape in which adaptive execution splits the hot partition. It won't do that next to an aggregation on the key.
+    """
+    stored = materialize(rows)
+    return broadcast_if_few(stored, stored.count())

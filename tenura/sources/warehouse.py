@@ -22,16 +22,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tenura.functions.rows import join_null_safe, local_frame, union_all
+from tenura.functions.rows import broadcast_if_few, join_null_safe, local_frame, union_all
 from tenura.sources.files import Location, OwnFolder
 from tenura.sources.scratch import scratch_folder
 
 MANIFEST = "_manifest.json"
 # A table is compacted once it has this many batches of a kind, which bounds the work of a read.
 MAX_PENDING = {"upsert": 16, "append": 256}
-# Up to this many upserted rows, a read broadcasts their keys and leaves the table itself unshuffled. Rows are counted
-# because Spark's own estimate, from well compressed files, would let tens of millions of keys through.
-MAX_BROADCAST_KEYS = 1_000_000
 
 _FOLDER_NAME = re.compile(r"/(\d{6,})-(whole|compacted|append|upsert)-?([\w.-]*)$")
 
@@ -48,7 +45,7 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
-        self.root = str(root).rstrip("/") if root else scratch_folder(spark).path
+        self.root = str(root).rstrip("/") if root else scratch_folder(spark)
         self._own: dict[tuple[str, int], OwnFolder] = {}
 
     def namespace(self, name: str) -> Self:
@@ -84,8 +81,7 @@ class Warehouse:
         key = upserts[max(upserts)]["key"]
         numbered = {write: self._scan([write]).withColumn("write", F.lit(write.number)) for write in writes}
         latest = union_all(numbered[write] for write in upserts).groupBy(*key).agg(F.max("write").alias("latest"))
-        latest = latest.hint("broadcast" if upserted_rows <= MAX_BROADCAST_KEYS else "merge")
-        versions = join_null_safe(union_all(numbered.values()), latest, key, "left")
+        versions = join_null_safe(union_all(numbered.values()), broadcast_if_few(latest, upserted_rows), key, "left")
         return versions.where("write >= coalesce(latest, 0)").drop("write", "latest")
 
     def read_base(self, table: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tenura.functions.rows import join_null_safe, sums, touched_by
 from tenura.operators.dimensions import one_label_per_customer
 from tenura.sources.schemas import ACTIVITY_COLUMNS, COUNTRY, schema_of
-from tenura.sources.scratch import materialized
+from tenura.sources.scratch import materialize
 from tenura.sources.warehouse import Warehouse
 from tenura.streaming.quality_monitor import IS_LATE
 from tenura.streaming.runner import Flow
@@ -31,11 +31,11 @@ def flows(store: Warehouse, feed: DataFrame, customers: DataFrame) -> list[Flow]
 
     def apply_batch(rows: DataFrame, batch: str) -> None:
         store.append(SET_ASIDE, rows.where(f"changed_at IS NULL OR {IS_LATE}"), batch)
-        with materialized(store.spark, rows.where(f"NOT {IS_LATE}").select(*_CHANGE_KEY).distinct()) as arrived:
-            earliest = arrived.selectExpr("min(to_date(changed_at))").first()[0]
-            known = store.read(CHANGES, f"changed_at timestamp_ntz, {schema_of('activity')}")
-            recent = known.where(F.col("changed_at") >= F.lit(earliest).cast("timestamp_ntz"))
-            store.append(CHANGES, join_null_safe(arrived, recent, _CHANGE_KEY, "anti"), batch)
+        arrived = materialize(rows.where(f"NOT {IS_LATE}").select(*_CHANGE_KEY).distinct(), store.spark)
+        earliest = arrived.selectExpr("min(to_date(changed_at))").first()[0]
+        known = store.read(CHANGES, f"changed_at timestamp_ntz, {schema_of('activity')}")
+        recent = known.where(F.col("changed_at") >= F.lit(earliest).cast("timestamp_ntz"))
+        store.append(CHANGES, join_null_safe(arrived, recent, _CHANGE_KEY, "anti"), batch)
         store.append(WINDOW_COUNTS, _window_counts(store.read_batch(CHANGES, batch), customers), batch)
 
     return [Flow(WINDOW_COUNTS, feed, apply_batch)]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tenura.functions.rows import touched_by
 from tenura.operators.coverage import identified
 from tenura.operators.dimensions import customer_bounds, customer_status
-from tenura.sources.scratch import materialized
+from tenura.sources.scratch import materialize
 from tenura.sources.warehouse import Warehouse
 from tenura.streaming.runner import Flow
 
@@ -23,27 +23,16 @@ def seed(store: Warehouse, activity: DataFrame) -> None:
 
 def flows(store: Warehouse, feed: DataFrame) -> list[Flow]:
     """Keep running totals per customer in Spark's state, and upsert the customers whose totals a batch changed."""
-    totals = (
-        identified(feed)
-        .groupBy("customer_id")
-        .agg(
-            F.min("from_date").alias("customer_join_date"),
-            F.max("to_date").alias("latest_end_date"),
-            F.count("*").alias("deliveries"),
-        )
+    deliveries = identified(feed).selectExpr(
+        "customer_id", "from_date AS customer_join_date", "to_date AS latest_end_date", "1L AS deliveries"
     )
 
     def upsert_customers(rows: DataFrame, batch: str) -> None:
-        with materialized(store.spark, rows) as changed:
-            both = touched_by(store.read_base(STATUS), changed, ["customer_id"]).unionByName(changed)
-            merged = both.groupBy("customer_id").agg(
-                F.min("customer_join_date").alias("customer_join_date"),
-                F.max("latest_end_date").alias("latest_end_date"),
-                F.sum("deliveries").alias("deliveries"),
-            )
-            store.upsert(STATUS, merged, ["customer_id"], batch)
+        changed = materialize(rows, store.spark)
+        seeded = touched_by(store.read_base(STATUS), changed, ["customer_id"])
+        store.upsert(STATUS, _totals(seeded.unionByName(changed)), ["customer_id"], batch)
 
-    return [Flow(STATUS, totals, upsert_customers, "update")]
+    return [Flow(STATUS, _totals(deliveries), upsert_customers, "update")]
 
 
 def result(store: Warehouse, as_of: date) -> DataFrame:
@@ -51,3 +40,11 @@ def result(store: Warehouse, as_of: date) -> DataFrame:
     return store.read(STATUS).select(
         "customer_id", "customer_join_date", "latest_end_date", customer_status(as_of), "deliveries"
     )
+
+
+def _totals(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("customer_id").agg(
+        F.min("customer_join_date").alias("customer_join_date"),
+        F.max("latest_end_date").alias("latest_end_date"),
+        F.sum("deliveries").alias("deliveries"),
+    )

@@ -15,7 +15,7 @@ from tenura.functions.intervals import fill_gaps
 from tenura.functions.rows import sums, touched_by
 from tenura.operators.coverage import active_months, month_by_month
 from tenura.operators.trends import COUNTS, COUNTS_SCHEMA
-from tenura.sources.scratch import materialized
+from tenura.sources.scratch import materialize
 from tenura.sources.warehouse import Warehouse
 from tenura.streaming.runner import Flow
 
@@ -29,9 +29,8 @@ def flows(store: Warehouse, activity: DataFrame) -> list[Flow]:
     """Store the changed sets next to their previous value, then correct the counts from what was stored."""
 
     def apply_batch(rows: DataFrame, batch: str) -> None:
-        with materialized(store.spark, active_months(rows, CALENDAR_END)) as arrived:
-            changed = _changed_sets(store.read(MONTH_SETS, _SETS_SCHEMA), arrived)
-            store.upsert(MONTH_SETS, changed, ["customer_id"], batch)
+        arrived = materialize(active_months(rows, CALENDAR_END), store.spark)
+        store.upsert(MONTH_SETS, _changed_sets(store.read(MONTH_SETS, _SETS_SCHEMA), arrived), ["customer_id"], batch)
         corrections = _corrections(store.read_batch(MONTH_SETS, batch))
         counts = store.read(MONTHLY_COUNTS, COUNTS_SCHEMA).unionByName(corrections)
         store.upsert(MONTHLY_COUNTS, counts.groupBy("month_start_date").agg(*sums(COUNTS)), ["month_start_date"], batch)

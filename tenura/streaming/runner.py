@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tenura.sources.scratch import scratch_scope
 from tenura.sources.warehouse import Warehouse
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
@@ -37,7 +38,8 @@ class Flow:
     """A stream, and what to do with each of its micro-batches, given its rows and its name.
 
     Spark saves a stateful stream's state only as the batch is computed, so ``apply_batch`` has to read all its rows
-    every time, even when they were stored before a stop.
+    every time, even when they were stored before a stop. The rows belong to the stream's own session, in which
+    adaptive execution may be off; flows bring them over to the tables' session before a join.
     """
 
     name: str
@@ -78,11 +80,15 @@ def run_flows(store: Warehouse, flows: Sequence[Flow], pace: Pace = CATCH_UP) ->
 
 
 def _start(store: Warehouse, flow: Flow, every: str | None) -> StreamingQuery:
+    def apply_batch(rows: DataFrame, number: int) -> None:
+        with scratch_scope():
+            flow.apply_batch(rows, f"batch-{number}")
+
     return (
         flow.rows.writeStream.outputMode(flow.output_mode)
         .option("checkpointLocation", f"{store.root}/_checkpoints/{flow.name}")
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
-        .foreachBatch(lambda rows, number: flow.apply_batch(rows, f"batch-{number}"))
+        .foreachBatch(apply_batch)
         .start()
     )
 

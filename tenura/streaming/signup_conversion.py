@@ -8,8 +8,8 @@ and a sign-up's match is simply the next subscription in its customer's timeline
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tenura.functions.ordering import SlicedWindow, minute_slice
-from tenura.sources.scratch import materialized
+from tenura.functions.ordering import OrderedGroups
+from tenura.sources.scratch import lookup_table
 from tenura.sources.warehouse import Warehouse
 from tenura.streaming.runner import Flow
 
@@ -29,11 +29,11 @@ def flows(store: Warehouse, customer_feed: DataFrame, activity_feed: DataFrame)
     def apply_batch(rows: DataFrame, batch: str) -> None:
         store.append(EVENTS, rows.distinct(), batch)
         events = store.read(EVENTS)
-        with materialized(store.spark, _affected_times(events, store.read_batch(EVENTS, batch))) as affected:
-            relevant = events.join(affected, "customer_id").where(
-                f"changed_at BETWEEN earliest AND if(subscribes, latest + {CONVERSION_WINDOW}, latest)"
-            )
-            store.upsert(CONVERSIONS, match_signups(relevant), ["customer_id", "signup_at"], batch)
+        affected = lookup_table(_affected_times(events, store.read_batch(EVENTS, batch)))
+        relevant = events.join(affected, "customer_id").where(
+            f"changed_at BETWEEN earliest AND if(subscribes, latest + {CONVERSION_WINDOW}, latest)"
+        )
+        store.upsert(CONVERSIONS, match_signups(relevant), ["customer_id", "signup_at"], batch)
 
     return [Flow(CONVERSIONS, signups.unionByName(subscriptions).dropna(), apply_batch)]
 
@@ -46,11 +46,10 @@ def result(store: Warehouse) -> DataFrame:
 def match_signups(events: DataFrame) -> DataFrame:
     """Each sign-up among the events, with its customer's first subscription from that instant to a week later."""
     timeline = events.select(*_EVENT_KEY, "subscribes").distinct()
-    in_time = SlicedWindow(["customer_id"], ["changed_at", "subscribes"])
-    subscribed_at = F.expr("if(subscribes, changed_at, NULL)")
     return (
-        in_time.with_next(timeline.withColumn("slice", minute_slice("changed_at")), "subscribed_at", subscribed_at)
-        .where("NOT subscribes")
+        OrderedGroups.of(timeline, ["customer_id"], ["changed_at", "subscribes"])
+        .with_next("subscribed_at", F.expr("if(subscribes, changed_at, NULL)"))
+        .rows.where("NOT subscribes")
         .selectExpr(
             "customer_id",
             "changed_at AS signup_at",

@@ -1,7 +1,7 @@
 """The shared building blocks against plain Python."""
 
 import random
-from datetime import date, datetime, timedelta
+from datetime import date, timedelta
 from itertools import groupby
 
 import pytest
@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from tenura.functions import bitsets, dates, day_sets
 from tenura.functions.graphs import connected_components
 from tenura.functions.intervals import each_step, fill_gaps, merge_intervals
-from tenura.functions.ordering import SlicedWindow, minute_slice
+from tenura.functions.ordering import OrderedGroups
 from tenura.functions.rows import COPIES_PER_PIECE, expand_copies, local_frame
-from tests.support import bag, tuples
+from tests.support import bag, session_settings, tuples
 
 
 def random_spans(seed, keys, lowest, highest, longest):
@@ -101,14 +101,16 @@ def test_copies_are_expanded_exactly_at_the_edges_of_a_piece(spark):
     assert dict(expanded.groupBy("id").count().collect()) == copies
 
 
-@pytest.mark.parametrize("slice_width", [1, 7, 1000])
-def test_sliced_windows_equal_plain_ones(spark, slice_width):
+@pytest.mark.parametrize("partitions", [1, 7, 100])
+def test_sliced_windows_equal_plain_ones(spark, partitions):
     rng = random.Random(4)
     rows = [(key, t, rng.choice([None, None, t])) for key in (None, 1, 2) for t in [None, *rng.sample(range(200), 60)]]
-    frame = local_frame(spark, rows, "key int, t int, value int").withColumn("slice", F.expr(f"t div {slice_width}"))
-    window = SlicedWindow(["key"], ["t"])
-    sliced = window.with_previous(frame, "before", F.col("value"))
-    sliced = window.with_row_number(window.with_next(sliced, "after", F.col("value")), "number")
+    frame = local_frame(spark, rows, "key int, t int, value int")
+    settings = {"spark.sql.shuffle.partitions": partitions, "spark.sql.adaptive.coalescePartitions.enabled": False}
+    with session_settings(spark, settings):
+        groups = OrderedGroups.of(frame, ["key"], ["t"])
+    assert max(bag(groups.sliced.select("slice")).values()) <= len(rows) ** 0.5 + 1
+    sliced = groups.with_previous("before", "value").with_next("after", "value").with_row_number("number").rows
     plain = frame.selectExpr(
         "*",
         "lag(value) IGNORE NULLS OVER (PARTITION BY key ORDER BY t)",
@@ -118,14 +120,6 @@ def test_sliced_windows_equal_plain_ones(spark, slice_width):
     assert bag(sliced) == bag(plain)
 
 
-def test_minute_slices_rise_with_time(spark):
-    instants = [datetime.min, datetime(1969, 12, 31, 23, 59, 59), datetime(1970, 1, 1), datetime(2024, 10, 6, 1, 59)]
-    instants += [datetime(2024, 10, 6, 2, 15), datetime(2024, 10, 6, 2, 31), datetime(9999, 12, 31, 23, 59)]
-    frame = local_frame(spark, [(instant,) for instant in instants], "at timestamp_ntz")
-    slices = tuples(frame.select(minute_slice("at")))
-    assert slices == sorted(set(slices))
-
-
 def test_components_of_a_long_chain_a_hub_and_a_cycle(spark):
     chain = [(node, node + 1) for node in range(300)]
     hub = [(1000, node) for node in range(1001, 1200)]

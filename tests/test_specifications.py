@@ -2,10 +2,13 @@
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tenura.plans import JOBS, reporting
 from tenura.plans.specifications import has_specification
-from tests.support import assert_as_specified, assert_same_table
+from tests.support import assert_as_specified, assert_same_table, plan_of
+
+UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
 @pytest.fixture(scope="module", params=["small", "awkward", "empty"])
@@ -18,11 +21,25 @@ def shared_target(source, tmp_path_factory):
     return str(tmp_path_factory.mktemp("reports"))
 
 
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The plan of every frame that is written during the test."""
+    plans, start_writing = [], DataFrameWriter.__init__
+
+    def record_plan(writer, frame):
+        plans.append(plan_of(frame))
+        start_writing(writer, frame)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", record_plan)
+    return plans
+
+
 @pytest.mark.parametrize("name", [name for name in JOBS if has_specification(name)])
-def test_job_matches_its_statement(spark, source, shared_target, name):
+def test_job_matches_its_statement_without_pairing_all_rows(spark, source, shared_target, written_plans, name):
     job = JOBS[name]
     result = job(spark, source, shared_target) if job.__module__ == reporting.__name__ else job(spark, source)
     assert_as_specified(result, name, source)
+    assert not [step for plan in (*written_plans, plan_of(result)) for step in UNSCALABLE_STEPS if step in plan]
 
 
 @pytest.mark.parametrize("other", [[1.0, 1.0], [1.0, 2.000001], [1.0, None], [1.0], [1, 2]])

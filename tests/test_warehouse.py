@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tenura.functions.rows import local_frame
 from tenura.sources import scratch, warehouse
-from tenura.sources.files import OwnFolder
+from tenura.sources.files import Location, OwnFolder
 from tenura.sources.warehouse import Warehouse
 from tests.support import bag, plan_of, stopping
 
@@ -42,7 +42,7 @@ def test_a_write_that_fails_or_stops_leaves_the_table(store, rows):
 
 @pytest.mark.parametrize(("most_keys", "join"), [(5, "BroadcastHashJoin"), (4, "SortMergeJoin")])
 def test_an_upsert_replaces_all_rows_of_a_key_and_is_applied_once(store, rows, monkeypatch, most_keys, join):
-    monkeypatch.setattr(warehouse, "MAX_BROADCAST_KEYS", most_keys)
+    monkeypatch.setattr("tenura.functions.rows.MAX_BROADCAST_ROWS", most_keys)
     store.replace("t", rows((1, "a"), (1, "b"), (2, "c"), (None, "d")))
     store.upsert("t", rows((1, "e"), (None, "f"), (None, "f")), ["key"], "first")
     store.upsert("t", rows((1, "g"), (3, "h")), ["key"], "second")
@@ -97,6 +97,15 @@ def test_a_batch_name_cannot_leave_the_table_folder(store, rows):
         store.append("t", rows(), "../elsewhere")
 
 
+def test_scratch_space_goes_at_the_end_of_its_scope(spark, rows):
+    kept = scratch.materialize(rows((1, "kept")))
+    with scratch.scratch_scope():
+        folder = Location(spark, scratch.scratch_folder(spark))
+        assert folder.exists()
+    assert not folder.exists()
+    assert kept.count() == 1
+
+
 def test_a_cluster_has_to_name_its_shared_folder():
     def cluster(settings):
         context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
