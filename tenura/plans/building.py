@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tenura.functions.dates import on_calendar
 from tenura.functions.rows import union_all
 from tenura.operators import coverage, dimensions, monthly, periods
 from tenura.operators.staging import stage
@@ -112,7 +113,7 @@ def build_warehouse(spark: SparkSession, source: str, target: str | None = None,
 
     Every table is replaced wholly or not at all, and none depends on an earlier build. After a stop, run it again.
     """
-    relations = rebuild(source, Warehouse(spark, target), as_of)
+    relations = staging_views(spark, source) | build_tables(source, Warehouse(spark, target), as_of)
     return union_all(
         relation.select(
             F.lit(name).alias("relation_name"),
@@ -124,19 +125,19 @@ def build_warehouse(spark: SparkSession, source: str, target: str | None = None,
     )
 
 
-def rebuild(source: str, store: Warehouse, as_of: date) -> dict[str, DataFrame]:
-    """Create the staging views and replace the four tables, each from the layer below. Returns them by name."""
+def build_tables(source: str, store: Warehouse, as_of: date) -> dict[str, DataFrame]:
+    """Replace the four tables, each from the layer below, and return them by name."""
+    on_calendar(as_of)
     spark = store.spark
-    views = staging_views(spark, source)
     fact, calendar = run_together(
         spark,
-        lambda: store.replace(PERIOD_FACT, periods.subscription_periods(views["stg_activity"])),
+        lambda: store.replace(PERIOD_FACT, periods.subscription_periods(stg_activity(spark, source))),
         lambda: store.replace(DATE_DIMENSION, dimensions.dim_date(dimensions.date_spine(spark))),
     )
     customers = _dimension(spark, source, periods.as_activity(fact), as_of)
     customers = store.replace(CUSTOMER_DIMENSION, customers, as_of=as_of)
     months = store.replace(MONTHLY_FACT, monthly.monthly_activity(fact, customers, as_of), as_of=as_of)
-    return views | dict(zip(BUILT_TABLES, (fact, customers, calendar, months)))
+    return dict(zip(BUILT_TABLES, (fact, customers, calendar, months)))
 
 
 def staging_views(spark: SparkSession, source: str) -> dict[str, DataFrame]:
@@ -150,7 +151,7 @@ def staging_views(spark: SparkSession, source: str) -> dict[str, DataFrame]:
 def built_relations(source: str, store: Warehouse) -> dict[str, DataFrame]:
     """The seven relations as they stand. The warehouse is built first only if one of its tables is missing."""
     if not all(map(store.has, BUILT_TABLES)):
-        return rebuild(source, store, store.as_of(MONTHLY_FACT) or AS_OF)
+        build_tables(source, store, store.as_of(MONTHLY_FACT) or AS_OF)
     return staging_views(store.spark, source) | {table: store.read(table) for table in BUILT_TABLES}
 
 

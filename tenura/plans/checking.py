@@ -19,6 +19,7 @@ from tenura.plans.building import (
 from tenura.plans.defaults import EXTRACT_DATE
 from tenura.plans.registry import job
 from tenura.sources.schemas import ACTIVITY_COLUMNS, CATEGORY, COUNTRY, CUSTOMER_DIMENSION, MONTHLY_FACT
+from tenura.sources.scratch import materialize, scratch_scope
 from tenura.sources.tables import read_raw_tables
 from tenura.sources.warehouse import Warehouse
 
@@ -94,12 +95,10 @@ def check_expression(spark: SparkSession, source: str, *, rule: str = quality.PE
 def activity_quarantine(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Split the activity into an accepted table and a quarantine with reasons, replacing both. Returns the latter."""
     store = Warehouse(spark, target)
-    screened = quality.screen_activity(stg_activity(spark, source)).persist()
-    try:
+    with scratch_scope():
+        screened = materialize(quality.screen_activity(stg_activity(spark, source)))
         store.replace(ACCEPTED_ACTIVITY, quality.accepted_rows(screened))
         return store.replace(QUARANTINED_ACTIVITY, quality.rejected_rows(screened))
-    finally:
-        screened.unpersist()
 
 
 @job

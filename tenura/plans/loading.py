@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tenura.functions.rows import local_frame
 from tenura.operators import exports, trends
-from tenura.plans.building import rebuild
+from tenura.plans.building import build_tables
 from tenura.plans.checking import run_checks
 from tenura.plans.defaults import AS_OF
 from tenura.plans.registry import job
@@ -56,7 +56,7 @@ def csv_to_monthly_rates(
     raw = store.namespace(RAW_NAMESPACE)
     for table in RAW_TABLES:
         csv_files.load_file(export, table, raw)
-    rebuild(raw.root, store, as_of)
+    build_tables(raw.root, store, as_of)
     run_checks(spark, raw.root, store.root)
     return monthly_rates(spark, raw.root, store.root)
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tenura.functions.rows import local_frame
 from tenura.operators import customer_changes, erasure, monthly, periods
-from tenura.plans.building import built_relations, profiles, stg_activity, stg_customers
+from tenura.plans.building import build_tables, profiles, stg_activity, stg_customers
 from tenura.plans.defaults import AS_OF, FEED_AS_OF, FEED_START
 from tenura.plans.registry import job
 from tenura.session import run_together
@@ -149,36 +149,39 @@ def monthly_counts_by_country_then(
 def customer_erasure(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Take deleted customers out of the stored raw, core and monthly tables, and account for the removed rows.
 
-    ``source`` is only read. Each table that holds such a customer is rewritten, and the versions that this run stored
-    before are removed. Versions from earlier runs are no part of the tables any more, but this run won't delete
-    them: they are logged, and have to be deleted to complete the erasure.
+    Each table under ``target`` that holds such a customer is replaced. One that is missing there is first copied or
+    built from ``source`` in scratch space, so that its erased rows never reach the target. ``source`` is only read.
+    Folders of earlier runs are no part of the tables any more, but this run won't delete them: they are logged, and
+    have to be deleted to complete the erasure.
     """
     store = Warehouse(spark, target)
-    homes = _erasable_tables(source, store)
+    derived = [PERIOD_FACT, CUSTOMER_DIMENSION, MONTHLY_FACT, *filter(store.has, [COVERAGE])]
+    homes = dict.fromkeys(RAW_TABLES, store.namespace(RAW_NAMESPACE)) | dict.fromkeys(derived, store)
     with scratch_scope():
+        missing = [table for table, home in homes.items() if not home.has(table)]
+        origins = homes | dict.fromkeys(missing, _stage_copies(source, store)) if missing else homes
         erased = lookup_table(customer_changes.deleted_customers(read_table(spark, source, "customer_feed")))
-        ledger = erasure.erasure_ledger({table: home.read(table) for table, home in homes.items()}, erased).collect()
+        ledger = erasure.erasure_ledger({table: origins[table].read(table) for table in homes}, erased).collect()
         # The ledger is filed under the set of ids before anything changes, so that a restart reports the same numbers.
         ids, digest = erased.selectExpr("count(*)", "hex(bit_xor(xxhash64(customer_id)))").first()
         batch = f"{ids}.{digest or 0}"
         store.append(ERASURE_LEDGER, local_frame(spark, ledger, erasure.LEDGER_SCHEMA), batch)
-        holding = [entry.table_name for entry in ledger if entry.customers_removed]
-        run_together(spark, *(partial(_erase, homes[table], table, erased) for table in holding))
+        due = {*missing, *(entry.table_name for entry in ledger if entry.customers_removed)}
+        run_together(spark, *(partial(_erase, table, origins[table], homes[table], erased) for table in due))
     for table, home in homes.items():
-        for folder in home.purge(table):
+        for folder in home.superseded(table):
             log.warning("delete %s: an earlier run left it, and it may hold erased customers", folder)
     return store.read_batch(ERASURE_LEDGER, batch)
 
 
-def _erasable_tables(source: str, store: Warehouse) -> dict[str, Warehouse]:
-    """Where each table with customers lies, once those that were missing are copied or built."""
-    spark, raw = store.spark, store.namespace(RAW_NAMESPACE)
-    missing = [table for table in RAW_TABLES if not raw.has(table)]
-    run_together(spark, *(partial(raw.replace, table, read_table(spark, source, table)) for table in missing))
-    built_relations(raw.root, store)
-    derived = [table for table in (PERIOD_FACT, CUSTOMER_DIMENSION, MONTHLY_FACT, COVERAGE) if store.has(table)]
-    return dict.fromkeys(RAW_TABLES, raw) | dict.fromkeys(derived, store)
+def _stage_copies(source: str, store: Warehouse) -> Warehouse:
+    """Scratch copies of the raw tables, the stored ones where there are any, and the tables built from them."""
+    spark, raw, staged = store.spark, store.namespace(RAW_NAMESPACE), Warehouse(store.spark)
+    tables = {table: read_table(spark, raw.root if raw.has(table) else source, table) for table in RAW_TABLES}
+    run_together(spark, *(partial(staged.replace, table, rows) for table, rows in tables.items()))
+    build_tables(staged.root, staged, store.as_of(CUSTOMER_DIMENSION) or AS_OF)
+    return staged
 
 
-def _erase(home: Warehouse, table: str, erased: DataFrame) -> None:
-    home.replace(table, erasure.without_customers(home.read(table), erased), as_of=home.as_of(table))
+def _erase(table: str, origin: Warehouse, home: Warehouse, erased: DataFrame) -> None:
+    home.replace(table, erasure.without_customers(origin.read(table), erased), as_of=origin.as_of(table))

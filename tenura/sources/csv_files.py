@@ -8,9 +8,12 @@ is a file, or a folder of chunks with a header each. Partition-style names are u
 """
 
 import logging
+from collections.abc import Iterable, Iterator
 from datetime import date
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -23,9 +26,6 @@ from tenura.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-# Up to this many files, their header positions (eight bytes each) are broadcast rather than shuffled against.
-MAX_BROADCAST_HEADERS = 1_000_000
-
 _EXPORT_FOLDERS = "{,export_date=}[0-9][0-9][0-9][0-9]-[0-9][0-9]-[0-9][0-9]"
 
 
@@ -62,22 +62,27 @@ def read_records(spark: SparkSession, export: Export, table: str) -> DataFrame:
     Large files are split between tasks. The result holds the typed columns, ``line_text`` and the ``reason`` why
     a line is bad. A header is the first line of a file whatever it says, so one in mid-file is a bad line.
     """
-    paths = (f"{export.folder}/{table}.csv", f"{export.folder}/file_name={table}.csv")
-    path = next((path for path in paths if Location(spark, path).exists()), None)
-    files = path and spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
-    if not files or not (file_count := len(files.inputFiles())):
-        raise BadFileError(f"{table}.csv of {export.export_date} is missing")
-    lines = files.select(
-        F.regexp_replace("value", r"\r\z", "").alias("line_text"),
-        F.monotonically_increasing_id().alias("position"),
-        F.expr("_metadata.file_path AS file"),
-        F.expr("_metadata.file_block_start = 0 AS in_first_split"),
-    )
-    headers = lines.where("in_first_split").groupBy("file").agg(F.min("position").alias("position")).select("position")
-    if file_count <= MAX_BROADCAST_HEADERS:
-        headers = F.broadcast(headers)
-    records = lines.join(headers, "position", "anti").select("line_text").where("line_text <> ''")
-    return type_records(records, RAW_TABLES[table])
+    for path in (f"{export.folder}/{table}.csv", f"{export.folder}/file_name={table}.csv"):
+        if Location(spark, path).has_files():
+            lines = _without_headers(spark.read.text(path, lineSep="\n", recursiveFileLookup=True))
+            texts = lines.select(F.regexp_replace("value", r"\r\z", "").alias("line_text"))
+            return type_records(texts.where("line_text <> ''"), RAW_TABLES[table])
+    raise BadFileError(f"{table}.csv of {export.export_date} is missing")
+
+
+def _without_headers(files: DataFrame) -> DataFrame:
+    """Drop each file's first line while scanning. Text sources have no line numbers, but a task reads in order."""
+
+    def drop_first_lines(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        previous = 0
+        for batch in batches:
+            starts = np.concatenate([[previous], batch["file_start"].to_numpy()])
+            previous = starts[-1]
+            yield batch.select(["value"]).filter((starts[1:] == 0) | (starts[1:] == starts[:-1]))
+
+    # Tells apart the splits that begin a file, and is 0 in all others.
+    file_start = "if(_metadata.file_block_start = 0, xxhash64(_metadata.file_path) | 1, 0) AS file_start"
+    return files.selectExpr("value", file_start).mapInArrow(drop_first_lines, "value string")
 
 
 def is_loadable(spark: SparkSession, export: Export) -> bool:

@@ -19,6 +19,10 @@ class Location:
         """Whether there is a file here."""
         return self._system.isFile(self._path)
 
+    def has_files(self) -> bool:
+        """Whether this is a file, or a folder with anything in it that Spark wouldn't skip as hidden."""
+        return self.is_file() or bool(self._system.globStatus(self._path_class(self._path, "[^_.]*")))
+
     def make_folder(self) -> None:
         """Create this folder and its parents, unless they exist."""
         self._system.mkdirs(self._path)

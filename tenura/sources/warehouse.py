@@ -130,18 +130,21 @@ class Warehouse:
         oldest = self._current(table)[0].number
         rows = self.read(table)
         self._commit(self._write(table, "compacted", rows), rows.schema, self.as_of(table))
-        # The folders just compacted stay for readers that are still on them, and so does the base.
-        older = [write for write in self._since(table, "whole") if write.number < oldest and write.kind != "whole"]
-        self._remove_own(table, older)
+        # The folders just compacted stay for readers that are still on them.
+        superseded = self.superseded(table)
+        for write in self._since(table, "whole"):
+            if write.number < oldest and write.path in superseded and (table, write.number) in self._own:
+                self._own.pop((table, write.number)).remove()
 
     def superseded(self, table: str) -> list[str]:
-        """The folders from before the table was last replaced. They are no part of it and safe to delete."""
-        return [write.path for write in self._superseded(table)]
+        """The folders that were replaced, compacted or never committed. Once no reader is on them, they can go.
 
-    def purge(self, table: str) -> list[str]:
-        """Remove the superseded folders that were written through this object, and return the other ones."""
-        self._remove_own(table, self._superseded(table))
-        return self.superseded(table)
+        The base stays, and so does the latest batch, which a restarted stream may offer again.
+        """
+        writes = self._since(table, "whole")
+        batches = [write for write in writes if write.batch]
+        needed = {*self._current(table), *(write for write in writes if write.kind == "whole"), *batches[-1:]}
+        return [write.path for write in self._find(table) if writes and write < writes[-1] and write not in needed]
 
     def _compact_if_due(self, table: str, kind: str) -> None:
         if sum(write.kind == kind for write in self._current(table)) >= MAX_PENDING[kind]:
@@ -173,11 +176,6 @@ class Warehouse:
         manifest = {"schema": schema.jsonValue(), "as_of": as_of.isoformat() if as_of else None, **details}
         Location(self.spark, f"{path}/{MANIFEST}").publish_text(json.dumps(manifest))
 
-    def _remove_own(self, table: str, writes: Sequence[_Write]) -> None:
-        for write in writes:
-            if folder := self._own.pop((table, write.number), None):
-                folder.remove()
-
     def _find(self, table: str, suffix: str = "") -> list[_Write]:
         paths = (path.removesuffix(suffix) for path in Location(self.spark, f"{self.root}/{table}").find(f"*{suffix}"))
         matches = filter(None, map(_FOLDER_NAME.search, paths))
@@ -192,10 +190,6 @@ class Warehouse:
     def _current(self, table: str) -> list[_Write]:
         return self._since(table, "whole", "compacted")
 
-    def _superseded(self, table: str) -> list[_Write]:
-        base = min((write.number for write in self._since(table, "whole")), default=0)
-        return [write for write in self._find(table) if write.number < base]
-
     def _manifest(self, write: _Write) -> dict[str, Any]:
         return json.loads(Location(self.spark, f"{write.path}/{MANIFEST}").read_text())
 

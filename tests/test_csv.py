@@ -83,6 +83,8 @@ def deliveries(tmp_path):
     write_export(tmp_path / "in/export_date=2024-07-08", tables)
     write_export(tmp_path / "in/2024-07-15", others, {"activity": [" "]})
     write_export(tmp_path / "in/2024-07-22", {"customers": [], "acq_orders": []})
+    (tmp_path / "in/2024-07-22/activity.csv").mkdir()
+    (tmp_path / "in/2024-07-22/activity.csv/_SUCCESS").touch()
     return str(tmp_path / "in")
 
 
@@ -97,12 +99,19 @@ def test_a_bad_file_ends_its_export_and_leaves_the_old_tables(spark, deliveries,
     assert bag(Warehouse(spark, target).namespace(RAW_NAMESPACE).read("activity")) == bag(worked_example()["activity"])
 
 
-def test_each_chunk_loses_exactly_its_first_line_however_it_is_split(spark, tmp_path):
+@pytest.mark.parametrize("task_bytes", [1000, 1_000_000])
+def test_each_chunk_loses_exactly_its_first_line_however_it_is_split(spark, tmp_path, task_bytes):
     (tmp_path / "customers.csv").mkdir()
     for chunk, header in enumerate(["id,country", "", "0,looks like a record"]):
         lines = [header, *(f"{number},chunk {chunk}" for number in range(400))]
         (tmp_path / f"customers.csv/{chunk}.csv").write_text("\n".join(lines) + "\n")
-    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+    layout = {
+        "spark.sql.files.maxPartitionBytes": task_bytes,
+        "spark.sql.files.openCostInBytes": 0,
+        "spark.sql.files.minPartitionNum": 1,
+        "spark.sql.execution.arrow.maxRecordsPerBatch": 7,
+    }
+    with session_settings(spark, layout):
         records = csv_files.read_records(spark, csv_files.Export(date.min, str(tmp_path)), "customers")
         read = bag(records.select(*RAW_TABLES["customers"]))
     assert read == bag([(number, f"chunk {chunk}") for chunk in range(3) for number in range(400)])

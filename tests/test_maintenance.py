@@ -118,10 +118,18 @@ def test_no_file_keeps_an_erased_customer_and_the_rest_equals_a_fresh_build(spar
     assert store.as_of(MONTHLY_FACT) == AS_OF
 
 
-def test_a_restarted_erasure_finishes_and_names_what_the_first_run_left(spark, awkward, erased, target, caplog):
-    with stopping(at_write=11):
+def test_a_restarted_erasure_finishes_and_reports_the_same_numbers(spark, awkward, erased, target):
+    with stopping(at_write=5):
         maintenance.customer_erasure(spark, awkward, target)
     assert_as_specified(maintenance.customer_erasure(spark, awkward, target), "customer_erasure", awkward)
+    assert Warehouse(spark, target).has(MONTHLY_FACT)
+    assert not folders_holding(target, erased)
+
+
+def test_erasing_from_an_earlier_build_names_the_folders_to_delete(spark, awkward, erased, target, caplog):
+    building.build_warehouse(spark, awkward, target)
+    assert_as_specified(maintenance.customer_erasure(spark, awkward, target), "customer_erasure", awkward)
     left = folders_holding(target, erased)
-    assert left
+    assert {folder.name for folder in left} == {"000001-whole"}
     assert all(f"{folder}:" in caplog.text for folder in left)
+    assert not erased & {row.customer_id for row in Warehouse(spark, target).read(MONTHLY_FACT).collect()}

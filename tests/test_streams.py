@@ -2,6 +2,8 @@
 
 import os
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime
 from pathlib import Path
 
@@ -9,7 +11,7 @@ import pytest
 
 from tenura.plans import streams
 from tenura.sources.warehouse import Warehouse
-from tenura.streaming import country_windows, ingest
+from tenura.streaming import country_windows, ingest, quality_monitor
 from tenura.streaming.runner import Pace
 from tests.samples import awkward_tables, day
 from tests.support import assert_as_specified, bag, sql, stopping, tuples, write_table
@@ -94,6 +96,29 @@ def test_a_pending_deadline_survives_a_restart_and_its_alert_is_never_withdrawn(
     assert alerts_after(datetime(2024, 9, 2), *tick) == [alert]
 
 
+def test_a_stream_with_an_interval_picks_up_new_files_until_it_is_stopped(spark, tmp_path, target):
+    def deliver_and_wait(hour):
+        write_table(tmp_path / "draft", "activity_feed", [(hour, datetime(2024, 9, 1, hour), None, 1, 1, None, None)])
+        (tmp_path / "draft").rename(tmp_path / f"activity_feed.parquet/{hour}.parquet")
+        deadline = time.monotonic() + 120
+        while quality_monitor.result(Warehouse(spark, target)).count() < hour:
+            assert time.monotonic() < deadline
+            time.sleep(0.2)
+
+    (tmp_path / "activity_feed.parquet").mkdir()
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(streams.stream_quality_monitor, spark, str(tmp_path), target, pace=Pace(every="1 second"))
+        try:
+            deliver_and_wait(hour=1)
+            deliver_and_wait(hour=2)
+            assert not running.done()
+        finally:
+            for query in spark.streams.active:
+                query.processAllAvailable()
+                query.stop()
+    assert running.result().count() == 2
+
+
 def test_a_feed_without_files_gives_no_rows_and_the_session_is_left_as_it_was(spark, tmp_path, target):
     (tmp_path / "activity_feed.parquet").mkdir()
     settings = spark.conf.getAll

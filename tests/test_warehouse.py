@@ -83,11 +83,19 @@ def test_a_partitioned_table_keeps_its_column_order(store, rows):
 
 
 def test_a_run_removes_only_what_it_wrote(spark, store, rows):
-    Warehouse(spark, store.root).replace("t", rows((1, "earlier run")))
-    store.replace("t", rows((2, "this run")))
-    store.replace("t", rows((3, "current")))
-    assert [Path(folder).name for folder in store.purge("t")] == ["000001-whole"]
-    assert sorted(folder.name for folder in Path(store.root, "t").iterdir()) == ["000001-whole", "000003-whole"]
+    earlier_run = Warehouse(spark, store.root)
+    earlier_run.replace("t", rows((0, "replaced")))
+    earlier_run.replace("t", rows((1, "base")))
+    earlier_run.append("t", rows((2, "earlier run")), "theirs")
+    store.append("t", rows((3, "this run")), "ours")
+    store.compact("t")
+    store.append("t", rows((4, "this run")), "latest")
+    store.compact("t")
+    superseded = ["000001-whole", "000003-append-theirs", "000005-compacted"]
+    needed = ["000002-whole", "000006-append-latest", "000007-compacted"]
+    assert {folder.name for folder in Path(store.root, "t").iterdir()} == {*superseded, *needed}
+    assert [Path(folder).name for folder in store.superseded("t")] == superseded
+    assert store.read("t").count() == 4
     with pytest.raises(FileExistsError):
         OwnFolder(spark, store.root)
 
