@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenura.functions import day_sets
-from tenura.functions.dates import month_end, month_index, month_length, month_start, reporting_month
+from tenura.functions.dates import CALENDAR_MONTHS, month_end, month_index, month_length, month_start, reporting_month
 from tenura.functions.intervals import each_step
 from tenura.functions.rows import count_copies, expand_copies, join_null_safe, touched_by
 from tenura.operators.coverage import identified
@@ -130,19 +130,21 @@ def active_days_by_month(activity: DataFrame) -> DataFrame:
 def merge_coverage(stored: DataFrame, deliveries: DataFrame) -> DataFrame:
     """The coverage of the customers that the deliveries touch, next to their ``old_first_date`` and ``old_days``.
 
-    ``revised_from`` is the month of the earliest delivered start. No month before it can have changed, and if it
-    precedes the old cohort, all have.
+    ``revised_from`` is the index of the first month whose row can have changed, or null if the deliveries hold nothing
+    new. An earlier first date changes every row.
     """
     before = touched_by(stored, deliveries, ["customer_id"]).selectExpr(
         "customer_id", "first_active_date AS old_first_date", "days AS old_days"
     )
-    return join_null_safe(customer_coverage(deliveries), before, ["customer_id"], "left").withColumns(
+    merged = join_null_safe(customer_coverage(deliveries), before, ["customer_id"], "left").withColumns(
         {
-            "revised_from": month_index("first_active_date"),
             "first_active_date": F.least("first_active_date", "old_first_date"),
             "days": day_sets.union("days", "old_days"),
         }
     )
+    same_start = F.expr("first_active_date = old_first_date")
+    revised_from = F.when(same_start, day_sets.first_differing_month("days", "old_days")).otherwise(0)
+    return merged.withColumn("revised_from", revised_from)
 
 
 def corrected_months(revised: DataFrame, profiles: DataFrame, published: date) -> DataFrame:
@@ -161,7 +163,8 @@ def new_months(coverage: DataFrame, profiles: DataFrame, published: date, as_of:
 def restatements(activity: DataFrame, deliveries: DataFrame, published: date) -> DataFrame:
     """The customer-months through the published month that the deliveries change or add, with both versions."""
     late = identified(deliveries).where(F.col("from_date") <= month_end(reporting_month(published)))
-    grid = customer_months(merge_coverage(customer_coverage(identified(activity)), late), published)
+    merged = merge_coverage(customer_coverage(identified(activity)), late)
+    grid = customer_months(merged, published, since=f"coalesce(revised_from, {CALENDAR_MONTHS})")
     new = lifecycle_flags(grid).withColumn("new", F.struct(*_PUBLISHED_VALUES))
     old = lifecycle_flags(new.withColumns({"days": F.col("old_days"), "cohort": month_index("old_first_date")}))
     versions = (f"{version}.{name} AS {version}_{name}" for name in _PUBLISHED_VALUES for version in ("old", "new"))

@@ -1,12 +1,12 @@
--- uses: known_customer_days, customer_bounds, calendar_days
-SELECT cohort_week, (m.date_day - cohort_week) // 7 AS weeks_since_acquisition,
+-- uses: known_customer_days, customer_bounds
+SELECT cohort_week, date_diff('day', cohort_week, week) // 7 AS weeks_since_acquisition,
        count(*) AS cohort_size, count(w.week) AS active_customers, active_customers / cohort_size * 100 AS retention_pct
 FROM (
-    SELECT customer_id, date_trunc('week', customer_join_date)::DATE AS cohort_week
+    SELECT customer_id, date_trunc('week', customer_join_date)::DATE AS cohort_week,
+           unnest(generate_series(cohort_week, DATE '2024-07-22', INTERVAL 7 DAY)) AS week
     FROM customer_bounds
     WHERE customer_id IS NOT NULL AND customer_join_date BETWEEN '2015-01-01' AND '2024-07-24'
-) c
-JOIN (FROM calendar_days WHERE isodow(date_day) = 1 AND date_day <= '2024-07-22') m ON m.date_day >= cohort_week
-LEFT JOIN (SELECT DISTINCT customer_id, date_trunc('week', date_day)::DATE AS week FROM known_customer_days) w
-    ON w.customer_id = c.customer_id AND w.week = m.date_day
+)
+LEFT JOIN (SELECT DISTINCT customer_id, date_trunc('week', date_day) AS week FROM known_customer_days) w
+    USING (customer_id, week)
 GROUP BY cohort_week, weeks_since_acquisition

@@ -44,6 +44,7 @@ def awkward_tables(seed):
     rng = random.Random(seed)
     ids = [*range(60), 7, 7, 7, 7, 7, -1, 2**63 - 1, -(2**63), None, None]
     activity = _periods(rng, ids[5:], 330, day("2021-11-01"), 1050)
+    activity += [(200 + number, 900 + number, start, start) for number, start in enumerate(EDGE_DAYS + EXTREME_DAYS)]
     return {
         "customers": _labels(rng, ids, COUNTRIES, 100),
         "acq_orders": _labels(rng, ids, CATEGORIES, 100),
