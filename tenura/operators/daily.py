@@ -54,6 +54,8 @@ def rolling_active_customers(activity: DataFrame, as_of: date, widths: Sequence[
 
 def grace_period_churn(activity: DataFrame, as_of: date, grace_days: Sequence[int] = (0, 7, 30, 60)) -> DataFrame:
     """Lapses per month for each grace period. A lapse is dated on the first inactive day that grace doesn't cover."""
+    if not grace_days or min(grace_days) < 0:
+        raise ValueError("a grace period is zero or more days")
     return (
         spells(activity, last_day=on_calendar(as_of))
         .withColumn("grace", F.explode(F.lit(sorted(set(grace_days)))))

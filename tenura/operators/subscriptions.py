@@ -87,7 +87,8 @@ def subscription_succession(activity: DataFrame, max_gap_days: int = 7) -> DataF
     """Trace each subscription back through plan switches to the one that began the relationship.
 
     A predecessor is the customer's subscription that ended last, 1 to ``max_gap_days`` days before the start; of
-    several, the smallest id. It depends only on the start date, so chains are resolved per customer and date.
+    several, the smallest id. It depends only on the start date, so chains are resolved per customer and date:
+    the array that holds a customer's links has at most one for each day, however many subscriptions there are.
     """
     subscriptions = (
         sound_rows(activity)

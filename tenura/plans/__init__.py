@@ -4,7 +4,18 @@
 one they work in scratch space. ``JOBS`` lists them all by name.
 """
 
-from tenura.plans import analysis, building, checking, estimating, loading, maintenance, modelling, reporting, streams
+from tenura.plans import (
+    analysis,
+    building,
+    checking,
+    estimating,
+    loading,
+    maintenance,
+    modelling,
+    privacy,
+    reporting,
+    streams,
+)
 from tenura.plans.registry import JOBS
 
 __all__ = [
@@ -16,6 +27,7 @@ __all__ = [
     "loading",
     "maintenance",
     "modelling",
+    "privacy",
     "reporting",
     "streams",
 ]

@@ -4,40 +4,25 @@ A merge writes only the rows that a batch changes. Tables remember their batches
 skips what is done and finishes the rest. A missing table is first built from ``source``.
 """
 
-import logging
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenura.functions.rows import local_frame
-from tenura.operators import customer_changes, erasure, monthly, periods
-from tenura.plans.building import build_tables, profiles, stg_activity, stg_customers
+from tenura.operators import customer_changes, monthly, periods
+from tenura.plans.building import profiles, stg_activity, stg_customers
 from tenura.plans.defaults import AS_OF, FEED_AS_OF, FEED_START
 from tenura.plans.registry import job
-from tenura.session import run_together
 from tenura.sources.batches import Batch, pending_batches
-from tenura.sources.schemas import (
-    ACTIVITY_COLUMNS,
-    CUSTOMER_DIMENSION,
-    MONTHLY_FACT,
-    PERIOD_FACT,
-    RAW_NAMESPACE,
-    RAW_TABLES,
-    SUBSCRIPTION_KEY,
-)
-from tenura.sources.scratch import lookup_table, materialize, scratch_scope
+from tenura.sources.schemas import ACTIVITY_COLUMNS, MONTHLY_FACT, PERIOD_FACT, SUBSCRIPTION_KEY
+from tenura.sources.scratch import materialize, scratch_scope
 from tenura.sources.tables import read_table
 from tenura.sources.warehouse import Warehouse
 
-log = logging.getLogger(__name__)
-
 COVERAGE = "customer_coverage"
 CUSTOMER_STATES = "customer_states"
 INVALID_CHANGES = "invalid_customer_changes"
 COUNTRY_HISTORY = "customer_country_history"
-ERASURE_LEDGER = "erasure_ledger"
 
 
 @job
@@ -73,8 +58,10 @@ def monthly_activity_refresh(
         customers = materialize(profiles(spark, source))
         if not store.batches(MONTHLY_FACT):
             _start_refresh(source, store, customers)
+        _correct_months(store, customers)
         for batch in pending_batches(read_table(spark, source, "activity_feed"), store.batches(MONTHLY_FACT)):
-            _correct_months(store, customers, batch)
+            _merge_coverage(store, batch)
+            _correct_months(store, customers)
             _add_months(store, customers, min(batch.last_day, as_of))
         _add_months(store, customers, as_of)
     return store.read(MONTHLY_FACT)
@@ -89,12 +76,17 @@ def _start_refresh(source: str, store: Warehouse, customers: DataFrame) -> None:
         store.replace(MONTHLY_FACT, monthly.monthly_rows(coverage, customers, AS_OF), as_of=AS_OF)
 
 
-def _correct_months(store: Warehouse, customers: DataFrame, batch: Batch) -> None:
+def _merge_coverage(store: Warehouse, batch: Batch) -> None:
     stored = store.read(COVERAGE)
     merged = monthly.merge_coverage(stored, batch.rows).select(*stored.columns)
     store.upsert(COVERAGE, merged, ["customer_id"], batch.name)
-    rows = monthly.corrected_months(store.read_batch(COVERAGE, batch.name), customers, store.as_of(MONTHLY_FACT))
-    store.upsert(MONTHLY_FACT, rows, monthly.MONTHLY_KEY, batch.name)
+
+
+def _correct_months(store: Warehouse, customers: DataFrame) -> None:
+    """Bring the published rows in line with the coverage's latest batch, which may be that of a run that stopped."""
+    for batch in set(store.batches(COVERAGE)[-1:]) - set(store.batches(MONTHLY_FACT)):
+        rows = monthly.corrected_months(store.read_batch(COVERAGE, batch), customers, store.as_of(MONTHLY_FACT))
+        store.upsert(MONTHLY_FACT, rows, monthly.MONTHLY_KEY, batch)
 
 
 def _add_months(store: Warehouse, customers: DataFrame, as_of: date) -> None:
@@ -143,45 +135,3 @@ def monthly_counts_by_country_then(
     activity = stg_activity(spark, source).unionByName(deliveries)
     history = customer_changes.country_history(stg_customers(spark, source), read_table(spark, source, "customer_feed"))
     return customer_changes.monthly_counts_by_country_then(activity, history, since, as_of)
-
-
-@job
-def customer_erasure(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Take deleted customers out of the stored raw, core and monthly tables, and account for the removed rows.
-
-    Each table under ``target`` that holds such a customer is replaced. One that is missing there is first copied or
-    built from ``source`` in scratch space, so that its erased rows never reach the target. ``source`` is only read.
-    Folders of earlier runs are no part of the tables any more, but this run won't delete them: they are logged, and
-    have to be deleted to complete the erasure.
-    """
-    store = Warehouse(spark, target)
-    derived = [PERIOD_FACT, CUSTOMER_DIMENSION, MONTHLY_FACT, *filter(store.has, [COVERAGE])]
-    homes = dict.fromkeys(RAW_TABLES, store.namespace(RAW_NAMESPACE)) | dict.fromkeys(derived, store)
-    with scratch_scope():
-        missing = [table for table, home in homes.items() if not home.has(table)]
-        origins = homes | dict.fromkeys(missing, _stage_copies(source, store)) if missing else homes
-        erased = lookup_table(customer_changes.deleted_customers(read_table(spark, source, "customer_feed")))
-        ledger = erasure.erasure_ledger({table: origins[table].read(table) for table in homes}, erased).collect()
-        # The ledger is filed under the set of ids before anything changes, so that a restart reports the same numbers.
-        ids, digest = erased.selectExpr("count(*)", "hex(bit_xor(xxhash64(customer_id)))").first()
-        batch = f"{ids}.{digest or 0}"
-        store.append(ERASURE_LEDGER, local_frame(spark, ledger, erasure.LEDGER_SCHEMA), batch)
-        due = {*missing, *(entry.table_name for entry in ledger if entry.customers_removed)}
-        run_together(spark, *(partial(_erase, table, origins[table], homes[table], erased) for table in due))
-    for table, home in homes.items():
-        for folder in home.superseded(table):
-            log.warning("delete %s: an earlier run left it, and it may hold erased customers", folder)
-    return store.read_batch(ERASURE_LEDGER, batch)
-
-
-def _stage_copies(source: str, store: Warehouse) -> Warehouse:
-    """Scratch copies of the raw tables, the stored ones where there are any, and the tables built from them."""
-    spark, raw, staged = store.spark, store.namespace(RAW_NAMESPACE), Warehouse(store.spark)
-    tables = {table: read_table(spark, raw.root if raw.has(table) else source, table) for table in RAW_TABLES}
-    run_together(spark, *(partial(staged.replace, table, rows) for table, rows in tables.items()))
-    build_tables(staged.root, staged, store.as_of(CUSTOMER_DIMENSION) or AS_OF)
-    return staged
-
-
-def _erase(table: str, origin: Warehouse, home: Warehouse, erased: DataFrame) -> None:
-    home.replace(table, erasure.without_customers(origin.read(table), erased), as_of=origin.as_of(table))

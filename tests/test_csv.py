@@ -67,6 +67,14 @@ def test_a_very_long_field_is_read_whole(spark):
     assert typed(spark, [line, line[:-1]], RAW_TABLES["customers"]) == {line: (1, text), line[:-1]: "quoting"}
 
 
+def test_ingest_quarantines_exactly_the_bad_lines_with_their_text(spark, awkward, target):
+    loading.csv_ingest(spark, awkward, target)
+    bad = loading.csv_bad_lines(spark, awkward)
+    quarantine = Warehouse(spark, target).read(loading.EXPORT_RECORDS).where("outcome = 'quarantined'")
+    assert bag(quarantine.select(*bad.columns)) == bag(bad)
+    assert list(Path(target).glob("*/*/outcome=accepted/table_name=activity/export_date=2024-07-05/*.parquet"))
+
+
 def write_export(folder, tables, extra_lines=None):
     rng = random.Random(6)
     folder.mkdir(parents=True)

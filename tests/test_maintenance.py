@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tenura.operators import customer_changes, periods
-from tenura.plans import building, maintenance
+from tenura.plans import building, maintenance, privacy
 from tenura.plans.defaults import AS_OF, FEED_AS_OF
 from tenura.plans.specifications import specification
 from tenura.sources.schemas import CUSTOMER_DIMENSION, MONTHLY_FACT, PERIOD_FACT, RAW_TABLES
@@ -65,6 +65,16 @@ def test_a_stopped_refresh_leaves_a_whole_table_as_of_an_earlier_date(spark, awk
     assert bag(store.read(MONTHLY_FACT)) == bag(fresh)
 
 
+def test_corrections_survive_a_stop_within_a_batch_that_then_grows(spark, awkward, tmp_path, target):
+    early = source_until(tmp_path / "early", datetime(2024, 9, 25))
+    with stopping(at_write=6, committed=True):
+        maintenance.monthly_activity_refresh(spark, early, target)
+    store = Warehouse(spark, target)
+    assert store.batches(maintenance.COVERAGE)[-1] not in store.batches(MONTHLY_FACT)
+    refreshed = maintenance.monthly_activity_refresh(spark, awkward, target)
+    assert_as_specified(refreshed, "monthly_activity_refresh", awkward)
+
+
 def test_a_refresh_without_deliveries_writes_only_the_new_months(spark, example, target):
     maintenance.monthly_activity_refresh(spark, example, target)
     store = Warehouse(spark, target)
@@ -106,7 +116,7 @@ def folders_holding(target, ids):
 
 def test_no_file_keeps_an_erased_customer_and_the_rest_equals_a_fresh_build(spark, awkward, erased, tmp_path, target):
     inputs = {file: file.read_bytes() for file in Path(awkward).iterdir()}
-    maintenance.customer_erasure(spark, awkward, target)
+    privacy.customer_erasure(spark, awkward, target)
     assert not folders_holding(target, erased)
     assert inputs == {file: file.read_bytes() for file in Path(awkward).iterdir()}
     tables = awkward_tables(seed=1)
@@ -120,15 +130,15 @@ def test_no_file_keeps_an_erased_customer_and_the_rest_equals_a_fresh_build(spar
 
 def test_a_restarted_erasure_finishes_and_reports_the_same_numbers(spark, awkward, erased, target):
     with stopping(at_write=5):
-        maintenance.customer_erasure(spark, awkward, target)
-    assert_as_specified(maintenance.customer_erasure(spark, awkward, target), "customer_erasure", awkward)
+        privacy.customer_erasure(spark, awkward, target)
+    assert_as_specified(privacy.customer_erasure(spark, awkward, target), "customer_erasure", awkward)
     assert Warehouse(spark, target).has(MONTHLY_FACT)
     assert not folders_holding(target, erased)
 
 
 def test_erasing_from_an_earlier_build_names_the_folders_to_delete(spark, awkward, erased, target, caplog):
     building.build_warehouse(spark, awkward, target)
-    assert_as_specified(maintenance.customer_erasure(spark, awkward, target), "customer_erasure", awkward)
+    assert_as_specified(privacy.customer_erasure(spark, awkward, target), "customer_erasure", awkward)
     left = folders_holding(target, erased)
     assert {folder.name for folder in left} == {"000001-whole"}
     assert all(f"{folder}:" in caplog.text for folder in left)

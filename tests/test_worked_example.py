@@ -148,6 +148,13 @@ def test_a_repeated_account_fails_on_every_layer(spark, tmp_path):
     assert not quality.all_passed(results)
 
 
+def test_the_reconciliation_notices_a_lost_row(spark, example, built, target):
+    damaged = built.read(MONTHLY_FACT).where("NOT (customer_id = 1 AND month_start_date = '2024-02-01')")
+    Warehouse(spark, target).replace(MONTHLY_FACT, damaged, as_of=built.as_of(MONTHLY_FACT))
+    walk = checking.monthly_reconciliation(spark, example, target).where("unexplained <> 0")
+    assert {row.month_start_date.month: row.unexplained for row in walk.collect()} == {2: -1, 3: 1}
+
+
 def test_any_rule_can_be_checked(spark, example):
     one_day_periods = checking.check_expression(spark, example, rule="to_date > from_date")
     assert {row.customer_id for row in one_day_periods.collect()} == {2, 3}
