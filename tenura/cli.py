@@ -12,13 +12,16 @@ from typing import Any, get_args, get_origin
 from pyspark.sql import DataFrame
 
 from tenura.operators.quality import all_passed
-from tenura.plans import JOBS, checking
+from tenura.plans import JOBS, checking, loading
 from tenura.session import build_session
 from tenura.sources.csv_files import write_csv
 
+# The jobs that report failures as rows, and how to tell from these whether all is well.
+VERDICTS = {checking.run_checks: all_passed, loading.load_raw_tables: loading.is_up_to_date}
+
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one job, and show or write its result. The exit status is 1 if the job is the checks and one failed."""
+    """Run one job, and show or write its result. The exit status is 1 if that result reports a failure."""
     options = vars(_parser().parse_args(arguments))
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("tenura").setLevel(logging.INFO)
@@ -30,7 +33,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
         write_csv(result, options["output"])
     else:
         result.write.parquet(options["output"])
-    return 1 if job is checking.run_checks and not all_passed(result) else 0
+    return 1 if job in VERDICTS and not VERDICTS[job](result) else 0
 
 
 def _parser() -> argparse.ArgumentParser:

@@ -38,6 +38,12 @@ def load_raw_tables(spark: SparkSession, source: str, target: str | None = None)
     return local_frame(spark, loads, _LOAD_REPORT)
 
 
+def is_up_to_date(report: DataFrame) -> bool:
+    """Whether the latest export in a report of ``load_raw_tables`` was loaded whole."""
+    exports_loaded = report.groupBy("export_date").agg(F.expr("bool_and(status = 'loaded') AS whole"))
+    return bool(exports_loaded.select(F.max_by("whole", "export_date")).first()[0])
+
+
 @job
 def csv_to_monthly_rates(
     spark: SparkSession, source: str, target: str | None = None, *, as_of: date = AS_OF

@@ -52,7 +52,10 @@ class FileLoad(NamedTuple):
 
 def find_exports(spark: SparkSession, deliveries: str) -> list[Export]:
     """The exports in a folder, oldest first."""
-    folders = Location(spark, deliveries).find(_EXPORT_FOLDERS)
+    location = Location(spark, deliveries)
+    if not location.exists():
+        raise FileNotFoundError(f"no folder {deliveries}")
+    folders = location.find(_EXPORT_FOLDERS)
     return sorted(Export(date.fromisoformat(folder[-len("yyyy-MM-dd") :]), folder) for folder in folders)
 
 

@@ -6,6 +6,7 @@ import pytest
 
 from tenura import cli
 from tenura.plans import JOBS
+from tenura.sources.schemas import RAW_TABLES
 from tests.support import tuples
 
 
@@ -35,6 +36,19 @@ def test_the_exit_status_tells_whether_the_checks_passed(example, awkward):
     assert cli.main(["run_checks", "--source", awkward]) == 1
 
 
+def test_the_exit_status_tells_whether_the_latest_export_was_loaded(tmp_path):
+    def status_after(export, tables):
+        (tmp_path / export).mkdir()
+        for table in tables:
+            (tmp_path / export / f"{table}.csv").write_text("header only\n")
+        return cli.main(["load_raw_tables", "--source", str(tmp_path)])
+
+    assert status_after("2024-07-01", ["customers"]) == 1
+    assert status_after("2024-07-08", RAW_TABLES) == 0
+    with pytest.raises(FileNotFoundError):
+        cli.main(["load_raw_tables", "--source", str(tmp_path / "mistyped")])
+
+
 def test_a_malformed_date_is_refused_before_anything_runs(example):
     with pytest.raises(SystemExit, match="2"):
         cli.main(["dim_customer", "--source", example, "--as-of", "yesterday"])
