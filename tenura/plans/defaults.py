@@ -1,4 +1,4 @@
-"""The standing dates and selections that jobs use unless they are given others. No job ever reads the clock."""
+"""The standing dates and selections that jobs use unless they are given others. No result depends on the clock."""
 
 from datetime import date
 

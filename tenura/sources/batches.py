@@ -1,7 +1,7 @@
 """Cutting a feed into batches by the time of arrival, for the jobs that merge it into stored tables."""
 
 from collections.abc import Collection, Iterator
-from datetime import date, timedelta
+from datetime import date, time
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -27,8 +27,8 @@ def pending_batches(feed: DataFrame, applied: Collection[str]) -> Iterator[Batch
     """
     months = feed.groupBy(F.expr("last_day(to_date(received_at))")).count().collect()
     for last_day, deliveries in sorted(months):
-        start, end = last_day.replace(day=1), last_day + timedelta(days=1)
-        name = f"{start:%Y-%m}.{deliveries}"
+        month = last_day.isoformat()[: len("yyyy-MM")]
+        name = f"{month}.{deliveries}"
         if name not in applied:
-            rows = feed.where(f"received_at >= TIMESTAMP_NTZ '{start}' AND received_at < TIMESTAMP_NTZ '{end}'")
-            yield Batch(name, last_day, materialize(rows))
+            first, last = f"TIMESTAMP_NTZ '{month}-01'", f"TIMESTAMP_NTZ '{last_day} {time.max}'"
+            yield Batch(name, last_day, materialize(feed.where(f"received_at BETWEEN {first} AND {last}")))

@@ -1,6 +1,7 @@
 """Taking the activity feed into a validated table without repeats."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tenura.operators.quality import defect
 from tenura.sources.schemas import ACTIVITY_COLUMNS, schema_of
@@ -18,7 +19,7 @@ def flows(store: Warehouse, feed: DataFrame) -> list[Flow]:
     """
     screened = feed.withColumn("reason", defect())
     return [
-        table_flow(store, ACCEPTED, screened.where("reason IS NULL").select(*ACTIVITY_COLUMNS).dropDuplicates()),
+        table_flow(store, ACCEPTED, _first_sightings(screened.where("reason IS NULL")), "update"),
         table_flow(store, QUARANTINE, screened.where("reason IS NOT NULL")),
     ]
 
@@ -26,3 +27,18 @@ def flows(store: Warehouse, feed: DataFrame) -> list[Flow]:
 def result(store: Warehouse) -> DataFrame:
     """The accepted rows so far."""
     return store.read(ACCEPTED, schema_of("activity"))
+
+
+def _first_sightings(valid: DataFrame) -> DataFrame:
+    """Each distinct row, in the micro-batch that first holds it.
+
+    A stream's ``dropDuplicates`` shuffles every copy of a row to one task, whereas an aggregation combines them first.
+    The timestamp only tells micro-batches apart: Spark fixes it per batch, also for one that runs again.
+    """
+    return (
+        valid.withColumn("batch_time", F.current_timestamp())
+        .groupBy(*ACTIVITY_COLUMNS)
+        .agg(F.expr("min(batch_time) = max(batch_time) AS is_new"))
+        .where("is_new")
+        .drop("is_new")
+    )

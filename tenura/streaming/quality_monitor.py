@@ -25,10 +25,10 @@ def flows(store: Warehouse, feed: DataFrame) -> list[Flow]:
 
     The state is one row per hour, 8,760 a year, so it needs no watermark and no delivery is too late to count.
     """
-    hours = feed.groupBy(F.window("received_at", "1 hour")).agg(
-        *(F.expr(f"count_if({condition}) AS {name}") for name, condition in _COUNTS.items())
-    )
-    return [table_flow(store, HOURLY_QUALITY, hours.selectExpr("window.start AS hour_start", *_COUNTS), ["hour_start"])]
+    counts = (F.expr(f"count_if({condition}) AS {name}") for name, condition in _COUNTS.items())
+    windows = feed.groupBy(F.window("received_at", "1 hour")).agg(*counts)
+    hours = windows.selectExpr("window.start AS hour_start", *_COUNTS)
+    return [table_flow(store, HOURLY_QUALITY, hours, "update", key=["hour_start"])]
 
 
 def result(store: Warehouse) -> DataFrame:

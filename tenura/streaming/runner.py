@@ -48,8 +48,10 @@ class Flow:
     output_mode: str = "append"
 
 
-def table_flow(store: Warehouse, table: str, rows: DataFrame, key: Sequence[str] = ()) -> Flow:
-    """A flow that appends a stream to a table or, given a key, upserts the rows that an aggregation updates."""
+def table_flow(
+    store: Warehouse, table: str, rows: DataFrame, output_mode: str = "append", key: Sequence[str] = ()
+) -> Flow:
+    """A flow that appends a stream's output to a table or, given a key, upserts it."""
 
     def write(batch_rows: DataFrame, batch: str) -> None:
         if batch in store.batches(table):
@@ -59,7 +61,7 @@ def table_flow(store: Warehouse, table: str, rows: DataFrame, key: Sequence[str]
         else:
             store.append(table, batch_rows, batch)
 
-    return Flow(table, rows, write, "update" if key else "append")
+    return Flow(table, rows, write, output_mode)
 
 
 def run_flows(store: Warehouse, flows: Sequence[Flow], pace: Pace = CATCH_UP) -> None:

@@ -1,8 +1,7 @@
 """Writing input tables, comparing results, and stopping a job part-way."""
 
 from collections import Counter
-from contextlib import contextmanager, redirect_stdout
-from io import StringIO
+from contextlib import contextmanager
 from itertools import count
 from pathlib import Path
 from unittest import mock
@@ -81,9 +80,7 @@ def assert_as_specified(result, name, source):
 
 def plan_of(frame):
     """A frame's physical plan as text."""
-    with redirect_stdout(StringIO()) as text:
-        frame.explain()
-    return text.getvalue()
+    return frame._jdf.queryExecution().executedPlan().toString()
 
 
 @contextmanager

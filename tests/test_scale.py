@@ -26,6 +26,7 @@ SKEW_PRONE_JOBS = [
     "foreign_key_audit",
     "winback_audience_export",
     "customer_country_history",
+    "stream_activity_ingest",
     "stream_signup_conversion",
 ]
 

@@ -1,45 +1,52 @@
 """Every job that has a SQL statement returns just what that gives, on ordinary, awkward and empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor, wait
+from types import SimpleNamespace
+from unittest import mock
+
 import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from tenura.plans import JOBS, reporting
-from tenura.plans.specifications import has_specification
-from tests.support import assert_as_specified, assert_same_table, plan_of
+from tenura.plans import JOBS, building, reporting
+from tenura.plans.specifications import has_specification, specification
+from tests.support import assert_same_table, plan_of, sql
 
-UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
+SPECIFIED = [name for name in JOBS if has_specification(name)]
 
 
 @pytest.fixture(scope="module", params=["small", "awkward", "empty"])
-def source(request):
-    return request.getfixturevalue(request.param)
-
-
-@pytest.fixture(scope="module")
-def shared_target(source, tmp_path_factory):
-    return str(tmp_path_factory.mktemp("reports"))
-
-
-@pytest.fixture
-def written_plans(monkeypatch):
-    """The plan of every frame that is written during the test."""
+def run(request, spark, tmp_path_factory):
+    """All jobs on one source, a few at a time: their results to come, and the plan of every frame that they compute."""
+    source, reports = request.getfixturevalue(request.param), str(tmp_path_factory.mktemp("reports"))
     plans, start_writing = [], DataFrameWriter.__init__
 
     def record_plan(writer, frame):
         plans.append(plan_of(frame))
         start_writing(writer, frame)
 
-    monkeypatch.setattr(DataFrameWriter, "__init__", record_plan)
-    return plans
+    def result_of(job):
+        frame = job(spark, source, reports) if job.__module__ == reporting.__name__ else job(spark, source)
+        plans.append(plan_of(frame))
+        return frame.toArrow()
+
+    with mock.patch.object(DataFrameWriter, "__init__", record_plan), ThreadPoolExecutor(4) as pool:
+        building.stored_monthly_table(spark, source, reports)
+        results = {name: pool.submit(result_of, JOBS[name]) for name in SPECIFIED}
+        yield SimpleNamespace(source=source, results=results, plans=plans)
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", SPECIFIED)
+def test_job_matches_its_statement(run, name):
+    assert_same_table(run.results[name].result(), sql(run.source, specification(name)))
 
 
-@pytest.mark.parametrize("name", [name for name in JOBS if has_specification(name)])
-def test_job_matches_its_statement_without_pairing_all_rows(spark, source, shared_target, written_plans, name):
-    job = JOBS[name]
-    result = job(spark, source, shared_target) if job.__module__ == reporting.__name__ else job(spark, source)
-    assert_as_specified(result, name, source)
-    assert not [step for plan in (*written_plans, plan_of(result)) for step in UNSCALABLE_STEPS if step in plan]
+@pytest.mark.parametrize("step", ["CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"])
+def test_no_plan_pairs_all_rows_or_calls_python_per_row(run, step):
+    wait(run.results.values())
+    assert len(run.plans) > len(SPECIFIED)
+    assert not [plan for plan in run.plans if step in plan]
 
 
 @pytest.mark.parametrize("other", [[1.0, 1.0], [1.0, 2.000001], [1.0, None], [1.0], [1, 2]])
