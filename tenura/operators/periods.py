@@ -64,7 +64,10 @@ def with_change_kind(periods: DataFrame, earlier: DataFrame) -> DataFrame:
 
 
 def length_distribution(activity: DataFrame) -> DataFrame:
-    """How many periods last each number of days. Periods with a null or reversed date have no length."""
+    """How many periods last each number of days. Periods with a null or reversed date have no length.
+
+    The shares are windows over the result, which has one row per length.
+    """
     length = F.expr("if(from_date <= to_date, datediff(to_date, from_date) + 1L, NULL) AS length_days")
     lengths = collapse_periods(activity).groupBy(length).agg(F.count("*").alias("periods"))
     measured = "sum(if(length_days IS NULL, NULL, periods))"

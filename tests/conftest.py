@@ -16,9 +16,8 @@ def spark():
             "spark.master": "local[4]",
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "4",
-            # Thousands of tiny jobs generate a lot of code, much of it the same.
+            # Thousands of tiny jobs generate a lot of code.
             "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m",
-            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.ui.showConsoleProgress": "false",
             # Far from UTC and with daylight saving, so that any use of the session's zone shows.
             "spark.sql.session.timeZone": "Australia/Lord_Howe",
