@@ -54,12 +54,12 @@ def union(days: str, other: str) -> Column:
     return F.expr(f"coalesce(map_zip_with({days}, {other}, (year, ours, theirs) -> {merged_year}), {days})")
 
 
-def first_differing_month(days: str, subset: str) -> Column:
-    """The first month index in which a set may hold more than a subset of it, or null. ``subset`` may be null."""
-    added = f"(word ^ coalesce({subset}[year][i], 0))"
-    month = f"year * 12 + i * 2 + if(shiftleft({added}, {64 - MONTH_SLOTS}) = 0, 1, 0)"
-    in_year = f"array_min(transform(words, (word, i) -> if({added} = 0, NULL, {month})))"
-    return F.expr(f"array_min(map_values(transform_values({days}, (year, words) -> {in_year})))")
+def differing_months(days: str, subset: str) -> Column:
+    """The indexes of the months in which a set may hold more than a subset of it. ``subset`` may be null."""
+    added = f"words[int(m div 2)] ^ coalesce({subset}[year][int(m div 2)], 0)"
+    differs = f"shiftleft(shiftright({added}, m % 2 * {MONTH_SLOTS}), {64 - MONTH_SLOTS}) <> 0"
+    in_year = f"transform(filter(sequence(0, 11), m -> {differs}), m -> year * 12 + m)"
+    return F.expr(f"flatten(map_values(transform_values({days}, (year, words) -> {in_year})))")
 
 
 def _slot(day: str) -> str:

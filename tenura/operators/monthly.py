@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenura.functions import day_sets
-from tenura.functions.dates import CALENDAR_MONTHS, month_end, month_index, month_length, month_start, reporting_month
+from tenura.functions.dates import month_end, month_index, month_length, month_start, reporting_month
 from tenura.functions.intervals import each_step
 from tenura.functions.rows import count_copies, expand_copies, join_null_safe, touched_by
 from tenura.operators.coverage import identified
@@ -39,6 +39,8 @@ MONTHLY_COLUMNS = (
 RETAINED = "is_active AND NOT is_acquisition AND NOT is_reactivation"
 AT_RISK = f"is_churn OR ({RETAINED})"
 
+# On merged coverage: the rows that can have changed. A month's days also decide the next month's flags.
+_REVISED = "revised_months IS NULL OR arrays_overlap(revised_months, array(month, month - 1))"
 _PUBLISHED_VALUES = ("active_days", "is_acquisition", "is_reactivation", "is_churn")
 
 
@@ -54,15 +56,12 @@ def customer_coverage(activity: DataFrame) -> DataFrame:
     return coverage.withColumnRenamed("earliest_start", "first_active_date")
 
 
-def customer_months(coverage: DataFrame, as_of: date, since: str = "0") -> DataFrame:
-    """The dense grid: each customer's months from its cohort through the as-of month, dormant ones included.
-
-    ``since`` is a SQL expression for the index of the earliest month that is wanted of a customer.
-    """
+def customer_months(coverage: DataFrame, as_of: date) -> DataFrame:
+    """The dense grid: each customer's months from its cohort through the as-of month, dormant ones included."""
     cohort = {"cohort": month_index("first_active_date"), "cohort_month": F.trunc("first_active_date", "month")}
     return (
         coverage.withColumns(cohort)
-        .withColumn("month", each_step(f"greatest(cohort, {since}, 0)", reporting_month(as_of)))
+        .withColumn("month", each_step("greatest(cohort, 0)", reporting_month(as_of)))
         .withColumns(
             {
                 "month_start_date": month_start("month"),
@@ -92,15 +91,15 @@ def lifecycle_flags(grid: DataFrame) -> DataFrame:
     )
 
 
-def monthly_rows(coverage: DataFrame, profiles: DataFrame, as_of: date, since: str = "0") -> DataFrame:
-    """The monthly table from customers' coverage and their counted profiles.
+def monthly_rows(coverage: DataFrame, profiles: DataFrame, as_of: date, wanted: str = "true") -> DataFrame:
+    """The monthly table from customers' coverage and counted profiles, or the rows of its grid that are ``wanted``.
 
     Rows come out clustered by country, category and cohort. That keeps the files small and lets Parquet's page
     statistics skip what a report filters out, and it is done by sorting customers, not months.
     """
     customers = coverage.join(profiles, "customer_id", "left").fillna({"copies": 1})
     clustered = expand_copies(customers, PROFILE_COLUMNS).sortWithinPartitions(COUNTRY, CATEGORY, "first_active_date")
-    return lifecycle_flags(customer_months(clustered, as_of, since)).select(*MONTHLY_COLUMNS)
+    return lifecycle_flags(customer_months(clustered, as_of).where(wanted)).select(*MONTHLY_COLUMNS)
 
 
 def monthly_activity(periods: DataFrame, dim_customer: DataFrame, as_of: date) -> DataFrame:
@@ -130,8 +129,7 @@ def active_days_by_month(activity: DataFrame) -> DataFrame:
 def merge_coverage(stored: DataFrame, deliveries: DataFrame) -> DataFrame:
     """The coverage of the customers that the deliveries touch, next to their ``old_first_date`` and ``old_days``.
 
-    ``revised_from`` is the index of the first month whose row can have changed, or null if the deliveries hold nothing
-    new. An earlier first date changes every row.
+    ``revised_months`` lists the months that gained days. It is null if the first date moved, which changes every row.
     """
     before = touched_by(stored, deliveries, ["customer_id"]).selectExpr(
         "customer_id", "first_active_date AS old_first_date", "days AS old_days"
@@ -143,28 +141,27 @@ def merge_coverage(stored: DataFrame, deliveries: DataFrame) -> DataFrame:
         }
     )
     same_start = F.expr("first_active_date = old_first_date")
-    revised_from = F.when(same_start, day_sets.first_differing_month("days", "old_days")).otherwise(0)
-    return merged.withColumn("revised_from", revised_from)
+    return merged.withColumn("revised_months", F.when(same_start, day_sets.differing_months("days", "old_days")))
 
 
 def corrected_months(revised: DataFrame, profiles: DataFrame, published: date) -> DataFrame:
     """The published rows that have to be written again for the result of ``merge_coverage``."""
-    late = revised.where(f"revised_from <= {reporting_month(published)}")
-    return monthly_rows(late, touched_by(profiles, late, ["customer_id"]), published, since="revised_from")
+    late = revised.where(f"revised_months IS NULL OR array_min(revised_months) <= {reporting_month(published)}")
+    return monthly_rows(late, touched_by(profiles, late, ["customer_id"]), published, _REVISED)
 
 
 def new_months(coverage: DataFrame, profiles: DataFrame, published: date, as_of: date) -> DataFrame:
     """Everybody's rows for the months after the published one, through the as-of month."""
-    first = reporting_month(published) + 1
-    due = coverage.where(F.lit(first <= reporting_month(as_of)))
-    return monthly_rows(due, profiles, as_of, since=str(first))
+    last_published = reporting_month(published)
+    due = coverage.where(F.lit(reporting_month(as_of) > last_published))
+    return monthly_rows(due, profiles, as_of, f"month > {last_published}")
 
 
 def restatements(activity: DataFrame, deliveries: DataFrame, published: date) -> DataFrame:
     """The customer-months through the published month that the deliveries change or add, with both versions."""
     late = identified(deliveries).where(F.col("from_date") <= month_end(reporting_month(published)))
     merged = merge_coverage(customer_coverage(identified(activity)), late)
-    grid = customer_months(merged, published, since=f"coalesce(revised_from, {CALENDAR_MONTHS})")
+    grid = customer_months(merged, published).where(_REVISED)
     new = lifecycle_flags(grid).withColumn("new", F.struct(*_PUBLISHED_VALUES))
     old = lifecycle_flags(new.withColumns({"days": F.col("old_days"), "cohort": month_index("old_first_date")}))
     versions = (f"{version}.{name} AS {version}_{name}" for name in _PUBLISHED_VALUES for version in ("old", "new"))

@@ -7,7 +7,6 @@ skips what is done and finishes the rest. A missing table is first built from ``
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tenura.operators import customer_changes, monthly, periods
 from tenura.plans.building import profiles, stg_activity, stg_customers
@@ -71,7 +70,8 @@ def _start_refresh(source: str, store: Warehouse, customers: DataFrame) -> None:
     """Store the coverage that a freshly built monthly table stands on, and that table too if there is none."""
     built = store.has(PERIOD_FACT)
     activity = periods.as_activity(store.read(PERIOD_FACT)) if built else stg_activity(store.spark, source)
-    coverage = store.replace(COVERAGE, monthly.customer_coverage(activity).withColumn("revised_from", F.lit(0)))
+    unrevised = monthly.customer_coverage(activity).selectExpr("*", "CAST(array() AS array<int>) AS revised_months")
+    coverage = store.replace(COVERAGE, unrevised)
     if not store.has(MONTHLY_FACT):
         store.replace(MONTHLY_FACT, monthly.monthly_rows(coverage, customers, AS_OF), as_of=AS_OF)
 
