@@ -48,7 +48,7 @@ def result(store: Warehouse) -> DataFrame:
 
 def _window_counts(changes: DataFrame, customers: DataFrame) -> DataFrame:
     """Count per customer and day before the join, and per country and day before fanning out to the windows."""
-    countries = one_label_per_customer(touched_by(customers, changes, ["customer_id"]), COUNTRY)
+    countries = touched_by(one_label_per_customer(customers, COUNTRY), changes, ["customer_id"])
     return (
         changes.groupBy("customer_id", F.to_date("changed_at").alias("day"))
         .agg(F.count("*").alias("changes"))
