@@ -4,7 +4,7 @@ import argparse
 import dataclasses
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from types import UnionType
 from typing import Any, get_args, get_origin
@@ -20,12 +20,12 @@ from tenura.sources.csv_files import write_csv
 VERDICTS = {checking.run_checks: all_passed, loading.load_raw_tables: loading.is_up_to_date}
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable[..., DataFrame]] = JOBS) -> int:
     """Run one job, and show or write its result. The exit status is 1 if that result reports a failure."""
-    options = vars(_parser().parse_args(arguments))
+    options = vars(_parser(jobs).parse_args(arguments))
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("tenura").setLevel(logging.INFO)
-    job = JOBS[options["job"]]
+    job = jobs[options["job"]]
     result = job(build_session(), **{parameter.name: _value(parameter, options) for parameter in _parameters(job)})
     if not options["output"]:
         result.show(options["show"], truncate=60)
@@ -36,10 +36,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return 1 if job in VERDICTS and not VERDICTS[job](result) else 0
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(jobs: Mapping[str, Callable[..., DataFrame]]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tenura", description="Subscription retention analytics on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
-    for name, job in sorted(JOBS.items()):
+    for name, job in sorted(jobs.items()):
         text = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=text.splitlines()[0], description=text)
         for parameter in _parameters(job):

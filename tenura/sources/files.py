@@ -11,6 +11,10 @@ class Location:
         self._path = self._path_class(path)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def uri(self) -> str:
+        """The full name, with the file system's scheme and authority."""
+        return self._system.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         """Whether there is a file or folder here."""
         return self._system.exists(self._path)
@@ -41,11 +45,15 @@ class Location:
             stream.close()
 
     def publish_text(self, text: str) -> None:
+        """Create this small text file so that readers see all of it or no file at all."""
+        self.publish_bytes(text.encode())
+
+    def publish_bytes(self, content: bytes) -> None:
         """Create this small file so that readers see all of it or no file at all."""
         draft = self._path.suffix(".draft")
         stream = self._system.create(draft, False)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
         if not self._system.rename(draft, self._path):

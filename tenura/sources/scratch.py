@@ -25,10 +25,10 @@ def shared_folder(spark: SparkSession) -> str:
     return tempfile.gettempdir()
 
 
-def scratch_folder(spark: SparkSession) -> str:
-    """A new, empty folder that lasts until the enclosing ``scratch_scope`` or else the application ends."""
+def scratch_folder(spark: SparkSession, scoped: bool = True) -> str:
+    """A new, empty folder that lasts until the application ends or, if ``scoped``, the enclosing ``scratch_scope``."""
     folder = OwnFolder(spark, f"{shared_folder(spark)}/tenura-{uuid.uuid4().hex}")
-    if cleanup := _cleanup.get():
+    if scoped and (cleanup := _cleanup.get()):
         cleanup.callback(folder.remove)
     else:
         folder.remove_on_exit()
