@@ -1,5 +1,7 @@
 """Connected components of a graph of any size and shape."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,13 +9,15 @@ from tenura.functions.rows import broadcast_if_few
 from tenura.sources.scratch import materialize
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, passes_by_id: int = 0) -> DataFrame:
     """Label each ``node`` of the links (``node``, ``neighbour``) with its ``component``, the id of one member.
 
     This is randomised contraction (Bögeholz, Brand and Todor, 2020). Each pass merges every node into the
     neighbour with the lowest hash and carries on with the smaller graph. The graph shrinks by a constant factor
     per pass whatever its shape, so a chain of a million links takes tens of passes. Each pass reads what the last
     one wrote, which keeps the plan short and survives lost executors.
+
+    The first ``passes_by_id`` prefer the lowest id instead, which folds a star around its smallest member at once.
     """
     edges = materialize(
         links.where("node <> neighbour")
@@ -23,7 +27,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     # Per pass: each node's leader, and the number of edges, which is at least the number of nodes.
     passes: list[tuple[DataFrame, int]] = []
     while size := edges.count():
-        leaders = materialize(_choose_leaders(edges, seed=len(passes)))
+        rank = "{}" if len(passes) < passes_by_id else f"xxhash64({len(passes)}, {{}})"
+        leaders = materialize(_choose_leaders(edges, rank.format))
         passes.append((leaders, size))
         edges = materialize(_contract(edges, broadcast_if_few(leaders, size)))
     labels, labelled = edges.selectExpr("node", "node AS component"), 0
@@ -34,9 +39,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     return labels
 
 
-def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    preferred = f"if(xxhash64({seed}, neighbour) < xxhash64({seed}, node), neighbour, node) AS candidate"
-    lowest = F.expr(f"min_by(candidate, xxhash64({seed}, candidate)) AS leader")
+def _choose_leaders(edges: DataFrame, rank: Callable[[str], str]) -> DataFrame:
+    preferred = f"if({rank('neighbour')} < {rank('node')}, neighbour, node) AS candidate"
+    lowest = F.expr(f"min_by(candidate, {rank('candidate')}) AS leader")
     return edges.selectExpr("node", preferred).groupBy("node").agg(lowest)
 
 
