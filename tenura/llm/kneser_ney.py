@@ -3,8 +3,8 @@
 Separate models would differ mostly by chance, since the marked class is small and most n-grams are rare. So counts
 and continuation counts are taken over both classes together, discounted as usual, and then divided between the
 classes. An n-gram is divided as observed only as far as its counts show that it is typical of the marked class;
-otherwise it is divided like its own suffix, and in the end like the corpus. Rare expressions thus get the same
-probability from both models, unless they end in something that gives them away.
+otherwise it is divided like its own suffix, and in the end like the corpus. A rare expression is thus no
+evidence for the marked class, unless it ends in something that gives it away.
 
 An n-gram is an integer with its latest byte lowest.
 """
