@@ -133,8 +133,9 @@ class ProjectedIndex:
         count, width = usable.selectExpr("count(*)", "greatest(max(size(vector)), 1)").first()
         directions = np.random.default_rng(seed).standard_normal((width, projections))
         leaves = min(count / rows_per_shard, sample_rows / _SAMPLE_ROWS_PER_CELL)
-        chosen = usable.orderBy(F.xxhash64("vec_id", F.lit(seed))).limit(min(sample_rows, 256 * ceil(leaves)))
-        sample = chosen.select(_projection(directions).alias("point")).toArrow()
+        wanted = min(sample_rows, _SAMPLE_ROWS_PER_CELL**2 * ceil(leaves))
+        chosen = usable.where(F.pmod(F.xxhash64("vec_id", F.lit(seed)), F.lit(max(count, 1))) < wanted)
+        sample = chosen.select(_projection(directions).alias("point")).limit(sample_rows).toArrow()
         tree = KdTree.fit(vectors.matrix(sample["point"], projections), leaves)
 
         def cell_of(points: pa.Array) -> pa.Array:
