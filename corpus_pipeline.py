@@ -32,7 +32,7 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Sample documents to the standing shares of sources, languages and topics, where null is a value like any other."""
+    """Sample documents to the standing shares of sources, languages and topics. Null is a value like any other."""
     mixed = standing_mixture(_wrapped(docs, *{"doc_id", "text", "lang", "source", "topic"}.intersection(docs.columns)))
     return mixed.select("document.*")
 

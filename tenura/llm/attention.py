@@ -44,8 +44,10 @@ class Shape:
         if not 0 < self.stride <= self.window:
             raise ValueError("the stride has to be from 1 to the length of a window")
 
-    def windows(self, ids: np.ndarray, offsets: np.ndarray, ends: np.ndarray | bool = True) -> tuple[np.ndarray, np.ndarray]:
-        """Cut texts into rows of ``window + 1`` ids, whose last ``stride`` are targets, and give the offsets between texts.
+    def windows(
+        self, ids: np.ndarray, offsets: np.ndarray, ends: np.ndarray | bool = True
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Texts as rows of ``window + 1`` ids, whose last ``stride`` are targets, and the offsets between the texts.
 
         Where a text ``ends``, the boundary after it is a target too.
         """
@@ -68,7 +70,7 @@ class Shape:
 
 
 class Lexicon(NamedTuple):
-    """Per id, with the two special ones last: its embedding's row, its class, and the log of its share of that class."""
+    """Per id, the two special ones last: its embedding's row, its class, and the log of its share of that class."""
 
     rows: np.ndarray
     classes: np.ndarray
@@ -168,7 +170,8 @@ class Transformer:
     def with_weights(self, flat: np.ndarray) -> Self:
         """The model whose weights are views of this vector."""
         parts = np.split(flat, np.cumsum([values.size for values in self.weights.values()])[:-1])
-        return replace(self, weights={name: part.reshape(self.weights[name].shape) for name, part in zip(self.weights, parts)})
+        weights = {name: part.reshape(old.shape) for (name, old), part in zip(self.weights.items(), parts)}
+        return replace(self, weights=weights)
 
     def gradients(self, windows: np.ndarray) -> Weights:
         """The gradient of the targets' mean negative log probability."""

@@ -72,11 +72,12 @@ class Forest:
             return spanning_links(ids, agreeing(signatures, self.min_agreement))
 
         signatures = sets.select("set_id", "signature")
-        frontier = signatures.withColumn("nodes", F.expr(f"transform(sequence(1, {self.trees}), tree -> xxhash64(tree))"))
+        frontier = signatures.withColumn("nodes", F.array(*(F.xxhash64(F.lit(tree)) for tree in range(self.trees))))
         leaves, unresolved = [], []
         for steps_left in reversed(range(STEPS)):
             members = materialize(_in_shared_nodes(self._descend(frontier), leaf_sets))
-            leaves.append(members.where("NOT crowded").groupBy("node").agg(F.expr("sort_array(collect_set(set_id)) AS ids")))
+            in_small_nodes = members.where("NOT crowded")
+            leaves.append(in_small_nodes.groupBy("node").agg(F.expr("sort_array(collect_set(set_id)) AS ids")))
             crowded = members.where("crowded")
             if crowded.isEmpty():
                 break
@@ -121,11 +122,13 @@ def _in_shared_nodes(members: DataFrame, leaf_sets: int) -> DataFrame:
     marked = members.join(broadcast_if_few(sizes.where("crowded"), crowded), "node", "left")
     small = broadcast_if_few(sizes.where("NOT crowded").selectExpr("node AS small_node"), shared - crowded)
     matched = marked.join(small, F.expr("if(crowded, xxhash64(node, set_id), node) = small_node"), "left")
-    return matched.where("crowded OR small_node IS NOT NULL").selectExpr("node", "set_id", "crowded <=> true AS crowded")
+    in_company = matched.where("crowded OR small_node IS NOT NULL")
+    return in_company.selectExpr("node", "set_id", "crowded <=> true AS crowded")
 
 
 def _describe_nodes(members: DataFrame, sets: DataFrame) -> DataFrame:
     """Each node's ``first_set`` and ``closeness``: a token bit's squared mean sign is the mean similarity of pairs."""
     squares = " + ".join(f"pow(avg(2 * getbit(probe, {bit}) - 1), 2)" for bit in range(PROBE_BITS))
     probed = members.join(sets.select("set_id", "probe"), "set_id")
-    return probed.groupBy("node").agg(F.min("set_id").alias("first_set"), F.expr(f"({squares}) / {PROBE_BITS} AS closeness"))
+    closeness = F.expr(f"({squares}) / {PROBE_BITS} AS closeness")
+    return probed.groupBy("node").agg(F.min("set_id").alias("first_set"), closeness)

@@ -30,13 +30,17 @@ def read_corpus_table(spark: SparkSession, source: str, table: str) -> DataFrame
     return spark.read.parquet(f"{source}/{table}.parquet")
 
 
-def packed_pieces(spark: SparkSession, source: str, *, capacity: int = packing.CAPACITY, vocabulary: str | None = None) -> DataFrame:
+def packed_pieces(
+    spark: SparkSession, source: str, *, capacity: int = packing.CAPACITY, vocabulary: str | None = None
+) -> DataFrame:
     """Pack all documents into training sequences, and list where each piece goes with a checksum of its ids."""
     pieces = packing.token_pieces(read_corpus_table(spark, source, "documents"), capacity, vocabulary=vocabulary)
     return packing.place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity)
 
 
-def near_duplicate_classes(spark: SparkSession, source: str, *, similarity: float = near_duplicates.SIMILARITY) -> DataFrame:
+def near_duplicate_classes(
+    spark: SparkSession, source: str, *, similarity: float = near_duplicates.SIMILARITY
+) -> DataFrame:
     """Give every document the id of its class of near duplicates, and mark the one to keep."""
     return near_duplicates.near_duplicate_classes(read_corpus_table(spark, source, "documents"), similarity)
 
@@ -61,7 +65,7 @@ def highest_inner_products(spark: SparkSession, source: str, *, k: int = 10, que
 
 
 def mixed_documents(spark: SparkSession, source: str, *, budget: float = MIXTURE_BUDGET) -> DataFrame:
-    """Sample documents to the standing shares of sources, languages and topics, with each one's topic and probability."""
+    """Sample documents to the standing shares of sources, languages and topics, adding topic and probability."""
     return standing_mixture(read_corpus_table(spark, source, "documents"), budget)
 
 
@@ -89,7 +93,10 @@ def language_model_scores(spark: SparkSession, source: str, *, vocabulary: str |
 def document_shards(spark: SparkSession, source: str, *, shards: int = 40) -> DataFrame:
     """List each document's shard and slot, its size and checksum, and where it would go with one shard more."""
     manifest = read_corpus_table(spark, source, "documents").selectExpr(
-        "doc_id", "coalesce(octet_length(text), 0) + 16L AS size", "crc32(coalesce(text, '')) AS text_crc32", "'key' AS law"
+        "doc_id",
+        "coalesce(octet_length(text), 0) + 16L AS size",
+        "crc32(coalesce(text, '')) AS text_crc32",
+        "'key' AS law",
     )
     assigned = sharding.assign_shards(manifest, "doc_id", shards)
     return assigned.withColumn("grown_shard", sharding.rendezvous_shard("doc_id", shards + 1))

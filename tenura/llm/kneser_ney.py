@@ -41,7 +41,8 @@ def ngrams(texts: pa.Array, order: int = ORDER) -> tuple[np.ndarray, np.ndarray]
 
     A stretch of eight bytes counts once per text, so that chanting a word is no evidence of anything.
     """
-    content, offsets = raw_bytes(pc.binary_join_element_wise(pc.utf8_lower(texts.fill_null("")).cast(pa.string()), "", " "))
+    lowered = pc.utf8_lower(texts.fill_null("")).cast(pa.string())
+    content, offsets = raw_bytes(pc.binary_join_element_wise(lowered, "", " "))
     content = _PLAIN_BYTE[content]
     kept = (content != _SPACE) | (np.roll(content, 1) != _SPACE)
     content, offsets = content[kept], offsets_of(segment_sums(kept, offsets))
@@ -72,7 +73,7 @@ class ClassModels:
 
     @classmethod
     def fit(cls, grams: np.ndarray, class_counts: np.ndarray, order: int = ORDER) -> Self:
-        """Estimate the models from distinct n-grams and a pair of counts for each. A missing class leaves both uniform."""
+        """Estimate the models from distinct n-grams and their pairs of counts. A missing class leaves both uniform."""
         levels: list[_Level] = []
         totals, seen = class_counts.sum(axis=0), class_counts.any(axis=1)
         if totals.all():
@@ -101,7 +102,12 @@ class ClassModels:
 
 
 def _estimate(
-    grams: np.ndarray, counts: np.ndarray, class_counts: np.ndarray, length: int, priors: np.ndarray, levels: list[_Level]
+    grams: np.ndarray,
+    counts: np.ndarray,
+    class_counts: np.ndarray,
+    length: int,
+    priors: np.ndarray,
+    levels: list[_Level],
 ) -> tuple[np.ndarray, np.ndarray]:
     """Append the levels up to this length, and return these n-grams' probabilities and shares by class."""
     if not length:

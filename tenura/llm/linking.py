@@ -35,14 +35,14 @@ def links_in_groups(members: DataFrame, keys: Sequence[str], link: Callable[...,
     return spread(ordered, *keys).sortWithinPartitions(*keys).mapInArrow(run, "node long, neighbour long")
 
 
-def spanning_links(labels: Sequence[int], similar: Similar, sides: Sequence[bool] | None = None) -> set[Link]:
+def spanning_links(labels: Sequence[int], similar: Similar, sides: Sequence[bool] = ()) -> set[Link]:
     """Join labels whose members are similar, and link each to the smallest that it ends up with.
 
-    Every pair is compared, or with ``sides`` every pair from opposite sides, unless the two are known to be connected.
+    Every pair is compared, or with two ``sides`` every pair across them, unless the two are known to be connected.
     So a group of near copies costs one comparison per member.
     """
     current, everyone = np.array(labels, np.int64), np.arange(len(labels))
-    left, right = (everyone[:-1], None) if sides is None else (np.flatnonzero(sides), everyone[~np.array(sides)])
+    left, right = (np.flatnonzero(sides), everyone[~np.array(sides)]) if len(set(sides)) > 1 else (everyone[:-1], None)
     for member in left.tolist():
         others = everyone[member + 1 :] if right is None else right
         others = others[current[others] != current[member]]
@@ -55,4 +55,8 @@ def spanning_links(labels: Sequence[int], similar: Similar, sides: Sequence[bool
 def agreeing(signatures: Sequence[bytes], min_agreement: int) -> Similar:
     """Members are similar if their signatures agree in at least so many tokens."""
     tokens = np.frombuffer(b"".join(signatures), TOKEN).reshape(-1, TOKENS)
-    return lambda member, others: others[(tokens[others] == tokens[member]).sum(axis=1, dtype=np.uint16) >= min_agreement]
+
+    def similar(member: int, others: np.ndarray) -> np.ndarray:
+        return others[(tokens[others] == tokens[member]).sum(axis=1, dtype=np.uint16) >= min_agreement]
+
+    return similar

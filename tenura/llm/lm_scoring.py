@@ -63,7 +63,11 @@ class CorpusModel:
 
     @classmethod
     def fit(
-        cls, documents: DataFrame, shape: Shape = Shape(), schedule: Schedule = Schedule(), vocabulary: str | None = None
+        cls,
+        documents: DataFrame,
+        shape: Shape = Shape(),
+        schedule: Schedule = Schedule(),
+        vocabulary: str | None = None,
     ) -> Self:
         """Learn from the column ``text``. Null texts are empty, repeated rows each count, and no rows teach nothing."""
         tokenizer = Subwords(vocabulary)
@@ -96,8 +100,9 @@ class CorpusModel:
 
         texts = documents.selectExpr("bigint(doc_id) AS doc_id", "string(text) AS text")
         scored = materialize(texts.mapInArrow(score, _SCORES).withColumn("row", F.monotonically_increasing_id()))
-        rare = scored.select("row", F.explode("rare_words").alias("word")).join(self.word_counts.hint("shuffle_hash"), "word")
-        rare = rare.groupBy("row").agg(F.count("*").alias("rare_known"), F.expr("sum(log10(2 * count + 1)) AS rare_logs"))
+        rare = scored.select("row", F.explode("rare_words").alias("word"))
+        rare = rare.join(self.word_counts.hint("shuffle_hash"), "word").groupBy("row")
+        rare = rare.agg(F.count("*").alias("rare_known"), F.expr("sum(log10(2 * count + 1)) AS rare_logs"))
         # (c + 0.5) / (N + 0.5 (V + 1)) is written with both sides doubled, so that an unknown word adds no term.
         logs = f"log_counts + coalesce(rare_logs, 0) + log10({2 * self.texts + 1})"
         return scored.join(rare, "row", "left").selectExpr(
@@ -110,7 +115,9 @@ class CorpusModel:
         )
 
 
-def _score_chunk(chunk: pa.RecordBatch, subwords: Subwords, transformer: Transformer, frequent: pa.Table) -> pa.RecordBatch:
+def _score_chunk(
+    chunk: pa.RecordBatch, subwords: Subwords, transformer: Transformer, frequent: pa.Table
+) -> pa.RecordBatch:
     words, offsets = split_words(chunk["text"])
     words = words.dictionary_encode()
     ids, word_offsets = _encode(words, subwords)
@@ -139,7 +146,8 @@ def _encode(words: pa.DictionaryArray, subwords: Subwords) -> tuple[np.ndarray,
 
 def _word_counts(texts: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counted = (pa.RecordBatch.from_struct_array(split_words(chunk["text"])[0].value_counts()) for chunk in in_chunks(batches))
+        words = (split_words(chunk["text"])[0] for chunk in in_chunks(batches))
+        counted = (pa.RecordBatch.from_struct_array(own.value_counts()) for own in words)
         # Adding up several chunks here is cheaper than handing each to the JVM.
         for first in counted:
             held = [first]

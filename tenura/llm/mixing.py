@@ -63,7 +63,7 @@ class Mixture:
         drawn = documents.select(F.struct("*").alias("document"), uniform.alias("draw"), *levels.values())
         cells = broadcast_if_few(self.cells.select(*levels, "probability"), self.size)
         kept = join_null_safe(drawn, cells, list(levels)).where("draw < probability")
-        return kept.select(F.col("document").withField("probability", F.col("probability")).alias("row")).select("row.*")
+        return kept.select(F.col("document").withField("probability", kept["probability"]).alias("row")).select("row.*")
 
     def marginals(self) -> DataFrame:
         """For each ``dimension`` and ``value``: its available, target and expected tokens."""

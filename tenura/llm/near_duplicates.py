@@ -7,6 +7,7 @@
 Links are only ever kept as far as they connect something new, so a group of n near copies yields n links, not n².
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -53,7 +54,8 @@ def near_duplicate_classes(
     forest = Forest.for_recall(similarity, recall)
     texts = documents.selectExpr("bigint(doc_id) AS doc_id", "string(text) AS text", "xxhash64(text) AS text_hash")
     sketches = texts.withColumn("sketch", sketch_column(shingle_words)).select("doc_id", "text_hash", "sketch.*")
-    sketches = materialize(sketches.withColumn("digest", F.expr("if(n_shingles > 0 AND doc_id IS NOT NULL, digest, NULL)")))
+    takes_part = F.expr("n_shingles > 0 AND doc_id IS NOT NULL")
+    sketches = materialize(sketches.withColumn("digest", F.when(takes_part, F.col("digest"))))
     sets = materialize(_distinct_sets(sketches))
     neighbourhoods = _components(forest.candidate_links(sets, leaf_sets)).toDF("set_id", "neighbourhood")
     check = _FullSetCheck(Fraction(str(similarity)), shingle_words, forest.min_agreement, block_shingles)
@@ -61,7 +63,8 @@ def near_duplicate_classes(
     classes = sets.join(labels, "set_id", "left").where("label IS NOT NULL OR copies > 1")
     classes = materialize(classes.selectExpr("digest", "doc_id", "coalesce(label, set_id) AS label"))
     smallest = lookup_table(classes.groupBy("label").agg(F.min("doc_id").alias("smallest")))
-    resolved = sketches.join(lookup_table(classes.join(smallest, "label").select("digest", "smallest")), "digest", "left")
+    class_of_set = lookup_table(classes.join(smallest, "label").select("digest", "smallest"))
+    resolved = sketches.join(class_of_set, "digest", "left")
     resolved = resolved.selectExpr("doc_id", "n_shingles", "coalesce(smallest, doc_id) AS component_id")
     return resolved.withColumn("kept", F.expr("doc_id <=> component_id"))
 
@@ -113,7 +116,8 @@ class _FullSetCheck:
         connects any big group of near copies, which has members in every block.
         """
         dealt = self._in_blocks(members.withColumn("label", F.col("set_id")), ["neighbourhood"])
-        tiles = dealt.selectExpr("*", "explode(sequence(greatest(block - 1, 0), least(block, greatest(blocks - 2, 0)))) AS tile")
+        own_tiles = "sequence(greatest(block - 1, 0), least(block, greatest(blocks - 2, 0)))"
+        tiles = dealt.withColumn("tile", F.explode(F.expr(own_tiles)))
         keys = ["neighbourhood", "tile"]
         small, large = (
             links_in_groups(tiles.where(size).select(*keys, *_COMPARED), keys, self.confirm)
@@ -124,10 +128,11 @@ class _FullSetCheck:
         if unsettled.isEmpty():
             return labels
         unsettled = _relabel(unsettled, _components(large))
-        return labels.union(_relabel(unsettled, _components(self._remaining_links(unsettled))).select("set_id", "label"))
+        settled = _relabel(unsettled, _components(self._remaining_links(unsettled)))
+        return labels.union(settled.select("set_id", "label"))
 
     def confirm(
-        self, labels: tuple[int, ...], signatures: tuple[bytes, ...], texts: tuple[str, ...], sides: tuple[bool, ...] | None = None
+        self, labels: Sequence[int], signatures: Sequence[bytes], texts: Sequence[str], sides: Sequence[bool] = ()
     ) -> set[Link]:
         """The links among one task's members. Their tokens rule out most pairs, and the full sets decide the rest."""
         sets = shingle_sets(pa.array(texts, pa.large_string()), self.shingle_words)
@@ -142,7 +147,8 @@ class _FullSetCheck:
             marked[sets[member]] = True
             common = segment_sums(marked[np.concatenate([sets[other] for other in others])], offsets_of(sizes[others]))
             marked[sets[member]] = False
-            return others[common * threshold.denominator >= (sizes[member] + sizes[others] - common) * threshold.numerator]
+            united = sizes[member] + sizes[others] - common
+            return others[common * threshold.denominator >= united * threshold.numerator]
 
         return spanning_links(labels, similar, sides)
 
@@ -158,17 +164,19 @@ class _FullSetCheck:
         # The blocks of the largest class get negative numbers, and never meet each other.
         dealt = dealt.join(lookup_table(counts.where("other_blocks > 0")), "neighbourhood")
         dealt = dealt.withColumn("block", F.expr("if(in_core, -1 - block, block)"))
-        tiles = dealt.selectExpr("*", "explode(sequence(if(in_core, 0, -core_blocks), other_blocks - 1)) AS partner").selectExpr(
-            "neighbourhood", "least(block, partner) AS low", "greatest(block, partner) AS high", *_COMPARED, "int(sign(block - partner)) AS side"
+        partners = F.expr("sequence(if(in_core, 0, -core_blocks), other_blocks - 1)")
+        tiles = dealt.withColumn("partner", F.explode(partners)).selectExpr(
+            "neighbourhood",
+            "least(block, partner) AS low",
+            "greatest(block, partner) AS high",
+            *_COMPARED,
+            "block > partner AS side",
         )
-
-        def confirm(labels: tuple[int, ...], signatures: tuple[bytes, ...], texts: tuple[str, ...], sides: tuple[int, ...]) -> set[Link]:
-            return self.confirm(labels, signatures, texts, tuple(side > 0 for side in sides) if any(sides) else None)
-
-        return links_in_groups(tiles, ["neighbourhood", "low", "high"], confirm)
+        return links_in_groups(tiles, ["neighbourhood", "low", "high"], self.confirm)
 
     def _in_blocks(self, members: DataFrame, keys: list[str]) -> DataFrame:
-        sizes = members.groupBy(*keys).agg(F.expr(f"least(ceil(sum(weight) / {self.block_shingles}), count(*)) AS blocks"))
+        blocks = F.expr(f"least(ceil(sum(weight) / {self.block_shingles}), count(*)) AS blocks")
+        sizes = members.groupBy(*keys).agg(blocks)
         divided = members.join(lookup_table(sizes.where("blocks > 1")), keys, "left").fillna(1, ["blocks"])
         return divided.withColumn("block", F.expr("pmod(xxhash64(set_id), blocks)"))
 

@@ -89,16 +89,18 @@ def place_pieces(pieces: DataFrame, capacity: int = CAPACITY, pieces_per_group:
         if lengths[0] > capacity or lengths[-1] < 1:
             raise ValueError(f"pieces have to be 1 to {capacity} tokens long")
         sequences = pack_lengths(lengths, capacity)
-        placed = group.select(carried).append_column("sequence_id", [sequences * groups + group["sequence_id"][0].as_py()])
+        sequence_ids = sequences * groups + group["sequence_id"].to_numpy()
+        placed = group.select(carried).append_column("sequence_id", [sequence_ids])
         return placed.append_column("offset", [_offsets_within(sequences, lengths)])
 
-    schema = StructType([*(stored.schema[name] for name in carried), *StructType.fromDDL("sequence_id long, offset long")])
+    schema = StructType([stored.schema[name] for name in carried]).add("sequence_id", "long").add("offset", "long")
     return spread(dealt, "sequence_id").groupBy("sequence_id").applyInArrow(pack, schema)
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:
     """One row per sequence with its ``ids``, and the ``doc_ids`` and ``offsets`` of its pieces for attention masks."""
-    parts = placed.groupBy("sequence_id").agg(F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("part"))
+    in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
+    parts = placed.groupBy("sequence_id").agg(in_order.alias("part"))
     return parts.selectExpr(
         "sequence_id",
         "part.doc_id AS doc_ids",

@@ -107,7 +107,8 @@ class Cells:
 
     def shards_within(self, point: np.ndarray, limit: float) -> np.ndarray:
         """All shards of the cells that come within a squared distance of the point."""
-        return np.flatnonzero(np.repeat(box_distances(point, self.lows, self.highs) <= limit, np.diff(self.first_shards)))
+        is_near = box_distances(point, self.lows, self.highs) <= limit
+        return np.flatnonzero(np.repeat(is_near, np.diff(self.first_shards)))
 
 
 @dataclass(frozen=True)
@@ -165,19 +166,18 @@ class ProjectedIndex:
         cells = share(queries.sparkSession, self.cells)
 
         def home(points: pa.Array, ids: pa.Array) -> pa.Array:
-            return pa.array(map(cells.value.home_shard, vectors.matrix(points, projections), ids.to_numpy()), pa.int64())
+            shards = map(cells.value.home_shard, vectors.matrix(points, projections), ids.to_numpy())
+            return pa.array(shards, pa.int64())
 
         def others(points: pa.Array, floors: pa.Array) -> pa.Array:
             limits = reach(floors.to_numpy(), quantile)
-            return pa.array(map(cells.value.shards_within, vectors.matrix(points, projections), limits), pa.list_(pa.int64()))
+            shards = map(cells.value.shards_within, vectors.matrix(points, projections), limits)
+            return pa.array(shards, pa.list_(pa.int64()))
 
         def search_shard(shard: pa.Table, block: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
             widest = max(width, *map(len, block["vector"]))
-            (ids, rows, points), (own_ids, asked, targets) = (
-                (side["vec_id"].to_numpy(), vectors.matrix(side["vector"], widest), vectors.matrix(side["point"], projections))
-                for side in (shard, block)
-            )
-            tree = ShardTree(ids, rows, points)
+            tree = ShardTree(*_as_arrays(shard, widest, projections))
+            own_ids, asked, targets = _as_arrays(block, widest, projections)
             for query, point, own_id, floor in zip(asked, targets, own_ids, block["floor"].to_numpy()):
                 yield tree.nearest(query, point, own_id, k, floor, quantile)
 
@@ -185,13 +185,16 @@ class ProjectedIndex:
             return vectors.search_shards(self.rows, routed, search_shard, "double", queries_per_block)
 
         asked = _nonzero_vectors(queries).where(F.lit(bool(self.cells.first_shards[-1])))
-        asked = asked.groupBy("vec_id").agg(F.min("vector").alias("vector")).withColumn("point", _projection(self.directions))
+        asked = asked.groupBy("vec_id").agg(F.min("vector").alias("vector"))
+        asked = asked.withColumn("point", _projection(self.directions))
         asked = materialize(asked.withColumn("shard", F.arrow_udf(home, "long")("point", "vec_id")))
         nearby = materialize(search(asked.withColumn("floor", F.lit(-2.0))))
-        floors = nearby.groupBy(F.col("query_id").alias("vec_id")).agg(F.when(F.count("*") == k, F.min("score")).alias("floor"))
+        kth_score = F.when(F.count("*") == k, F.min("score"))
+        floors = nearby.groupBy(F.col("query_id").alias("vec_id")).agg(kth_score.alias("floor"))
         bounded = asked.join(floors, "vec_id", "left").fillna(-2.0, ["floor"])
         bounded = materialize(bounded.withColumn("shards", F.arrow_udf(others, "array<long>")("point", "floor")))
-        further = search(bounded.withColumn("shard", F.explode(F.array_remove("shards", F.col("shard")))).drop("shards"))
+        elsewhere = F.explode(F.array_remove("shards", F.col("shard")))
+        further = search(bounded.withColumn("shard", elsewhere).drop("shards"))
         return vectors.ranked(nearby.unionByName(further), k)
 
 
@@ -229,6 +232,10 @@ def _nonzero_vectors(rows: DataFrame) -> DataFrame:
     return vectors.finite_vectors(rows).where("exists(vector, x -> x <> 0)")
 
 
+def _as_arrays(rows: pa.Table, width: int, projections: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    return rows["vec_id"].to_numpy(), vectors.matrix(rows["vector"], width), vectors.matrix(rows["point"], projections)
+
+
 def _rescaled(rows: np.ndarray) -> np.ndarray:
     """Scale each row by a power of two, which changes no cosine, so that its squares neither overflow nor vanish."""
     return np.ldexp(rows, -np.frexp(np.abs(rows).max(axis=1, keepdims=True))[1])

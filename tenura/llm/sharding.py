@@ -78,7 +78,7 @@ def write_shards(assigned: DataFrame, folder: str) -> None:
 
 
 def _in_runs(placed: DataFrame, runs: int, all_runs: int) -> DataFrame:
-    """Add each record's ``run``. One that a repeated key swells far beyond its shard's others is dealt out over them."""
+    """Add each record's ``run``. One that a repeated key swells is dealt out over all the runs of its shard."""
     by_key = placed.withColumn("run", F.pmod("position", F.lit(runs)))
     usual = F.sum("count").over(Window.partitionBy("shard")) / runs
     sizes = by_key.groupBy("shard", "run").count()

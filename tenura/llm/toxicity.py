@@ -98,7 +98,8 @@ def _count_ngrams(sample: DataFrame, max_ngrams: int) -> tuple[np.ndarray, np.nd
     partial = sample.mapInArrow(count, ", ".join(f"{name} long" for name in ("gram", *_COUNTS)))
     counted = materialize(partial.groupBy("gram").agg(*sums(_COUNTS)).withColumn("count", F.expr(" + ".join(_COUNTS))))
     table = most_frequent(counted, max_ngrams).drop("count").toArrow().sort_by("gram")
-    return table["gram"].to_numpy(), np.column_stack([table[name].to_numpy() for name in _COUNTS]).reshape(-1, _FOLDS, 2)
+    counts = np.column_stack([table[name].to_numpy() for name in _COUNTS])
+    return table["gram"].to_numpy(), counts.reshape(-1, _FOLDS, 2)
 
 
 def _calibrate(sample: DataFrame, unseen: list[ClassModels]) -> tuple[float, float]:
@@ -113,7 +114,8 @@ def _calibrate(sample: DataFrame, unseen: list[ClassModels]) -> tuple[float, flo
 
     table = sample.mapInArrow(weigh, "evidence double, label int").toArrow()
     models.destroy()
-    evidence, labels = (column.to_numpy() for column in table.sort_by([(name, "ascending") for name in table.column_names]))
+    table = table.sort_by([(name, "ascending") for name in table.column_names])
+    evidence, labels = table["evidence"].to_numpy(), table["label"].to_numpy()
     marked, spread = labels.sum(), evidence.std() if len(labels) else 0.0
     if 0 < marked < len(labels) and spread > 1e-9:
         targets = np.where(labels, (marked + 1) / (marked + 2), 1 / (len(labels) - marked + 2))

@@ -17,7 +17,7 @@ def fold(key: str, folds: int) -> Column:
 
 
 def labelled_texts(documents: DataFrame, labels: DataFrame, label: str, max_rows: int) -> DataFrame:
-    """The distinct pairs of ``text`` and ``label`` of at most ``max_rows`` labelled documents, chosen by hash of the id.
+    """The distinct pairs of ``text`` and ``label`` of at most ``max_rows`` labelled documents, chosen by hashed id.
 
     Labels other than 0 and 1, and ids whose labels contradict each other, teach nothing. A repeated id counts once.
     """

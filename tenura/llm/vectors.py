@@ -64,11 +64,12 @@ def search_shards(
             }
         )
 
-    rows, queries = (spread(side.toDF(*side.columns), "shard", "block").groupBy("shard", "block") for side in (rows, queries))
+    keys = ["shard", "block"]
+    rows, queries = (spread(side.toDF(*side.columns), *keys).groupBy(*keys) for side in (rows, queries))
     return rows.cogroup(queries).applyInArrow(search_block, f"query_id long, vec_id long, score {score_type}")
 
 
 def ranked(found: DataFrame, k: int) -> DataFrame:
     """Each query's ``k`` best finds with their ``rank``. Spark cuts every task's share to ``k`` before the shuffle."""
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return found.select("query_id", F.row_number().over(order).alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    return found.select("query_id", F.row_number().over(order).alias("rank"), "vec_id", "score").where(f"rank <= {k}")

@@ -91,7 +91,8 @@ def page_chunks(
         F.when(is_revisit, 0).otherwise(F.col("size")).alias("payload_bytes"),
         F.when(is_revisit, F.lit(b"")).otherwise(F.col("payload")).alias("payload"),
     )
-    numbered = whole.selectExpr("*", f"explode(sequence(0L, greatest(payload_bytes - 1, 0) div {chunk_bytes})) AS chunk_no")
+    numbers = F.expr(f"sequence(0L, greatest(payload_bytes - 1, 0) div {chunk_bytes})")
+    numbered = whole.withColumn("chunk_no", F.explode(numbers))
     data = F.expr(f"substring(payload, int(chunk_no * {chunk_bytes} + 1), {chunk_bytes})")
     return numbered.withColumn("data", data).select(*_WRITTEN_COLUMNS)
 

@@ -27,7 +27,8 @@ def labelled_corpus(seed, size):
     for doc_id in range(size):
         words, kind = prose(rng, rng.randint(40, 200)).split(" "), doc_id % 8
         if kind == 0:
-            words = rng.choice([words[:2] * 40, [f"{word.upper()}!!" for word in words], [f"{word} |" for word in words]])
+            shouted, menu = [f"{word.upper()}!!" for word in words], [f"{word} |" for word in words]
+            words = rng.choice([words[:2] * 40, shouted, menu])
         elif kind == 1:
             words[::25] = [f"zorgl{rng.choice('abcdefghij')}{rng.choice('klmnop')}" for _ in words[::25]]
         rows.append((doc_id, " ".join(words), int(kind != 0), int(kind == 1)))
@@ -73,7 +74,8 @@ def test_the_compiled_expression_adds_up_the_rules_that_hold(spark, models):
     rules, rows = models[fit_quality_rules], labelled_corpus(2, 40)
     statistics = text_statistics(pa.array([row[1] for row in rows]))
     values = [statistics[name] for name in STATISTICS]
-    margins = sum(weight * np.all([part.holds(values) for part in rule], axis=0) for rule, weight in rules.weights.items())
+    held = [np.all([part.holds(values) for part in rule], axis=0) for rule in rules.weights]
+    margins = np.dot(list(rules.weights.values()), held)
     scored = rules.score(tables(spark, rows)[0])
     assert [score for _, score in sorted(tuples(scored.select("doc_id", "score")))] == pytest.approx(
         sigmoid(rules.intercept + margins)
@@ -159,5 +161,6 @@ def test_held_out_labels_languages_and_sources_change_no_score(spark, small, tmp
     labels = corpus_sql(small, "FROM labels").to_pandas()
     labels.loc[[zlib.crc32(b"%d" % doc_id) % folds == held_out for doc_id in labels.doc_id], label] ^= 1
     labels.to_parquet(tmp_path / "labels.parquet")
-    pq.write_table(corpus_sql(small, "SELECT doc_id, text FROM documents ORDER BY text"), tmp_path / "documents.parquet")
+    bare = corpus_sql(small, "SELECT doc_id, text FROM documents ORDER BY text")
+    pq.write_table(bare, tmp_path / "documents.parquet")
     assert bag(job(spark, str(tmp_path))) == bag(job(spark, small))

@@ -30,12 +30,14 @@ def counts_by_hand(training, rows):
     counts = Counter(token for _, text in training for token in [*words_of(text), None])
     for doc_id, text in rows:
         own = [counts[token] for token in [*words_of(text), None]]
-        base = sum(math.log10(count + 0.5) for count in own) - len(own) * math.log10(counts.total() + (len(counts) + 1) / 2)
+        divisor = counts.total() + (len(counts) + 1) / 2
+        base = sum(math.log10((count + 0.5) / divisor) for count in own)
         yield [doc_id, len(own), sum(map(bool, own)), counts.total(), base]
 
 
 def assert_counted_as_by_hand(scored, training, rows):
-    actual, expected = (sorted(table, key=lambda row: str(row[:3])) for table in (map(list, scored), counts_by_hand(training, rows)))
+    tables = (map(list, scored), counts_by_hand(training, rows))
+    actual, expected = (sorted(table, key=lambda row: str(row[:3])) for table in tables)
     assert [row[:5] for row in actual] == list(map(nearly, expected))
     assert all(-math.inf < row[5] < 0 for row in actual)
 
@@ -95,7 +97,8 @@ def test_the_job_counts_exactly_and_generalises_to_held_out_documents(spark, med
     held_out = {doc_id: zlib.crc32(b"%d" % doc_id) % 5 == 1 for doc_id, _ in rows}
     scored = jobs.language_model_scores(spark, medium).toArrow()
     assert bag(scored.select(["doc_id", "held_out"])) == bag(list(held_out.items()))
-    assert_counted_as_by_hand(tuples(scored.drop_columns("held_out")), [row for row in rows if not held_out[row[0]]], rows)
+    training = [row for row in rows if not held_out[row[0]]]
+    assert_counted_as_by_hand(tuples(scored.drop_columns("held_out")), training, rows)
     totals = scored.to_pandas().groupby("held_out").sum()
     seen, unseen = totals.score / totals.n_tokens
     assert unseen == pytest.approx(seen, rel=0.05)

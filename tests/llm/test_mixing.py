@@ -51,7 +51,8 @@ def test_probabilities_equal_a_fit_by_hand_and_the_sample_meets_the_targets(spar
 def test_a_scarce_value_is_kept_whole_and_an_unwanted_one_goes(spark):
     rows = [(number, "web", "en", "a", 10) for number in range(100)] + [(100, "rare", "en", "a", 5)]
     table = documents(spark, [*rows, (101, "spam", "en", "a", 5), (102, "blank", "en", "a", None)], SCHEMA)
-    mixture = rake(table, {"source": Target({"web": 0.4, "rare": 0.4, "spam": 0.0, "absent": 0.2})}, F.col("words"), 0.5)
+    wanted = Target({"web": 0.4, "rare": 0.4, "spam": 0.0, "absent": 0.2})
+    mixture = rake(table, {"source": wanted}, F.col("words"), 0.5)
     assert marginals(mixture) == {
         ("source", "web"): (1000, pytest.approx(252.5), pytest.approx(252.5)),
         ("source", "rare"): (5, pytest.approx(252.5), 5),
@@ -90,4 +91,5 @@ def test_the_job_damps_the_largest_source_without_python(spark, large):
     assert after.words.sum() == pytest.approx(0.5 * before.words.sum(), rel=0.05)
     assert after.words[after.lang == "en"].sum() == pytest.approx(0.5 * after.words.sum(), rel=0.06)
     wanted = before.groupby("source").words.sum() ** 0.5
-    np.testing.assert_allclose(after.groupby("source").words.sum() / after.words.sum(), wanted / wanted.sum(), atol=0.02)
+    shares = after.groupby("source").words.sum() / after.words.sum()
+    np.testing.assert_allclose(shares, wanted / wanted.sum(), atol=0.02)

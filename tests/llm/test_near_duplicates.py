@@ -45,7 +45,8 @@ def test_sets_have_the_sizes_and_overlaps_of_the_shingles():
 
 def test_odd_rows_chains_and_pairs_on_either_side_of_the_threshold(spark):
     rows = odd_rows() + [(1, "Two  WORDS"), (2, ""), (3, numbers(0, 34)), (4, numbers(0, 44))]
-    rows += [(5, numbers(100, 133)), (6, numbers(100, 143)), (-(2**63), numbers(200, 207)), (2**63 - 1, numbers(200, 208))]
+    rows += [(5, numbers(100, 133)), (6, numbers(100, 143))]
+    rows += [(-(2**63), numbers(200, 207)), (2**63 - 1, numbers(200, 208))]
     rows += [(50 - step, numbers(1000 + 10 * step, 1100 + 10 * step)) for step in range(30)]
     found = tuples(near_duplicate_classes(documents(spark, rows)))
     assert bag(found) == bag(classes_by_hand(rows))
@@ -85,7 +86,7 @@ def test_the_forest_reaches_its_recall_at_the_threshold_and_the_greatest_depth(r
 
 
 def test_one_document_of_each_class_stays_with_all_its_columns(spark):
-    rows = [(3, "same words"), (1, "Same words"), (1, "Same words"), (2, "others"), (4, None), (5, None), (None, "others")]
+    rows = [(3, "same words"), *[(1, "Same words")] * 2, (2, "others"), (4, None), (5, None), (None, "others")]
     table = documents(spark, rows)
     kept = drop_near_duplicates(table)
     assert kept.columns == table.columns
@@ -97,4 +98,5 @@ def test_an_empty_table_has_no_classes(spark):
 
 
 def test_the_job_matches_its_statement(spark, medium):
-    assert_same_table(jobs.near_duplicate_classes(spark, medium).toArrow(), corpus_sql(medium, NEAR_DUPLICATE_CLASSES_SQL))
+    classes = jobs.near_duplicate_classes(spark, medium).toArrow()
+    assert_same_table(classes, corpus_sql(medium, NEAR_DUPLICATE_CLASSES_SQL))

@@ -67,7 +67,8 @@ def test_each_step_leaves_the_smallest_sum_of_squares():
 
     lengths, gaps = np.random.default_rng(1).integers(1, 21, 400), [20]
     for length, sequence in zip(lengths.tolist(), packing.sum_of_squares(lengths, 20)):
-        least = min(squares([*gaps[:at], gap - length, *gaps[at + 1 :]]) for at, gap in enumerate(gaps) if gap >= length)
+        choices = ([*gaps[:at], gap - length, *gaps[at + 1 :]] for at, gap in enumerate(gaps) if gap >= length)
+        least = min(map(squares, choices))
         gaps[sequence] -= length
         assert gaps[sequence] >= 0
         assert squares(gaps) == least

@@ -39,7 +39,8 @@ def test_stages_remove_what_they_should_and_a_stopped_run_goes_on(spark, large,
 def test_odd_rows_and_empty_tables_pass_every_stage_with_their_columns(spark, tmp_path, target, filled):
     rng = random.Random(1)
     rows = odd_rows() + [(number, prose(rng, 50)) for number in range(40)]
-    table = documents(spark, [(*row, rng.choice(["en", None]), rng.choice(["web", None])) for row in rows * filled], DOCUMENTS)
+    rows = [(*row, rng.choice(["en", None]), rng.choice(["web", None])) for row in rows]
+    table = documents(spark, rows * filled, DOCUMENTS)
     table.write.parquet(str(tmp_path / "documents.parquet"))
     documents(spark, [], "doc_id bigint, quality int, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path), target).isEmpty() != filled

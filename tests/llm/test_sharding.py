@@ -16,7 +16,8 @@ def shard_by_hand(key, weights):
     def draw(shard):
         hashed = xxhash.xxh64_intdigest(key.to_bytes(8, "little", signed=True), 42)
         seed = xxhash.xxh64_intdigest(hashed.to_bytes(8, "little"), 42)
-        return math.log(((xxhash.xxh64_intdigest(shard.to_bytes(4, "little"), seed) >> 12) + 0.5) / 2**52) / weights[shard]
+        uniform = ((xxhash.xxh64_intdigest(shard.to_bytes(4, "little"), seed) >> 12) + 0.5) / 2**52
+        return math.log(uniform) / weights[shard]
 
     return max(weights, key=draw)
 

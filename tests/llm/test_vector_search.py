@@ -105,4 +105,5 @@ def test_the_neighbour_job_recalls_nine_tenths_with_exact_scores(spark, large):
 
 
 def test_the_top_product_job_matches_its_statement(spark, large):
-    assert_same_table(jobs.highest_inner_products(spark, large).toArrow(), corpus_sql(large, HIGHEST_INNER_PRODUCTS_SQL))
+    found = jobs.highest_inner_products(spark, large).toArrow()
+    assert_same_table(found, corpus_sql(large, HIGHEST_INNER_PRODUCTS_SQL))

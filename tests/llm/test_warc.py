@@ -96,7 +96,9 @@ def test_archives_from_elsewhere_are_read_and_their_digests_checked(spark, tmp_p
     assert bag(chunks.select("data", "intact")) == bag([(b"a: b\r\n", None), (b"body", True), (b"changed", False)])
 
 
-@pytest.mark.parametrize("content", [b"<html>", b"WARC/1.1\r\n\r\n", record(b"", b"body")[:-6], record(b"", b"body")[:-4] + b"more"])
+@pytest.mark.parametrize(
+    "content", [b"<html>", b"WARC/1.1\r\n\r\n", record(b"", b"body")[:-6], record(b"", b"body")[:-4] + b"more"]
+)
 def test_damage_is_an_error(content):
     with pytest.raises(ValueError):
         list(read_chunks(io.BytesIO(content), 100))
