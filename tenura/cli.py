@@ -12,15 +12,16 @@ from typing import Any, get_args, get_origin
 from pyspark.sql import DataFrame
 
 from tenura.operators.quality import all_passed
-from tenura.plans import JOBS, checking, loading
+from tenura.plans import JOBS, checking, housekeeping, loading
 from tenura.session import build_session
 from tenura.sources.csv_files import write_csv
 
+COMMANDS = JOBS | {"superseded_folders": housekeeping.superseded_folders}
 # The jobs that report failures as rows, and how to tell from these whether all is well.
 VERDICTS = {checking.run_checks: all_passed, loading.load_raw_tables: loading.is_up_to_date}
 
 
-def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable[..., DataFrame]] = JOBS) -> int:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable[..., DataFrame]] = COMMANDS) -> int:
     """Run one job, and show or write its result. The exit status is 1 if that result reports a failure."""
     options = vars(_parser(jobs).parse_args(arguments))
     logging.basicConfig(format="%(levelname)s %(message)s")
@@ -59,6 +60,9 @@ def _parameters(job: Callable[..., DataFrame]) -> list[inspect.Parameter]:
 
 
 def _add_option(command: argparse.ArgumentParser, name: str, kind: Any, default: Any) -> None:
+    if kind is bool:
+        command.add_argument(f"--{name.replace('_', '-')}", action=argparse.BooleanOptionalAction, default=default)
+        return
     if isinstance(kind, UnionType):
         kind = get_args(kind)[0]
     count = {Sequence: "*", tuple: len(get_args(kind))}.get(get_origin(kind))

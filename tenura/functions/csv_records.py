@@ -6,7 +6,7 @@ separate fields; a field that opens with a double quote has to close with one, a
 empty field is null; nothing is trimmed.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -46,12 +46,23 @@ def type_records(lines: DataFrame, columns: Mapping[str, str]) -> DataFrame:
 
     The reason is the first that applies of 'quoting', 'field_count', 'bad_id' and 'bad_date'; null for a good line.
     """
-    fields = {name: F.get("fields", position) for position, name in enumerate(columns)}
-    reason = F.when(F.col("fields").isNull(), "quoting").when(F.size("fields") != len(columns), "field_count")
+    return type_mixed_records(lines, [(F.lit(True), columns)])
+
+
+def type_mixed_records(lines: DataFrame, layouts: Sequence[tuple[Column, Mapping[str, str]]]) -> DataFrame:
+    """Type each line by the columns of the one layout whose condition it meets. Those of the others stay null."""
+    kinds = {name: kind for _, columns in layouts for name, kind in columns.items()}
+    positions = {
+        name: F.coalesce(*(F.when(applies, list(own).index(name)) for applies, own in layouts if name in own))
+        for name in kinds
+    }
+    fields = {name: F.get("fields", position) for name, position in positions.items()}
+    expected = F.coalesce(*(F.when(applies, len(columns)) for applies, columns in layouts))
+    reason = F.when(F.col("fields").isNull(), "quoting").when(F.size("fields") != expected, "field_count")
     for kind, (_, complaint) in _TYPE_RULES.items():
-        for name in (name for name in columns if columns[name] == kind):
+        for name in (name for name in kinds if kinds[name] == kind):
             reason = reason.when((fields[name] != "") & F.col(name).isNull(), complaint)
-    values = F.struct(*(_typed(fields[name], kind).alias(name) for name, kind in columns.items()))
+    values = F.struct(*(_typed(fields[name], kind).alias(name) for name, kind in kinds.items()))
     # The one-row generators keep a later filter from being rewritten into one that parses the line many times.
     return (
         lines.withColumn("fields", F.explode(F.array(split_fields(F.col("line_text")))))

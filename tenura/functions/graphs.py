@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tenura.functions.key_sets import look_up
 from tenura.functions.rows import broadcast_if_few
 from tenura.sources.scratch import materialize
 
@@ -30,7 +31,7 @@ def connected_components(links: DataFrame, passes_by_id: int = 0) -> DataFrame:
         rank = "{}" if len(passes) < passes_by_id else f"xxhash64({len(passes)}, {{}})"
         leaders = materialize(_choose_leaders(edges, rank.format))
         passes.append((leaders, size))
-        edges = materialize(_contract(edges, broadcast_if_few(leaders, size)))
+        edges = materialize(_contract(edges, leaders, size))
     labels, labelled = edges.selectExpr("node", "node AS component"), 0
     for leaders, size in reversed(passes):
         later = broadcast_if_few(labels.withColumnRenamed("node", "leader"), labelled)
@@ -45,11 +46,7 @@ def _choose_leaders(edges: DataFrame, rank: Callable[[str], str]) -> DataFrame:
     return edges.selectExpr("node", preferred).groupBy("node").agg(lowest)
 
 
-def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
-    return (
-        edges.join(leaders, "node")
-        .join(leaders.selectExpr("node AS neighbour", "leader AS other_leader"), "neighbour")
-        .where("leader <> other_leader")
-        .selectExpr("leader AS node", "other_leader AS neighbour")
-        .distinct()
-    )
+def _contract(edges: DataFrame, leaders: DataFrame, size: int) -> DataFrame:
+    led = look_up(edges, leaders, size, ["node"])
+    led = look_up(led, leaders.selectExpr("node AS neighbour", "leader AS other_leader"), size, ["neighbour"])
+    return led.where("leader <> other_leader").selectExpr("leader AS node", "other_leader AS neighbour").distinct()

@@ -1,10 +1,13 @@
 """Closed intervals and sparse series on an integer time axis."""
 
 from collections.abc import Sequence
+from itertools import chain, pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+_MAX_RANGES = 24
+
 
 def merge_intervals(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Merge each key's overlapping or adjoining ``lo``..``hi`` intervals into maximal runs.
@@ -55,3 +58,16 @@ def fill_gaps(counts: DataFrame, keys: Sequence[str], axis: str, last: int | Non
 def running_total(change: Column | str, keys: Sequence[str], axis: str) -> Column:
     """The level of a series at each point, from its changes. A series has at most one row per point of the axis."""
     return F.sum(change).over(Window.partitionBy(*keys).orderBy(axis))
+
+
+def near_days(rows: DataFrame, day: str, before: int = 0, after: int = 0) -> Column:
+    """A filter on the date column ``day`` that holds on and around the rows' own days, and that Parquet can use.
+
+    It is a few ranges, divided at the longest gaps, so it may hold on more days than asked for but never on fewer.
+    """
+    days = sorted(row[0] for row in rows.select(day).distinct().collect())
+    gaps = [(earlier, later) for earlier, later in pairwise(days) if (later - earlier).days > before + after + 1]
+    gaps = sorted(sorted(gaps, key=lambda gap: gap[0] - gap[1])[: _MAX_RANGES - 1])
+    ends = [f"DATE '{end}'" for end in (*days[:1], *chain.from_iterable(gaps), *days[-1:])]
+    ranges = (f"{day} BETWEEN {first} - {before} AND {last} + {after}" for first, last in zip(ends[::2], ends[1::2]))
+    return F.expr(" OR ".join(ranges) or "false")

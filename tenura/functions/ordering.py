@@ -54,6 +54,10 @@ class OrderedGroups:
         """Add the row's position in its group, from 1."""
         return self._scan(name, F.lit(1), F.sum, F.expr("1 + coalesce(inside, 0) + coalesce(outside, 0)"), F.asc)
 
+    def with_sum_before(self, name: str, value: Column | str) -> Self:
+        """Add the sum of ``value`` over the group's earlier rows."""
+        return self._scan(name, value, F.sum, F.expr("coalesce(inside, 0) + coalesce(outside, 0)"), F.asc)
+
     def _scan(
         self,
         name: str,

@@ -48,11 +48,6 @@ def broadcast_if_few(side: DataFrame, rows: int) -> DataFrame:
     return side.hint("broadcast" if rows <= MAX_BROADCAST_ROWS else "merge")
 
 
-def touched_by(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The stored rows whose key occurs in a batch. For a small batch the stored table is scanned, not shuffled."""
-    return join_null_safe(stored, batch.select(*keys).distinct(), keys, "semi")
-
-
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name; a column that a frame lacks is null."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)

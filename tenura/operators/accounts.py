@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenura.functions.graphs import connected_components
+from tenura.functions.key_sets import look_up
 from tenura.operators.coverage import identified
 from tenura.sources.schemas import SUBSCRIPTION_KEY
 from tenura.sources.scratch import lookup_table, materialize
@@ -11,14 +12,13 @@ from tenura.sources.scratch import lookup_table, materialize
 
 def account_links(activity: DataFrame) -> DataFrame:
     """Link every holder of a shared subscription to its smallest holder: one link each, not one for every pair."""
-    holders = activity.select(*SUBSCRIPTION_KEY).where("customer_id IS NOT NULL AND subscription_id IS NOT NULL")
-    shared = (
+    holders = materialize(activity.select(*SUBSCRIPTION_KEY).dropna().distinct())
+    shared = materialize(
         holders.groupBy("subscription_id")
-        .agg(F.min("customer_id").alias("neighbour"), F.max("customer_id").alias("last_holder"))
-        .where("neighbour < last_holder")
-        .drop("last_holder")
+        .agg(F.min("customer_id").alias("neighbour"), F.count("*").alias("holders"))
+        .where("holders > 1")
     )
-    return holders.join(lookup_table(shared), "subscription_id").selectExpr("customer_id AS node", "neighbour")
+    return look_up(holders, shared, shared.count(), ["subscription_id"]).selectExpr("customer_id AS node", "neighbour")
 
 
 def account_components(activity: DataFrame) -> DataFrame:
@@ -27,8 +27,13 @@ def account_components(activity: DataFrame) -> DataFrame:
 
 
 def merge_linked_accounts(activity: DataFrame) -> DataFrame:
-    """The activity with one customer id for all accounts of a group."""
-    grouped = activity.join(lookup_table(account_components(activity)), "customer_id", "left")
+    """The activity with one customer id for all accounts of a group, and without subscriptions.
+
+    It is first reduced to each account's latest end per start, which covers the same days. So even a reseller brings
+    only one row per date to the join.
+    """
+    spans = activity.groupBy("customer_id", "from_date").agg(F.max("to_date").alias("to_date"))
+    grouped = spans.join(lookup_table(account_components(activity)), "customer_id", "left")
     return grouped.withColumn("customer_id", F.coalesce("component", "customer_id")).drop("component")
 
 

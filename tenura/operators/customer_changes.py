@@ -9,8 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenura.functions.dates import month_end, month_index, month_start, reporting_month
+from tenura.functions.key_sets import touched_by
 from tenura.functions.ordering import OrderedGroups
-from tenura.functions.rows import touched_by, union_all
+from tenura.functions.rows import union_all
 from tenura.operators.coverage import active_months, identified, month_by_month
 from tenura.sources.schemas import COUNTRY
 
@@ -74,11 +75,6 @@ def current_customers(states: DataFrame) -> DataFrame:
     return states.where("NOT is_deleted").select("customer_id", COUNTRY, "changed_at")
 
 
-def deleted_customers(feed: DataFrame) -> DataFrame:
-    """The ids whose winning change is a delete."""
-    return latest_states(valid_changes(feed)).where("is_deleted").select("customer_id")
-
-
 def country_history(customers: DataFrame, feed: DataFrame) -> DataFrame:
     """Each customer's countries as versions, valid from the change that set one up to the next that alters anything.
 

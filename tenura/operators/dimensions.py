@@ -15,7 +15,7 @@ from tenura.functions.dates import (
     reporting_month,
 )
 from tenura.functions.intervals import each_step
-from tenura.functions.rows import count_copies, expand_copies, local_frame, union_all
+from tenura.functions.rows import broadcast_if_few, count_copies, expand_copies, local_frame, union_all
 from tenura.sources.schemas import CATEGORY, COUNTRY
 
 PROFILE_COLUMNS = ("customer_id", COUNTRY, CATEGORY)
@@ -68,6 +68,11 @@ def one_label_per_customer(table: DataFrame, column: str) -> DataFrame:
     return table.dropna(subset=["customer_id", column]).groupBy("customer_id").agg(F.min(column).alias(column))
 
 
+def with_market(rows: DataFrame, markets: DataFrame) -> DataFrame:
+    """Add the ``market`` of each row's exact country, or null."""
+    return rows.join(broadcast_if_few(markets, markets.count()), COUNTRY, "left")
+
+
 def customer_bounds(activity: DataFrame) -> DataFrame:
     """Each customer's first start and latest end. Rows with a null or reversed date count toward both."""
     return activity.groupBy("customer_id").agg(

@@ -5,22 +5,32 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tenura.functions.rows import count_copies, union_all
+from tenura.functions.key_sets import KeySet
+from tenura.functions.rows import broadcast_if_few, count_copies, union_all
+from tenura.operators.customer_changes import latest_states
 
-LEDGER_SCHEMA = "table_name string, rows_before bigint, rows_after bigint, customers_removed bigint"
+# All that is kept of an erased customer: its id and the delete, so that only a later change can overrule that.
+LIST_SCHEMA = "erased_id bigint, changed_at timestamp_ntz, change_id bigint"
 
 
-def without_customers(table: DataFrame, erased: DataFrame) -> DataFrame:
-    """All rows but those of the erased ids. Null ids and repeats stay."""
-    return table.join(erased, "customer_id", "anti").select(*table.columns)
+def updated_list(listed: DataFrame, states: DataFrame) -> DataFrame:
+    """The list of erasures after some account states: the ids whose latest state, listed or given, is a delete."""
+    deletes = listed.withColumnRenamed("erased_id", "customer_id").withColumn("is_deleted", F.lit(True))
+    latest = latest_states(union_all([states, deletes])).where("is_deleted")
+    return latest.selectExpr("customer_id AS erased_id", "changed_at", "change_id")
 
 
-def erasure_ledger(tables: Mapping[str, DataFrame], erased: DataFrame) -> DataFrame:
+def erased_ids(listed: DataFrame) -> KeySet:
+    """The customer ids on a list of erasures."""
+    return KeySet.of(listed.selectExpr("erased_id AS customer_id"), ["customer_id"])
+
+
+def erasure_ledger(tables: Mapping[str, DataFrame], erased: KeySet) -> DataFrame:
     """Per table: its rows, those that remain without the distinct erased ids, and how many of those ids it holds.
 
     Only the id column is read, and it is counted per customer before the join.
     """
-    marked = erased.withColumn("is_erased", F.lit(True))
+    marked = broadcast_if_few(erased.keys.withColumn("is_erased", F.lit(True)), erased.size)
     return union_all(
         count_copies(table, ["customer_id"])
         .join(marked, "customer_id", "left")

@@ -1,10 +1,11 @@
 """Working with the archive of delivered CSV lines, which holds every export line by line."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tenura.functions.csv_records import type_records
-from tenura.functions.rows import union_all
+from tenura.functions.csv_records import type_mixed_records
 from tenura.sources.schemas import CATEGORY, COUNTRY, INPUT_TABLES, RAW_TABLES, SUBSCRIPTION_KEY
 
 RECORD_COLUMNS = (
@@ -20,15 +21,15 @@ RECORD_COLUMNS = (
 )
 
 
-def parse_file(lines: DataFrame, table: str) -> DataFrame:
-    """The lines of one table's file, but for headers and empty ones, with typed fields and a ``reason`` if bad."""
-    records = lines.where((F.col("file_name") == f"{table}.csv") & F.expr("line_no <> 1 AND line_text <> ''"))
-    return type_records(records, RAW_TABLES[table]).withColumn("table_name", F.lit(table))
-
+def parse_lines(lines: DataFrame, tables: Iterable[str] = RAW_TABLES) -> DataFrame:
+    """The lines of some tables' files, but for headers and empty ones, with typed fields and a ``reason`` if bad.
 
-def parse_lines(lines: DataFrame) -> DataFrame:
-    """The parsed lines of all three files. Columns that a file lacks are null, and other files are ignored."""
-    return union_all(parse_file(lines, table) for table in RAW_TABLES)
+    The archive is scanned once. Columns that a file lacks are null, and other files are ignored.
+    """
+    files = {f"{table}.csv": RAW_TABLES[table] for table in tables}
+    records = lines.where(F.col("file_name").isin(*files) & F.expr("line_no <> 1 AND line_text <> ''"))
+    typed = type_mixed_records(records, [(F.col("file_name") == name, columns) for name, columns in files.items()])
+    return typed.withColumn("table_name", F.substring_index("file_name", ".", 1))
 
 
 def good_records(parsed: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ A measure is an aggregate over one of three facts that share their dimensions. A
 they are aggregated, so a quarter's churn rate is a rate over its customer-months and not a mean of monthly rates.
 """
 
+import re
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -12,10 +13,12 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tenura.functions.dates import CALENDAR_START, checked_grain
+from tenura.functions.dates import CALENDAR_START, GRAIN_LABELS, month_end, reporting_month
 from tenura.functions.rows import union_all
-from tenura.operators.monthly import AT_RISK, RETAINED
+from tenura.operators.dimensions import with_market
+from tenura.operators.monthly import AT_RISK
 from tenura.operators.selection import EVERYTHING, Selection, slice_activity
+from tenura.operators.trends import COUNTS, continuing, rate_terms
 from tenura.sources.schemas import CATEGORY, COUNTRY
 
 
@@ -27,19 +30,21 @@ class Measure(NamedTuple):
 
 
 class Ratio(NamedTuple):
-    """One measure divided by another; null where that is zero."""
+    """One SQL term over measures divided by another; null where that is zero."""
 
     numerator: str
     denominator: str
 
 
+_ACTIVE, _NEW, _REACTIVATED, _CHURNED = (f"count_if({flag})" for flag in COUNTS.values())
+
 MEASURES = {
     "active_customers": Measure("months", "count(DISTINCT if(is_active, customer_id, NULL))"),
-    "active_customer_months": Measure("months", "count_if(is_active)"),
-    "new_customers": Measure("months", "count_if(is_acquisition)"),
-    "reactivations": Measure("months", "count_if(is_reactivation)"),
-    "churns": Measure("months", "count_if(is_churn)"),
-    "retentions": Measure("months", f"count_if({RETAINED})"),
+    "active_customer_months": Measure("months", _ACTIVE),
+    "new_customers": Measure("months", _NEW),
+    "reactivations": Measure("months", _REACTIVATED),
+    "churns": Measure("months", _CHURNED),
+    "retentions": Measure("months", continuing(_ACTIVE, _NEW, _REACTIVATED)),
     "months_at_risk": Measure("months", f"count_if({AT_RISK})"),
     "gains": Measure("months", "count_if(is_acquisition OR is_reactivation)"),
     "active_days": Measure("months", "sum(active_days)"),
@@ -49,23 +54,32 @@ MEASURES = {
     "joined_still_active": Measure("joiners", "count_if(customer_status = 'Active')"),
 }
 
+_REPORT_RATES = rate_terms("active_customer_months", "new_customers", "reactivations", "churns", "months_at_risk")
+
 RATIOS = {
-    "retention_rate": Ratio("retentions", "months_at_risk"),
-    "churn_rate": Ratio("churns", "months_at_risk"),
-    "acquisition_rate": Ratio("new_customers", "active_customer_months"),
-    "reactivation_rate": Ratio("reactivations", "active_customer_months"),
+    **{name: Ratio(*terms) for name, terms in _REPORT_RATES.items()},
     "quick_ratio": Ratio("gains", "churns"),
     "days_per_active_customer": Ratio("active_days", "active_customers"),
     "renewals_per_active_month": Ratio("renewals", "active_customer_months"),
     "still_active_share": Ratio("joined_still_active", "joined_customers"),
 }
 
-DIMENSIONS = {"country": COUNTRY, "category": CATEGORY, "cohort_year": "bigint(year(cohort_month))"}
+DIMENSIONS = {
+    "country": COUNTRY,
+    "category": CATEGORY,
+    "market": "market",
+    "status": "customer_status",
+    "cohort_year": "bigint(year(cohort_month))",
+    "cohort_month": "cohort_month",
+    "tenure": "bigint(months_between(month_start_date, cohort_month))",
+}
+# The monthly table can't be cut finer than by month. The other facts know their days.
+DAY_GRAINS = ("day", "week")
 
 
 @dataclass(frozen=True)
 class MetricRequest:
-    """Metrics by dimensions, per 'month', 'quarter' or 'year', under the usual filters. Unknown names are refused."""
+    """Metrics by dimensions, per day, week, month, quarter or year, under the usual filters."""
 
     metrics: Sequence[str]
     dimensions: Sequence[str] = ()
@@ -73,11 +87,22 @@ class MetricRequest:
     selection: Selection = EVERYTHING
 
     def __post_init__(self) -> None:
-        checked_grain(self.grain)
         if not self.metrics:
             raise ValueError("a request names at least one metric")
         _refuse_unknown("metric", self.metrics, [*MEASURES, *RATIOS])
         _refuse_unknown("dimension", self.dimensions, DIMENSIONS)
+        _refuse_unknown("grain", [self.grain], [*(() if "months" in self.facts else DAY_GRAINS), *GRAIN_LABELS])
+
+    @property
+    def measures(self) -> list[str]:
+        """The measures that the metrics are made of."""
+        terms = " ".join(term for metric in self.metrics for term in RATIOS.get(metric, [metric]))
+        return list(dict.fromkeys(re.findall(r"\w+", terms)))
+
+    @property
+    def facts(self) -> set[str]:
+        """The facts that those measures come from."""
+        return {MEASURES[measure].fact for measure in self.measures}
 
 
 def _refuse_unknown(kind: str, names: Sequence[str], known: Iterable[str]) -> None:
@@ -85,25 +110,31 @@ def _refuse_unknown(kind: str, names: Sequence[str], known: Iterable[str]) -> No
         raise ValueError(f"name each {kind} once, out of {', '.join(known)}; got {', '.join(names)}")
 
 
-def metric_facts(periods: DataFrame, dim_customer: DataFrame, monthly: DataFrame, as_of: date) -> dict[str, DataFrame]:
-    """The three facts, each with a month, cohort month, country and category, over the monthly table's months.
+def metric_facts(
+    periods: DataFrame, dim_customer: DataFrame, monthly: DataFrame, as_of: date, markets: DataFrame | None = None
+) -> dict[str, DataFrame]:
+    """The three facts over the monthly table's months, each with its ``day``, its month and what the dimensions need.
 
-    Periods count in the month in which they start. They are summed per customer and month before they meet the
-    dimension, and take one of its rows per customer, so that a repeated account doesn't multiply them.
+    Periods count on the day on which they start. They are summed per customer and day before they meet the dimension,
+    and take one of its rows per customer, so that a repeated account doesn't multiply them. Spark drops a join whose
+    columns no request uses. Without ``markets`` there is no market to ask for.
     """
     joiners = dim_customer.withColumn("cohort_month", F.trunc("customer_join_date", "month"))
     attributes = joiners.groupBy("customer_id").agg(
-        *(F.min(column).alias(column) for column in (COUNTRY, CATEGORY, "cohort_month"))
+        *(F.min(column).alias(column) for column in (COUNTRY, CATEGORY, "cohort_month", "customer_status"))
+    )
+    starts = periods.groupBy("customer_id", F.col("subscription_period_start_date").alias("day")).agg(
+        F.expr("count(*) AS periods"), F.expr("count_if(subscription_period = 1) AS first_periods")
     )
-    starts = periods.groupBy(
-        "customer_id", F.trunc("subscription_period_start_date", "month").alias("month_start_date")
-    ).agg(F.expr("count(*) AS periods"), F.expr("count_if(subscription_period = 1) AS first_periods"))
-    reported = F.col("month_start_date").between(CALENDAR_START, as_of)
-    return {
-        "months": monthly,
+    statuses = attributes.select("customer_id", "customer_status")
+    reported = F.col("day").between(CALENDAR_START, month_end(reporting_month(as_of)))
+    dated = {
         "periods": starts.where(reported).join(attributes, "customer_id", "left"),
-        "joiners": joiners.withColumn("month_start_date", F.col("cohort_month")).where(reported),
+        "joiners": joiners.withColumn("day", F.col("customer_join_date")).where(reported),
     }
+    facts = {name: fact.withColumn("month_start_date", F.trunc("day", "month")) for name, fact in dated.items()}
+    facts["months"] = monthly.withColumn("day", F.col("month_start_date")).join(statuses, "customer_id", "left")
+    return facts if markets is None else {name: with_market(fact, markets) for name, fact in facts.items()}
 
 
 def query_metrics(facts: Mapping[str, DataFrame], request: MetricRequest) -> DataFrame:
@@ -111,20 +142,19 @@ def query_metrics(facts: Mapping[str, DataFrame], request: MetricRequest) -> Dat
 
     Only the facts that the metrics need are read. Each is aggregated on its own, and the results are lined up.
     """
-    needed = list(dict.fromkeys(measure for metric in request.metrics for measure in RATIOS.get(metric, [metric])))
+    needed = request.measures
     groups = [
-        F.trunc("month_start_date", request.grain).alias("period_start"),
+        (F.col("day") if request.grain == "day" else F.trunc("day", request.grain)).alias("period_start"),
         *(F.expr(DIMENSIONS[name]).alias(name) for name in request.dimensions),
     ]
     parts = []
-    for name, fact in facts.items():
+    for name in sorted(request.facts):
         aggregates = [F.expr(MEASURES[each].aggregate).alias(each) for each in needed if MEASURES[each].fact == name]
-        if aggregates:
-            parts.append(slice_activity(fact, request.selection).groupBy(*groups).agg(*aggregates))
+        parts.append(slice_activity(facts[name], request.selection).groupBy(*groups).agg(*aggregates))
     keys = ["period_start", *request.dimensions]
     measures = union_all(parts).groupBy(*keys).agg(*(F.expr(f"coalesce(sum({each}), 0) AS {each}") for each in needed))
-    values = (F.try_divide(*RATIOS[metric]).alias(metric) if metric in RATIOS else metric for metric in request.metrics)
-    return measures.select(*keys, *values)
+    ratios = {name: F.try_divide(*map(F.expr, RATIOS[name])) for name in request.metrics if name in RATIOS}
+    return measures.withColumns(ratios).select(*keys, *request.metrics)
 
 
 def answer_requests(facts: Mapping[str, DataFrame], requests: Mapping[str, MetricRequest]) -> DataFrame:

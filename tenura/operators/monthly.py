@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 from tenura.functions import day_sets
 from tenura.functions.dates import month_end, month_index, month_length, month_start, reporting_month
 from tenura.functions.intervals import each_step
-from tenura.functions.rows import count_copies, expand_copies, join_null_safe, touched_by
+from tenura.functions.key_sets import touched_by
+from tenura.functions.rows import expand_copies, join_null_safe
 from tenura.operators.coverage import identified
 from tenura.operators.dimensions import PROFILE_COLUMNS
-from tenura.operators.periods import as_activity
 from tenura.sources.schemas import CATEGORY, COUNTRY
 
+COVERAGE_COLUMNS = ("customer_id", "first_active_date", "days")
 MONTHLY_KEY = ("customer_id", "month_start_date")
 MONTHLY_COLUMNS = (
     *MONTHLY_KEY,
@@ -94,6 +95,9 @@ def lifecycle_flags(grid: DataFrame) -> DataFrame:
 def monthly_rows(coverage: DataFrame, profiles: DataFrame, as_of: date, wanted: str = "true") -> DataFrame:
     """The monthly table from customers' coverage and counted profiles, or the rows of its grid that are ``wanted``.
 
+    Activity decides who is in it. A customer without a profile has null country and category, and one with several
+    copies has its rows repeated.
+
     Rows come out clustered by country, category and cohort. That keeps the files small and lets Parquet's page
     statistics skip what a report filters out, and it is done by sorting customers, not months.
     """
@@ -102,15 +106,6 @@ def monthly_rows(coverage: DataFrame, profiles: DataFrame, as_of: date, wanted:
     return lifecycle_flags(customer_months(clustered, as_of).where(wanted)).select(*MONTHLY_COLUMNS)
 
 
-def monthly_activity(periods: DataFrame, dim_customer: DataFrame, as_of: date) -> DataFrame:
-    """The monthly table from the period fact and the customer dimension.
-
-    Activity decides who is in it. A customer that the dimension lacks has null country and category, and one that
-    it repeats has its rows repeated.
-    """
-    return monthly_rows(customer_coverage(as_activity(periods)), count_copies(dim_customer, PROFILE_COLUMNS), as_of)
-
-
 def active_days_by_month(activity: DataFrame) -> DataFrame:
     """The distinct covered days of every customer and month that has any. Null ids form one customer."""
     return (
@@ -144,6 +139,11 @@ def merge_coverage(stored: DataFrame, deliveries: DataFrame) -> DataFrame:
     return merged.withColumn("revised_months", F.when(same_start, day_sets.differing_months("days", "old_days")))
 
 
+def wholly_revised(coverage: DataFrame) -> DataFrame:
+    """Mark coverage as ``merge_coverage`` does where every month may have changed."""
+    return coverage.withColumn("revised_months", F.lit(None).cast("array<int>"))
+
+
 def corrected_months(revised: DataFrame, profiles: DataFrame, published: date) -> DataFrame:
     """The published rows that have to be written again for the result of ``merge_coverage``."""
     late = revised.where(f"revised_months IS NULL OR array_min(revised_months) <= {reporting_month(published)}")

@@ -5,11 +5,14 @@ from datetime import date
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tenura.functions.rows import join_null_safe, touched_by
+from tenura.functions.key_sets import touched_by
+from tenura.functions.rows import union_all
 from tenura.operators.coverage import sound_rows
 from tenura.sources.schemas import ACTIVITY_COLUMNS, PERIOD_KEY, SUBSCRIPTION_KEY
 
 _DERIVED_COLUMNS = ("subscription_period_end_date", "subscription_start_date", "subscription_period")
+# A merged fact notes here how a row has changed since the last full build.
+_MARK = "_change_kind"
 
 
 def in_renewal_order() -> WindowSpec:
@@ -24,7 +27,11 @@ def collapse_periods(activity: DataFrame) -> DataFrame:
 
 def subscription_periods(activity: DataFrame) -> DataFrame:
     """The period fact: collapsed periods, with their subscription's first start and their number in it."""
-    return collapse_periods(activity).select(
+    return _numbered(collapse_periods(activity))
+
+
+def _numbered(collapsed: DataFrame, *carried: str) -> DataFrame:
+    return collapsed.select(
         *SUBSCRIPTION_KEY,
         F.expr("from_date AS subscription_period_start_date"),
         F.expr("to_date AS subscription_period_end_date"),
@@ -32,6 +39,7 @@ def subscription_periods(activity: DataFrame) -> DataFrame:
         .over(in_renewal_order().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
         .alias("subscription_start_date"),
         F.row_number().over(in_renewal_order()).cast("long").alias("subscription_period"),
+        *carried,
     )
 
 
@@ -43,24 +51,34 @@ def as_activity(periods: DataFrame) -> DataFrame:
 
 
 def merge_deliveries(periods: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """The new rows of the period fact for the subscriptions that the deliveries touch, and for no others.
+    """The rows of the period fact that the deliveries add or change, each marked as 'inserted' or 'updated'.
 
-    A subscription is rebuilt whole, because a late period renumbers those after it. The latest end wins, so
-    neither the order of deliveries nor their repeats matter.
+    A touched subscription is rebuilt whole, because a late period renumbers those after it, and no other is shuffled.
+    The latest end wins, so neither the order of deliveries nor their repeats matter, and no change is ever undone.
     """
-    known = as_activity(touched_by(periods, deliveries, SUBSCRIPTION_KEY))
-    return subscription_periods(known.unionByName(deliveries.select(*ACTIVITY_COLUMNS)))
+    touched = with_change_kind(touched_by(periods, deliveries, SUBSCRIPTION_KEY))
+    known = touched.selectExpr(
+        *SUBSCRIPTION_KEY,
+        "subscription_period_start_date AS from_date",
+        "subscription_period_end_date AS to_date",
+        "change_kind <> 'inserted' AS was_built",
+        *(f"{name} AS old_{name}" for name in _DERIVED_COLUMNS),
+    )
+    carried = ["was_built", *(f"old_{name}" for name in _DERIVED_COLUMNS)]
+    collapsed = (
+        union_all([known, deliveries.select(*ACTIVITY_COLUMNS)])
+        .groupBy(*SUBSCRIPTION_KEY, "from_date")
+        .agg(*(F.max(name).alias(name) for name in ("to_date", *carried)))
+    )
+    differs = " OR ".join(f"NOT {name} <=> old_{name}" for name in _DERIVED_COLUMNS)
+    changed = _numbered(collapsed, *carried).where(differs)
+    return changed.selectExpr(*PERIOD_KEY, *_DERIVED_COLUMNS, f"if(was_built, 'updated', 'inserted') AS {_MARK}")
 
 
-def with_change_kind(periods: DataFrame, earlier: DataFrame) -> DataFrame:
-    """Mark each period as 'inserted', 'updated' or 'unchanged' against an earlier state of the fact."""
-    before = earlier.select(*PERIOD_KEY, F.struct(*_DERIVED_COLUMNS).alias("before"))
-    kind = (
-        F.when(F.isnull("before"), "inserted")
-        .when(F.col("before") == F.struct(*_DERIVED_COLUMNS), "unchanged")
-        .otherwise("updated")
-    )
-    return join_null_safe(periods, before, PERIOD_KEY, "left").withColumn("change_kind", kind).drop("before")
+def with_change_kind(periods: DataFrame) -> DataFrame:
+    """Show the marks of a fact that was read with its bookkeeping as ``change_kind``; without one, 'unchanged'."""
+    mark = F.col(_MARK) if _MARK in periods.columns else F.lit(None)
+    return periods.withColumn("change_kind", F.coalesce(mark, F.lit("unchanged"))).drop(_MARK)
 
 
 def length_distribution(activity: DataFrame) -> DataFrame:

@@ -88,10 +88,15 @@ def defect() -> Column:
     )
 
 
+def outside_calendar() -> Column:
+    """Whether a period reaches beyond the calendar, as those with a placeholder date do."""
+    return (F.col("from_date") < CALENDAR_START) | (F.col("to_date") > CALENDAR_END)
+
+
 def screen_activity(activity: DataFrame) -> DataFrame:
     """The distinct activity rows, with their number of ``copies`` and the ``reason`` to reject them all, if any."""
-    outside = (F.col("from_date") < CALENDAR_START) | (F.col("to_date") > CALENDAR_END)
-    return count_copies(activity, ACTIVITY_COLUMNS).withColumn("reason", defect().when(outside, "outside_calendar"))
+    reason = defect().when(outside_calendar(), "outside_calendar")
+    return count_copies(activity, ACTIVITY_COLUMNS).withColumn("reason", reason)
 
 
 def accepted_rows(screened: DataFrame) -> DataFrame:

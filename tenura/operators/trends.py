@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tenura.functions.dates import grain_label, month_index
-from tenura.functions.rows import sums
+from tenura.functions.rows import sums, union_all
+from tenura.operators.dimensions import one_label_per_customer
 from tenura.operators.monthly import AT_RISK
 from tenura.sources.schemas import CATEGORY, COUNTRY
 
@@ -31,21 +32,28 @@ def monthly_counts(monthly: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return monthly.groupBy(*by, "month_start_date").agg(*counts)
 
 
+def continuing(active: str, new: str, reactivated: str) -> str:
+    """SQL for the customers who stayed on from the month before, given SQL for three of the month's counts."""
+    return f"{active} - {new} - {reactivated}"
+
+
+def rate_terms(active: str, new: str, reactivated: str, churned: str, prior: str) -> dict[str, tuple[str, str]]:
+    """The one definition of the four rates: each one's numerator and divisor, given SQL for the counts.
+
+    Retention and churn are shares of the ``prior`` month's active customers, and the others of the month's own.
+    """
+    terms = [(continuing(active, new, reactivated), prior), (churned, prior), (new, active), (reactivated, active)]
+    return dict(zip(RATES, terms))
+
+
 def with_rates(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Add the four rates to monthly counts, as fractions that are null where the divisor is zero or missing.
 
-    Retention and churn are shares of the previous row's active customers, so the first month shown has neither.
-    Acquisition and reactivation are shares of the month's own.
+    The prior month is the previous row, so the first month shown has neither a retention nor a churn rate.
     """
     prior = F.lag("active_customers").over(Window.partitionBy(*by).orderBy("month_start_date"))
-    return counts.withColumns(
-        {
-            "retention_rate": F.try_divide(F.expr("active_customers - new_customers - reactivated_customers"), prior),
-            "churn_rate": F.try_divide("churned_customers", prior),
-            "acquisition_rate": F.try_divide("new_customers", "active_customers"),
-            "reactivation_rate": F.try_divide("reactivated_customers", "active_customers"),
-        }
-    )
+    rates = {name: F.try_divide(*map(F.expr, terms)) for name, terms in rate_terms(*COUNTS, "prior").items()}
+    return counts.withColumn("prior", prior).withColumns(rates).drop("prior")
 
 
 def monthly_rates(monthly: DataFrame) -> DataFrame:
@@ -53,6 +61,22 @@ def monthly_rates(monthly: DataFrame) -> DataFrame:
     return with_rates(monthly_counts(monthly)).orderBy("month_start_date")
 
 
+def country_months(periods: DataFrame, dim_customer: DataFrame, monthly: DataFrame) -> DataFrame:
+    """The monthly counts per country, next to the joiners of the dimension and the renewals of the period fact."""
+    joiners = dim_customer.groupBy(COUNTRY, F.trunc("customer_join_date", "month").alias("month_start_date")).agg(
+        F.expr("count(*) AS joined_customers"), F.expr("count_if(customer_status = 'Active') AS joined_still_active")
+    )
+    renewals = (
+        periods.where("subscription_period > 1")
+        .groupBy("customer_id", F.trunc("subscription_period_start_date", "month").alias("month_start_date"))
+        .agg(F.count("*").alias("renewals"))
+        .join(one_label_per_customer(dim_customer, COUNTRY), "customer_id", "left")
+    )
+    others = ["joined_customers", "joined_still_active", "renewals"]
+    lined_up = union_all([monthly_counts(monthly, [COUNTRY]), joiners, renewals]).groupBy("month_start_date", COUNTRY)
+    return lined_up.agg(*sums([*COUNTS, *others])).where("active_customers IS NOT NULL").fillna(0, others)
+
+
 def latest_kpis(rates: DataFrame) -> DataFrame:
     """The headline figures of a monthly report's last month."""
     headline = rates.select("month_start_date", "active_customers", "retention_rate", "churn_rate", "acquisition_rate")

@@ -9,6 +9,8 @@ from tenura.plans import (
     building,
     checking,
     estimating,
+    finance,
+    housekeeping,
     loading,
     maintenance,
     modelling,
@@ -24,6 +26,8 @@ __all__ = [
     "building",
     "checking",
     "estimating",
+    "finance",
+    "housekeeping",
     "loading",
     "maintenance",
     "modelling",

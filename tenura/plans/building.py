@@ -1,13 +1,14 @@
 """Building the warehouse: three staging views, the period fact, two dimensions and the monthly table."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenura.functions.dates import on_calendar
-from tenura.functions.rows import union_all
-from tenura.operators import coverage, dimensions, monthly, periods
+from tenura.functions.rows import count_copies, union_all
+from tenura.operators import coverage, dimensions, master_data, monthly, periods
 from tenura.operators.staging import stage
 from tenura.plans.defaults import AS_OF
 from tenura.plans.registry import job
@@ -18,14 +19,20 @@ from tenura.sources.schemas import (
     CUSTOMER_DIMENSION,
     DATE_DIMENSION,
     MONTHLY_FACT,
+    MONTHLY_LAYOUT,
     PERIOD_FACT,
     RAW_TABLES,
 )
+from tenura.sources.scratch import scratch_scope
 from tenura.sources.tables import read_table
 from tenura.sources.warehouse import Warehouse
 
+STAGING_VIEWS = {f"stg_{table}": table for table in RAW_TABLES}
 BUILT_TABLES = (PERIOD_FACT, CUSTOMER_DIMENSION, DATE_DIMENSION, MONTHLY_FACT)
 DAILY_FACT = "fct_customer_daily_activity"
+CUSTOMER_MASTER = "customer_master"
+SPELLINGS = "standard_spellings"
+ROWS_WITHOUT_ID = "rows_without_customer"
 
 
 @job
@@ -68,8 +75,22 @@ def customer_bounds(spark: SparkSession, source: str) -> DataFrame:
 @job
 def dim_customer(spark: SparkSession, source: str, target: str | None = None, *, as_of: date = AS_OF) -> DataFrame:
     """Replace the customer dimension: country, acquisition category, join date and status at the as-of date."""
-    dimension = _dimension(spark, source, stg_activity(spark, source), as_of)
-    return Warehouse(spark, target).replace(CUSTOMER_DIMENSION, dimension, as_of=as_of)
+    sources = (stg_customers(spark, source), stg_acq_orders(spark, source), stg_activity(spark, source))
+    return Warehouse(spark, target).replace(CUSTOMER_DIMENSION, dimensions.dim_customer(*sources, as_of), as_of=as_of)
+
+
+@job
+def customer_master(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Replace the master table: one record per customer, with standard spellings and its conflicts resolved.
+
+    The mapping of raw to standard spellings and the source rows without an id are replaced along with it.
+    """
+    store, sources = Warehouse(spark, target), (stg_customers(spark, source), stg_acq_orders(spark, source))
+    with store.together(), scratch_scope():
+        store.replace(ROWS_WITHOUT_ID, master_data.rows_without_id(*sources))
+        spellings = store.replace(SPELLINGS, master_data.standard_spellings(*sources))
+        master = master_data.customer_master(*sources, stg_activity(spark, source), spellings)
+        return store.replace(CUSTOMER_MASTER, master)
 
 
 @job
@@ -95,10 +116,14 @@ def lifecycle_flags(spark: SparkSession, source: str, *, as_of: date = AS_OF) ->
 
 @job
 def monthly_activity(spark: SparkSession, source: str, target: str | None = None, *, as_of: date = AS_OF) -> DataFrame:
-    """Replace the monthly table: each customer's active days, cohort and lifecycle flags for every month."""
-    activity = stg_activity(spark, source)
-    fact, dimension = periods.subscription_periods(activity), _dimension(spark, source, activity, as_of)
-    return Warehouse(spark, target).replace(MONTHLY_FACT, monthly.monthly_activity(fact, dimension, as_of), as_of=as_of)
+    """Replace the monthly table: each customer's active days, cohort and lifecycle flags for every month.
+
+    It is built from the period fact and the customer dimension under ``target``. What it needs of a missing one is
+    worked out from the staged tables.
+    """
+    store = Warehouse(spark, target)
+    activity = periods.as_activity(store.read(PERIOD_FACT)) if store.has(PERIOD_FACT) else stg_activity(spark, source)
+    return _replace_months(store, activity, built_profiles(source, store), as_of)
 
 
 @job
@@ -111,9 +136,12 @@ def active_customer_days(spark: SparkSession, source: str, target: str | None =
 def build_warehouse(spark: SparkSession, source: str, target: str | None = None, *, as_of: date = AS_OF) -> DataFrame:
     """Run the full refresh, and report the rows and customers of each of the seven relations.
 
-    Every table is replaced wholly or not at all, and none depends on an earlier build. After a stop, run it again.
+    The four tables are replaced together or not at all, and none depends on an earlier build. After a stop, run it
+    again. Afterwards SQL in this session reaches all seven relations by name.
     """
-    relations = staging_views(spark, source) | build_tables(source, Warehouse(spark, target), as_of)
+    store = Warehouse(spark, target)
+    build_tables(source, store, as_of)
+    relations = built_relations(source, store)
     return union_all(
         relation.select(
             F.lit(name).alias("relation_name"),
@@ -125,43 +153,44 @@ def build_warehouse(spark: SparkSession, source: str, target: str | None = None,
     )
 
 
-def build_tables(source: str, store: Warehouse, as_of: date) -> dict[str, DataFrame]:
-    """Replace the four tables, each from the layer below, and return them by name."""
+def build_tables(source: str, store: Warehouse, as_of: date) -> None:
+    """Replace the four tables together, each from the layer below."""
     on_calendar(as_of)
     spark = store.spark
-    fact, calendar = run_together(
-        spark,
-        lambda: store.replace(PERIOD_FACT, periods.subscription_periods(stg_activity(spark, source))),
-        lambda: store.replace(DATE_DIMENSION, dimensions.dim_date(dimensions.date_spine(spark))),
-    )
-    customers = _dimension(spark, source, periods.as_activity(fact), as_of)
-    customers = store.replace(CUSTOMER_DIMENSION, customers, as_of=as_of)
-    months = store.replace(MONTHLY_FACT, monthly.monthly_activity(fact, customers, as_of), as_of=as_of)
-    return dict(zip(BUILT_TABLES, (fact, customers, calendar, months)))
+    with store.together():
+        run_together(
+            spark,
+            lambda: store.replace(PERIOD_FACT, periods.subscription_periods(stg_activity(spark, source))),
+            lambda: store.replace(DATE_DIMENSION, dimensions.dim_date(dimensions.date_spine(spark))),
+        )
+        build_from_periods(store, stg_customers(spark, source), stg_acq_orders(spark, source), as_of)
+
+
+def build_from_periods(store: Warehouse, customers: DataFrame, acq_orders: DataFrame, as_of: date) -> None:
+    """Replace the customer dimension and the monthly table, which take over the period fact's list of batches."""
+    activity = periods.as_activity(store.read(PERIOD_FACT))
+    dimension = dimensions.dim_customer(customers, acq_orders, activity, as_of)
+    dimension = store.replace(CUSTOMER_DIMENSION, dimension, *store.batches(PERIOD_FACT), as_of=as_of)
+    _replace_months(store, activity, count_copies(dimension, dimensions.PROFILE_COLUMNS), as_of)
 
 
-def staging_views(spark: SparkSession, source: str) -> dict[str, DataFrame]:
-    """Register the typed raw tables as the session's views ``stg_customers`` and so on."""
-    views = {f"stg_{table}": stage(read_table(spark, source, table), table) for table in RAW_TABLES}
-    for name, view in views.items():
-        view.createOrReplaceTempView(name)
-    return views
+def publish_tables(store: Warehouse, tables: Sequence[str] = BUILT_TABLES) -> dict[str, DataFrame]:
+    """Point the session's names for built tables at their current rows, and return those."""
+    return _publish(store.read_together(tables))
 
 
 def built_relations(source: str, store: Warehouse) -> dict[str, DataFrame]:
-    """The seven relations as they stand. The warehouse is built first only if one of its tables is missing."""
+    """Publish the seven relations as they stand. The warehouse is built first only if one of its tables is missing."""
     if not all(map(store.has, BUILT_TABLES)):
         build_tables(source, store, store.as_of(MONTHLY_FACT) or AS_OF)
-    return staging_views(store.spark, source) | {table: store.read(table) for table in BUILT_TABLES}
+    views = {view: stage(read_table(store.spark, source, table), table) for view, table in STAGING_VIEWS.items()}
+    return _publish(views) | publish_tables(store)
 
 
 def stored_monthly_table(spark: SparkSession, source: str, target: str | None) -> DataFrame:
-    """The monthly table under ``target``. If there is none, it alone is built, straight from the staged tables."""
+    """The monthly table under ``target``. If there is none, it alone is built."""
     store = Warehouse(spark, target)
-    if store.has(MONTHLY_FACT):
-        return store.read(MONTHLY_FACT)
-    rows = monthly.monthly_rows(monthly.customer_coverage(stg_activity(spark, source)), profiles(spark, source), AS_OF)
-    return store.replace(MONTHLY_FACT, rows, as_of=AS_OF)
+    return store.read(MONTHLY_FACT) if store.has(MONTHLY_FACT) else monthly_activity(spark, source, store.root)
 
 
 def profiles(spark: SparkSession, source: str) -> DataFrame:
@@ -169,5 +198,19 @@ def profiles(spark: SparkSession, source: str) -> DataFrame:
     return dimensions.customer_profiles(stg_customers(spark, source), stg_acq_orders(spark, source))
 
 
-def _dimension(spark: SparkSession, source: str, activity: DataFrame, as_of: date) -> DataFrame:
-    return dimensions.dim_customer(stg_customers(spark, source), stg_acq_orders(spark, source), activity, as_of)
+def built_profiles(source: str, store: Warehouse) -> DataFrame:
+    """The counted countries and categories of the stored dimension or, without one, of the source."""
+    if store.has(CUSTOMER_DIMENSION):
+        return count_copies(store.read(CUSTOMER_DIMENSION), dimensions.PROFILE_COLUMNS)
+    return profiles(store.spark, source)
+
+
+def _replace_months(store: Warehouse, activity: DataFrame, customers: DataFrame, as_of: date) -> DataFrame:
+    rows = monthly.monthly_rows(monthly.customer_coverage(activity), customers, as_of)
+    return store.replace(MONTHLY_FACT, rows, *store.batches(PERIOD_FACT), as_of=as_of, layout=MONTHLY_LAYOUT)
+
+
+def _publish(relations: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    for name, rows in relations.items():
+        rows.createOrReplaceTempView(name)
+    return relations

@@ -7,6 +7,7 @@ from tenura.operators.selection import Selection
 
 # Reports stop before the last three weeks of the bulk tables, where running periods turn into snapshots.
 AS_OF = date(2024, 7, 24)
+BUILD_DATES = (date(2024, 6, 30), AS_OF)
 TRADING_START = date(2019, 1, 1)
 EXTRACT_DATE = date(2024, 8, 16)
 FEED_START = date(2024, 8, 17)
@@ -43,4 +44,6 @@ METRIC_REQUESTS = {
         ("joined_customers", "still_active_share", "reactivation_rate"), dimensions=("category",), grain="year"
     ),
     "yearly_by_cohort": MetricRequest(("active_days", "retention_rate"), dimensions=("cohort_year",), grain="year"),
+    "yearly_by_tenure": MetricRequest(("churn_rate", "renewals"), dimensions=("tenure",), grain="year"),
+    "weekly_by_status": MetricRequest(("joined_customers", "renewals"), dimensions=("status",), grain="week"),
 }

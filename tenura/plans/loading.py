@@ -14,7 +14,7 @@ from tenura.plans.defaults import AS_OF
 from tenura.plans.registry import job
 from tenura.plans.reporting import monthly_rates
 from tenura.sources import csv_files
-from tenura.sources.schemas import ACTIVITY_COLUMNS, RAW_NAMESPACE, RAW_TABLES
+from tenura.sources.schemas import ACTIVITY_COLUMNS, RAW_NAMESPACE
 from tenura.sources.scratch import materialize
 from tenura.sources.tables import read_table
 from tenura.sources.warehouse import Warehouse
@@ -53,15 +53,11 @@ def csv_to_monthly_rates(
     The latest export that is complete and has no bad line is used. Without one, nothing changes and there are no
     rows. Failed checks are stored and logged but don't stop the run.
     """
-    newest_first = reversed(csv_files.find_exports(spark, source))
-    export = next((export for export in newest_first if csv_files.is_loadable(spark, export)), None)
-    if export is None:
-        log.warning("no export in %s can be loaded", source)
-        return local_frame(spark, [], trends.REPORT_SCHEMA)
     store = Warehouse(spark, target)
     raw = store.namespace(RAW_NAMESPACE)
-    for table in RAW_TABLES:
-        csv_files.load_file(export, table, raw)
+    if not any(csv_files.load_whole_export(export, raw) for export in reversed(csv_files.find_exports(spark, source))):
+        log.warning("no export in %s can be loaded", source)
+        return local_frame(spark, [], trends.REPORT_SCHEMA)
     build_tables(raw.root, store, as_of)
     run_checks(spark, raw.root, store.root)
     return monthly_rates(spark, raw.root, store.root)
@@ -94,5 +90,5 @@ def csv_ingest(spark: SparkSession, source: str, target: str | None = None) -> D
 @job
 def export_changes(spark: SparkSession, source: str) -> DataFrame:
     """The subscription periods that each archived export added, removed or restated against the one before."""
-    parsed = exports.parse_file(read_table(spark, source, "export_lines"), "activity")
+    parsed = exports.parse_lines(read_table(spark, source, "export_lines"), ["activity"])
     return exports.export_changes(materialize(parsed.where("reason IS NULL").select("export_date", *ACTIVITY_COLUMNS)))

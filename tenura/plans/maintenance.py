@@ -1,19 +1,41 @@
 """Keeping stored tables up to date from the feeds, without building them again.
 
-A merge writes only the rows that a batch changes. Tables remember their batches, so after a stop the same call
-skips what is done and finishes the rest. A missing table is first built from ``source``.
+A merge rewrites only the parts of a table that a batch changes. Tables remember their batches, so after a stop the
+same call skips what is done and finishes the rest. A missing table is first built from ``source``. No merge brings
+back a customer who was erased from the target.
 """
 
+from collections.abc import Iterator
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tenura.operators import customer_changes, monthly, periods
-from tenura.plans.building import profiles, stg_activity, stg_customers
+from tenura.functions.dates import month_end, month_number, on_calendar
+from tenura.functions.key_sets import KeySet, touched_by
+from tenura.operators import customer_changes, erasure, monthly, periods, quality, trends
+from tenura.plans.building import (
+    BUILT_TABLES,
+    build_from_periods,
+    build_tables,
+    built_profiles,
+    publish_tables,
+    stg_acq_orders,
+    stg_activity,
+    stg_customers,
+)
+from tenura.plans.checking import CHECK_RESULTS
 from tenura.plans.defaults import AS_OF, FEED_AS_OF, FEED_START
 from tenura.plans.registry import job
 from tenura.sources.batches import Batch, pending_batches
-from tenura.sources.schemas import ACTIVITY_COLUMNS, MONTHLY_FACT, PERIOD_FACT, SUBSCRIPTION_KEY
+from tenura.sources.schemas import (
+    ACTIVITY_COLUMNS,
+    CUSTOMER_DIMENSION,
+    MONTHLY_FACT,
+    MONTHLY_LAYOUT,
+    PERIOD_FACT,
+    PERIOD_KEY,
+    PERIOD_LAYOUT,
+)
 from tenura.sources.scratch import materialize, scratch_scope
 from tenura.sources.tables import read_table
 from tenura.sources.warehouse import Warehouse
@@ -22,6 +44,7 @@ COVERAGE = "customer_coverage"
 CUSTOMER_STATES = "customer_states"
 INVALID_CHANGES = "invalid_customer_changes"
 COUNTRY_HISTORY = "customer_country_history"
+ERASURES = "erasures"
 
 
 @job
@@ -33,11 +56,9 @@ def periods_merge(spark: SparkSession, source: str, target: str | None = None) -
     store = Warehouse(spark, target)
     if not store.has(PERIOD_FACT):
         store.replace(PERIOD_FACT, periods.subscription_periods(stg_activity(spark, source)))
-    with scratch_scope():
-        for batch in pending_batches(read_table(spark, source, "activity_feed"), store.batches(PERIOD_FACT)):
-            rebuilt = periods.merge_deliveries(store.read(PERIOD_FACT), batch.rows)
-            store.upsert(PERIOD_FACT, rebuilt, SUBSCRIPTION_KEY, batch.name)
-    return periods.with_change_kind(store.read(PERIOD_FACT), store.read_base(PERIOD_FACT))
+    _merge_periods(source, store)
+    publish_tables(store, [PERIOD_FACT])
+    return periods.with_change_kind(store.read(PERIOD_FACT, bookkeeping=True))
 
 
 @job
@@ -51,49 +72,19 @@ def monthly_activity_refresh(
     kept in a table of their own, so the bulk activity is read once and not for every batch.
     """
     store = Warehouse(spark, target)
-    if as_of < (store.as_of(MONTHLY_FACT) or AS_OF):
-        raise ValueError(f"the monthly table is already past {as_of}; only a full build goes back in time")
+    _refuse_going_back(store, as_of)
     with scratch_scope():
-        customers = materialize(profiles(spark, source))
-        if not store.batches(MONTHLY_FACT):
+        customers = materialize(built_profiles(source, store))
+        if COVERAGE not in store.batches(MONTHLY_FACT):
             _start_refresh(source, store, customers)
-        _correct_months(store, customers)
-        for batch in pending_batches(read_table(spark, source, "activity_feed"), store.batches(MONTHLY_FACT)):
-            _merge_coverage(store, batch)
-            _correct_months(store, customers)
-            _add_months(store, customers, min(batch.last_day, as_of))
+        for batch in _pending_deliveries(source, store, MONTHLY_FACT):
+            merged = materialize(monthly.merge_coverage(store.read(COVERAGE, near=batch.rows), batch.rows))
+            with store.together():
+                store.upsert(COVERAGE, merged.select(*monthly.COVERAGE_COLUMNS), ["customer_id"])
+                _correct_months(store, merged, customers, *batch.names)
+            _add_months(store, customers, min(month_end(month_number(batch.last_day)), as_of))
         _add_months(store, customers, as_of)
-    return store.read(MONTHLY_FACT)
-
-
-def _start_refresh(source: str, store: Warehouse, customers: DataFrame) -> None:
-    """Store the coverage that a freshly built monthly table stands on, and that table too if there is none."""
-    built = store.has(PERIOD_FACT)
-    activity = periods.as_activity(store.read(PERIOD_FACT)) if built else stg_activity(store.spark, source)
-    unrevised = monthly.customer_coverage(activity).selectExpr("*", "CAST(array() AS array<int>) AS revised_months")
-    coverage = store.replace(COVERAGE, unrevised)
-    if not store.has(MONTHLY_FACT):
-        store.replace(MONTHLY_FACT, monthly.monthly_rows(coverage, customers, AS_OF), as_of=AS_OF)
-
-
-def _merge_coverage(store: Warehouse, batch: Batch) -> None:
-    stored = store.read(COVERAGE)
-    merged = monthly.merge_coverage(stored, batch.rows).select(*stored.columns)
-    store.upsert(COVERAGE, merged, ["customer_id"], batch.name)
-
-
-def _correct_months(store: Warehouse, customers: DataFrame) -> None:
-    """Bring the published rows in line with the coverage's latest batch, which may be that of a run that stopped."""
-    for batch in set(store.batches(COVERAGE)[-1:]) - set(store.batches(MONTHLY_FACT)):
-        rows = monthly.corrected_months(store.read_batch(COVERAGE, batch), customers, store.as_of(MONTHLY_FACT))
-        store.upsert(MONTHLY_FACT, rows, monthly.MONTHLY_KEY, batch)
-
-
-def _add_months(store: Warehouse, customers: DataFrame, as_of: date) -> None:
-    published = store.as_of(MONTHLY_FACT)
-    if published < as_of:
-        rows = monthly.new_months(store.read(COVERAGE), customers, published, as_of)
-        store.append(MONTHLY_FACT, rows, f"through-{as_of}", as_of=as_of)
+    return publish_tables(store, [MONTHLY_FACT])[MONTHLY_FACT]
 
 
 @job
@@ -108,15 +99,36 @@ def customers_upsert(spark: SparkSession, source: str, target: str | None = None
 
     The latest change wins however late it arrives. Changes that can't be applied go to a quarantine table.
     """
+    return customer_changes.current_customers(_merge_customers(source, Warehouse(spark, target)))
+
+
+@job
+def warehouse_catch_up(
+    spark: SparkSession, source: str, target: str | None = None, *, as_of: date = FEED_AS_OF
+) -> DataFrame:
+    """Bring the whole warehouse up to ``as_of`` from both feeds, check it, and report each month by country.
+
+    Deleted customers go, and one whose delete is overruled gets its history back from ``source``. Readers see the old
+    tables until all are new. The feeds are merged batch by batch; the dimension and the monthly table then follow in
+    one pass, since a new date changes every customer in both.
+    """
     store = Warehouse(spark, target)
-    if not store.has(CUSTOMER_STATES):
-        store.replace(CUSTOMER_STATES, customer_changes.initial_states(stg_customers(spark, source)))
-    with scratch_scope():
-        for batch in pending_batches(read_table(spark, source, "customer_feed"), store.batches(CUSTOMER_STATES)):
-            store.upsert(INVALID_CHANGES, customer_changes.invalid_changes(batch.rows), ["change_id"], batch.name)
-            changed = customer_changes.merge_changes(store.read(CUSTOMER_STATES), batch.rows)
-            store.upsert(CUSTOMER_STATES, changed, ["customer_id"], batch.name)
-    return customer_changes.current_customers(store.read(CUSTOMER_STATES))
+    _refuse_going_back(store, as_of)
+    if not all(map(store.has, BUILT_TABLES)):
+        build_tables(source, store, AS_OF)
+    with store.together("catch-up"), scratch_scope():
+        states = _merge_customers(source, store)
+        erased = _follow_deletes(source, store, states)
+        _merge_periods(source, store)
+        inputs = {
+            "stg_customers": erased.reject(customer_changes.current_customers(states).drop("changed_at")),
+            "stg_activity": erased.reject(delivered_activity(spark, source)),
+            "stg_acq_orders": stg_acq_orders(spark, source),
+        }
+        build_from_periods(store, inputs["stg_customers"], inputs["stg_acq_orders"], as_of)
+        store.replace(CHECK_RESULTS, quality.run_checks(inputs | store.read_together(BUILT_TABLES)), as_of=as_of)
+    tables = publish_tables(store)
+    return trends.country_months(tables[PERIOD_FACT], tables[CUSTOMER_DIMENSION], tables[MONTHLY_FACT])
 
 
 @job
@@ -131,7 +143,94 @@ def monthly_counts_by_country_then(
     spark: SparkSession, source: str, *, since: date = FEED_START, as_of: date = FEED_AS_OF
 ) -> DataFrame:
     """Active and churned customers by the country that they had at each month's end rather than today's."""
-    deliveries = read_table(spark, source, "activity_feed").select(*ACTIVITY_COLUMNS)
-    activity = stg_activity(spark, source).unionByName(deliveries)
     history = customer_changes.country_history(stg_customers(spark, source), read_table(spark, source, "customer_feed"))
-    return customer_changes.monthly_counts_by_country_then(activity, history, since, as_of)
+    return customer_changes.monthly_counts_by_country_then(delivered_activity(spark, source), history, since, as_of)
+
+
+def delivered_activity(spark: SparkSession, source: str) -> DataFrame:
+    """The bulk activity and all that the feed delivered after it."""
+    return stg_activity(spark, source).unionByName(read_table(spark, source, "activity_feed").select(*ACTIVITY_COLUMNS))
+
+
+def record_erasures(store: Warehouse, states: DataFrame) -> KeySet:
+    """Bring the list of erased ids, which all merges heed, in line with account states, and return those ids."""
+    listed = store.read(ERASURES, erasure.LIST_SCHEMA)
+    return erasure.erased_ids(store.replace(ERASURES, erasure.updated_list(listed, states)))
+
+
+def _refuse_going_back(store: Warehouse, as_of: date) -> None:
+    if on_calendar(as_of) < (store.as_of(MONTHLY_FACT) or AS_OF):
+        raise ValueError(f"the monthly table is already past {as_of}; only a full build goes back in time")
+
+
+def _pending_deliveries(source: str, store: Warehouse, table: str) -> Iterator[Batch]:
+    """The batches of the activity feed that a table still lacks, without the erased customers."""
+    erased = erasure.erased_ids(store.read(ERASURES)) if store.has(ERASURES) else None
+    for batch in pending_batches(read_table(store.spark, source, "activity_feed"), set(store.batches(table))):
+        yield batch._replace(rows=erased.reject(batch.rows)) if erased else batch
+
+
+def _merge_periods(source: str, store: Warehouse) -> None:
+    with scratch_scope():
+        for batch in _pending_deliveries(source, store, PERIOD_FACT):
+            changed = periods.merge_deliveries(store.read(PERIOD_FACT, bookkeeping=True), batch.rows)
+            store.upsert(PERIOD_FACT, changed, PERIOD_KEY, *batch.names, layout=PERIOD_LAYOUT)
+
+
+def _merge_customers(source: str, store: Warehouse) -> DataFrame:
+    if not store.has(CUSTOMER_STATES):
+        store.replace(CUSTOMER_STATES, customer_changes.initial_states(stg_customers(store.spark, source)))
+    with scratch_scope():
+        feed = read_table(store.spark, source, "customer_feed")
+        for batch in pending_batches(feed, set(store.batches(CUSTOMER_STATES))):
+            store.upsert(INVALID_CHANGES, customer_changes.invalid_changes(batch.rows), ["change_id"], *batch.names)
+            changed = customer_changes.merge_changes(store.read(CUSTOMER_STATES, near=batch.rows), batch.rows)
+            store.upsert(CUSTOMER_STATES, changed, ["customer_id"], *batch.names)
+    return store.read(CUSTOMER_STATES)
+
+
+def _follow_deletes(source: str, store: Warehouse, states: DataFrame) -> KeySet:
+    """Restore the periods of customers whose delete was overruled, drop those of the deleted, and return these."""
+    listed = store.read(ERASURES, erasure.LIST_SCHEMA)
+    revived = erasure.erased_ids(listed.join(erasure.updated_list(listed, states), "erased_id", "anti"))
+    if revived.size:
+        history = revived.select(delivered_activity(store.spark, source))
+        restored = periods.merge_deliveries(store.read(PERIOD_FACT, bookkeeping=True), history)
+        store.upsert(PERIOD_FACT, restored, PERIOD_KEY, layout=PERIOD_LAYOUT)
+    erased = record_erasures(store, states)
+    if not erased.select(store.read(PERIOD_FACT)).isEmpty():
+        store.rewrite(PERIOD_FACT, erased.reject)
+    return erased
+
+
+def _start_refresh(source: str, store: Warehouse, customers: DataFrame) -> None:
+    """Store the coverage of the period fact, and bring the monthly table level with it or build that table.
+
+    The fact may have had merges that the monthly table hasn't. The customers that they changed are written again.
+    """
+    if store.has(PERIOD_FACT):
+        fact = periods.with_change_kind(store.read(PERIOD_FACT, bookkeeping=True))
+        activity, merged = periods.as_activity(fact), fact.where("change_kind <> 'unchanged'")
+    else:
+        activity = stg_activity(store.spark, source)
+        merged = activity.limit(0)
+    applied = (*store.batches(PERIOD_FACT), COVERAGE)
+    with store.together():
+        coverage = store.replace(COVERAGE, monthly.customer_coverage(activity))
+        if store.has(MONTHLY_FACT):
+            ahead = monthly.wholly_revised(touched_by(coverage, merged, ["customer_id"]))
+            _correct_months(store, ahead, customers, *applied)
+        else:
+            rows = monthly.monthly_rows(coverage, customers, AS_OF)
+            store.replace(MONTHLY_FACT, rows, *applied, as_of=AS_OF, layout=MONTHLY_LAYOUT)
+
+
+def _correct_months(store: Warehouse, revised: DataFrame, customers: DataFrame, *batches: str) -> None:
+    rows = monthly.corrected_months(revised, customers, store.as_of(MONTHLY_FACT))
+    store.upsert(MONTHLY_FACT, rows, monthly.MONTHLY_KEY, *batches, layout=MONTHLY_LAYOUT)
+
+
+def _add_months(store: Warehouse, customers: DataFrame, as_of: date) -> None:
+    published = store.as_of(MONTHLY_FACT)
+    if published < as_of:
+        store.append(MONTHLY_FACT, monthly.new_months(store.read(COVERAGE), customers, published, as_of), as_of=as_of)

@@ -1,63 +1,74 @@
 """Erasing the customers who deleted their account."""
 
-import logging
 from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tenura.functions.rows import broadcast_if_few, local_frame
+from tenura.functions.key_sets import KeySet
 from tenura.operators import erasure
-from tenura.operators.customer_changes import deleted_customers
-from tenura.plans.building import build_tables
+from tenura.operators.customer_changes import valid_changes
+from tenura.plans.building import build_tables, publish_tables
 from tenura.plans.defaults import AS_OF
-from tenura.plans.maintenance import COVERAGE
+from tenura.plans.maintenance import COVERAGE, record_erasures
 from tenura.plans.registry import job
 from tenura.session import run_together
-from tenura.sources.schemas import CUSTOMER_DIMENSION, MONTHLY_FACT, PERIOD_FACT, RAW_NAMESPACE, RAW_TABLES
-from tenura.sources.scratch import materialize, scratch_scope
+from tenura.sources.files import Location
+from tenura.sources.schemas import (
+    CUSTOMER_DIMENSION,
+    MONTHLY_FACT,
+    MONTHLY_LAYOUT,
+    PERIOD_FACT,
+    RAW_NAMESPACE,
+    RAW_TABLES,
+)
+from tenura.sources.scratch import scratch_scope
 from tenura.sources.tables import read_table
 from tenura.sources.warehouse import Warehouse
 
-log = logging.getLogger(__name__)
-
 ERASURE_LEDGER = "erasure_ledger"
 
+_BUILT_WITH_CUSTOMERS = (PERIOD_FACT, CUSTOMER_DIMENSION, MONTHLY_FACT)
+
+
+class UnfinishedErasure(RuntimeError):
+    """The tables are clean, but ``folders`` that earlier runs wrote still hold erased customers."""
+
+    def __init__(self, folders: list[str]):
+        super().__init__("delete these superseded folders, then run the erasure again:\n" + "\n".join(folders))
+        self.folders = folders
+
 
 @job
 def customer_erasure(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Take deleted customers out of the stored raw, core and monthly tables, and account for the removed rows.
 
-    Each table under ``target`` that holds such a customer is replaced. One that is missing there is first copied or
-    built from ``source`` in scratch space, so that its erased rows never reach the target. ``source`` is only read.
-    Folders of earlier runs are no part of the tables any more, but this run won't delete them: they are logged, and
-    have to be deleted to complete the erasure.
+    Each table under ``target`` that holds such a customer is rewritten, and later merges leave them out. A table that
+    is missing there is first copied or built from ``source`` in scratch space, so that its erased rows never reach the
+    target. ``source`` is only read. A run doesn't delete what earlier ones wrote, so as long as a superseded folder of
+    these tables holds an erased row, the job fails with the list of folders to delete.
     """
     store = Warehouse(spark, target)
     homes = _tables_with_customers(store)
     with scratch_scope():
         origins = _stage_missing_tables(spark, source, homes)
-        deleted = materialize(deleted_customers(read_table(spark, source, "customer_feed")))
-        ids, digest = deleted.selectExpr("count(*)", "hex(bit_xor(xxhash64(customer_id)))").first()
-        erased = broadcast_if_few(deleted, ids)
-        ledger = erasure.erasure_ledger({table: origins[table].read(table) for table in homes}, erased).collect()
+        erased = record_erasures(store, valid_changes(read_table(spark, source, "customer_feed")))
+        ledger = erasure.erasure_ledger({table: origins[table].read(table) for table in homes}, erased)
         # The ledger is filed under the set of ids before anything changes, so that a restart reports the same numbers.
-        batch = f"{ids}.{digest or 0}"
-        store.append(ERASURE_LEDGER, local_frame(spark, ledger, erasure.LEDGER_SCHEMA), batch)
-        holding = {entry.table_name for entry in ledger if entry.customers_removed}
-        due = [table for table in homes if table in holding or origins[table] is not homes[table]]
-        run_together(spark, *(partial(_erase, table, origins[table], homes[table], erased) for table in due))
-    for table, home in homes.items():
-        for folder in home.superseded(table):
-            log.warning("delete %s: an earlier run left it, and it may hold erased customers", folder)
-    return store.read_batch(ERASURE_LEDGER, batch)
+        name = f"{erased.size}.{erased.keys.selectExpr('hex(bit_xor(xxhash64(customer_id)))').first()[0]}"
+        store.append(ERASURE_LEDGER, ledger.withColumn("erasure", F.lit(name)), name)
+        run_together(spark, *(partial(_erase, table, origins[table], homes[table], erased) for table in homes))
+        publish_tables(store, _BUILT_WITH_CUSTOMERS)
+        leftovers = (folder for table, home in homes.items() for folder in home.superseded(table))
+        if holding := [folder for folder in leftovers if _may_hold(spark, folder, erased)]:
+            raise UnfinishedErasure(holding)
+    return store.read(ERASURE_LEDGER).where(F.col("erasure") == name).drop("erasure")
 
 
 def _tables_with_customers(store: Warehouse) -> dict[str, Warehouse]:
     """Where each table to erase from belongs. The coverage behind a refreshed monthly table goes along with it."""
-    derived = [PERIOD_FACT, CUSTOMER_DIMENSION, MONTHLY_FACT]
-    if store.has(COVERAGE):
-        derived.append(COVERAGE)
+    derived = [*_BUILT_WITH_CUSTOMERS, *filter(store.has, [COVERAGE])]
     return dict.fromkeys(RAW_TABLES, store.namespace(RAW_NAMESPACE)) | dict.fromkeys(derived, store)
 
 
@@ -73,5 +84,15 @@ def _stage_missing_tables(spark: SparkSession, source: str, homes: Mapping[str,
     return dict.fromkeys(homes, staged) | present
 
 
-def _erase(table: str, origin: Warehouse, home: Warehouse, erased: DataFrame) -> None:
-    home.replace(table, erasure.without_customers(origin.read(table), erased), as_of=origin.as_of(table))
+def _erase(table: str, origin: Warehouse, home: Warehouse, erased: KeySet) -> None:
+    if origin is not home:
+        layout = MONTHLY_LAYOUT if table == MONTHLY_FACT else None
+        home.replace(table, erased.reject(origin.read(table)), as_of=origin.as_of(table), layout=layout)
+    elif not erased.select(home.read(table)).isEmpty():
+        home.rewrite(table, erased.reject)
+
+
+def _may_hold(spark: SparkSession, folder: str, erased: KeySet) -> bool:
+    """Whether a folder has a row of an erased customer, or the unreadable remains of a write that was killed."""
+    rows = spark.read.schema("customer_id bigint").parquet(folder, recursiveFileLookup=True)
+    return Location(spark, f"{folder}/_temporary").exists() or not erased.select(rows).isEmpty()

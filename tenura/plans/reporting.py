@@ -7,10 +7,11 @@ first built from ``source``, as of the default date.
 import logging
 from collections.abc import Sequence
 from dataclasses import replace
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tenura.functions.dates import checked_grain
+from tenura.functions.dates import CALENDAR_END, CALENDAR_START, checked_grain, month_end, month_number
 from tenura.operators import cohorts, requests, trends
 from tenura.operators import metrics as definitions
 from tenura.operators import selection as filters
@@ -18,6 +19,7 @@ from tenura.operators.selection import EVERYTHING, Selection
 from tenura.plans import defaults
 from tenura.plans.building import built_relations, stored_monthly_table
 from tenura.plans.registry import job
+from tenura.sources.batches import delivery_names
 from tenura.sources.schemas import CUSTOMER_DIMENSION, MONTHLY_FACT, PERIOD_FACT
 from tenura.sources.tables import read_table
 from tenura.sources.warehouse import Warehouse
@@ -76,8 +78,12 @@ def monthly_rates_filtered(
 def latest_kpis(
     spark: SparkSession, source: str, target: str | None = None, *, selection: Selection = EVERYTHING
 ) -> DataFrame:
-    """The latest month's active customers, and its retention, churn and acquisition rates."""
-    return trends.latest_kpis(monthly_rates(spark, source, target, selection=selection))
+    """The latest month's active customers, and its retention, churn and acquisition rates. It reads two months."""
+    store = Warehouse(spark, target)
+    first, last = selection.months or (CALENDAR_START, CALENDAR_END)
+    last = min(last, store.as_of(MONTHLY_FACT) or defaults.AS_OF)
+    recent = (max(first, month_end(month_number(last) - 2) + timedelta(days=1)), last)
+    return trends.latest_kpis(monthly_rates(spark, source, store.root, selection=replace(selection, months=recent)))
 
 
 @job
@@ -194,14 +200,26 @@ def semantic_metric_queries(
     grain: str = "month",
     selection: Selection = EVERYTHING,
 ) -> DataFrame:
-    """Named metrics by any dimensions and grain, one row per value. Without ``metrics``, the standing requests."""
+    """Named metrics by any dimensions and grain, one row per value. Without ``metrics``, the standing requests.
+
+    A request that draws on more than the monthly table is refused while the tables stand at different dates.
+    """
     if metrics:
         wanted = {"ad_hoc": definitions.MetricRequest(metrics, dimensions, grain, selection)}
     else:
         wanted = {name: replace(request, selection=selection) for name, request in defaults.METRIC_REQUESTS.items()}
     store = Warehouse(spark, target)
     built = built_relations(source, store)
-    facts = definitions.metric_facts(
-        built[PERIOD_FACT], built[CUSTOMER_DIMENSION], built[MONTHLY_FACT], store.as_of(MONTHLY_FACT)
-    )
-    return definitions.answer_requests(facts, wanted)
+    if any(request.facts != {"months"} or "status" in request.dimensions for request in wanted.values()):
+        _refuse_uneven_tables(store)
+    by_market = any("market" in request.dimensions for request in wanted.values())
+    markets = read_table(spark, source, "country_markets") if by_market else None
+    tables = (built[PERIOD_FACT], built[CUSTOMER_DIMENSION], built[MONTHLY_FACT])
+    return definitions.answer_requests(definitions.metric_facts(*tables, store.as_of(MONTHLY_FACT), markets), wanted)
+
+
+def _refuse_uneven_tables(store: Warehouse) -> None:
+    tables = (PERIOD_FACT, CUSTOMER_DIMENSION, MONTHLY_FACT)
+    fact, dimension, monthly = (delivery_names(store.batches(table)) for table in tables)
+    if not fact == dimension == monthly or store.as_of(CUSTOMER_DIMENSION) != store.as_of(MONTHLY_FACT):
+        raise ValueError("the built tables stand at different dates or deliveries; warehouse_catch_up levels them")

@@ -1,7 +1,8 @@
 """Cutting a feed into batches by the time of arrival, for the jobs that merge it into stored tables."""
 
-from collections.abc import Collection, Iterator
+from collections.abc import Collection, Iterable, Iterator
 from datetime import date, time
+from itertools import groupby
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -9,26 +10,34 @@ from pyspark.sql import functions as F
 
 from tenura.sources.scratch import materialize
 
+_PREFIX = "received-"
+
 
 class Batch(NamedTuple):
-    """The deliveries that were received in one calendar month, which ends on ``last_day``."""
+    """The deliveries of some days of one month, the latest being ``last_day``, with a name for each day."""
 
-    name: str
+    names: tuple[str, ...]
     last_day: date
     rows: DataFrame
 
 
 def pending_batches(feed: DataFrame, applied: Collection[str]) -> Iterator[Batch]:
-    """The feed's batches whose names aren't among the ``applied`` ones, oldest first.
+    """The feed's days whose names aren't among the ``applied`` ones, month by month.
 
-    A name holds the number of deliveries, so a month that has grown since it was merged counts as a new batch and
-    is merged again. The merges are built so that meeting a delivery twice is harmless. Each batch is copied out of the
-    feed, which is then scanned only once for it and doesn't make a small batch look too large to broadcast.
+    A day's name holds a digest of all its deliveries, so a day that has grown or was replaced is merged again, and no
+    other. The merges are built so that meeting a delivery twice is harmless. Each batch is copied out of the feed,
+    which is then scanned only once for it.
     """
-    months = feed.groupBy(F.expr("last_day(to_date(received_at))")).count().collect()
-    for last_day, deliveries in sorted(months):
-        month = last_day.isoformat()[: len("yyyy-MM")]
-        name = f"{month}.{deliveries}"
-        if name not in applied:
-            first, last = f"TIMESTAMP_NTZ '{month}-01'", f"TIMESTAMP_NTZ '{last_day} {time.max}'"
-            yield Batch(name, last_day, materialize(feed.where(f"received_at BETWEEN {first} AND {last}")))
+    digest = F.sum(F.xxhash64(F.to_json(F.struct(*feed.columns))).cast("decimal(20)"))
+    days = feed.groupBy(F.to_date("received_at")).agg(F.count("*"), digest).collect()
+    named = ((day, f"{_PREFIX}{day}.{deliveries}.{int(total) % 2**64:016x}") for day, deliveries, total in sorted(days))
+    pending = ((day, name) for day, name in named if name not in applied)
+    for _, month in groupby(pending, lambda entry: entry[0].replace(day=1)):
+        due, names = zip(*month)
+        within = f"received_at BETWEEN TIMESTAMP_NTZ '{due[0]}' AND TIMESTAMP_NTZ '{due[-1]} {time.max}'"
+        yield Batch(names, due[-1], materialize(feed.where(within).where(F.to_date("received_at").isin(*due))))
+
+
+def delivery_names(applied: Iterable[str]) -> set[str]:
+    """Those of a table's batch names that stand for deliveries."""
+    return {name for name in applied if name.startswith(_PREFIX)}

@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tenura.functions.csv_records import type_records
-from tenura.functions.rows import union_all
 from tenura.sources.files import Location
 from tenura.sources.schemas import RAW_TABLES
 from tenura.sources.warehouse import Warehouse
@@ -88,15 +87,6 @@ def _without_headers(files: DataFrame) -> DataFrame:
     return files.selectExpr("value", file_start).mapInArrow(drop_first_lines, "value string")
 
 
-def is_loadable(spark: SparkSession, export: Export) -> bool:
-    """Whether an export has all three files and no bad line. Reading stops at the first bad one."""
-    try:
-        reasons = union_all(read_records(spark, export, table).select("reason") for table in RAW_TABLES)
-    except BadFileError:
-        return False
-    return reasons.where("reason IS NOT NULL").isEmpty()
-
-
 def load_file(export: Export, table: str, raw: Warehouse) -> None:
     """Replace a raw table by its file in one pass, or raise ``BadFileError`` and leave the table as it was."""
     seen = Observation()
@@ -127,6 +117,20 @@ def load_export(export: Export, raw: Warehouse) -> list[FileLoad]:
     ]
 
 
+def load_whole_export(export: Export, raw: Warehouse) -> bool:
+    """Replace all three raw tables by an export, parsing it once, or none if it has a bad file. Returns which."""
+    try:
+        with raw.together():
+            for table in RAW_TABLES:
+                load_file(export, table, raw)
+    except BadFileError as error:
+        log.warning("an export is passed over: %s", error)
+        for table in RAW_TABLES:
+            raw.reclaim(table)
+        return False
+    return True
+
+
 def write_csv(rows: DataFrame, folder: str) -> None:
     """Write a new folder of CSV files with headers, keeping every text exactly as it is."""
     rows.write.csv(folder, header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)

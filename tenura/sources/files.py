@@ -36,6 +36,18 @@ class Location:
         matches = self._system.globStatus(self._path_class(self._path, pattern)) or []
         return sorted(match.getPath().toString() for match in matches)
 
+    def names(self, pattern: str) -> list[str]:
+        """The names of this folder's entries that match a glob pattern."""
+        return [path.rpartition("/")[2] for path in self.find(pattern)]
+
+    def size(self) -> int:
+        """The bytes of this file, or of all files below this folder."""
+        return self._system.getContentSummary(self._path).getLength()
+
+    def modified(self) -> int:
+        """When this file was last changed, in milliseconds since 1970."""
+        return self._system.getFileStatus(self._path).getModificationTime()
+
     def read_text(self) -> str:
         """The content of this small file."""
         stream = self._system.open(self._path)
@@ -70,9 +82,9 @@ class OwnFolder(Location):
         self.make_folder()
         self.path = path
 
-    def remove(self) -> None:
-        """Remove the folder with all it holds."""
-        self._system.delete(self._path, True)
+    def remove(self, part: str = "") -> None:
+        """Remove the folder with all it holds, or one of the sub-folders that this run wrote into it."""
+        self._system.delete(self._path_class(self._path, part) if part else self._path, True)
 
     def remove_on_exit(self) -> None:
         """Have the folder removed when the application ends."""

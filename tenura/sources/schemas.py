@@ -38,6 +38,14 @@ INPUT_TABLES = {
         "timeframes": "array<string>",
     },
     "country_markets": {COUNTRY: "string", "market": "string"},
+    "period_prices": {
+        "customer_id": "bigint",
+        "subscription_id": "bigint",
+        "from_date": "date",
+        "revision": "bigint",
+        "term_months": "bigint",
+        "price_cents": "bigint",
+    },
 }
 
 ACTIVITY_COLUMNS = tuple(_ACTIVITY)
@@ -50,6 +58,9 @@ PERIOD_FACT = "fct_customer_subscription_period"
 CUSTOMER_DIMENSION = "dim_customer"
 DATE_DIMENSION = "dim_date"
 MONTHLY_FACT = "fct_customer_monthly_activity"
+# The parts that the two facts are stored in, so that a report reads and a merge rewrites only the years it needs.
+MONTHLY_LAYOUT = "year(month_start_date)"
+PERIOD_LAYOUT = "greatest(2014, least(year(subscription_period_start_date), 2030))"
 
 
 def schema_of(table: str) -> str:

@@ -1,5 +1,8 @@
 """Reading the input tables from a source folder, in batch or as a stream."""
 
+import hashlib
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tenura.sources.files import Location
@@ -20,6 +23,12 @@ def read_raw_tables(spark: SparkSession, source: str) -> dict[str, DataFrame]:
     return {table: read_table(spark, source, table) for table in RAW_TABLES}
 
 
+def files_digest(table: DataFrame) -> str:
+    """A name that changes whenever one of the files behind a table is added, removed or written again."""
+    files = [(path, Location(table.sparkSession, unquote(path)).modified()) for path in sorted(table.inputFiles())]
+    return hashlib.sha256(repr(files).encode()).hexdigest()
+
+
 def read_stream(spark: SparkSession, source: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """Follow ``<source>/<table>.parquet`` as a stream. Files added to the folder are picked up, oldest first."""
     reader = spark.readStream.schema(schema_of(table))

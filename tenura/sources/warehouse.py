@@ -1,198 +1,299 @@
 """Stored tables: folders of plain Parquet that change wholly or not at all.
 
-Spark's overwrite deletes a table before it writes the new one, so a failure leaves nothing. Here every write goes
-to a new numbered folder and counts only once its manifest is there::
+Spark's overwrite deletes a table before it writes the new one, so a failure leaves nothing. Here every write goes to
+a new numbered folder and counts only once its manifest is there. The latest manifest lists the folders that make up
+the table, so reading is always a plain scan, and a change rewrites just the parts that it touches::
 
-    customer_states/000001-whole/             superseded
-    customer_states/000002-whole/             the table
-    customer_states/000003-upsert-2024-09/    the rows that the batch '2024-09' replaced
-    customer_states/000004-upsert-2024-10/    no manifest: a write that stopped, which readers ignore
+    fct_customer_monthly_activity/000001/part=2023/     listed by the manifest in 000002
+    fct_customer_monthly_activity/000001/part=2024/     superseded
+    fct_customer_monthly_activity/000002/part=2024/     listed by the manifest in 000002
+    fct_customer_monthly_activity/000003/               no manifest: a write that stopped, which readers ignore
 
-A table has one writer at a time. A run removes only folders that it wrote itself; ``superseded`` lists what earlier
-runs left behind.
+A table has one writer at a time. A run removes only folders that it wrote itself; ``superseded`` lists the others.
 """
 
 import json
-import re
-from collections.abc import Callable, Sequence
+import uuid
+from collections.abc import Callable, Collection, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import date
+from itertools import chain, islice
 from typing import Any, NamedTuple, Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tenura.functions.rows import broadcast_if_few, join_null_safe, local_frame, union_all
+from tenura.functions.key_sets import KeySet
+from tenura.functions.rows import local_frame, union_all
 from tenura.sources.files import Location, OwnFolder
-from tenura.sources.scratch import scratch_folder
+from tenura.sources.scratch import materialize, scratch_folder, scratch_scope
 
 MANIFEST = "_manifest.json"
-# A table is compacted once it has this many batches of a kind, which bounds the work of a read.
-MAX_PENDING = {"upsert": 16, "append": 256}
+# A table that is divided by key gets about one bucket for so many bytes.
+BUCKET_BYTES = 128 << 20
+# Appended folders are rewritten as one when a part has this many.
+MAX_FOLDERS = 64
+# A restart offers only the latest batches again, so older names can be forgotten.
+MAX_BATCH_NAMES = 10_000
 
-_FOLDER_NAME = re.compile(r"/(\d{6,})-(whole|compacted|append|upsert)-?([\w.-]*)$")
+_COMMITS = "_commits"
+_SMALL_PAGES = {"parquet.page.row.count.limit": 1000}
 
 
-class _Write(NamedTuple):
-    number: int
-    kind: str
-    batch: str
-    path: str
+class _Version(NamedTuple):
+    """A manifest. ``layout`` is the SQL for a row's part number, and ``parts`` has each part's folders."""
+
+    folder: str = ""
+    schema: dict[str, Any] | None = None
+    as_of: str | None = None
+    batches: Sequence[str] = ()
+    layout: str | None = None
+    parts: dict[str, list[str]] = {}
+    awaits: str | None = None
+
+    def folders(self, parts: Collection[str] | None = None) -> list[str]:
+        return [folder for part, own in self.parts.items() if parts is None or part in parts for folder in own]
 
 
 class Warehouse:
-    """A folder of stored tables. Without ``root`` it lives in scratch space until the application ends."""
+    """A folder of stored tables. Without ``root`` it lives in scratch space until the application ends.
+
+    A write can name the ``batches`` that it applies, and is skipped if the table has had them all. Columns whose names
+    start with an underscore are bookkeeping, which readers get only if they ask.
+    """
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = str(root).rstrip("/") if root else scratch_folder(spark)
-        self._own: dict[tuple[str, int], OwnFolder] = {}
+        self._own: dict[tuple[str, str], OwnFolder] = {}
+        self._pending: str | None = None
 
     def namespace(self, name: str) -> Self:
         """The tables of a sub-folder, which is created if it is missing."""
-        Location(self.spark, f"{self.root}/{name}").make_folder()
+        self._at(name).make_folder()
         return type(self)(self.spark, f"{self.root}/{name}")
 
     def has(self, table: str) -> bool:
         """Whether the table was ever written."""
-        return bool(self._current(table))
+        return bool(self._latest(table).folder)
 
     def batches(self, table: str) -> list[str]:
-        """The batches applied since the table was last replaced. Long compacted ones may be forgotten."""
-        return [write.batch for write in self._since(table, "whole") if write.batch]
+        """The batches applied since the table was last replaced, oldest first."""
+        return list(self._latest(table).batches)
 
     def as_of(self, table: str) -> date | None:
         """The date that the table's content stands for. Batches keep it unless they name another."""
-        writes = self._current(table)
-        day = self._manifest(writes[-1])["as_of"] if writes else None
+        day = self._latest(table).as_of
         return date.fromisoformat(day) if day else None
 
-    def read(self, table: str, default_schema: str | None = None) -> DataFrame:
-        """The table's rows. One that was never written is an error, or empty if ``default_schema`` is given."""
-        writes = self._current(table)
-        if not writes:
+    def read(
+        self, table: str, default_schema: str | None = None, *, near: DataFrame | None = None, bookkeeping: bool = False
+    ) -> DataFrame:
+        """The table's rows, or just the parts that the rows ``near`` belong to.
+
+        A table that was never written is an error, or empty if ``default_schema`` is given.
+        """
+        version = self._latest(table)
+        if not version.folder:
             if default_schema is None:
                 raise FileNotFoundError(f"no table {table} in {self.root}")
             return local_frame(self.spark, [], default_schema)
-        upserts = {write: self._manifest(write) for write in writes[1:] if write.kind == "upsert"}
-        upserted_rows = sum(manifest["rows"] for manifest in upserts.values())
-        if not upserted_rows:
-            return self._scan(writes)
-        key = upserts[max(upserts)]["key"]
-        numbered = {write: self._scan([write]).withColumn("write", F.lit(write.number)) for write in writes}
-        latest = union_all(numbered[write] for write in upserts).groupBy(*key).agg(F.max("write").alias("latest"))
-        versions = join_null_safe(union_all(numbered.values()), broadcast_if_few(latest, upserted_rows), key, "left")
-        return versions.where("write >= coalesce(latest, 0)").drop("write", "latest")
-
-    def read_base(self, table: str) -> DataFrame:
-        """The table as it was last replaced, before any batch."""
-        return self._scan(self._since(table, "whole")[:1])
-
-    def read_batch(self, table: str, batch: str) -> DataFrame:
-        """The rows that one batch wrote."""
-        return self._scan([write for write in self._since(table, "whole") if write.batch == batch])
+        rows = self._scan(table, version, None if near is None else _parts_of(near, version.layout))
+        return rows if bookkeeping else rows.drop(*(name for name in rows.columns if name.startswith("_")))
+
+    def read_together(self, tables: Sequence[str]) -> dict[str, DataFrame]:
+        """Several tables as they stood at one moment."""
+        while True:
+            versions = list(map(self._latest, tables))
+            frames = {table: self.read(table) for table in tables}
+            if versions == list(map(self._latest, tables)):
+                return frames
 
     def replace(
         self,
         table: str,
         rows: DataFrame,
-        *,
+        *batches: str,
         as_of: date | None = None,
+        layout: str | None = None,
         partition_by: Sequence[str] = (),
         verify: Callable[[], None] | None = None,
     ) -> DataFrame:
-        """Make ``rows`` the whole table and return it as stored.
+        """Make ``rows`` the whole table and return it as stored, in parts by a ``layout`` or partitioned by columns.
 
         ``verify`` runs once the files are written; if it raises, the table stays as it was.
         """
-        self._commit(self._write(table, "whole", rows, partition_by, verify), rows.schema, as_of)
+        self._write(table, rows, _advanced(_Version(layout=layout), batches, as_of), partition_by, verify)
         return self.read(table)
 
-    def append(self, table: str, rows: DataFrame, batch: str, *, as_of: date | None = None) -> None:
-        """Add rows, unless this batch has been applied already."""
-        if batch not in self.batches(table):
-            self._commit(self._write(table, f"append-{batch}", rows), rows.schema, as_of or self.as_of(table))
-            self._compact_if_due(table, "append")
-
-    def upsert(self, table: str, rows: DataFrame, key: Sequence[str], batch: str) -> None:
-        """Let ``rows`` replace all stored rows with the same key, unless this batch has been applied already.
-
-        Nulls in the key are equal. Only the given rows are written; readers prefer them to the older ones.
+    def rewrite(self, table: str, change: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace the rows by a function of them. The table keeps its date, layout and applied batches."""
+        version = self._latest(table)
+        self._write(table, change(self._scan(table, version)), version._replace(parts={}))
+
+    def append(
+        self, table: str, rows: DataFrame, *batches: str, as_of: date | None = None, order_by: Sequence[str] = ()
+    ) -> None:
+        """Add rows. With ``order_by``, files are sorted and have small pages, so that a range is cheap to read."""
+        version = self._latest(table)
+        if not _has_applied(version, batches):
+            crowded = [part for part, folders in version.parts.items() if len(folders) >= MAX_FOLDERS]
+            if crowded:
+                rows = union_all([rows, self._scan(table, version, crowded, rows.sparkSession)])
+            rows, options = (rows.sortWithinPartitions(*order_by), _SMALL_PAGES) if order_by else (rows, {})
+            self._write(table, rows, _advanced(version, batches, as_of, crowded), **options)
+
+    def upsert(self, table: str, rows: DataFrame, key: Sequence[str], *batches: str, layout: str | None = None) -> None:
+        """Let ``rows`` replace all stored rows with the same key, nulls being equal.
+
+        Only the parts that they belong to are rewritten, and without a shuffle. The ``layout`` has to depend on nothing
+        but the key. Without one, the table is kept in buckets of the key.
+        """
+        if _has_applied(self._latest(table), batches):
+            return
+        if not layout:
+            self.bucket(table, key)
+        version = self._latest(table)
+        with scratch_scope():
+            rows = materialize(rows, self.spark)
+            touched = _parts_of(rows, version.layout) if layout in (None, version.layout) else list(version.parts)
+            kept = [KeySet.of(rows, key).reject(self._scan(table, version, touched))] if version.folder else []
+            if version.layout and not layout:
+                rows = rows.repartition(F.expr(version.layout))
+            after = _advanced(version, batches, None, touched)._replace(layout=layout or version.layout)
+            self._write(table, union_all([*kept, rows]), after)
+
+    def bucket(self, table: str, key: Sequence[str]) -> None:
+        """Divide a table by the hash of a key, anew whenever it has doubled, so that few keys mean few bytes."""
+        version = self._latest(table)
+        some = version.folders()[:8]
+        part_bytes = sum(self._at(table, folder).size() for folder in some) / (len(some) or 1)
+        if part_bytes > 2 * BUCKET_BYTES:
+            buckets = int(part_bytes * len(version.parts) / BUCKET_BYTES)
+            layout = f"pmod(xxhash64('bucket', {', '.join(key)}), {buckets})"
+            rows = self._scan(table, version).repartition(F.expr(layout))
+            self._write(table, rows, version._replace(layout=layout, parts={}))
+
+    @contextmanager
+    def together(self, name: str | None = None) -> Iterator[None]:
+        """Let other readers see all writes of the block at its end, or none of them.
+
+        A block with a ``name`` that runs again after a stop sees its earlier writes, and so can go on from there.
         """
-        if batch not in self.batches(table):
-            path = self._write(table, f"upsert-{batch}", rows)
-            written = self.spark.read.schema(rows.schema).parquet(path).count()
-            self._commit(path, rows.schema, self.as_of(table), key=list(key), rows=written)
-            self._compact_if_due(table, "upsert")
-
-    def compact(self, table: str) -> None:
-        """Rewrite the table and its batches as one folder, so that reading it is a plain scan again."""
-        oldest = self._current(table)[0].number
-        rows = self.read(table)
-        self._commit(self._write(table, "compacted", rows), rows.schema, self.as_of(table))
-        # The folders just compacted stay for readers that are still on them.
-        superseded = self.superseded(table)
-        for write in self._since(table, "whole"):
-            if write.number < oldest and write.path in superseded and (table, write.number) in self._own:
-                self._own.pop((table, write.number)).remove()
+        if self._pending:
+            yield
+            return
+        commits = self._at(_COMMITS)
+        self._pending = f"{name}-{len(commits.find(f'{name}-*[0-9]'))}" if name else uuid.uuid4().hex
+        try:
+            yield
+            self._at(_COMMITS, self._pending).publish_text("")
+        finally:
+            self._pending = None
 
     def superseded(self, table: str) -> list[str]:
-        """The folders that were replaced, compacted or never committed. Once no reader is on them, they can go.
-
-        The base stays, and so does the latest batch, which a restarted stream may offer again.
-        """
-        writes = self._since(table, "whole")
-        batches = [write for write in writes if write.batch]
-        needed = {*self._current(table), *(write for write in writes if write.kind == "whole"), *batches[-1:]}
-        return [write.path for write in self._find(table) if writes and write < writes[-1] and write not in needed]
+        """The folders that were replaced or never committed. With no reader or writer on them, they can go."""
+        return [f"{self.root}/{table}/{folder}" for folder in self._unlisted(table, [self._latest(table)])]
 
-    def _compact_if_due(self, table: str, kind: str) -> None:
-        if sum(write.kind == kind for write in self._current(table)) >= MAX_PENDING[kind]:
-            self.compact(table)
+    def reclaim(self, table: str) -> int:
+        """Remove the superseded folders that were written through this object, and return their size in bytes."""
+        return self._remove_unlisted(table, [self._latest(table), *islice(self._versions(table, None), 1)])
 
     def _write(
         self,
         table: str,
-        label: str,
         rows: DataFrame,
+        version: _Version,
         partition_by: Sequence[str] = (),
         verify: Callable[[], None] | None = None,
-    ) -> str:
-        if not re.fullmatch(r"[\w.-]+", label):
-            raise ValueError(f"a batch name holds only letters, digits, '.', '_' and '-': {label!r}")
-        number = max((write.number for write in self._find(table)), default=0) + 1
-        folder = OwnFolder(self.spark, f"{self.root}/{table}/{number:06d}-{label}")
+        **options: int,
+    ) -> None:
+        """Write a folder, and commit it as an addition to the parts that ``version`` lists."""
+        numbers = self._numbered(table)
+        name = f"{max(map(int, numbers), default=0) + 1:06d}"
+        folder, schema = OwnFolder(self.spark, f"{self.root}/{table}/{name}"), rows.schema.jsonValue()
+        if version.layout:
+            rows, partition_by = rows.withColumn("part", _part(version.layout)), ["part"]
         try:
-            rows.write.mode("append").partitionBy(*partition_by).parquet(folder.path)
+            rows.write.options(**options).mode("append").partitionBy(*partition_by).parquet(folder.path)
             if verify:
                 verify()
         except Exception:
             folder.remove()
             raise
-        self._own[table, number] = folder
-        return folder.path
-
-    def _commit(self, path: str, schema: StructType, as_of: date | None, **details: Any) -> None:
-        manifest = {"schema": schema.jsonValue(), "as_of": as_of.isoformat() if as_of else None, **details}
-        Location(self.spark, f"{path}/{MANIFEST}").publish_text(json.dumps(manifest))
-
-    def _find(self, table: str, suffix: str = "") -> list[_Write]:
-        paths = (path.removesuffix(suffix) for path in Location(self.spark, f"{self.root}/{table}").find(f"*{suffix}"))
-        matches = filter(None, map(_FOLDER_NAME.search, paths))
-        return sorted(_Write(int(match[1]), match[2], match[3], match.string) for match in matches)
-
-    def _since(self, table: str, *kinds: str) -> list[_Write]:
-        """The committed writes, from the latest one of the given kinds on."""
-        writes = self._find(table, f"/{MANIFEST}")
-        start = max((write.number for write in writes if write.kind in kinds), default=0)
-        return [write for write in writes if write.number >= start]
-
-    def _current(self, table: str) -> list[_Write]:
-        return self._since(table, "whole", "compacted")
-
-    def _manifest(self, write: _Write) -> dict[str, Any]:
-        return json.loads(Location(self.spark, f"{write.path}/{MANIFEST}").read_text())
-
-    def _scan(self, writes: Sequence[_Write]) -> DataFrame:
-        schema = StructType.fromJson(self._manifest(writes[-1])["schema"])
-        return self.spark.read.schema(schema).parquet(*(write.path for write in writes)).select(*schema.names)
+        self._own[table, name] = folder
+        written = {part: f"{name}/{part}" for part in folder.names("part=*")} if version.layout else {"": name}
+        parts = version.parts | {part: [*version.parts.get(part, []), path] for part, path in written.items()}
+        version = version._replace(folder=name, schema=schema, parts=parts, awaits=self._pending)
+        self._at(table, name, MANIFEST).publish_text(json.dumps(version._asdict()))
+        if len(numbers) > 1:
+            # The version before stays for readers that are still on it.
+            views = (islice(self._versions(table, pending), 2) for pending in {self._pending, None})
+            self._remove_unlisted(table, list(chain.from_iterable(views)))
+
+    def _at(self, *names: str) -> Location:
+        return Location(self.spark, "/".join([self.root, *names]))
+
+    def _numbered(self, table: str) -> list[str]:
+        return sorted(filter(str.isdigit, self._at(table).names("[0-9]?????*")), key=int)
+
+    def _versions(self, table: str, pending: str | None) -> Iterator[_Version]:
+        """The committed versions and those that await ``pending``, latest first."""
+        for name in reversed(self._numbered(table)):
+            manifest = self._at(table, name, MANIFEST)
+            if manifest.exists():
+                version = _Version(**json.loads(manifest.read_text()))
+                if version.awaits in (None, pending) or self._at(_COMMITS, version.awaits).exists():
+                    yield version
+
+    def _latest(self, table: str) -> _Version:
+        return next(self._versions(table, self._pending), _Version())
+
+    def _scan(
+        self, table: str, version: _Version, parts: Collection[str] | None = None, spark: SparkSession | None = None
+    ) -> DataFrame:
+        schema = StructType.fromJson(version.schema)
+        paths = (f"{self.root}/{table}/{folder}" for folder in version.folders(parts))
+        return (spark or self.spark).read.schema(schema).parquet(*paths).select(*schema.names)
+
+    def _unlisted(self, table: str, versions: Sequence[_Version]) -> Iterator[str]:
+        listed = {folder for version in versions for folder in version.folders()}
+        in_use = {folder.partition("/")[0] for folder in listed} | {version.folder for version in versions}
+        for name in self._numbered(table):
+            if name in in_use:
+                parts = self._at(table, name).names("part=*")
+                yield from (f"{name}/{part}" for part in parts if f"{name}/{part}" not in listed)
+            else:
+                yield name
+
+    def _remove_unlisted(self, table: str, versions: Sequence[_Version]) -> int:
+        freed = 0
+        for path in list(self._unlisted(table, versions)):
+            name, _, part = path.partition("/")
+            if own := self._own.get((table, name)):
+                freed += self._at(table, path).size()
+                own.remove(part)
+                if not part:
+                    del self._own[table, name]
+        return freed
+
+
+def _has_applied(version: _Version, batches: Sequence[str]) -> bool:
+    return bool(batches) and set(batches) <= set(version.batches)
+
+
+def _advanced(version: _Version, batches: Sequence[str], as_of: date | None, dropped: Collection[str] = ()) -> _Version:
+    return version._replace(
+        as_of=as_of.isoformat() if as_of else version.as_of,
+        batches=[*version.batches, *batches][-MAX_BATCH_NAMES:],
+        parts={part: folders for part, folders in version.parts.items() if part not in dropped},
+    )
+
+
+def _part(layout: str) -> Column:
+    return F.expr(f"coalesce({layout}, -1)")
+
+
+def _parts_of(rows: DataFrame, layout: str | None) -> set[str]:
+    return {f"part={number}" for (number,) in rows.select(_part(layout)).distinct().collect()} if layout else {""}

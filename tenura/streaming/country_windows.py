@@ -2,41 +2,52 @@
 
 A watermark can't tell what is late here: one change stamped in the future would move it on and make Spark drop
 punctual rows. So each delivery is judged by its own two times, and repeats are recognised against the stored changes
-of the batch's own time range, which a reader finds from Parquet's statistics.
+of the batch's own days, which a reader finds from Parquet's statistics.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tenura.functions.rows import join_null_safe, sums, touched_by
+from tenura.functions.intervals import near_days
+from tenura.functions.key_sets import touched_by
+from tenura.functions.rows import join_null_safe, sums
 from tenura.operators.dimensions import one_label_per_customer
 from tenura.sources.schemas import ACTIVITY_COLUMNS, COUNTRY, schema_of
 from tenura.sources.scratch import materialize
+from tenura.sources.tables import files_digest
 from tenura.sources.warehouse import Warehouse
 from tenura.streaming.quality_monitor import IS_LATE
 from tenura.streaming.runner import Flow
 
 CHANGES = "subscription_changes"
+COUNTRIES = "customer_countries"
 SET_ASIDE = "late_deliveries"
 WINDOW_COUNTS = "country_change_windows"
 WINDOW_DAYS = 7
 
-_CHANGE_KEY = ("changed_at", *ACTIVITY_COLUMNS)
+# Spark hands Parquet no filter on a time without a zone, so the day is stored beside it.
+_CHANGE_KEY = ("changed_on", "changed_at", *ACTIVITY_COLUMNS)
 _WINDOW_KEY = ("window_start", COUNTRY)
 _COUNTS_SCHEMA = f"window_start date, {COUNTRY} string, changes bigint"
 
 
 def flows(store: Warehouse, feed: DataFrame, customers: DataFrame) -> list[Flow]:
-    """Set late and untimed deliveries aside, store the new changes, and append what they add to each window."""
+    """Set late and untimed deliveries aside, append what the new changes add to each window, and then store these.
+
+    Each customer's country is stored once, and again only when the files of ``customers`` have changed.
+    """
+    if (digest := files_digest(customers)) not in store.batches(COUNTRIES):
+        store.replace(COUNTRIES, one_label_per_customer(customers, COUNTRY), digest)
+    store.bucket(COUNTRIES, ["customer_id"])
 
     def apply_batch(rows: DataFrame, batch: str) -> None:
         store.append(SET_ASIDE, rows.where(f"changed_at IS NULL OR {IS_LATE}"), batch)
-        arrived = materialize(rows.where(f"NOT {IS_LATE}").select(*_CHANGE_KEY).distinct(), store.spark)
-        earliest = arrived.selectExpr("min(to_date(changed_at))").first()[0]
-        known = store.read(CHANGES, f"changed_at timestamp_ntz, {schema_of('activity')}")
-        recent = known.where(F.col("changed_at") >= F.lit(earliest).cast("timestamp_ntz"))
-        store.append(CHANGES, join_null_safe(arrived, recent, _CHANGE_KEY, "anti"), batch)
-        store.append(WINDOW_COUNTS, _window_counts(store.read_batch(CHANGES, batch), customers), batch)
+        punctual = rows.where(f"NOT {IS_LATE}").withColumn("changed_on", F.to_date("changed_at"))
+        arrived = materialize(punctual.select(*_CHANGE_KEY).distinct(), store.spark)
+        known = store.read(CHANGES, f"changed_on date, changed_at timestamp_ntz, {schema_of('activity')}")
+        new = materialize(join_null_safe(arrived, known.where(near_days(arrived, "changed_on")), _CHANGE_KEY, "anti"))
+        store.append(WINDOW_COUNTS, _window_counts(new, store.read(COUNTRIES, near=new)), batch)
+        store.append(CHANGES, new, batch, order_by=["changed_on"])
 
     return [Flow(WINDOW_COUNTS, feed, apply_batch)]
 
@@ -46,11 +57,11 @@ def result(store: Warehouse) -> DataFrame:
     return store.read(WINDOW_COUNTS, _COUNTS_SCHEMA).groupBy(*_WINDOW_KEY).agg(*sums(["changes"]))
 
 
-def _window_counts(changes: DataFrame, customers: DataFrame) -> DataFrame:
+def _window_counts(changes: DataFrame, countries: DataFrame) -> DataFrame:
     """Count per customer and day before the join, and per country and day before fanning out to the windows."""
-    countries = touched_by(one_label_per_customer(customers, COUNTRY), changes, ["customer_id"])
+    countries = touched_by(countries, changes, ["customer_id"])
     return (
-        changes.groupBy("customer_id", F.to_date("changed_at").alias("day"))
+        changes.groupBy("customer_id", F.col("changed_on").alias("day"))
         .agg(F.count("*").alias("changes"))
         .join(countries, "customer_id", "left")
         .groupBy(COUNTRY, "day")

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tenura.functions.rows import touched_by
+from tenura.functions.key_sets import touched_by
 from tenura.operators.coverage import identified
 from tenura.operators.dimensions import customer_bounds, customer_status
 from tenura.sources.scratch import materialize
@@ -19,20 +19,21 @@ def seed(store: Warehouse, activity: DataFrame) -> None:
     """Start the table from the bulk activity, unless an earlier run has."""
     if not store.has(STATUS):
         store.replace(STATUS, customer_bounds(identified(activity)).selectExpr("*", "0L AS deliveries"))
+    store.bucket(STATUS, ["customer_id"])
 
 
 def flows(store: Warehouse, feed: DataFrame) -> list[Flow]:
-    """Keep running totals per customer in Spark's state, and upsert the customers whose totals a batch changed."""
+    """Add each batch to the totals of its own customers, reading and rewriting only the buckets that hold them."""
     deliveries = identified(feed).selectExpr(
         "customer_id", "from_date AS customer_join_date", "to_date AS latest_end_date", "1L AS deliveries"
     )
 
     def upsert_customers(rows: DataFrame, batch: str) -> None:
-        changed = materialize(rows, store.spark)
-        seeded = touched_by(store.read_base(STATUS), changed, ["customer_id"])
-        store.upsert(STATUS, _totals(seeded.unionByName(changed)), ["customer_id"], batch)
+        arrived = materialize(_totals(rows), store.spark)
+        known = touched_by(store.read(STATUS, near=arrived), arrived, ["customer_id"])
+        store.upsert(STATUS, _totals(known.unionByName(arrived)), ["customer_id"], batch)
 
-    return [Flow(STATUS, _totals(deliveries), upsert_customers, "update")]
+    return [Flow(STATUS, deliveries, upsert_customers)]
 
 
 def result(store: Warehouse, as_of: date) -> DataFrame:

@@ -22,24 +22,31 @@ _SCHEMA = "customer_id bigint, subscription_id bigint, paid_through date, alert_
 
 
 def flows(store: Warehouse, feed: DataFrame) -> list[Flow]:
-    """Store each batch's deadlines, then append an alert for those that the clock has passed without a renewal.
+    """Store each batch's deadlines, and append an alert for those that the clock has passed without a renewal.
 
-    The alert table's as-of date is the clock's day. A file that turns up after later ones still raises its alerts,
-    but can't take back any that were raised without it.
+    Files come in any order, and an unread one may hold the renewal. So alerts wait until all files present are read.
+    Either table's as-of date is the clock's day as far as that table has come. A file that turns up later still
+    raises its alerts, but can't take back any that were raised without it.
     """
 
-    def apply_batch(rows: DataFrame, batch: str) -> None:
-        arrivals = rows.selectExpr("min(to_date(received_at))", "max(to_date(received_at))").first()
-        days = [day for day in (*arrivals, store.as_of(ALERTS)) if day]
-        if not days:
+    def store_deadlines(rows: DataFrame, batch: str) -> None:
+        if latest := rows.selectExpr("max(to_date(received_at))").first()[0]:
+            numbered = deadlines(rows).withColumn("batch", F.lit(_number(batch)))
+            clock = max(latest, store.as_of(DEADLINES) or latest)
+            store.append(DEADLINES, numbered, batch, as_of=clock, order_by=["alert_date"])
+
+    def raise_alerts() -> None:
+        stored, settled = store.batches(DEADLINES)[-1:], store.batches(ALERTS)[-1:]
+        if stored == settled:
             return
-        since, today = min(days), max(days)
-        store.append(DEADLINES, deadlines(rows), batch)
+        pending, today = store.read(DEADLINES), store.as_of(DEADLINES)
+        unsettled = pending.where(F.col("batch") > max(map(_number, settled), default=-1))
+        since = min(unsettled.selectExpr("min(received_on)").first()[0] or today, store.as_of(ALERTS) or today)
         raised = store.read(ALERTS, _SCHEMA).where(F.col("alert_date") > since)
-        missed = missed_deadlines(store.read(DEADLINES), since, today)
-        store.append(ALERTS, missed.join(raised, _ALERT_KEY, "anti"), batch, as_of=today)
+        missed = missed_deadlines(pending, since, today)
+        store.append(ALERTS, missed.join(raised, _ALERT_KEY, "anti"), *stored, as_of=today)
 
-    return [Flow(ALERTS, feed, apply_batch)]
+    return [Flow(ALERTS, feed, store_deadlines, when_caught_up=raise_alerts)]
 
 
 def result(store: Warehouse) -> DataFrame:
@@ -79,3 +86,7 @@ def missed_deadlines(pending: DataFrame, since: date, today: date) -> DataFrame:
         .where((F.col("alert_date") <= today) & F.expr("renewed_on IS NULL OR renewed_on >= alert_date"))
         .select(*_ALERT_KEY)
     )
+
+
+def _number(batch: str) -> int:
+    return int(batch.rpartition("-")[2])

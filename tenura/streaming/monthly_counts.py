@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from tenura.functions import bitsets
 from tenura.functions.dates import CALENDAR_END, month_index, month_start, reporting_month
 from tenura.functions.intervals import fill_gaps
-from tenura.functions.rows import sums, touched_by
+from tenura.functions.key_sets import touched_by
+from tenura.functions.rows import sums
 from tenura.operators.coverage import active_months, month_by_month
 from tenura.operators.trends import COUNTS, COUNTS_SCHEMA
 from tenura.sources.scratch import materialize
@@ -26,14 +27,15 @@ _SETS_SCHEMA = "customer_id bigint, months array<bigint>"
 
 
 def flows(store: Warehouse, activity: DataFrame) -> list[Flow]:
-    """Store the changed sets next to their previous value, then correct the counts from what was stored."""
+    """Correct the counts, and then store the changed sets. In that order, a batch that runs again finds the same."""
 
     def apply_batch(rows: DataFrame, batch: str) -> None:
         arrived = materialize(active_months(rows, CALENDAR_END), store.spark)
-        store.upsert(MONTH_SETS, _changed_sets(store.read(MONTH_SETS, _SETS_SCHEMA), arrived), ["customer_id"], batch)
-        corrections = _corrections(store.read_batch(MONTH_SETS, batch))
-        counts = store.read(MONTHLY_COUNTS, COUNTS_SCHEMA).unionByName(corrections)
-        store.upsert(MONTHLY_COUNTS, counts.groupBy("month_start_date").agg(*sums(COUNTS)), ["month_start_date"], batch)
+        changed = materialize(_changed_sets(store.read(MONTH_SETS, _SETS_SCHEMA, near=arrived), arrived))
+        if batch not in store.batches(MONTHLY_COUNTS):
+            counts = store.read(MONTHLY_COUNTS, COUNTS_SCHEMA).unionByName(_corrections(changed))
+            store.replace(MONTHLY_COUNTS, counts.groupBy("month_start_date").agg(*sums(COUNTS)), batch)
+        store.upsert(MONTH_SETS, changed.drop("previous_months"), ["customer_id"], batch)
 
     return [Flow(MONTHLY_COUNTS, activity, apply_batch)]
 

@@ -7,6 +7,7 @@ write is named after its batch, and a table takes a name only once, so a repeate
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -40,12 +41,15 @@ class Flow:
     Spark saves a stateful stream's state only as the batch is computed, so ``apply_batch`` has to read all its rows
     every time, even when they were stored before a stop. The rows belong to the stream's own session, in which
     adaptive execution may be off; flows bring them over to the tables' session before a join.
+
+    ``when_caught_up`` runs between batches, whenever no file that the stream knows of is left unread.
     """
 
     name: str
     rows: DataFrame
     apply_batch: Callable[[DataFrame, str], None]
     output_mode: str = "append"
+    when_caught_up: Callable[[], None] = lambda: None
 
 
 def table_flow(
@@ -70,20 +74,34 @@ def run_flows(store: Warehouse, flows: Sequence[Flow], pace: Pace = CATCH_UP) ->
     Checkpoints lie with the tables, so a later run goes on where this one ended.
     """
     queries: list[StreamingQuery] = []
+    turns = [Lock() for _ in flows]
     try:
         with _state_on_disk(store.spark):
-            queries.extend(_start(store, flow, pace.every) for flow in flows)
-        running = list(queries)
+            queries.extend(_start(store, flow, turn, pace.every) for flow, turn in zip(flows, turns))
+        running = list(zip(queries, flows, turns))
         while running:
-            running = [query for query in running if not query.awaitTermination(1)]
+            running = [entry for entry in running if _attend(*entry, pace)]
     finally:
         for query in queries:
             query.stop()
 
 
-def _start(store: Warehouse, flow: Flow, every: str | None) -> StreamingQuery:
+def _attend(query: StreamingQuery, flow: Flow, turn: Lock, pace: Pace) -> bool:
+    """Wait a moment for a query, tell its flow if it has caught up, and return whether it still runs."""
+    ended = query.awaitTermination(1)
+    with turn, scratch_scope():
+        if pace.every:
+            caught_up = query.lastProgress and not query.status["isDataAvailable"] and query.isActive
+        else:
+            caught_up = ended
+        if caught_up:
+            flow.when_caught_up()
+    return not ended
+
+
+def _start(store: Warehouse, flow: Flow, turn: Lock, every: str | None) -> StreamingQuery:
     def apply_batch(rows: DataFrame, number: int) -> None:
-        with scratch_scope():
+        with turn, scratch_scope():
             flow.apply_batch(rows, f"batch-{number}")
 
     return (

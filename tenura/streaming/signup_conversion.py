@@ -8,32 +8,38 @@ and a sign-up's match is simply the next subscription in its customer's timeline
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tenura.functions.intervals import near_days
+from tenura.functions.key_sets import touched_by
 from tenura.functions.ordering import OrderedGroups
-from tenura.sources.scratch import lookup_table
+from tenura.sources.scratch import materialize
 from tenura.sources.warehouse import Warehouse
 from tenura.streaming.runner import Flow
 
 EVENTS = "conversion_events"
 CONVERSIONS = "signup_conversions"
-CONVERSION_WINDOW = "INTERVAL 168 HOURS"
+CONVERSION_DAYS = 7
+CONVERSION_WINDOW = f"INTERVAL {24 * CONVERSION_DAYS} HOURS"
 
 _EVENT_KEY = ("customer_id", "changed_at")
 _SCHEMA = "customer_id bigint, signup_at timestamp_ntz, converted_at timestamp_ntz, converted boolean"
 
 
 def flows(store: Warehouse, customer_feed: DataFrame, activity_feed: DataFrame) -> list[Flow]:
-    """Store each batch's events, then settle again the sign-ups that are close enough in time to be affected."""
+    """Store each batch's events, then settle again those sign-ups of its customers that are close to them in time.
+
+    Events are stored in order of time, so only the days around the batch's own are read.
+    """
     signups = customer_feed.where("change_type = 'insert'").selectExpr(*_EVENT_KEY, "false AS subscribes")
     subscriptions = activity_feed.where("from_date <= to_date").selectExpr(*_EVENT_KEY, "true AS subscribes")
 
     def apply_batch(rows: DataFrame, batch: str) -> None:
-        store.append(EVENTS, rows.distinct(), batch)
-        events = store.read(EVENTS)
-        affected = lookup_table(_affected_times(events, store.read_batch(EVENTS, batch)))
-        relevant = events.join(affected, "customer_id").where(
-            f"changed_at BETWEEN earliest AND if(subscribes, latest + {CONVERSION_WINDOW}, latest)"
-        )
-        store.upsert(CONVERSIONS, match_signups(relevant), ["customer_id", "signup_at"], batch)
+        arrived = materialize(rows.distinct().withColumn("changed_on", F.to_date("changed_at")), store.spark)
+        store.append(EVENTS, arrived, batch, order_by=["changed_on"])
+        nearby = store.read(EVENTS).where(near_days(arrived, "changed_on", CONVERSION_DAYS, CONVERSION_DAYS))
+        candidates = nearby.where("NOT subscribes").where(near_days(arrived, "changed_on", before=CONVERSION_DAYS))
+        affected = materialize(touched_by(candidates, arrived, ["customer_id"]))
+        offers = touched_by(nearby.where("subscribes"), affected, ["customer_id"])
+        store.upsert(CONVERSIONS, match_signups(affected.union(offers)), ["customer_id", "signup_at"], batch)
 
     return [Flow(CONVERSIONS, signups.unionByName(subscriptions).dropna(), apply_batch)]
 
@@ -57,19 +63,3 @@ def match_signups(events: DataFrame) -> DataFrame:
         )
         .withColumn("converted", F.isnotnull("converted_at"))
     )
-
-
-def _affected_times(events: DataFrame, arrived: DataFrame) -> DataFrame:
-    """Per customer with an arrival and a sign-up near it: the ``earliest`` and ``latest`` sign-up time affected."""
-    near_arrivals = arrived.groupBy("customer_id").agg(
-        F.expr(f"min(changed_at) - {CONVERSION_WINDOW} AS near_from"), F.expr("max(changed_at) AS near_to")
-    )
-    signups = (
-        events.where("NOT subscribes")
-        .groupBy("customer_id")
-        .agg(F.min("changed_at").alias("first_signup"), F.max("changed_at").alias("last_signup"))
-    )
-    times = near_arrivals.join(signups, "customer_id").selectExpr(
-        "customer_id", "greatest(near_from, first_signup) AS earliest", "least(near_to, last_signup) AS latest"
-    )
-    return times.where("earliest <= latest")

@@ -45,7 +45,7 @@ def awkward_tables(seed):
     ids = [*range(60), 7, 7, 7, 7, 7, -1, 2**63 - 1, -(2**63), None, None]
     activity = _periods(rng, ids[5:], 330, day("2021-11-01"), 1050)
     activity += [(200 + number, 900 + number, start, start) for number, start in enumerate(EDGE_DAYS + EXTREME_DAYS)]
-    return {
+    tables = {
         "customers": _labels(rng, ids, COUNTRIES, 100),
         "acq_orders": _labels(rng, ids, CATEGORIES, 100),
         "activity": activity,
@@ -55,6 +55,13 @@ def awkward_tables(seed):
         "report_requests": _requests(rng),
         "country_markets": [("Aldermoor", "West"), ("Brevia", "West"), ("São Veludo", None), ("", "East"), ("X", "Y")],
     }
+    return tables | {"period_prices": _prices(rng, [*activity, *(row[3:] for row in tables["activity_feed"])])}
+
+
+def _prices(rng, periods):
+    keys = [row[:3] for row in periods if rng.random() < 0.95] + [(1, 999, day("2024-01-01"))] * 2
+    terms, cents = [1] * 12 + [3, 3, 12, 0, None], [0, 1, 999, 999, 999, 1500, 2999, 10**15 + 1, -5, None]
+    return [(*key, rng.choice([1] * 9 + [2, 2, None]), rng.choice(terms), rng.choice(cents)) for key in keys]
 
 
 def _labels(rng, ids, texts, rows):

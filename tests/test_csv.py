@@ -133,10 +133,10 @@ def test_the_latest_clean_export_becomes_the_report_even_after_a_stop(spark, del
     assert Warehouse(spark, target).read(checking.CHECK_RESULTS).count() == 11
 
 
-def test_without_a_clean_export_nothing_is_written(spark, tmp_path, target):
+def test_without_a_clean_export_no_file_is_left(spark, tmp_path, target):
     write_export(tmp_path / "in/2024-07-01", worked_example(), {"acq_orders": ['1,"unclosed']})
     assert loading.csv_to_monthly_rates(spark, str(tmp_path / "in"), target).isEmpty()
-    assert not Path(target).exists()
+    assert not [path for path in Path(target).rglob("*") if path.is_file()]
 
 
 def test_written_csv_reads_back_to_the_same_values(spark, tmp_path):

@@ -1,5 +1,6 @@
 """Builds and merges can stop anywhere, run twice or meet a grown feed, and still end in the same tables."""
 
+import shutil
 from datetime import date, datetime
 from pathlib import Path
 
@@ -7,14 +8,14 @@ import pyarrow.parquet as pq
 import pytest
 
 from tenura.operators import customer_changes, periods
-from tenura.plans import building, maintenance, privacy
+from tenura.plans import building, checking, maintenance, privacy
 from tenura.plans.defaults import AS_OF, FEED_AS_OF
 from tenura.plans.specifications import specification
 from tenura.sources.schemas import CUSTOMER_DIMENSION, MONTHLY_FACT, PERIOD_FACT, RAW_TABLES
 from tenura.sources.tables import read_table
 from tenura.sources.warehouse import Warehouse
-from tests.samples import awkward_tables
-from tests.support import assert_as_specified, bag, sql, stopping, write_source
+from tests.samples import awkward_tables, day
+from tests.support import assert_as_specified, bag, sql, stopping, tuples, write_source
 
 
 def folders(target):
@@ -55,7 +56,7 @@ def test_a_merge_survives_stops_and_a_growing_feed(spark, awkward, tmp_path, tar
 
 def test_a_stopped_refresh_leaves_a_whole_table_as_of_an_earlier_date(spark, awkward, tmp_path, target):
     building.build_warehouse(spark, awkward, target)
-    with stopping(at_write=6):
+    with stopping(at_write=9):
         maintenance.monthly_activity_refresh(spark, awkward, target)
     store = Warehouse(spark, target)
     assert store.as_of(MONTHLY_FACT) == date(2024, 8, 31)
@@ -67,19 +68,17 @@ def test_a_stopped_refresh_leaves_a_whole_table_as_of_an_earlier_date(spark, awk
 
 def test_corrections_survive_a_stop_within_a_batch_that_then_grows(spark, awkward, tmp_path, target):
     early = source_until(tmp_path / "early", datetime(2024, 9, 25))
-    with stopping(at_write=6, committed=True):
+    with stopping(at_write=8, committed=True):
         maintenance.monthly_activity_refresh(spark, early, target)
-    store = Warehouse(spark, target)
-    assert store.batches(maintenance.COVERAGE)[-1] not in store.batches(MONTHLY_FACT)
+    assert Warehouse(spark, target).superseded(maintenance.COVERAGE)[-1].endswith("000003")
     refreshed = maintenance.monthly_activity_refresh(spark, awkward, target)
     assert_as_specified(refreshed, "monthly_activity_refresh", awkward)
 
 
 def test_a_refresh_without_deliveries_writes_only_the_new_months(spark, example, target):
-    maintenance.monthly_activity_refresh(spark, example, target)
-    store = Warehouse(spark, target)
-    (batch,) = store.batches(MONTHLY_FACT)
-    months = store.read_batch(MONTHLY_FACT, batch).selectExpr("month(month_start_date)")
+    built = set(building.monthly_activity(spark, example, target).inputFiles())
+    added = set(maintenance.monthly_activity_refresh(spark, example, target).inputFiles()) - built
+    store, months = Warehouse(spark, target), spark.read.parquet(*added).selectExpr("month(month_start_date)")
     assert bag(months) == {(month,): 7 for month in range(8, 12)}
     assert store.as_of(MONTHLY_FACT) == FEED_AS_OF
     with pytest.raises(ValueError, match="already past"):
@@ -88,13 +87,56 @@ def test_a_refresh_without_deliveries_writes_only_the_new_months(spark, example,
 
 def test_merging_the_same_deliveries_again_changes_no_row(spark, awkward):
     feed, changes = (read_table(spark, awkward, table) for table in ("activity_feed", "customer_feed"))
-    merged = periods.merge_deliveries(periods.subscription_periods(building.stg_activity(spark, awkward)), feed)
-    assert bag(periods.merge_deliveries(merged, feed)) == bag(merged)
+    merged = periods.subscription_periods(maintenance.delivered_activity(spark, awkward))
+    assert periods.merge_deliveries(merged, feed).isEmpty()
     initial = customer_changes.initial_states(building.stg_customers(spark, awkward))
     states = customer_changes.merge_changes(initial, changes)
     assert bag(customer_changes.merge_changes(states, changes)) == bag(states)
 
 
+@pytest.mark.parametrize(
+    "job", [maintenance.periods_merge, maintenance.customers_upsert, maintenance.monthly_activity_refresh]
+)
+def test_a_feed_that_is_replaced_by_one_of_equal_size_is_merged_too(spark, tmp_path, target, job):
+    at = datetime(2024, 9, 1)
+    deliveries = [(1, at, at, 1, 1, day(start), day(start)) for start in ("2024-03-01", "2024-06-01")]
+    changes = [(1, at, at, "insert", 5, "UK"), (1, at, datetime(2024, 9, 2), "delete", 5, None)]
+    for number in range(2):
+        feeds = {"activity_feed": [deliveries[number]], "customer_feed": [changes[number]]}
+        result = job(spark, write_source(tmp_path / str(number), **feeds), target)
+    both = write_source(tmp_path / "both", activity_feed=deliveries, customer_feed=changes)
+    assert_as_specified(result, job.__name__, both)
+
+
+@pytest.mark.parametrize("order", [1, -1])
+def test_merge_and_refresh_share_a_target_in_either_order(spark, awkward, target, order):
+    building.build_warehouse(spark, awkward, target)
+    for job in [maintenance.periods_merge, maintenance.monthly_activity_refresh][::order]:
+        assert_as_specified(job(spark, awkward, target), job.__name__, awkward)
+    assert_as_specified(spark.table(MONTHLY_FACT), "monthly_activity_refresh", awkward)
+
+
+def test_catching_up_in_steps_equals_a_fresh_build_and_shows_no_uneven_tables(spark, awkward, erased, tmp_path, target):
+    store, halfway = Warehouse(spark, target), date(2024, 9, 25)
+    early = source_until(tmp_path / "early", datetime(2024, 9, 25))
+    maintenance.warehouse_catch_up(spark, early, target, as_of=halfway)
+    overruled_later = {row.erased_id for row in store.read(maintenance.ERASURES).collect()} - erased
+    assert overruled_later
+    before = [bag(store.read(table)) for table in building.BUILT_TABLES]
+    with stopping(at_write=12):
+        maintenance.warehouse_catch_up(spark, awkward, target)
+    assert [bag(store.read(table)) for table in building.BUILT_TABLES] == before
+    assert_as_specified(maintenance.warehouse_catch_up(spark, awkward, target), "warehouse_catch_up", awkward)
+    tables = awkward_tables(seed=1)
+    delivered = tuples(sql(awkward, specification("delivered_activity")))
+    tables["activity"] = [row for row in delivered if row[0] not in erased]
+    tables["customers"] = [row[:2] for row in tuples(sql(awkward, specification("customers_upsert")))]
+    final, fresh = write_source(tmp_path / "final", **tables), Warehouse(spark)
+    building.build_tables(final, fresh, FEED_AS_OF)
+    assert all(bag(store.read(table)) == bag(fresh.read(table)) for table in building.BUILT_TABLES)
+    assert bag(store.read(checking.CHECK_RESULTS)) == bag(checking.run_checks(spark, final, fresh.root))
+
+
 def test_each_invalid_change_is_quarantined_once(spark, awkward, tmp_path, target):
     maintenance.customers_upsert(spark, source_until(tmp_path / "early", datetime(2024, 9, 12)), target)
     maintenance.customers_upsert(spark, awkward, target)
@@ -136,10 +178,17 @@ def test_a_restarted_erasure_finishes_and_reports_the_same_numbers(spark, awkwar
     assert not folders_holding(target, erased)
 
 
-def test_erasing_from_an_earlier_build_names_the_folders_to_delete(spark, awkward, erased, target, caplog):
+def test_an_erasure_fails_while_a_file_holds_a_row_and_no_merge_undoes_it(spark, awkward, erased, tmp_path, target):
     building.build_warehouse(spark, awkward, target)
-    assert_as_specified(privacy.customer_erasure(spark, awkward, target), "customer_erasure", awkward)
-    left = folders_holding(target, erased)
-    assert {folder.name for folder in left} == {"000001-whole"}
-    assert all(f"{folder}:" in caplog.text for folder in left)
-    assert not erased & {row.customer_id for row in Warehouse(spark, target).read(MONTHLY_FACT).collect()}
+    maintenance.periods_merge(spark, source_until(tmp_path / "early", datetime(2024, 9, 12)), target)
+    applied = Warehouse(spark, target).batches(PERIOD_FACT)
+    with pytest.raises(privacy.UnfinishedErasure) as failure:
+        privacy.customer_erasure(spark, awkward, target)
+    for folder in failure.value.folders:
+        assert Path(folder).is_relative_to(tmp_path)
+        shutil.rmtree(folder)
+    assert not privacy.customer_erasure(spark, awkward, target).where("customers_removed > 0").isEmpty()
+    assert Warehouse(spark, target).batches(PERIOD_FACT) == applied
+    maintenance.periods_merge(spark, awkward, target)
+    maintenance.monthly_activity_refresh(spark, awkward, target)
+    assert not folders_holding(target, erased)

@@ -7,12 +7,12 @@ import pytest
 from tenura.operators import trends
 from tenura.operators.metrics import MEASURES, RATIOS, MetricRequest, metric_facts, query_metrics
 from tenura.operators.selection import Selection
-from tenura.plans import building, reporting
+from tenura.plans import building, maintenance, reporting
 from tenura.plans.defaults import AS_OF, METRIC_REQUESTS
 from tenura.plans.specifications import specification
 from tenura.sources.schemas import CUSTOMER_DIMENSION, MONTHLY_FACT, PERIOD_FACT
 from tenura.sources.warehouse import Warehouse
-from tests.support import assert_same_table, sql, tuples
+from tests.support import assert_same_table, bag, plan_of, sql, tuples
 
 
 def facts_of(spark, source):
@@ -25,7 +25,9 @@ def facts(spark, example):
     return facts_of(spark, example)
 
 
-def test_monthly_rates_equal_the_monthly_report(facts):
+@pytest.mark.parametrize("tables", ["example", "awkward", "medium", "odd"])
+def test_monthly_rates_equal_the_monthly_report(spark, request, tables):
+    facts = facts_of(spark, request.getfixturevalue(tables))
     answer = query_metrics(facts, MetricRequest(trends.RATES)).withColumnRenamed("period_start", "month_start_date")
     assert_same_table(answer.toArrow(), trends.monthly_rates(facts["months"]).select(*answer.columns).toArrow())
 
@@ -79,6 +81,39 @@ def test_only_the_facts_that_are_needed_are_read(facts):
     assert all(f"/{CUSTOMER_DIMENSION}/" in file for file in files)
 
 
+def test_the_monthly_table_is_joined_only_for_a_dimension_that_it_lacks(facts):
+    assert "Join" not in plan_of(query_metrics(facts, MetricRequest(trends.RATES, ["country", "tenure"])))
+
+
+def test_market_status_and_tenure_split_the_monthly_table(spark, awkward):
+    dimensions = ["market", "status", "tenure"]
+    answer = reporting.semantic_metric_queries(spark, awkward, metrics=["churns"], dimensions=dimensions)
+    statuses = f"SELECT DISTINCT customer_id, customer_status FROM ({specification('dim_customer')})"
+    statement = f"""
+        SELECT month_start_date, market, customer_status, months_since_acquisition, count(*) FILTER (is_churn)
+        FROM ({specification("monthly_activity")}) LEFT JOIN ({statuses}) USING (customer_id)
+        LEFT JOIN country_markets USING (customer_country) GROUP BY ALL"""
+    assert bag(answer.drop("request_name", "grain", "metric")) == bag(sql(awkward, statement))
+
+
+@pytest.mark.parametrize(("grain", "days"), [("day", [15, 31]), ("week", [15, 29])])
+def test_facts_with_days_can_be_cut_by_day_and_week(facts, grain, days):
+    january = Selection(months=(date(2024, 1, 1), date(2024, 1, 1)))
+    answer = query_metrics(facts, MetricRequest(["joined_customers", "subscriptions_started"], [], grain, january))
+    assert bag(answer) == bag([(date(2024, 1, day), 1, 1) for day in days])
+
+
+def test_tables_of_different_dates_are_not_mixed(spark, example, target):
+    building.build_warehouse(spark, example, target)
+    maintenance.monthly_activity_refresh(spark, example, target)
+    assert not reporting.semantic_metric_queries(spark, example, target, metrics=["churn_rate"]).isEmpty()
+    with pytest.raises(ValueError, match="different dates"):
+        reporting.semantic_metric_queries(spark, example, target)
+    maintenance.warehouse_catch_up(spark, example, target)
+    both = reporting.semantic_metric_queries(spark, example, target, metrics=["new_customers", "joined_customers"])
+    assert tuples(both.where("period_start = '2024-08-01'").select("value")) == [(1,), (1,)]
+
+
 def test_standing_requests_give_one_row_per_value(spark, example):
     rows = tuples(reporting.semantic_metric_queries(spark, example))
     assert len({row[:-1] for row in rows}) == len(rows)

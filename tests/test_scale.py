@@ -2,14 +2,18 @@
 
 import json
 import re
+from collections import defaultdict
 from concurrent.futures import ProcessPoolExecutor
 from datetime import date, datetime, timedelta
 from multiprocessing import get_context
 from pathlib import Path
+from types import SimpleNamespace
+from unittest import mock
 
 import pytest
 
-from tenura.plans import JOBS, analysis, reporting
+from tenura.operators.selection import Selection
+from tenura.plans import JOBS, analysis, loading, reporting
 from tenura.session import build_session
 from tenura.sources.schemas import INPUT_TABLES
 from tenura.sources.scratch import lookup_table
@@ -28,7 +32,12 @@ SKEW_PRONE_JOBS = [
     "customer_country_history",
     "stream_activity_ingest",
     "stream_signup_conversion",
+    "linked_monthly_rates",
+    "customer_master",
+    "recurring_revenue_movements",
+    "revenue_close",
 ]
+STREAMS_WITH_HISTORY = ["stream_signup_conversion", "stream_country_windows", "stream_customer_status"]
 
 
 def test_a_report_reads_only_its_columns_and_pushes_its_filters_down(spark, example):
@@ -74,14 +83,48 @@ def write_skewed_source(folder):
         "customers": [(period(number)[0], "Aldermoor") for number in range(ROWS)],
         "activity_feed": [(number, at, at, *period(number)) for number, at in enumerate(times)],
         "customer_feed": [(n, at, at, "insert", period(n)[0], f"country {n % 7}") for n, at in enumerate(times)],
+        "period_prices": [(*period(number)[:3], 1, 1, 999) for number in range(ROWS)],
     }
+    tables["activity"] += [(-3 - number, 3 * number, date(2024, 1, 1), date(2024, 1, 9)) for number in range(200)]
     for table in INPUT_TABLES:
         for part in range(4):
             write_table(f"{folder}/{table}.parquet/{part}.parquet", table, tables.get(table, [])[part::4])
 
 
+def deliver_steadily(folder, file, numbers):
+    """Add a file to either feed, in which each number is a customer who signs up and renews at a time of its own."""
+    times = {number: datetime(2024, 8, 17) + timedelta(minutes=5 * number) for number in numbers}
+    renewals = [(n, at, at, n, n, at.date(), at.date() + timedelta(30)) for n, at in times.items()]
+    signups = [(n, at, at, "insert", n, "Brevia") for n, at in times.items()]
+    for table, rows in (("activity_feed", renewals), ("customer_feed", signups)):
+        write_table(f"{folder}/{table}.parquet/{file}.parquet", table, rows)
+
+
+def run_on_stored_tables(run, folder):
+    """Report from a built warehouse, and give merges and streams a small batch after a long history."""
+    source, target = f"{folder}/source", f"{folder}/warehouse"
+    starts = [date(2019, 1, 1) + timedelta(number % 2000) for number in range(ROWS)]
+    activity = [(number, number, start, start + timedelta(30)) for number, start in enumerate(starts)]
+    write_table(f"{source}/activity.parquet", "activity", activity)
+    write_table(f"{source}/customers.parquet", "customers", [(number, "Aldermoor") for number in range(ROWS)])
+    write_table(f"{source}/acq_orders.parquet", "acq_orders", [])
+    deliver_steadily(source, "first", range(300))
+    run("build", "build_warehouse", source, target)
+    run("whole report", "monthly_rates", source, target)
+    run("one month", "monthly_rates", source, target, selection=Selection(months=(date(2024, 3, 1),) * 2))
+    for name in ("latest_kpis", "periods_merge", "monthly_activity_refresh"):
+        run(name, name, source, target)
+    run("report after refresh", "monthly_rates", source, target)
+    for label, numbers in (("history", range(300, ROWS - 3)), ("first batch", [ROWS - 3]), ("small batch", [ROWS - 1])):
+        deliver_steadily(source, label, numbers)
+        for name in STREAMS_WITH_HISTORY:
+            run(f"{name}, {label}", name, source, target, read_result=False)
+
+
+@mock.patch("tenura.functions.rows.MAX_BROADCAST_ROWS", 100)
+@mock.patch("tenura.sources.warehouse.BUCKET_BYTES", 30_000)
 def run_with_event_log(source, log_folder):
-    """Run the jobs as on a cluster, with many partitions and no side small enough to be broadcast unasked."""
+    """Run the jobs as on a cluster, with many partitions and hardly a side small enough to be broadcast."""
     spark = build_session(
         {
             "spark.master": "local[4]",
@@ -95,30 +138,58 @@ def run_with_event_log(source, log_folder):
             "spark.eventLog.rolling.enabled": "false",
         }
     )
+
+    def run(label, name, *places, read_result=True, **options):
+        spark.sparkContext.setLocalProperty("job.name", label)
+        result = JOBS[name](spark, *places, **options)
+        if read_result:
+            result.write.format("noop").mode("append").save()
+
     for name in SKEW_PRONE_JOBS:
-        spark.sparkContext.setLocalProperty("job.name", name)
-        JOBS[name](spark, source).write.format("noop").mode("append").save()
+        run(name, name, source)
+    spark.conf.set("spark.sql.shuffle.partitions", 4)
+    run_on_stored_tables(run, log_folder)
     spark.stop()
 
 
 @pytest.fixture(scope="module")
-def rows_per_task(tmp_path_factory):
-    """For each job, how many rows each of its tasks read from a shuffle."""
+def rows_read(tmp_path_factory):
+    """For each run, how many rows each of its tasks read from a ``shuffle`` and from ``files``."""
     source, log_folder = (str(tmp_path_factory.mktemp(name)) for name in ("skewed", "events"))
     write_skewed_source(source)
     with ProcessPoolExecutor(1, mp_context=get_context("spawn")) as own_session:
         own_session.submit(run_with_event_log, source, log_folder).result()
     (log,) = Path(log_folder).glob("local-*")
-    job_of_stage, rows = {}, {}
+    job_of_stage, rows = {}, SimpleNamespace(shuffle=defaultdict(list), files=defaultdict(list))
     for event in map(json.loads, log.read_text().splitlines()):
         if event["Event"] == "SparkListenerStageSubmitted":
             job_of_stage[event["Stage Info"]["Stage ID"]] = event["Properties"]["job.name"]
         elif event["Event"] == "SparkListenerTaskEnd" and "Task Metrics" in event:
-            read = event["Task Metrics"]["Shuffle Read Metrics"]["Total Records Read"]
-            rows.setdefault(job_of_stage[event["Stage ID"]], []).append(read)
+            name, metrics = job_of_stage[event["Stage ID"]], event["Task Metrics"]
+            rows.shuffle[name].append(metrics["Shuffle Read Metrics"]["Total Records Read"])
+            rows.files[name].append(metrics["Input Metrics"]["Records Read"])
     return rows
 
 
 @pytest.mark.parametrize("name", SKEW_PRONE_JOBS)
-def test_no_task_reads_as_much_as_the_hot_key_holds(rows_per_task, name):
-    assert 0 < max(rows_per_task[name]) < ROWS / 3 / 2
+def test_no_task_reads_as_much_as_the_hot_key_holds(rows_read, name):
+    assert 0 < max(rows_read.shuffle[name]) < ROWS / 3 / 2
+
+
+@pytest.mark.parametrize("report", ["one month", "latest_kpis"])
+def test_a_report_on_few_months_skips_most_of_the_table(rows_read, report):
+    assert 0 < sum(rows_read.files[report]) < sum(rows_read.files["whole report"]) / 4
+
+
+def test_a_merge_shuffles_only_what_it_touches_and_leaves_a_plain_scan(rows_read):
+    assert 0 < sum(rows_read.shuffle["periods_merge"]) < ROWS / 10
+    assert 0 < sum(rows_read.shuffle["report after refresh"]) < 1000
+
+
+@pytest.mark.parametrize("name", STREAMS_WITH_HISTORY)
+def test_a_small_batch_reads_far_less_than_the_history(rows_read, name):
+    assert 0 < sum(rows_read.files[f"{name}, small batch"]) < ROWS / 4
+
+
+def test_the_archive_of_exports_is_scanned_once(spark, awkward):
+    assert plan_of(loading.csv_bad_lines(spark, awkward)).count("FileScan") == 1

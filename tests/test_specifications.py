@@ -15,7 +15,7 @@ from tests.support import assert_same_table, plan_of, sql
 SPECIFIED = [name for name in JOBS if has_specification(name)]
 
 
-@pytest.fixture(scope="module", params=["small", "awkward", "empty"])
+@pytest.fixture(scope="module", params=["small", "awkward", "empty", "odd"])
 def run(request, spark, tmp_path_factory):
     """All jobs on one source, a few at a time: their results to come, and the plan of every frame that they compute."""
     source, reports = request.getfixturevalue(request.param), str(tmp_path_factory.mktemp("reports"))

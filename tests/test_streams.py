@@ -11,7 +11,7 @@ import pytest
 
 from tenura.plans import streams
 from tenura.sources.warehouse import Warehouse
-from tenura.streaming import country_windows, ingest, quality_monitor
+from tenura.streaming import country_windows, ingest, lapse_alerts, quality_monitor
 from tenura.streaming.runner import Pace
 from tests.samples import awkward_tables, day
 from tests.support import assert_as_specified, bag, sql, stopping, tuples, write_table
@@ -96,6 +96,32 @@ def test_a_pending_deadline_survives_a_restart_and_its_alert_is_never_withdrawn(
     assert alerts_after(datetime(2024, 9, 2), *tick) == [alert]
 
 
+def test_alerts_wait_for_all_files_present_whatever_their_order(spark, awkward, tmp_path, target):
+    feed = sorted(awkward_tables(seed=1)["activity_feed"], key=lambda row: row[1])
+    for piece in (3, 0, 2, 1):
+        deliver(tmp_path, "activity_feed", feed[piece::4])
+    alerts = streams.stream_lapse_alerts(spark, str(tmp_path), target, pace=FILE_BY_FILE)
+    assert_as_specified(alerts, "stream_lapse_alerts", awkward)
+
+
+def test_a_running_stream_raises_alerts_once_its_backlog_is_read(spark, tmp_path, target):
+    paid = [(0, datetime(2024, 9, 1), None, 1, subscription, None, date(2024, 9, 10)) for subscription in (1, 2)]
+    deliver(tmp_path, "activity_feed", paid)
+    deliver(tmp_path, "activity_feed", [(1, datetime(2024, 9, 20), None, None, None, None, None)])
+    deliver(tmp_path, "activity_feed", [(2, datetime(2024, 9, 11), None, 1, 1, None, date(2024, 10, 10))])
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(streams.stream_lapse_alerts, spark, str(tmp_path), target, pace=Pace(1, "2 seconds"))
+        try:
+            deadline = time.monotonic() + 120
+            while not Warehouse(spark, target).has(lapse_alerts.ALERTS):
+                assert time.monotonic() < deadline and not running.done()
+                time.sleep(0.2)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert tuples(running.result()) == [(1, 2, date(2024, 9, 10), date(2024, 9, 14))]
+
+
 def test_a_stream_with_an_interval_picks_up_new_files_until_it_is_stopped(spark, tmp_path, target):
     def deliver_and_wait(hour):
         write_table(tmp_path / "draft", "activity_feed", [(hour, datetime(2024, 9, 1, hour), None, 1, 1, None, None)])

@@ -40,17 +40,54 @@ def test_a_write_that_fails_or_stops_leaves_the_table(store, rows):
     assert bag(store.replace("t", rows((3, "new")))) == bag([(3, "new")])
 
 
-@pytest.mark.parametrize(("most_keys", "join"), [(5, "BroadcastHashJoin"), (4, "SortMergeJoin")])
-def test_an_upsert_replaces_all_rows_of_a_key_and_is_applied_once(store, rows, monkeypatch, most_keys, join):
+def files_of(store, table):
+    return {Path(file.removeprefix("file://")) for file in store.read(table).inputFiles()}
+
+
+@pytest.mark.parametrize("most_keys", [5, 1])
+def test_an_upsert_replaces_all_rows_of_a_key_once_and_leaves_a_plain_scan(store, rows, monkeypatch, most_keys):
     monkeypatch.setattr("tenura.functions.rows.MAX_BROADCAST_ROWS", most_keys)
     store.replace("t", rows((1, "a"), (1, "b"), (2, "c"), (None, "d")))
     store.upsert("t", rows((1, "e"), (None, "f"), (None, "f")), ["key"], "first")
     store.upsert("t", rows((1, "g"), (3, "h")), ["key"], "second")
     store.upsert("t", rows((1, "again")), ["key"], "first")
     assert bag(store.read("t")) == bag([(1, "g"), (2, "c"), (3, "h"), (None, "f"), (None, "f")])
-    assert bag(store.read_batch("t", "second")) == bag([(1, "g"), (3, "h")])
-    assert store.read_base("t").count() == 4
-    assert plan_of(store.read("t")).count(join) == 1
+    assert "Join" not in plan_of(store.read("t"))
+
+
+def test_a_change_rewrites_only_the_parts_that_it_touches(store, rows):
+    store.replace("t", rows((1, "a"), (2, "b"), (None, "c")), layout="key % 2")
+    before = files_of(store, "t")
+    store.upsert("t", rows((3, "d"), (None, "e")), ["key"], layout="key % 2")
+    assert bag(store.read("t")) == bag([(1, "a"), (2, "b"), (3, "d"), (None, "e")])
+    assert [file.parent.name for file in before & files_of(store, "t")] == ["part=0"]
+    assert bag(store.read("t", near=rows((4, None)))) == bag([(2, "b")])
+
+
+def test_a_growing_table_is_divided_into_buckets_of_its_key(spark, store, rows, monkeypatch):
+    monkeypatch.setattr(warehouse, "BUCKET_BYTES", 20_000)
+    store.replace("t", spark.range(5000).selectExpr("int(id) AS key", "md5(string(id)) AS value"))
+    store.upsert("t", rows((7, "changed"), (-1, "new")), ["key"])
+    assert (store.read("t").count(), store.read("t").where("value IN ('changed', 'new')").count()) == (5001, 2)
+    near = bag(store.read("t", near=rows((7, None))))
+    assert (7, "changed") in near and len(near) < 1000
+
+
+def test_tables_change_together_and_a_named_change_goes_on_after_a_stop(spark, store, rows):
+    def change(name, tables):
+        with store.together(name):
+            for table in tables:
+                store.append(table, rows((2, table)), "batch")
+            assert [reader.read(table).count() for table in "ab"] == [1, 1]
+
+    reader = Warehouse(spark, store.root)
+    for table in "ab":
+        store.replace(table, rows((1, "old")))
+    for name in (None, "both"):
+        with stopping(at_write=2):
+            change(name, "ab")
+    change("both", "b")
+    assert all(bag(table) == bag([(1, "old"), (2, name)]) for name, table in reader.read_together("ab").items())
 
 
 def test_appends_and_upserts_take_effect_in_order(store, rows):
@@ -67,15 +104,14 @@ def test_replacing_a_table_forgets_its_batches(store, rows):
     assert bag(store.read("t")) == bag([(1, "b")])
 
 
-def test_compaction_keeps_the_rows_the_base_and_the_latest_batch(store, rows, monkeypatch):
-    monkeypatch.setitem(warehouse.MAX_PENDING, "upsert", 2)
-    store.replace("t", rows((9, "base")), as_of=date(2024, 1, 6))
-    for number in range(6):
-        store.upsert("t", rows((number % 2, str(number))), ["key"], f"b{number}")
-        assert store.batches("t")[-1] == f"b{number}"
-    assert bag(store.read("t")) == bag([(9, "base"), (0, "4"), (1, "5")])
-    assert (store.read_base("t").count(), store.as_of("t")) == (1, date(2024, 1, 6))
-    assert len(list(Path(store.root, "t").iterdir())) == 5
+def test_many_appends_stay_in_few_folders(store, rows, monkeypatch):
+    monkeypatch.setattr(warehouse, "MAX_FOLDERS", 3)
+    store.replace("t", rows(), as_of=date(2024, 1, 6))
+    for number in range(7):
+        store.append("t", rows((number, "a")), f"b{number}")
+    assert bag(store.read("t")) == bag([(number, "a") for number in range(7)])
+    assert (len(store.batches("t")), store.as_of("t")) == (7, date(2024, 1, 6))
+    assert len(list(Path(store.root, "t").iterdir())) == 2
 
 
 def test_a_partitioned_table_keeps_its_column_order(store, rows):
@@ -86,23 +122,19 @@ def test_a_run_removes_only_what_it_wrote(spark, store, rows):
     earlier_run = Warehouse(spark, store.root)
     earlier_run.replace("t", rows((0, "replaced")))
     earlier_run.replace("t", rows((1, "base")))
-    earlier_run.append("t", rows((2, "earlier run")), "theirs")
-    store.append("t", rows((3, "this run")), "ours")
-    store.compact("t")
-    store.append("t", rows((4, "this run")), "latest")
-    store.compact("t")
-    superseded = ["000001-whole", "000003-append-theirs", "000005-compacted"]
-    needed = ["000002-whole", "000006-append-latest", "000007-compacted"]
-    assert {folder.name for folder in Path(store.root, "t").iterdir()} == {*superseded, *needed}
-    assert [Path(folder).name for folder in store.superseded("t")] == superseded
-    assert store.read("t").count() == 4
+    store.append("t", rows((2, "this run")), "ours")
+    store.rewrite("t", lambda table: table.where("key > 1"))
+    assert store.reclaim("t") > 0 == store.reclaim("t")
+    assert sorted(folder.name for folder in Path(store.root, "t").iterdir()) == ["000001", "000002", "000004"]
+    assert [Path(folder).name for folder in store.superseded("t")] == ["000001", "000002"]
+    assert (bag(store.read("t")), store.batches("t")) == (bag([(2, "this run")]), ["ours"])
     with pytest.raises(FileExistsError):
         OwnFolder(spark, store.root)
 
 
 def test_a_batch_name_cannot_leave_the_table_folder(store, rows):
-    with pytest.raises(ValueError, match="batch name"):
-        store.append("t", rows(), "../elsewhere")
+    store.append("t", rows(), "../elsewhere")
+    assert [path.name for path in Path(store.root).glob("*/*")] == ["000001"]
 
 
 def test_scratch_space_goes_at_the_end_of_its_scope(spark, rows):
