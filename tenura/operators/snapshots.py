@@ -9,13 +9,13 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tenura.functions.dates import CALENDAR_END
 from tenura.functions.intervals import each_step
-from tenura.operators.coverage import sound_rows
-from tenura.operators.periods import collapse_periods, in_renewal_order
+from tenura.operators.periods import in_renewal_order
+from tenura.operators.quality import defect, outside_calendar
 from tenura.sources.schemas import ACTIVITY_COLUMNS, SUBSCRIPTION_KEY
+from tenura.sources.scratch import lookup_table, materialize
 
-# No billing cycle is longer than a year. Longer periods are placeholders and teach nothing.
-MAX_CYCLE_DAYS = 366
 # In place of a previous period's length: the period opens its subscription, or its predecessor is disregarded.
 _FIRST_PERIOD, _ANY_PERIOD = 0, -1
 
@@ -39,27 +39,36 @@ def restated_end_profile(activity: DataFrame) -> DataFrame:
 
 
 def repair_tail(activity: DataFrame, extract_date: date, tail_days: int = 21) -> DataFrame:
-    """One row per period that ends in the last ``tail_days`` before the extract or on its day, with its true end.
+    """One row per period whose latest end is at most ``tail_days`` before the extract, with its true end.
 
-    Snapshots collapse to their latest end. One before the day of the extract is final ('reported'). A period that
-    was cut off is given a whole cycle: a calendar month if the two periods before it were ('calendar_month'), else
-    the length that most often followed its predecessor's in the past, among those at least as long as it has run
-    ('usual_renewal'), else the most common such length overall ('usual_cycle'). Failing that it is 'unresolved'.
+    Snapshots collapse to their latest end, and any but the day of the extract is final ('reported'). A placeholder
+    counts only if there is no other end, and a period with one or with a null or reversed date stays as it is
+    ('unusable'). A period that was cut off is given a whole cycle: a calendar month if the two periods before it were
+    ('calendar_month'), else the length that most often followed its predecessor's in the past, among those at least
+    as long as it has run ('usual_renewal'), else the most common such length overall ('usual_cycle'). Failing that it
+    is 'unresolved'.
     """
-    periods = _with_cycle_history(collapse_periods(sound_rows(activity).where(F.col("to_date") <= extract_date)))
-    # At most 368 predecessor lengths times 366 elapsed days.
-    likely = F.broadcast(_likely_lengths(periods.where(F.col("to_date") < extract_date)))
+    real_end = F.max(F.when(F.col("to_date") <= CALENDAR_END, F.col("to_date")))
+    latest_end = F.coalesce(real_end, F.max("to_date")).alias("to_date")
+    collapsed = activity.groupBy(*SUBSCRIPTION_KEY, "from_date").agg(latest_end)
+    collapsed = materialize(collapsed)
+    is_usable = defect().isNull() & ~outside_calendar()
+    in_tail = F.col("to_date") >= extract_date - timedelta(days=tail_days)
+    unusable = collapsed.where(~is_usable & in_tail)
+    unusable = unusable.selectExpr("*", "to_date AS reported_to_date", "'unusable' AS end_source")
+    periods = _with_cycle_history(collapsed.where(is_usable))
+    likely = lookup_table(_likely_lengths(periods.where(F.col("to_date") != extract_date)))
     overall = likely.where(f"previous_length = {_ANY_PERIOD}").selectExpr("length", "likely_length AS common_length")
     month_end = F.expr("add_months(from_date, 1) - 1")
     ends = {
-        "reported": F.when(F.col("to_date") < extract_date, F.col("to_date")),
+        "reported": F.when(F.col("to_date") != extract_date, F.col("to_date")),
         "calendar_month": F.when(F.col("bills_monthly") & (month_end >= F.col("to_date")), month_end),
         "usual_renewal": F.expr("from_date + likely_length - 1"),
         "usual_cycle": F.expr("from_date + common_length - 1"),
         "unresolved": F.col("to_date"),
     }
     return (
-        periods.where(F.col("to_date") >= extract_date - timedelta(days=tail_days))
+        periods.where(in_tail)
         .join(likely, ["previous_length", "length"], "left")
         .join(overall, "length", "left")
         .select(
@@ -69,6 +78,7 @@ def repair_tail(activity: DataFrame, extract_date: date, tail_days: int = 21) ->
             F.coalesce(*ends.values()).alias("to_date"),
             F.coalesce(*(F.when(end.isNotNull(), name) for name, end in ends.items())).alias("end_source"),
         )
+        .unionByName(unusable)
     )
 
 
@@ -88,8 +98,8 @@ def _with_cycle_history(periods: DataFrame) -> DataFrame:
 def _likely_lengths(closed: DataFrame) -> DataFrame:
     """For each ``previous_length`` and ``length`` so far, the final length that was most common."""
     frequencies = (
-        closed.where(f"length <= {MAX_CYCLE_DAYS} AND previous_length <= {MAX_CYCLE_DAYS}")
-        .selectExpr(f"explode(array(previous_length, {_ANY_PERIOD})) AS previous_length", "length AS final_length")
+        closed.withColumnRenamed("length", "final_length")
+        .selectExpr(f"explode(array(previous_length, {_ANY_PERIOD})) AS previous_length", "final_length")
         .groupBy("previous_length", "final_length")
         .count()
     )
