@@ -1,20 +1,27 @@
-"""How country, acquisition category and tenure each change the odds of monthly churn, the others being equal."""
+"""How country, acquisition category and tenure each change the odds of monthly churn, the others being equal.
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+Countries and categories are free text, so their number grows with the data. But only 1 / share of a factor's levels
+can each hold that share of the examples. These common levels take joint Newton steps, in a matrix of bounded size.
+For a rarer one the penalty outweighs its ties to all others, so it takes steps of its own and never leaves Spark.
+"""
+
+from itertools import combinations_with_replacement
+
+import numpy as np
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tenura.functions.rows import local_frame
 from tenura.operators.monthly import AT_RISK
 from tenura.sources.schemas import CATEGORY, COUNTRY
 from tenura.sources.scratch import materialize
 
 FACTORS = ("country", "category", "tenure")
+COMMON_SHARE = 0.001
+MAX_STEPS = 200
+TOLERANCE = 1e-7
 
-# The value of every indicator in the anchor example. Its pull on the weights is about the inverse of this.
-_ANCHOR_VALUE = 2.0**40
+# In the vector of common weights: the intercept, and a zero that stands in for rare and null levels.
+_INTERCEPT, _NONE = 0, 1
 
 
 def churn_odds(monthly: DataFrame, penalty: float = 0.0005, max_tenure: int = 12) -> DataFrame:
@@ -22,55 +29,95 @@ def churn_odds(monthly: DataFrame, penalty: float = 0.0005, max_tenure: int = 12
 
     A month is at risk if the customer was active in the one before. The loss is the mean log loss plus ``penalty``
     times the squared weights. Equal examples are fitted as one weighted row, so the monthly table is read once and
-    every iteration sees only the combinations that occur. There are no rows unless both outcomes do.
+    every step sees only the combinations that occur. There are no rows unless both outcomes do.
     """
     cells = materialize(
         monthly.where(AT_RISK)
-        .selectExpr(
-            f"{COUNTRY} AS country",
-            f"{CATEGORY} AS category",
-            f"string(least(months_since_acquisition, {max_tenure:d})) AS tenure",
-            "double(is_churn) AS label",
+        .groupBy(
+            F.col(COUNTRY).alias("country"),
+            F.col(CATEGORY).alias("category"),
+            F.expr(f"string(least(months_since_acquisition, {max_tenure:d})) AS tenure"),
         )
-        .groupBy(*FACTORS, "label")
-        .agg(F.count("*").alias("examples"))
+        .agg(F.count("*").alias("examples"), F.count_if("is_churn").alias("churns"))
     )
-    levels = (
-        cells.unpivot(["label", "examples"], list(FACTORS), "factor", "level")
+    examples, churns = cells.selectExpr("sum(examples)", "sum(churns)").first()
+    if churns and churns < examples:
+        fitted = _fit(cells, penalty, examples, churns)
+    else:
+        fitted = cells.limit(0).withColumns({f"{factor}_weight": F.lit(0.0) for factor in FACTORS})
+    levels = ", ".join(f"'{factor}', {factor}, {factor}_weight" for factor in FACTORS)
+    return (
+        fitted.selectExpr(f"stack({len(FACTORS)}, {levels}) AS (factor, level, weight)", "examples", "churns")
         .where("level IS NOT NULL")
         .groupBy("factor", "level")
-        .agg(F.sum("examples").alias("examples"), F.expr("sum(if(label = 1, examples, 0)) AS churns"))
-        .withColumn("term", F.expr("md5(factor || level)"))
+        .agg(*map(F.expr, ("sum(examples) AS examples", "sum(churns) AS churns", "exp(max(weight)) AS odds_ratio")))
     )
-    examples, churns = cells.selectExpr("sum(examples)", "sum(examples * label)").first()
-    weights = []
-    if churns and churns < examples:
-        # The model knows a level by its digest, so that pasted texts stay with the executors.
-        terms = sorted(row.term for row in levels.select("term").collect())
-        weights = list(zip(terms, _fit(cells, terms, penalty, examples, churns / examples)))
-    fitted = local_frame(monthly.sparkSession, weights, "term string, weight double")
-    return levels.join(fitted, "term").selectExpr("factor", "level", "examples", "churns", "exp(weight) AS odds_ratio")
 
 
-def _fit(cells: DataFrame, terms: list[str], penalty: float, examples: int, churn_rate: float) -> list[float]:
-    """The weight of each term.
+def _fit(cells: DataFrame, penalty: float, examples: int, churns: int) -> DataFrame:
+    """The cells with each factor's ``<factor>_weight``."""
+    cells, slots = _with_slots(cells, examples)
+    ridge, common = 2 * penalty * examples, np.zeros(slots)
+    common[_INTERCEPT] = np.log(churns / (examples - churns))
+    for _ in range(MAX_STEPS):
+        step = _joint_step(_with_derivatives(cells, common), common, ridge)
+        common -= step / max(1, np.abs(step).max())
+        cells = materialize(_own_steps(_with_derivatives(cells, common), ridge))
+        if max(np.abs(step).max(), cells.selectExpr("max(moved)").first()[0]) < TOLERANCE:
+            weights = {f"{factor}_weight": _weight(factor, common) for factor in FACTORS}
+            return cells.withColumns(weights)
+    raise RuntimeError(f"the churn regression has not converged after {MAX_STEPS} steps; raise the penalty")
 
-    Spark's solver divides every indicator by its spread, even when told not to standardise the penalty. For a level
-    with a handful of examples among millions, the penalty then becomes so steep that thousands of iterations don't
-    converge. One anchor example with huge values and next to no weight puts a floor under all spreads, at which the
-    penalty is as steep as the loss. It doesn't move the optimum, and a few dozen iterations do at any size.
-    """
-    digests = ", ".join(f"md5('{factor}' || {factor})" for factor in FACTORS)
-    indicators = CountVectorizerModel.from_vocabulary(terms, inputCol="terms", outputCol="features").transform(
-        cells.withColumn("terms", F.expr(f"array_compact(array({digests}))"))
-    )
-    variance_floor = 2 * penalty / (churn_rate * (1 - churn_rate))
-    anchor = cells.sparkSession.range(1, numPartitions=1).select(
-        array_to_vector(F.array_repeat(F.lit(_ANCHOR_VALUE), len(terms))).alias("features"),
-        F.lit(0.0).alias("label"),
-        F.lit(examples * variance_floor / _ANCHOR_VALUE**2).alias("examples"),
-    )
-    regression = LogisticRegression(
-        weightCol="examples", regParam=2 * penalty, standardization=False, tol=1e-9, maxIter=500
-    )
-    return regression.fit(indicators.select(*anchor.columns).union(anchor)).coefficients.toArray().tolist()
+
+def _with_slots(cells: DataFrame, examples: int) -> tuple[DataFrame, int]:
+    """Give each common level its place in the vector of weights, and each rare one a weight in the cells."""
+    slots = _NONE + 1
+    for factor in FACTORS:
+        totals = cells.dropna(subset=[factor]).groupBy(F.md5(factor)).agg(F.sum("examples").alias("examples"))
+        digests = sorted(row[0] for row in totals.where(F.col("examples") >= COMMON_SHARE * examples).collect())
+        places = F.map_from_arrays(F.lit(digests).cast("array<string>"), F.lit(np.arange(len(digests)) + slots))
+        slot = F.coalesce(F.try_element_at(places, F.md5(factor)), F.lit(_NONE)).cast("int")
+        cells = cells.withColumns({f"{factor}_slot": slot, f"{factor}_weight": F.lit(0.0)})
+        slots += len(digests)
+    return cells, slots
+
+
+def _weight(factor: str, common: np.ndarray) -> Column:
+    return F.get(F.lit(common), f"{factor}_slot") + F.col(f"{factor}_weight")
+
+
+def _with_derivatives(cells: DataFrame, common: np.ndarray) -> DataFrame:
+    """Add the ``slope`` and ``curvature`` of each cell's loss in its log odds."""
+    terms = (_weight(factor, common) for factor in FACTORS)
+    chance = 1 / (1 + F.exp(-sum(terms, F.lit(common[_INTERCEPT]))))
+    derivatives = {
+        "slope": F.expr("examples * chance - churns"),
+        "curvature": F.expr("examples * chance * (1 - chance)"),
+    }
+    return cells.withColumn("chance", chance).withColumns(derivatives)
+
+
+def _joint_step(cells: DataFrame, common: np.ndarray, ridge: float) -> np.ndarray:
+    pairs = list(combinations_with_replacement([str(_INTERCEPT), *(f"{factor}_slot" for factor in FACTORS)], 2))
+    stacked = f"stack({len(pairs)}, {', '.join(map(', '.join, pairs))}) AS (one, other)"
+    entries = cells.selectExpr(stacked, "slope", "curvature").where(f"{_NONE} NOT IN (one, other)")
+    totals = entries.groupBy("one", "other").sum("slope", "curvature").toArrow()
+    one, other, slopes, curvatures = (column.to_numpy() for column in totals.columns)
+    penalties = np.where(np.arange(len(common)) == _INTERCEPT, 0, ridge)
+    hessian = np.zeros((len(common), len(common)))
+    hessian[one, other] = hessian[other, one] = curvatures
+    hessian[np.diag_indices(len(common))] += penalties
+    return np.linalg.solve(hessian, np.bincount(one, slopes * (one == other), len(common)) + penalties * common)
+
+
+def _own_steps(cells: DataFrame, ridge: float) -> DataFrame:
+    """Move each rare level's weight. Cells of other levels are windows of their own, so no window is large."""
+    cells = cells.withColumn("moved", F.lit(0.0))
+    for factor in FACTORS:
+        is_rare, weight = F.expr(f"{factor}_slot = {_NONE} AND {factor} IS NOT NULL"), F.col(f"{factor}_weight")
+        level = Window.partitionBy(factor, F.when(~is_rare, F.xxhash64(*FACTORS)))
+        step = (F.sum("slope").over(level) + ridge * weight) / (F.sum("curvature").over(level) + ridge)
+        cells = cells.withColumn("step", F.when(is_rare, step).otherwise(0.0))
+        moved = F.expr("greatest(moved, abs(step))")
+        cells = cells.withColumns({f"{factor}_weight": weight - F.col("step"), "moved": moved})
+    return cells

@@ -3,22 +3,21 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Scores are ranked to this many decimals, so the ranking has at most 10,001 rows.
-SCORE_DECIMALS = 4
+from tenura.functions.ordering import OrderedGroups
 
 
 def probability_quality(scored: DataFrame, probability: str, happened: str) -> DataFrame:
     """The area under the ROC curve, the Brier score, and the mean probability next to the observed share."""
-    ranks = scored.groupBy(F.round(probability, SCORE_DECIMALS).alias("score")).agg(
+    ranks = scored.groupBy(F.col(probability).alias("score")).agg(
         F.expr(f"double(count_if({happened})) AS positives"),
         F.expr(f"double(count_if(NOT {happened})) AS negatives"),
         F.expr(f"sum({probability}) AS expected"),
         F.expr(f"sum(pow({probability} - int({happened}), 2)) AS squared_error"),
     )
     return _measures(
-        ranks.withColumn("outranked", F.expr("sum(negatives) OVER (ORDER BY score) - negatives / 2")),
+        OrderedGroups.of(ranks, [], ["score"]).with_sum_before("outranked", "negatives").rows,
         rows="sum(positives + negatives)",
-        roc_auc="try_divide(sum(positives * outranked), sum(positives) * sum(negatives))",
+        roc_auc="try_divide(sum(positives * (outranked + negatives / 2)), sum(positives) * sum(negatives))",
         brier_score="sum(squared_error) / sum(positives + negatives)",
         mean_probability="sum(expected) / sum(positives + negatives)",
         observed_share="sum(positives) / sum(positives + negatives)",

@@ -15,6 +15,7 @@ from tenura.functions.dates import day_date, day_number, month_end, month_index,
 from tenura.operators.coverage import covered_spans, identified
 from tenura.operators.dimensions import one_label_per_customer
 from tenura.sources.schemas import CATEGORY, COUNTRY
+from tenura.sources.scratch import lookup_table
 
 _RECENT_DAYS = (30, 90, 180, 365)
 
@@ -31,6 +32,10 @@ FEATURES = (
     "several_running",
     "several_subscriptions",
     "last_length < 28",
+    "only_took_over",
+    "days_since_shared_start IS NOT NULL",
+    "days_since_shared_start = days_since_start",
+    "ln(1 + coalesce(days_since_own_start, 2000))",
     *(f"idle_days > {days}" for days in (0, 7, 20, 60, 90, 180, 365, 730)),
     *(f"tenure_days > {days}" for days in (31, 62, 92, 183)),
     *(f"running_days > {days}" for days in (31, 92)),
@@ -44,10 +49,13 @@ def histories(activity: DataFrame, cutoff_months: Sequence[int]) -> DataFrame:
     known = (
         _spans_at(activity, cutoff_months)
         .where("lo <= cutoff_day")
+        .join(lookup_table(_shared_subscriptions(activity)), "subscription_id", "left")
         .selectExpr(
             "customer_id",
             "subscription_id",
             "cutoff",
+            "shared_since <= cutoff_day AS is_shared",
+            "coalesce(customer_id <> first_holder, false) AS is_taken_over",
             "cutoff_day - lo AS start_age",
             "greatest(cutoff_day - hi, 0) AS end_age",
             "cutoff - first_month AS start_month_age",
@@ -64,6 +72,9 @@ def histories(activity: DataFrame, cutoff_months: Sequence[int]) -> DataFrame:
         bitsets.union_of_spans("end_month_age", "start_month_age").alias("months"),
         F.expr("max(start_age) AS tenure_days"),
         F.expr("min(start_age) AS days_since_start"),
+        F.expr("bool_and(is_taken_over) AS only_took_over"),
+        F.expr("min(if(is_shared, start_age, NULL)) AS days_since_shared_start"),
+        F.expr("min(if(is_shared, NULL, start_age)) AS days_since_own_start"),
         F.expr("min(end_age) AS idle_days"),
         F.expr("min(end_month_age) AS idle_months"),
         F.expr("max(if(end_age = 0, start_age, 0)) AS running_days"),
@@ -117,6 +128,16 @@ def examples(
     )
 
 
+def _shared_subscriptions(activity: DataFrame) -> DataFrame:
+    """The subscriptions that passed between accounts: their ``first_holder``, and since when a second one held them."""
+    spans = covered_spans(identified(activity)).dropna(subset=["subscription_id"])
+    passed = spans.groupBy("subscription_id").agg(F.expr("min(customer_id) < max(customer_id) AS passed"))
+    shared = spans.join(lookup_table(passed.where("passed")), "subscription_id")
+    first = shared.groupBy("subscription_id").agg(F.expr("min(struct(lo, customer_id)).customer_id AS first_holder"))
+    others = shared.join(lookup_table(first), "subscription_id").where("customer_id <> first_holder")
+    return others.groupBy("subscription_id", "first_holder").agg(F.min("lo").alias("shared_since"))
+
+
 def _spans_at(activity: DataFrame, cutoff_months: Sequence[int], horizon: int = 0) -> DataFrame:
     """Every span once per cutoff, with its ends on the day and month axes."""
     cutoffs = ", ".join(

@@ -51,15 +51,19 @@ class CohortModel:
         curve = F.lit(self.retention)
         return at_cutoff * F.get(curve, F.expr("month - cohort")) / F.get(curve, F.expr(f"{last} - cohort"))
 
+    @property
+    def is_seasonal(self) -> bool:
+        """Whether the recent months can be compared with those of a year before."""
+        return np.count_nonzero(self.intake[-12 - RECENT_MONTHS : -12]) == RECENT_MONTHS
+
     def newcomers_per_recent_joiner(self, horizon: int) -> np.ndarray:
         """For each month ahead: the active customers acquired after the cutoff, per customer acquired recently.
 
         Each month repeats last year's, scaled by the growth since then. Without a year to compare with, acquisition
         goes on at its recent mean.
         """
-        year_before = self.intake[-12 - RECENT_MONTHS : -12]
-        if len(year_before) == RECENT_MONTHS and year_before.all():
-            joiners = np.resize(self.intake[-12:], horizon) / year_before.sum()
+        if self.is_seasonal:
+            joiners = np.resize(self.intake[-12:], horizon) / self.intake[-12 - RECENT_MONTHS : -12].sum()
         else:
             joiners = np.full(horizon, 1 / RECENT_MONTHS)
         return np.convolve(joiners, self.retention)[:horizon]
@@ -80,6 +84,7 @@ def cohort_curve_forecast(activity: DataFrame, cutoff: date, horizon: int = 12,
             "cohort_size",
             F.expr("least(predicted / cohort_size, 1) * 100 AS predicted_pct"),
             F.expr("active / cohort_size * 100 AS actual_pct"),
+            F.lit("chain_ladder").alias("method"),
         )
     )
 
@@ -106,6 +111,7 @@ def active_customers_forecast(activity: DataFrame, customers: DataFrame, cutoff:
         .withColumn("in_business", in_business)
         .where(f"in_business AND month > {last}")
         .select(COUNTRY, month_start("month").alias("month_start_date"), "predicted_customers", "actual_customers")
+        .withColumn("method", F.lit(f"chain_ladder_{'seasonal' if model.is_seasonal else 'flat'}_intake"))
     )
 
 

@@ -8,7 +8,6 @@ The fit takes about ten passes over the examples and draws no random numbers, so
 from dataclasses import dataclass
 from datetime import date
 
-import numpy as np
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
@@ -17,11 +16,9 @@ from pyspark.sql import functions as F
 from tenura.functions.dates import cutoff_month
 from tenura.models.features import FEATURES, examples
 from tenura.sources.schemas import CATEGORY, COUNTRY
-from tenura.sources.scratch import materialize
+from tenura.sources.scratch import lookup_table, materialize
 
-# Countries and categories are hashed into this many groups, so stray spellings can't make the model grow. Each group's
-# mean outcome is drawn toward the overall one as if by this many examples.
-LABEL_GROUPS = 512
+# The mean outcome of each country and category is drawn toward the overall one as if by this many examples.
 LABEL_SMOOTHING = 100
 # The ridge penalty is worth this many examples, and never less than the floor, which keeps the fit well posed.
 PRIOR_EXAMPLES = 20
@@ -29,6 +26,7 @@ MIN_PENALTY = 1e-6
 
 _LABELS = (COUNTRY, CATEGORY)
 _INPUTS = tuple(f"input_{number}" for number in range(len(FEATURES)))
+_EFFECTS = tuple(f"{label}_effect" for label in _LABELS)
 _KEPT = ("customer_id", "days_ahead", "horizon_days")
 
 
@@ -57,7 +55,10 @@ SUBSCRIBED_SHARE = Target("days_ahead / horizon_days", "true", horizon=12, train
 def score_customers(
     activity: DataFrame, customers: DataFrame, acq_orders: DataFrame, target: Target, cutoff: date
 ) -> DataFrame:
-    """The target's population at a month end, with the model's ``score`` and the ``outcome`` as far as it is known."""
+    """The target's population at a month end, with its ``score`` and the ``outcome`` as far as it is known.
+
+    ``method`` is 'regression', or 'base_rate' where the history is too thin to fit one.
+    """
     month = cutoff_month(cutoff)
     cutoffs = [month, *(month - lag for lag in target.training_lags)]
     rows = materialize(
@@ -67,25 +68,27 @@ def score_customers(
             *_KEPT,
             "cutoff",
             f"double({target.outcome}) AS outcome",
-            *(f"int(pmod(xxhash64({label}), {LABEL_GROUPS})) AS {label}" for label in _LABELS),
+            *(f"coalesce(unhex(sha2({label}, 256)), X'') AS {label}" for label in _LABELS),
             *(f"coalesce(double({feature}), 0) AS {name}" for feature, name in zip(FEATURES, _INPUTS)),
         )
     )
-    score = _fit(rows.where(f"cutoff < {month}"))
-    return rows.where(f"cutoff = {month}").select(*_KEPT, score.alias("score"), "outcome")
+    is_training = F.col("cutoff") < month
+    rows = _with_label_effects(rows, rows.where(is_training))
+    score, method = _fit(rows.where(is_training))
+    return rows.where(~is_training).select(*_KEPT, score.alias("score"), "outcome", F.lit(method).alias("method"))
 
 
-def _fit(training: DataFrame) -> Column:
-    """Learn from the examples, and return the model as an expression over the same columns."""
+def _fit(training: DataFrame) -> tuple[Column, str]:
+    """Learn from the examples, and return the model as an expression over the same columns, with its method."""
+    candidates = (*_INPUTS, *_EFFECTS)
     size, total, *varies = training.selectExpr(
-        "count(*)", "coalesce(sum(outcome), 0)", *(f"min({name}) < max({name})" for name in _INPUTS)
+        "count(*)", "coalesce(sum(outcome), 0)", *(f"max({name}) - min({name}) > 1e-9" for name in candidates)
     ).first()
     # A constant input would make the equations singular, and Spark would fall back on an inexact solver.
-    inputs = [F.col(name) for name, useful in zip(_INPUTS, varies) if useful]
+    inputs = [F.col(name) for name, useful in zip(candidates, varies) if useful]
     if total in (0, size) or not inputs:
         # With no examples, or all alike, there is nothing to fit: everyone gets the smoothed base rate.
-        return F.lit((total + 1) / (size + 2))
-    inputs += _label_inputs(training, total / size)
+        return F.lit((total + 1) / (size + 2)), "base_rate"
     vectors = training.select(array_to_vector(F.array(*inputs)).alias("features"), "outcome").persist()
     try:
         penalty = max(PRIOR_EXAMPLES / size, MIN_PENALTY)
@@ -93,18 +96,14 @@ def _fit(training: DataFrame) -> Column:
     finally:
         vectors.unpersist()
     terms = F.zip_with(F.array(*inputs), F.lit(model.coefficients.toArray()), lambda value, weight: value * weight)
-    return 1 / (1 + F.exp(-F.aggregate(terms, F.lit(model.intercept), lambda margin, term: margin + term)))
-
-
-def _label_inputs(training: DataFrame, base_rate: float) -> list[Column]:
-    """For country and category, where they make a difference: the log odds of the outcome in the customer's group."""
-    sizes, totals = np.zeros((2, len(_LABELS), LABEL_GROUPS))
-    groups = training.select("outcome", F.posexplode(F.array(*_LABELS))).groupBy("pos", "col")
-    for label, group, size, total in groups.agg(F.count("*"), F.sum("outcome")).collect():
-        sizes[label, group], totals[label, group] = size, total
-    means = (totals + LABEL_SMOOTHING * base_rate) / (sizes + LABEL_SMOOTHING)
-    return [
-        F.get(F.lit(np.log(rates / (1 - rates))), label)
-        for label, rates, used in zip(_LABELS, means, sizes > 0)
-        if np.ptp(rates[used]) > 1e-9
-    ]
+    log_odds = F.aggregate(terms, F.lit(model.intercept), lambda margin, term: margin + term)
+    return 1 / (1 + F.exp(-log_odds)), "regression"
+
+
+def _with_label_effects(rows: DataFrame, training: DataFrame) -> DataFrame:
+    """Add how far each exact country and category shifts the outcome's log odds in training; zero for an unseen one."""
+    rate = training.selectExpr("(coalesce(sum(outcome), 0) + 1) / (count(*) + 2)").first()[0]
+    odds = f"(sum(outcome) / {rate}D + {LABEL_SMOOTHING}) / (sum(1 - outcome) / {1 - rate}D + {LABEL_SMOOTHING})"
+    for label, effect in zip(_LABELS, _EFFECTS):
+        rows = rows.join(lookup_table(training.groupBy(label).agg(F.expr(f"ln({odds}) AS {effect}"))), label, "left")
+    return rows.fillna(0.0, _EFFECTS)

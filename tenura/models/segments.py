@@ -59,7 +59,7 @@ def _cluster(points: DataFrame, segments: int) -> KMeansModel:
         for seed in range(MAX_STARTS):
             model = KMeans(k=segments, weightCol="count", maxIter=100, tol=1e-3, seed=seed).fit(points)
             if sum(size > 0 for size in model.summary.clusterSizes) == fillable:
-                break
-        return model
+                return model
+        raise RuntimeError(f"k-means left a segment empty in each of {MAX_STARTS} starts")
     finally:
         points.unpersist()

@@ -1,7 +1,7 @@
 """Scores, forecasts, effects and segments.
 
 A prediction job stores its rows in a table of its own name, and how well they matched the months after the cutoff
-in ``<name>_quality``.
+in ``<name>_quality``, together with the method that the history allowed.
 """
 
 import logging
@@ -10,6 +10,7 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tenura.models import churn_factors, cohort_quality, forecasts, projection, propensity
 from tenura.models import segments as clustering
@@ -28,7 +29,7 @@ def churn_prediction(
 ) -> DataFrame:
     """Score the customers active in the cutoff month by their chance of an inactive month among the next three."""
     scores = _score(spark, source, propensity.CHURN, cutoff).selectExpr(
-        "customer_id", "score AS churn_probability", "outcome = 1 AS churned"
+        "customer_id", "score AS churn_probability", "outcome = 1 AS churned", "method"
     )
     assess = partial(probability_quality, probability="churn_probability", happened="churned")
     return _publish(Warehouse(spark, target), "churn_prediction", scores, assess, cutoff)
@@ -40,7 +41,7 @@ def winback_prediction(
 ) -> DataFrame:
     """Score the customers who had lapsed by the cutoff month by their chance of coming back within three months."""
     scores = _score(spark, source, propensity.WINBACK, cutoff).selectExpr(
-        "customer_id", "score AS return_probability", "outcome = 1 AS returned"
+        "customer_id", "score AS return_probability", "outcome = 1 AS returned", "method"
     )
     assess = partial(probability_quality, probability="return_probability", happened="returned")
     return _publish(Warehouse(spark, target), "winback_prediction", scores, assess, cutoff)
@@ -52,7 +53,7 @@ def lifetime_days_prediction(
 ) -> DataFrame:
     """Predict each customer's subscribed days in the year after the cutoff, as the basis of a lifetime value."""
     days = _score(spark, source, propensity.SUBSCRIBED_SHARE, cutoff).selectExpr(
-        "customer_id", "score * horizon_days AS predicted_days", "bigint(days_ahead) AS actual_days"
+        "customer_id", "score * horizon_days AS predicted_days", "bigint(days_ahead) AS actual_days", "method"
     )
     assess = partial(amount_quality, predicted="predicted_days", actual="actual_days")
     return _publish(Warehouse(spark, target), "lifetime_days_prediction", days, assess, cutoff)
@@ -117,7 +118,10 @@ def _score(spark: SparkSession, source: str, goal: propensity.Target, cutoff: da
 def _publish(
     store: Warehouse, table: str, predictions: DataFrame, assess: Callable[[DataFrame], DataFrame], cutoff: date
 ) -> DataFrame:
-    stored = store.replace(table, predictions, as_of=cutoff)
-    quality = store.replace(f"{table}_quality", assess(stored), as_of=cutoff)
-    log.info("%s on the months after %s: %s", table, cutoff, dict(quality.collect()))
+    with store.together():
+        stored = store.replace(table, predictions.withColumnRenamed("method", "_method"), as_of=cutoff)
+        method = store.read(table, bookkeeping=True).limit(1).selectExpr("max(_method)").first()[0]
+        quality = assess(stored).withColumn("method", F.lit(method).cast("string"))
+        quality = store.replace(f"{table}_quality", quality, as_of=cutoff)
+    log.info("%s by %s on the months after %s: %s", table, method, cutoff, dict(quality.drop("method").collect()))
     return stored

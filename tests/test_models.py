@@ -77,7 +77,7 @@ def predict(spark, job, source, target=None):
 
 
 def reported_quality(spark, job, target):
-    return dict(Warehouse(spark, target).read(f"{job.__name__}_quality").collect())
+    return dict(Warehouse(spark, target).read(f"{job.__name__}_quality").drop("method").collect())
 
 
 @pytest.mark.parametrize("job", PREDICTIONS)
@@ -102,12 +102,29 @@ def test_nothing_after_the_cutoff_reaches_a_prediction(spark, request, tmp_path,
     ("job", "least_auc", "most_bias"),
     [(modelling.churn_prediction, 0.68, 0.06), (modelling.winback_prediction, 0.80, 0.025)],
 )
-def test_probabilities_rank_and_are_calibrated(spark, medium, target, job, least_auc, most_bias):
-    _, score, happened = (column for _, column in predict(spark, job, medium, target).items())
+@pytest.mark.parametrize("tables", ["medium", "odd"])
+def test_probabilities_rank_and_are_calibrated(spark, request, tables, target, job, least_auc, most_bias):
+    _, score, happened = (column for _, column in predict(spark, job, request.getfixturevalue(tables), target).items())
     auc = (score.rank()[happened].mean() - (happened.sum() + 1) / 2) / (~happened).sum()
     assert auc >= least_auc
     assert abs(score.mean() - happened.mean()) <= most_bias
-    assert reported_quality(spark, job, target)["roc_auc"] == pytest.approx(auc, abs=1e-3)
+    assert reported_quality(spark, job, target)["roc_auc"] == pytest.approx(auc, abs=1e-12)
+
+
+def test_every_exact_country_has_an_effect_of_its_own(spark, tmp_path, target):
+    countries = [f"country {number}" for number in range(600)]
+    leavers = [(number, number, day("2023-01-01"), day("2023-12-31")) for number in range(0, 600, 2)]
+    stayers = [(1000 + number, number, day("2023-01-01"), day("2024-12-31")) for number in range(600)]
+    customers = [(row[0], countries[row[1]]) for row in leavers + stayers]
+    source = write_source(tmp_path, activity=leavers + stayers, customers=customers)
+    risk = predict(spark, modelling.churn_prediction, source, target).churn_probability
+    assert risk[::2].min() > risk[1::2].max()
+
+
+def test_the_quality_table_names_the_method(spark, example, small, target):
+    for source, method in ((example, "base_rate"), (small, "regression")):
+        modelling.churn_prediction(spark, source, target)
+        assert set(bag(Warehouse(spark, target).read("churn_prediction_quality").select("method"))) == {(method,)}
 
 
 def test_lifetime_days_explain_most_of_the_variance(spark, medium, target):
@@ -195,6 +212,12 @@ def test_churn_odds_are_those_of_a_newton_fit(spark, source):
     np.testing.assert_allclose([row[4] for row in fitted], np.exp(weights[1:]), rtol=1e-5)
 
 
+def test_an_unfinished_churn_fit_is_an_error(spark, example, monkeypatch):
+    monkeypatch.setattr("tenura.models.churn_factors.MAX_STEPS", 1)
+    with pytest.raises(RuntimeError, match="not converged"):
+        modelling.churn_drivers(spark, example)
+
+
 def test_no_churn_odds_without_any_churn(spark, tmp_path):
     source = write_source(tmp_path, activity=[(1, 1, day("2024-01-01"), day("2024-12-31"))])
     assert modelling.churn_drivers(spark, source).isEmpty()
@@ -220,7 +243,8 @@ def test_segments_are_tight_and_all_used(spark, source):
 
 
 def test_repaired_ends_match_those_that_the_feed_delivers_later(spark, medium):
-    repaired = {row[:3]: row[4] for row in tuples(checking.snapshot_tail_repair(spark, medium)) if row[5] != "reported"}
+    rows = tuples(checking.snapshot_tail_repair(spark, medium))
+    repaired = {row[:3]: row[4] for row in rows if row[5] not in ("reported", "unusable")}
     statement = "SELECT customer_id, subscription_id, from_date, max(to_date) FROM activity_feed GROUP BY ALL"
     delivered = {row[:3]: row[3] for row in tuples(sql(medium, statement)) if row[3]}
     errors = [abs((repaired[period] - delivered[period]).days) for period in repaired.keys() & delivered.keys()]
@@ -236,9 +260,13 @@ def test_each_way_of_restoring_an_end(spark, tmp_path):
         *[(3, "2024-06-15", "2024-07-12"), (3, "2024-07-13", "2024-08-09"), (3, "2024-08-10", "2024-08-16")],
         *[(4, "2024-01-01", "2024-01-03"), (4, "2024-08-15", "2024-08-16"), (5, "2024-01-01", "2024-08-16")],
         *[(6, "2024-08-12", "2024-08-01"), (7, "2024-08-01", "2099-12-31"), (None, "2024-08-01", "2024-08-16")],
+        *[(8, "2024-07-19", end) for end in ("2024-08-05", "2024-08-31", "2099-12-31")],
+        (9, "2024-07-22", "2024-09-30"),
     ]
     source = write_source(tmp_path, activity=[(who, 1, day(start), day(end)) for who, start, end in periods])
-    assert [(row[0], *row[4:]) for row in sorted(tuples(checking.snapshot_tail_repair(spark, source)))] == [
+    repaired = checking.snapshot_tail_repair(spark, source).orderBy("customer_id", "from_date")
+    assert [(row[0], *row[4:]) for row in tuples(repaired)] == [
+        (None, date(2024, 8, 16), "unusable"),
         (1, date(2024, 8, 10), "reported"),
         (2, date(2024, 8, 9), "reported"),
         (2, date(2024, 9, 9), "calendar_month"),
@@ -246,4 +274,8 @@ def test_each_way_of_restoring_an_end(spark, tmp_path):
         (3, date(2024, 9, 6), "usual_renewal"),
         (4, date(2024, 9, 11), "usual_cycle"),
         (5, date(2024, 8, 16), "unresolved"),
+        (6, date(2024, 8, 1), "unusable"),
+        (7, date(2099, 12, 31), "unusable"),
+        (8, date(2024, 8, 31), "reported"),
+        (9, date(2024, 9, 30), "reported"),
     ]
