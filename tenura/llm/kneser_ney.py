@@ -1,4 +1,4 @@
-"""Two Kneser-Ney models of byte n-grams, for an ordinary and a marked class, that draw on shared counts.
+"""Two Kneser-Ney language models, for an ordinary and a marked class, that draw on shared counts.
 
 Separate models would differ mostly by chance, since the marked class is small and most n-grams are rare. So counts
 and continuation counts are taken over both classes together, discounted as usual, and then divided between the
@@ -6,10 +6,11 @@ classes. An n-gram is divided as observed only as far as its counts show that it
 otherwise it is divided like its own suffix, and in the end like the corpus. A rare expression is thus no
 evidence for the marked class, unless it ends in something that gives it away.
 
-An n-gram is an integer with its latest byte lowest.
+An n-gram is an integer with its latest symbol in the lowest bits.
 """
 
 import string
+from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import pairwise
 from typing import NamedTuple, Self
@@ -19,16 +20,16 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tenura.llm.texts import offsets_of, raw_bytes, segment_sums
+from tenura.llm.texts import offsets_of, raw_bytes, segment_sums, sorted_distinct, word_hashes
 from tenura.llm.training import sigmoid
 
-ORDER = 6
 DISCOUNT = 0.75
 # The share that the marked class has of an n-gram typical of it, and the odds that an n-gram is one before counting.
 TYPICAL_SHARE = 0.9
-TYPICAL_ODDS = 1e-5
+TYPICAL_ODDS = 1e-3
 
 _SPAN = 8
+_WORD_BITS = 40
 _SPACE = ord(" ")
 # Letters stay, digits become zeros and all else a space.
 _PLAIN_BYTE = np.arange(256, dtype=np.uint8)
@@ -36,24 +37,63 @@ _PLAIN_BYTE[np.setdiff1d(np.arange(0x80), list(string.ascii_lowercase.encode()))
 _PLAIN_BYTE[list(string.digits.encode())] = ord("0")
 
 
-def ngrams(texts: pa.Array, order: int = ORDER) -> tuple[np.ndarray, np.ndarray]:
-    """The n-grams of lower-cased texts without punctuation, end to end, and the offsets between the texts.
+class Alphabet(NamedTuple):
+    """What a model reads: symbols of so many ``bits`` in n-grams up to an ``order``.
 
-    A stretch of eight bytes counts once per text, so that chanting a word is no evidence of anything.
+    ``spans`` gives each position of plain texts as 64 bits that end in its symbol, and the offsets between the texts.
+    ``doubt`` is a count that the classes share of every n-gram, for an alphabet too large for its backoff to matter.
     """
+
+    bits: int
+    order: int
+    spans: Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
+    doubt: float = 0.0
+
+    def ngrams(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The n-grams of lower-cased texts without punctuation, end to end, and the offsets between the texts.
+
+        Equal spans count once per text, so that chanting a word is no evidence of anything.
+        """
+        spans, offsets = self.spans(*_plain(texts))
+        found = [sorted_distinct(spans[start:end]) for start, end in pairwise(offsets.tolist())]
+        grams = self.suffix(np.concatenate([spans[:0], *found]), self.order)
+        return grams, offsets_of(np.fromiter(map(len, found), np.int64))
+
+    def suffix(self, grams: np.ndarray, length: int) -> np.ndarray:
+        """The last symbols of n-grams."""
+        return grams & ((1 << self.bits * length) - 1)
+
+
+def _plain(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Texts as lower-cased words that are each followed by one space."""
     lowered = pc.utf8_lower(texts.fill_null("")).cast(pa.string())
     content, offsets = raw_bytes(pc.binary_join_element_wise(lowered, "", " "))
     content = _PLAIN_BYTE[content]
     kept = (content != _SPACE) | (np.roll(content, 1) != _SPACE)
-    content, offsets = content[kept], offsets_of(segment_sums(kept, offsets))
-    lead = b" " * (_SPAN - 1)
-    found = []
+    return content[kept], offsets_of(segment_sums(kept, offsets))
+
+
+def _byte_spans(content: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each byte after the seven before it, which are spaces at the start of a text."""
+    spans = np.empty(len(content), np.int64)
     for start, end in pairwise(offsets.tolist()):
-        spans = np.ndarray(end - start, ">i8", lead + content[start:end].tobytes() + b" ", strides=1).astype(np.int64)
-        spans.sort()
-        found.append(np.append(spans[:1], spans[1:][spans[1:] != spans[:-1]]))
-    codes = np.concatenate([np.empty(0, np.int64), *found])
-    return _suffix(codes, order), offsets_of(np.fromiter(map(len, found), np.int64))
+        padded = b" " * (_SPAN - 1) + content[start:end].tobytes() + b" "
+        spans[start:end] = np.ndarray(end - start, ">i8", padded, strides=1)
+    return spans, offsets
+
+
+def _word_spans(content: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of each word after part of that of the word before it."""
+    cuts = np.append(0, np.flatnonzero(content == _SPACE) + 1)
+    words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(content)])
+    hashes, offsets = (word_hashes(words) >> (64 - _WORD_BITS)).view(np.int64), np.searchsorted(cuts, offsets)
+    previous = np.append(0, hashes)
+    previous[offsets] = 0
+    return previous[:-1] << _WORD_BITS | hashes, offsets
+
+
+BYTES = Alphabet(8, 6, _byte_spans)
+WORDS = Alphabet(_WORD_BITS, 1, _word_spans, doubt=0.1)
 
 
 class _Level(NamedTuple):
@@ -69,66 +109,58 @@ class _Level(NamedTuple):
 class ClassModels:
     """Both models in backoff form, shortest n-grams first. Values come in pairs: ordinary, marked."""
 
+    alphabet: Alphabet
     levels: list[_Level]
 
     @classmethod
-    def fit(cls, grams: np.ndarray, class_counts: np.ndarray, order: int = ORDER) -> Self:
+    def fit(cls, alphabet: Alphabet, grams: np.ndarray, class_counts: np.ndarray) -> Self:
         """Estimate the models from distinct n-grams and their pairs of counts. A missing class leaves both uniform."""
-        levels: list[_Level] = []
-        totals, seen = class_counts.sum(axis=0), class_counts.any(axis=1)
+        models, totals, seen = cls(alphabet, []), class_counts.sum(axis=0), class_counts.any(axis=1)
         if totals.all():
-            class_counts = class_counts[seen].astype(np.float64)
-            _estimate(grams[seen], class_counts.sum(axis=1), class_counts, order, totals / totals.sum(), levels)
-        return cls(levels)
+            pairs = class_counts[seen].astype(np.float64)
+            models._estimate(grams[seen], pairs.sum(axis=1), pairs, alphabet.order, totals / totals.sum())
+        return models
 
     def log_probabilities(self, grams: np.ndarray) -> np.ndarray:
-        """For each n-gram, the natural log of both models' probability of its last byte after the others."""
-        values, open_rows = np.zeros((len(grams), 2), np.float32), np.arange(len(grams))
+        """For each n-gram, the natural log of both models' probability of its last symbol after the others."""
+        values, open_rows, bits = np.zeros((len(grams), 2), np.float32), np.arange(len(grams)), self.alphabet.bits
         for length, level in reversed(list(enumerate(self.levels, 1))):
-            wanted = _suffix(grams[open_rows], length)
+            wanted = self.alphabet.suffix(grams[open_rows], length)
             places = level.grams.get_indexer(wanted)
             values[open_rows[places >= 0]] += level.log_probabilities[places[places >= 0]]
-            open_rows, contexts = open_rows[places < 0], level.contexts.get_indexer(wanted[places < 0] >> 8)
+            open_rows, contexts = open_rows[places < 0], level.contexts.get_indexer(wanted[places < 0] >> bits)
             values[open_rows[contexts >= 0]] += level.log_backoffs[contexts[contexts >= 0]]
-        values[open_rows] -= np.log(256)
+        values[open_rows] -= bits * np.log(2)
         return values
 
     def log_ratios(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Each text's log likelihood as marked less that as ordinary, and its number of n-grams."""
-        grams, offsets = ngrams(texts, len(self.levels))
+        grams, offsets = self.alphabet.ngrams(texts)
         codes, distinct = pd.factorize(grams, size_hint=1 << 16)
         ordinary, marked = self.log_probabilities(distinct).T
         return segment_sums((marked - ordinary)[codes], offsets), np.diff(offsets)
 
-
-def _estimate(
-    grams: np.ndarray,
-    counts: np.ndarray,
-    class_counts: np.ndarray,
-    length: int,
-    priors: np.ndarray,
-    levels: list[_Level],
-) -> tuple[np.ndarray, np.ndarray]:
-    """Append the levels up to this length, and return these n-grams' probabilities and shares by class."""
-    if not length:
-        return np.full((1, 2), 1 / 256), priors[None]
-    suffix, suffixes = pd.factorize(_suffix(grams, length - 1))
-    lower, inherited = _estimate(suffixes, np.bincount(suffix), _sums(suffix, class_counts), length - 1, priors, levels)
-    typical = max(TYPICAL_SHARE, (1 + priors[1]) / 2)
-    belief = sigmoid(class_counts @ np.log([1 - typical, typical] / priors) + np.log(TYPICAL_ODDS))[:, None]
-    shares = belief * class_counts / class_counts.sum(axis=1, keepdims=True) + (1 - belief) * inherited[suffix]
-    own = (counts[:, None] - DISCOUNT) * shares / priors
-    context, contexts = pd.factorize(grams >> 8)
-    reserved = DISCOUNT * np.bincount(context)[:, None]
-    totals = _sums(context, own) + reserved
-    probabilities = (own + reserved[context] * lower[suffix]) / totals[context]
-    logs, backoffs = (np.log(values).astype(np.float32) for values in (probabilities, reserved / totals))
-    levels.append(_Level(pd.Index(grams), logs, pd.Index(contexts), backoffs))
-    return probabilities, shares
-
-
-def _suffix(grams: np.ndarray, length: int) -> np.ndarray:
-    return grams & ((1 << 8 * length) - 1)
+    def _estimate(
+        self, grams: np.ndarray, counts: np.ndarray, class_counts: np.ndarray, length: int, priors: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Append the levels up to this length, and return these n-grams' probabilities and shares by class."""
+        if not length:
+            return np.full((1, 2), 0.5**self.alphabet.bits), priors[None]
+        suffix, suffixes = pd.factorize(self.alphabet.suffix(grams, length - 1))
+        continuations = np.bincount(suffix)
+        lower, inherited = self._estimate(suffixes, continuations, _sums(suffix, class_counts), length - 1, priors)
+        typical = max(TYPICAL_SHARE, (1 + priors[1]) / 2)
+        belief = sigmoid(class_counts @ np.log([1 - typical, typical] / priors) + np.log(TYPICAL_ODDS))[:, None]
+        observed = class_counts + self.alphabet.doubt * priors
+        shares = belief * observed / observed.sum(axis=1, keepdims=True) + (1 - belief) * inherited[suffix]
+        own = (counts[:, None] - DISCOUNT) * shares / priors
+        context, contexts = pd.factorize(grams >> self.alphabet.bits)
+        reserved = DISCOUNT * np.bincount(context)[:, None]
+        totals = _sums(context, own) + reserved
+        probabilities = (own + reserved[context] * lower[suffix]) / totals[context]
+        logs, backoffs = (np.log(values).astype(np.float32) for values in (probabilities, reserved / totals))
+        self.levels.append(_Level(pd.Index(grams), logs, pd.Index(contexts), backoffs))
+        return probabilities, shares
 
 
 def _sums(groups: np.ndarray, pairs: np.ndarray) -> np.ndarray:

@@ -7,7 +7,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column
 
-from tenura.llm.texts import of_text, scramble, split_words
+from tenura.llm.texts import of_text, scramble, sorted_distinct, split_words, word_hashes
 
 SHINGLE_WORDS = 5
 TOKENS = 256
@@ -21,19 +21,15 @@ _SHINGLES_PER_STEP = 1024
 def shingle_sets(texts: pa.Array, width: int = SHINGLE_WORDS) -> list[np.ndarray]:
     """Each text's distinct runs of ``width`` words as sorted 64-bit hashes. Fewer words make one run, and none none."""
     words, offsets = split_words(texts)
-    words = words.cast(pa.large_binary()).dictionary_encode()
-    distinct = words.dictionary.to_numpy(zero_copy_only=False)
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))[words.indices.to_numpy()]
     # Zeros after each text keep its runs from reaching into the next.
-    padded = np.insert(hashes, np.repeat(offsets[1:], width - 1), 0)
+    padded = np.insert(word_hashes(words), np.repeat(offsets[1:], width - 1), 0)
     runs = np.zeros(max(len(padded) - width + 1, 0), np.uint64)
     for step in range(width):
         runs = scramble(runs + padded[step : step + len(runs)])
     sets = []
     for number, (start, end) in enumerate(pairwise(offsets.tolist())):
         first = start + number * (width - 1)
-        own = np.sort(runs[first : first + max(end - start - width + 1, end > start)])
-        sets.append(np.append(own[:1], own[1:][own[1:] != own[:-1]]))
+        sets.append(sorted_distinct(runs[first : first + max(end - start - width + 1, end > start)]))
     return sets
 
 

@@ -6,6 +6,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -21,6 +22,19 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return pieces.filter(filled), offsets_of(filled)[lists.offsets.to_numpy()]
 
 
+def word_hashes(words: pa.Array) -> np.ndarray:
+    """An unsigned 64-bit hash of each word, computed once per distinct one."""
+    encoded = words.cast(pa.large_binary()).dictionary_encode()
+    distinct = encoded.dictionary.to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))[encoded.indices.to_numpy()]
+
+
+def sorted_distinct(values: np.ndarray) -> np.ndarray:
+    """What ``np.unique`` gives, several times faster for the short arrays of single texts."""
+    values = np.sort(values)
+    return np.append(values[:1], values[1:][values[1:] != values[:-1]])
+
+
 def raw_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of texts or binary values end to end, and the offsets between them."""
     values = values.cast(pa.large_binary()).fill_null(b"")

@@ -1,12 +1,14 @@
 """Telling toxic from ordinary text by which of two Kneser-Ney language models finds it likelier.
 
-The models read bytes, so they need no word list, work in any language and recognise a stem under a new ending. The
-difference of their log likelihoods is divided by the text's length and mapped to a probability by a logistic curve,
-which is fitted on texts that the models scoring them have not seen.
+One pair of models reads bytes, so it needs no word list, works in any language and recognises a stem under a new
+ending. A second pair reads whole words, for insults that are spelt like harmless ones. Each pair's difference in log
+likelihood is divided by the text's length, and a logistic curve turns the two into a probability. That curve is fitted
+on texts that the models scoring them have not seen.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple, Self
 
 import numpy as np
 import pandas as pd
@@ -15,30 +17,57 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenura.functions.rows import sums
-from tenura.llm.kneser_ney import ClassModels, ngrams
+from tenura.llm.kneser_ney import BYTES, WORDS, Alphabet, ClassModels
 from tenura.llm.runtime import share, ship_library
+from tenura.llm.shingles import shingle_sets
 from tenura.llm.texts import in_chunks, of_text
 from tenura.llm.training import labelled_texts, lasso_logistic, most_frequent, prior_log_odds, sigmoid
 from tenura.sources.scratch import materialize, scratch_scope
 
 THRESHOLD = 0.7
 MAX_TRAINING_ROWS = 50_000
-# The models are broadcast, at about 30 bytes per n-gram. Beyond this number the rarest are left to the backoff.
-MAX_NGRAMS = 2_000_000
-# Lengths count this many n-grams more, so that a few odd bytes don't decide about a very short text.
-PRIOR_LENGTH = 200
+# A pair of models is broadcast, at about 20 bytes per n-gram. Beyond this number the rarest are left to the backoff.
+MAX_NGRAMS = 1_000_000
+# Per alphabet, a text counts as this much longer, so that one odd word doesn't decide about a very short one.
+PRIOR_LENGTHS = {BYTES: 200, WORDS: 35}
 
-_FOLDS = 4
+_FOLDS = 3
 _COUNTS = [f"count_{fold}_{label}" for fold in range(_FOLDS) for label in (0, 1)]
 
 
+class Calibration(NamedTuple):
+    """From each pair's evidence to a probability. Evidence far beyond its ``scale`` counts only by its logarithm."""
+
+    intercept: float
+    weights: np.ndarray
+    scales: np.ndarray
+
+    @classmethod
+    def fit(cls, evidence: np.ndarray, labels: np.ndarray) -> Self:
+        """Platt scaling on one row of evidence per pair. A pair that would speak against its own verdict is ignored."""
+        marked, weights = labels.sum(), np.zeros(len(evidence))
+        if not 0 < marked < len(labels):
+            return cls(prior_log_odds(labels), weights, np.ones((len(evidence), 1)))
+        scales = 4 * evidence[:, labels == 0].std(axis=1, keepdims=True) + 0.1 * evidence.std(axis=1, keepdims=True)
+        inputs = np.arcsinh(evidence / (scales + 1e-6))
+        targets = np.where(labels, (marked + 1) / (marked + 2), 1 / (len(labels) - marked + 2))
+        while True:
+            intercept, weights = lasso_logistic(inputs, targets, penalty=0.01 / len(labels))
+            if weights.min() >= 0:
+                return cls(intercept, weights, scales + 1e-6)
+            inputs[weights.argmin()] = 0
+
+    def chances(self, evidence: np.ndarray) -> np.ndarray:
+        """Each text's probability of being toxic."""
+        return sigmoid(self.intercept + (self.weights[:, None] * np.arcsinh(evidence / self.scales)).sum(axis=0))
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The two language models, and the line that turns their difference per n-gram into log odds."""
+    """A pair of language models per alphabet, and their calibration."""
 
-    models: ClassModels
-    intercept: float
-    slope: float
+    pairs: Sequence[ClassModels]
+    calibration: Calibration
 
     def score(self, documents: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
         """Add each ``text``'s ``score`` from 0 to 1, and ``predicted``, which is 1 from the threshold on.
@@ -49,8 +78,7 @@ class ToxicityModel:
         shared = share(documents.sparkSession, self)
 
         def chances(texts: pa.Array) -> pa.Array:
-            model = shared.value
-            return pa.array(sigmoid(model.intercept + model.slope * _evidence(model.models, texts)))
+            return pa.array(shared.value.calibration.chances(_evidence(shared.value.pairs, texts)))
 
         scored = documents.withColumn("score", of_text(chances, "double"))
         return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
@@ -65,30 +93,44 @@ def fit_toxicity_model(
 ) -> ToxicityModel:
     """Learn from the texts of at most ``max_training_rows`` labelled documents, whose n-grams Spark counts.
 
-    Null labels are ignored and repeated texts count once. Without both labels the model is the smoothed share of
-    label 1, which is one half if there are no labels at all.
+    Null labels are ignored. Texts with the same smallest shingle count once, so that a much copied toxic document
+    doesn't taint its harmless words. Without both labels the model is the smoothed share of label 1, which is one half
+    if there are no labels at all.
     """
     ship_library(documents.sparkSession)
     with scratch_scope():
         sample = labelled_texts(documents, labels, label, max_training_rows)
-        sample = materialize(sample.withColumn("fold", F.pmod(F.xxhash64("text"), F.lit(_FOLDS))))
-        grams, counts = _count_ngrams(sample, max_ngrams)
-        total = counts.sum(axis=1)
-        unseen = [ClassModels.fit(grams, total - counts[:, fold]) for fold in range(_FOLDS)]
-        return ToxicityModel(ClassModels.fit(grams, total), *_calibrate(sample, unseen))
+        sample = sample.withColumn("family", of_text(_smallest_shingles, "long")).groupBy("family", "label")
+        sample = materialize(sample.agg(F.max("text").alias("text")).withColumn("fold", F.col("family") % _FOLDS))
+        counts = {alphabet: _count_ngrams(sample, alphabet, max_ngrams) for alphabet in PRIOR_LENGTHS}
+
+        def fit_on(folds: np.ndarray) -> list[ClassModels]:
+            return [ClassModels.fit(alphabet, grams, folds @ own) for alphabet, (grams, own) in counts.items()]
 
+        unseen = (_weigh(sample.where(f"fold = {fold}"), fit_on(np.arange(_FOLDS) != fold)) for fold in range(_FOLDS))
+        examples = np.hstack(list(unseen))
+        examples = examples[:, np.lexsort(examples)]
+        return ToxicityModel(fit_on(np.ones(_FOLDS)), Calibration.fit(examples[1:], examples[0]))
 
-def _evidence(models: ClassModels, texts: pa.Array) -> np.ndarray:
-    log_ratios, lengths = models.log_ratios(texts)
-    return log_ratios / (lengths + PRIOR_LENGTH)
 
+def _smallest_shingles(texts: pa.Array) -> pa.Array:
+    return pa.array((int(shingles[:1].sum()) >> 1 for shingles in shingle_sets(texts)), pa.int64())
 
-def _count_ngrams(sample: DataFrame, max_ngrams: int) -> tuple[np.ndarray, np.ndarray]:
+
+def _evidence(pairs: Sequence[ClassModels], texts: pa.Array) -> np.ndarray:
+    evidence = np.empty((len(pairs), len(texts)))
+    for row, models in zip(evidence, pairs):
+        log_ratios, lengths = models.log_ratios(texts)
+        row[:] = log_ratios / (lengths + PRIOR_LENGTHS[models.alphabet])
+    return evidence
+
+
+def _count_ngrams(sample: DataFrame, alphabet: Alphabet, max_ngrams: int) -> tuple[np.ndarray, np.ndarray]:
     """The sample's n-grams in order, and their counts by fold and label."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in in_chunks(batches):
-            grams, offsets = ngrams(chunk["text"])
+            grams, offsets = alphabet.ngrams(chunk["text"])
             cells, distinct = pd.factorize(grams, size_hint=1 << 16)
             column = 2 * chunk["fold"].to_numpy() + chunk["label"].to_numpy()
             cells += np.repeat(column * len(distinct), np.diff(offsets))
@@ -97,29 +139,15 @@ def _count_ngrams(sample: DataFrame, max_ngrams: int) -> tuple[np.ndarray, np.nd
 
     partial = sample.mapInArrow(count, ", ".join(f"{name} long" for name in ("gram", *_COUNTS)))
     counted = materialize(partial.groupBy("gram").agg(*sums(_COUNTS)).withColumn("count", F.expr(" + ".join(_COUNTS))))
-    table = most_frequent(counted, max_ngrams).drop("count").toArrow().sort_by("gram")
-    counts = np.column_stack([table[name].to_numpy() for name in _COUNTS])
-    return table["gram"].to_numpy(), counts.reshape(-1, _FOLDS, 2)
-
-
-def _calibrate(sample: DataFrame, unseen: list[ClassModels]) -> tuple[float, float]:
-    """Platt scaling on each fold's evidence under the models of the other folds."""
-    models = share(sample.sparkSession, unseen)
-
-    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in in_chunks(batches):
-            for fold, fold_models in enumerate(models.value):
-                own = chunk.filter(chunk["fold"].to_numpy() == fold)
-                yield pa.record_batch({"evidence": _evidence(fold_models, own["text"]), "label": own["label"]})
-
-    table = sample.mapInArrow(weigh, "evidence double, label int").toArrow()
-    models.destroy()
-    table = table.sort_by([(name, "ascending") for name in table.column_names])
-    evidence, labels = table["evidence"].to_numpy(), table["label"].to_numpy()
-    marked, spread = labels.sum(), evidence.std() if len(labels) else 0.0
-    if 0 < marked < len(labels) and spread > 1e-9:
-        targets = np.where(labels, (marked + 1) / (marked + 2), 1 / (len(labels) - marked + 2))
-        intercept, (weight,) = lasso_logistic(evidence[None] / spread, targets, penalty=0.0)
-        if weight > 0:
-            return intercept, float(weight / spread)
-    return prior_log_odds(labels), 0.0
+    table = most_frequent(counted, max_ngrams).selectExpr("gram", *(f"float({name})" for name in _COUNTS)).toArrow()
+    grams, *counts = (column.to_numpy() for column in table.sort_by("gram").columns)
+    return grams, np.column_stack(counts).reshape(-1, _FOLDS, 2)
+
+
+def _weigh(examples: DataFrame, pairs: Sequence[ClassModels]) -> np.ndarray:
+    """A row of the examples' labels, and one of their evidence under each pair of models."""
+    shared = share(examples.sparkSession, pairs)
+    weighed = of_text(lambda texts: pa.array(_evidence(shared.value, texts).T.tolist()), "array<double>")
+    rows = [(label, *evidence) for label, evidence in examples.select("label", weighed).collect()]
+    shared.destroy()
+    return np.reshape(rows, (-1, 1 + len(pairs))).T

@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tenura.llm import jobs
-from tenura.llm.kneser_ney import ClassModels, ngrams
+from tenura.llm.kneser_ney import BYTES, WORDS, ClassModels
 from tenura.llm.quality import fit_quality_rules
 from tenura.llm.text_statistics import STATISTICS, text_statistics
 from tenura.llm.toxicity import fit_toxicity_model
@@ -84,13 +84,22 @@ def test_the_compiled_expression_adds_up_the_rules_that_hold(spark, models):
     assert plan_of(scored.where("predicted = 1")).count("ArrowEvalPython") == 1
 
 
+@pytest.mark.parametrize(("alphabet", "count"), [(BYTES, 14), (WORDS, 3)])
+def test_ngrams_ignore_case_punctuation_chanting_and_the_neighbouring_texts(alphabet, count):
+    texts = ["... Go, ÉH! go éh go éh go éh", "go éh go éh go éh", *ODD_TEXTS]
+    grams, offsets = alphabet.ngrams(pa.array(texts, pa.string()))
+    together = [own.tolist() for own in np.split(grams, offsets[1:-1])]
+    assert together == [alphabet.ngrams(pa.array([text], pa.string()))[0].tolist() for text in texts]
+    assert together[0] == together[1] and 0 < len(together[0]) <= count
+
+
 def test_both_language_models_are_distributions_after_seen_and_unseen_contexts():
     rows = labelled_corpus(3, 80)
-    grams, offsets = ngrams(pa.array([row[1] for row in rows]))
+    grams, offsets = BYTES.ngrams(pa.array([row[1] for row in rows]))
     distinct, codes = np.unique(grams, return_inverse=True)
     counts = np.zeros((len(distinct), 2), np.int64)
     np.add.at(counts, (codes, np.repeat([row[3] for row in rows], np.diff(offsets))), 1)
-    fitted = ClassModels.fit(distinct, counts)
+    fitted = ClassModels.fit(BYTES, distinct, counts)
     for context in (b" zorg", b"n er ", b"qqqan", b"qqqqq"):
         following = int.from_bytes(context) << 8 | np.arange(256)
         np.testing.assert_allclose(np.exp(fitted.log_probabilities(following)).sum(axis=0), 1, rtol=1e-5)
@@ -138,10 +147,18 @@ def test_the_sample_is_bounded_and_leaves_out_labels_that_teach_nothing(spark):
     assert labelled_texts(*tables(spark, labelled_corpus(6, 50)), "quality", 20).count() == 20
 
 
+def test_a_much_copied_toxic_document_does_not_taint_its_harmless_words(spark):
+    harmless = "queen waves over vexy yew wax query"
+    original = f"{labelled_corpus(7, 2)[1][1]} {harmless}"
+    copies = [(1000 + number, f"{original} {number}", 1, 1) for number in range(40)]
+    model = fit_toxicity_model(*tables(spark, labelled_corpus(1, 300) + copies))
+    assert model.score(documents(spark, [(0, f"{prose(random.Random(8), 40)} {harmless}")])).first().predicted == 0
+
+
 def test_a_bounded_toxicity_model_still_works(spark):
     corpus = tables(spark, labelled_corpus(1, 300))
     model = fit_toxicity_model(*corpus, max_ngrams=2000)
-    assert 1000 < len(model.models.levels[-1].grams) <= 2000
+    assert 1000 < len(model.pairs[0].levels[-1].grams) <= 2000
     assert model.score(corpus[0]).where("predicted <> int(doc_id % 8 = 1)").isEmpty()
 
 
