@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tenura.functions.graphs import connected_components
 from tenura.llm.chosen_path import LEAF_SETS, RECALL, Forest
 from tenura.llm.linking import Link, agreeing, links_in_groups, spanning_links
-from tenura.llm.runtime import ship_library
+from tenura.llm.runtime import prepare_workers
 from tenura.llm.shingles import SHINGLE_WORDS, shingle_sets, sketch_column
 from tenura.llm.texts import offsets_of, segment_sums
 from tenura.sources.scratch import lookup_table, materialize
@@ -50,7 +50,7 @@ def near_duplicate_classes(
     Null and blank texts, and rows with a null id, are linked with nothing and kept. Repeated rows get equal results,
     other columns are ignored, and an empty table gives no rows.
     """
-    ship_library(documents.sparkSession)
+    prepare_workers(documents.sparkSession)
     forest = Forest.for_recall(similarity, recall)
     texts = documents.selectExpr("bigint(doc_id) AS doc_id", "string(text) AS text", "xxhash64(text) AS text_hash")
     sketches = texts.withColumn("sketch", sketch_column(shingle_words)).select("doc_id", "text_hash", "sketch.*")

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tenura.llm.runtime import share, ship_library, spread
+from tenura.llm.runtime import prepare_workers, share, spread
 from tenura.llm.subwords import ID, Subwords
 from tenura.llm.texts import in_chunks, offsets_of, places_in_segments
 from tenura.sources.scratch import materialize
@@ -76,7 +76,7 @@ def place_pieces(pieces: DataFrame, capacity: int = CAPACITY, pieces_per_group:
     by one task. Equal lengths are placed in order of id. Other columns are carried along, except that ones named like
     the two new ones are replaced. No pieces give no rows; a length outside 1 to ``capacity`` is an error.
     """
-    ship_library(pieces.sparkSession)
+    prepare_workers(pieces.sparkSession)
     stored = materialize(pieces.drop("sequence_id", "offset").withColumn("offset", F.monotonically_increasing_id()))
     groups = max(1, ceil(stored.count() / pieces_per_group))
     # Until a piece is placed, ``offset`` holds its row number and ``sequence_id`` its group.

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tenura.llm import vectors
 from tenura.llm.kd_tree import KdTree, box_distances
-from tenura.llm.runtime import share, ship_library
+from tenura.llm.runtime import prepare_workers, share
 from tenura.llm.texts import offsets_of, places_in_segments
 from tenura.sources.scratch import materialize
 
@@ -129,7 +129,7 @@ class ProjectedIndex:
         seed: int = 0,
     ) -> Self:
         """Index all rows. A cell that no cut can divide, such as a mass of copies, is dealt out over several shards."""
-        ship_library(corpus.sparkSession)
+        prepare_workers(corpus.sparkSession)
         usable = _nonzero_vectors(corpus)
         count, width = usable.selectExpr("count(*)", "greatest(max(size(vector)), 1)").first()
         directions = np.random.default_rng(seed).standard_normal((width, projections))

@@ -16,7 +16,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tenura.llm.runtime import ship_library
+from tenura.llm.runtime import prepare_workers
 from tenura.llm.text_statistics import STATISTICS, statistics_column
 from tenura.llm.training import labelled_texts, lasso_logistic, prior_log_odds, sigmoid
 
@@ -80,7 +80,7 @@ class RuleEnsemble:
         Columns of those two names are replaced and all others kept. Every row is scored on its whole text and on
         nothing else, so equal texts tie and a null text scores as an empty one. An empty table gives no rows.
         """
-        ship_library(documents.sparkSession)
+        prepare_workers(documents.sparkSession)
         scored = documents.withColumn("score", statistics_column()).withColumn("score", self.compile(F.col("score")))
         return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
@@ -98,7 +98,7 @@ def fit_quality_rules(
     Null labels are ignored and repeated texts count once. Without both labels the model is the smoothed share of
     label 1, which is one half if there are no labels at all.
     """
-    ship_library(documents.sparkSession)
+    prepare_workers(documents.sparkSession)
     sample = labelled_texts(documents, labels, label, max_training_rows)
     table = sample.select("label", statistics_column().alias("of_text")).select("label", "of_text.*").toArrow()
     examples = np.array([column.to_numpy() for column in table.columns], np.float64)

@@ -10,16 +10,29 @@ from pyspark import Broadcast, SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
 import tenura
+from tenura.llm.texts import CHUNK_BYTES
 from tenura.sources.files import Location
 from tenura.sources.scratch import scratch_folder
 
 Model = TypeVar("Model")
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _supplied: WeakSet[SparkContext] = WeakSet()
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Make this library importable in the executors' Python workers, whether or not it is installed there."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Get a session's Python workers ready for whole texts and for this library's code.
+
+    Spark sends them up to 10,000 rows at once, and both sides keep buffers of the largest batch that they have seen. So
+    batches are limited by bytes as well, unless the session has a limit of its own.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, CHUNK_BYTES)
+    _ship_library(spark)
+
+
+def _ship_library(spark: SparkSession) -> None:
+    """Make this library importable on the executors, whether or not it is installed there."""
     context, package = spark.sparkContext, Path(tenura.__file__).parent
     # A package that is no folder came in an archive, which Spark has already handed out.
     if context in _supplied or not package.is_dir():
@@ -36,7 +49,7 @@ def ship_library(spark: SparkSession) -> None:
 
 def share(spark: SparkSession, model: Model) -> Broadcast:
     """Broadcast a model whose size is bounded by its parameters, together with the code that it needs."""
-    ship_library(spark)
+    prepare_workers(spark)
     return spark.sparkContext.broadcast(model)
 
 

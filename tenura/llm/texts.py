@@ -10,8 +10,8 @@ import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Working arrays are some twenty times the size of their text, so this keeps a worker near 100 MB of them.
-CHUNK_BYTES = 4 << 20
+# Working arrays are some twenty times the size of their text, so this keeps a worker near 50 MB of them.
+CHUNK_BYTES = 2 << 20
 
 
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:

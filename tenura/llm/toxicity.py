@@ -13,12 +13,13 @@ from typing import NamedTuple, Self
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenura.functions.rows import sums
 from tenura.llm.kneser_ney import BYTES, WORDS, Alphabet, ClassModels
-from tenura.llm.runtime import share, ship_library
+from tenura.llm.runtime import prepare_workers, share
 from tenura.llm.shingles import shingle_sets
 from tenura.llm.texts import in_chunks, of_text
 from tenura.llm.training import labelled_texts, lasso_logistic, most_frequent, prior_log_odds, sigmoid
@@ -97,7 +98,7 @@ def fit_toxicity_model(
     doesn't taint its harmless words. Without both labels the model is the smoothed share of label 1, which is one half
     if there are no labels at all.
     """
-    ship_library(documents.sparkSession)
+    prepare_workers(documents.sparkSession)
     with scratch_scope():
         sample = labelled_texts(documents, labels, label, max_training_rows)
         sample = sample.withColumn("family", of_text(_smallest_shingles, "long")).groupBy("family", "label")
@@ -110,7 +111,7 @@ def fit_toxicity_model(
         unseen = (_weigh(sample.where(f"fold = {fold}"), fit_on(np.arange(_FOLDS) != fold)) for fold in range(_FOLDS))
         examples = np.hstack(list(unseen))
         examples = examples[:, np.lexsort(examples)]
-        return ToxicityModel(fit_on(np.ones(_FOLDS)), Calibration.fit(examples[1:], examples[0]))
+        return ToxicityModel(fit_on(np.ones(_FOLDS, bool)), Calibration.fit(examples[1:], examples[0]))
 
 
 def _smallest_shingles(texts: pa.Array) -> pa.Array:
@@ -139,9 +140,9 @@ def _count_ngrams(sample: DataFrame, alphabet: Alphabet, max_ngrams: int) -> tup
 
     partial = sample.mapInArrow(count, ", ".join(f"{name} long" for name in ("gram", *_COUNTS)))
     counted = materialize(partial.groupBy("gram").agg(*sums(_COUNTS)).withColumn("count", F.expr(" + ".join(_COUNTS))))
-    table = most_frequent(counted, max_ngrams).selectExpr("gram", *(f"float({name})" for name in _COUNTS)).toArrow()
-    grams, *counts = (column.to_numpy() for column in table.sort_by("gram").columns)
-    return grams, np.column_stack(counts).reshape(-1, _FOLDS, 2)
+    kept = most_frequent(counted, max_ngrams).orderBy("gram")
+    table = kept.select("gram", F.array(*_COUNTS).cast("array<float>").alias("counts")).toArrow()
+    return table["gram"].to_numpy(), pc.list_flatten(table["counts"]).to_numpy().reshape(-1, _FOLDS, 2)
 
 
 def _weigh(examples: DataFrame, pairs: Sequence[ClassModels]) -> np.ndarray:

@@ -8,7 +8,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tenura.llm.runtime import ship_library, spread
+from tenura.llm.runtime import prepare_workers, spread
 from tenura.llm.texts import places_in_segments
 from tenura.sources.scratch import lookup_table
 
@@ -49,7 +49,7 @@ def search_shards(
 
     A task holds one shard and one block of its queries, so neither a large corpus nor a popular shard enlarges it.
     """
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     blocks = lookup_table(queries.groupBy("shard").agg(F.expr(f"ceil(count(*) / {queries_per_block}) AS blocks")))
     rows = rows.join(blocks, "shard").withColumn("block", F.explode(F.expr("sequence(0, blocks - 1)")))
     queries = queries.join(blocks, "shard").withColumn("block", F.expr("pmod(xxhash64('block', vec_id), blocks)"))

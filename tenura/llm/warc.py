@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tenura.llm import warc_format
-from tenura.llm.runtime import ship_library, spread
+from tenura.llm.runtime import prepare_workers, spread
 from tenura.llm.warc_format import Chunk
 from tenura.sources.files import OwnFolder
 from tenura.sources.scratch import lookup_table, materialize
@@ -107,7 +107,7 @@ def write_archives(
     folder last. So a lost executor neither loses nor doubles a record. An empty table gives an empty index.
     """
     spark = chunks.sparkSession
-    ship_library(spark)
+    prepare_workers(spark)
     uri = OwnFolder(spark, folder).uri()
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -139,7 +139,7 @@ def find_archives(spark: SparkSession, pattern: str) -> DataFrame:
 
 def read_archives(archives: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
     """The chunk table of the plain or gzipped files in the column ``path``; see ``Chunk``. Damage is an error."""
-    ship_library(archives.sparkSession)
+    prepare_workers(archives.sparkSession)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for path in chain.from_iterable(batch["path"].to_pylist() for batch in batches):
