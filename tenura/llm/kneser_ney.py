@@ -13,6 +13,7 @@ import string
 from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import pairwise
+from math import log
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -115,10 +116,10 @@ class ClassModels:
     @classmethod
     def fit(cls, alphabet: Alphabet, grams: np.ndarray, class_counts: np.ndarray) -> Self:
         """Estimate the models from distinct n-grams and their pairs of counts. A missing class leaves both uniform."""
-        models, totals, seen = cls(alphabet, []), class_counts.sum(axis=0), class_counts.any(axis=1)
+        models, totals, seen = cls(alphabet, []), class_counts.sum(axis=0, dtype=np.float64), class_counts.any(axis=1)
         if totals.all():
-            pairs = class_counts[seen].astype(np.float64)
-            models._estimate(grams[seen], pairs.sum(axis=1), pairs, alphabet.order, totals / totals.sum())
+            pairs, priors = class_counts[seen].astype(np.float32), (totals / totals.sum()).astype(np.float32)
+            models._estimate(grams[seen], pairs.sum(axis=1), pairs, alphabet.order, priors)
         return models
 
     def log_probabilities(self, grams: np.ndarray) -> np.ndarray:
@@ -145,23 +146,29 @@ class ClassModels:
     ) -> tuple[np.ndarray, np.ndarray]:
         """Append the levels up to this length, and return these n-grams' probabilities and shares by class."""
         if not length:
-            return np.full((1, 2), 0.5**self.alphabet.bits), priors[None]
-        suffix, suffixes = pd.factorize(self.alphabet.suffix(grams, length - 1))
+            return np.full((1, 2), 0.5**self.alphabet.bits, np.float32), priors[None]
+        suffix, suffixes = pd.factorize(self.alphabet.suffix(grams, length - 1), size_hint=1)
         continuations = np.bincount(suffix)
         lower, inherited = self._estimate(suffixes, continuations, _sums(suffix, class_counts), length - 1, priors)
+        shares = self._shares(class_counts, inherited[suffix], priors)
+        probabilities = shares / priors * (counts[:, None].astype(np.float32) - DISCOUNT)
+        context, contexts = pd.factorize(grams >> self.alphabet.bits, size_hint=1)
+        reserved = DISCOUNT * np.bincount(context).astype(np.float32)[:, None]
+        totals = _sums(context, probabilities) + reserved
+        probabilities += reserved[context] * lower[suffix]
+        probabilities /= totals[context]
+        backoffs = np.log(reserved / totals)
+        self.levels.append(_Level(pd.Index(grams), np.log(probabilities), pd.Index(contexts), backoffs))
+        return probabilities, shares
+
+    def _shares(self, class_counts: np.ndarray, inherited: np.ndarray, priors: np.ndarray) -> np.ndarray:
+        """Each class's share of each n-gram: the observed one as far as the n-gram is believed to be typical."""
         typical = max(TYPICAL_SHARE, (1 + priors[1]) / 2)
-        belief = sigmoid(class_counts @ np.log([1 - typical, typical] / priors) + np.log(TYPICAL_ODDS))[:, None]
+        evidence = class_counts @ np.log([1 - typical, typical] / priors, dtype=np.float32)
+        belief = sigmoid(evidence + log(TYPICAL_ODDS))[:, None]
         observed = class_counts + self.alphabet.doubt * priors
-        shares = belief * observed / observed.sum(axis=1, keepdims=True) + (1 - belief) * inherited[suffix]
-        own = (counts[:, None] - DISCOUNT) * shares / priors
-        context, contexts = pd.factorize(grams >> self.alphabet.bits)
-        reserved = DISCOUNT * np.bincount(context)[:, None]
-        totals = _sums(context, own) + reserved
-        probabilities = (own + reserved[context] * lower[suffix]) / totals[context]
-        logs, backoffs = (np.log(values).astype(np.float32) for values in (probabilities, reserved / totals))
-        self.levels.append(_Level(pd.Index(grams), logs, pd.Index(contexts), backoffs))
-        return probabilities, shares
+        return belief * observed / observed.sum(axis=1, keepdims=True) + (1 - belief) * inherited
 
 
 def _sums(groups: np.ndarray, pairs: np.ndarray) -> np.ndarray:
-    return np.column_stack([np.bincount(groups, column) for column in pairs.T])
+    return np.column_stack([np.bincount(groups, column).astype(np.float32) for column in pairs.T])
