@@ -12,8 +12,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
+from tenura.functions.rows import broadcast_if_few
 from tenura.llm.runtime import prepare_workers, share, spread
 from tenura.llm.subwords import ID, Subwords
 from tenura.llm.texts import in_chunks, offsets_of, places_in_segments
@@ -21,7 +21,7 @@ from tenura.sources.scratch import materialize
 
 CAPACITY = 1024
 END_OF_DOCUMENT = 2
-# Groups of this size waste about 0.3% of their room, and hold at most 130 MB of ids at the default capacity.
+# Groups of this size waste about 0.3% of their room.
 PIECES_PER_GROUP = 32_768
 
 _NO_SUCH_GAP = np.iinfo(np.int64).max
@@ -72,29 +72,35 @@ def token_pieces(
 def place_pieces(pieces: DataFrame, capacity: int = CAPACITY, pieces_per_group: int = PIECES_PER_GROUP) -> DataFrame:
     """Give each piece (``doc_id``, ``piece``, ``length``) a ``sequence_id`` and its gapless ``offset`` there.
 
-    Pieces are dealt evenly into groups of about ``pieces_per_group``, copies of one row too, and each group is packed
-    by one task. Equal lengths are placed in order of id. Other columns are carried along, except that ones named like
-    the two new ones are replaced. No pieces give no rows; a length outside 1 to ``capacity`` is an error.
+    A full piece is a sequence of its own and is never shuffled. The lengths of the others are dealt evenly into groups
+    of about ``pieces_per_group``, copies of one row too, and each group is packed by one task. Equal lengths are placed
+    in order of id. Other columns are carried along, except that ones named like the two new ones are replaced. No
+    pieces give no rows; a length outside 1 to ``capacity`` is an error.
     """
     prepare_workers(pieces.sparkSession)
+    # Until a piece is placed, ``offset`` holds its row number.
     stored = materialize(pieces.drop("sequence_id", "offset").withColumn("offset", F.monotonically_increasing_id()))
-    groups = max(1, ceil(stored.count() / pieces_per_group))
-    # Until a piece is placed, ``offset`` holds its row number and ``sequence_id`` its group.
-    dealt = stored.withColumn("sequence_id", F.pmod(F.xxhash64("offset"), F.lit(groups)))
-    carried = [name for name in stored.columns if name != "offset"]
+    is_full = F.col("length").eqNullSafe(capacity)
+    short = stored.where(~is_full)
+    count = short.count()
+    groups = max(1, ceil(count / pieces_per_group))
 
     def pack(group: pa.Table) -> pa.Table:
-        group = group.sort_by([("length", "descending"), ("doc_id", "ascending"), ("piece", "ascending")])
+        group = group.sort_by([("length", "descending"), *((name, "ascending") for name in ("doc_id", "piece", "row"))])
         lengths = group["length"].fill_null(0).to_numpy().astype(np.int64)
         if lengths[0] > capacity or lengths[-1] < 1:
             raise ValueError(f"pieces have to be 1 to {capacity} tokens long")
         sequences = pack_lengths(lengths, capacity)
-        sequence_ids = sequences * groups + group["sequence_id"].to_numpy()
-        placed = group.select(carried).append_column("sequence_id", [sequence_ids])
-        return placed.append_column("offset", [_offsets_within(sequences, lengths)])
-
-    schema = StructType([stored.schema[name] for name in carried]).add("sequence_id", "long").add("offset", "long")
-    return spread(dealt, "sequence_id").groupBy("sequence_id").applyInArrow(pack, schema)
+        sequence_ids = 2 * (sequences * groups + group["group"].to_numpy())
+        return pa.table({"row": group["row"], "sequence": sequence_ids, "place": _offsets_within(sequences, lengths)})
+
+    dealt = short.selectExpr("doc_id", "piece", "length", "offset AS row", f"pmod(xxhash64(offset), {groups}) AS group")
+    places = spread(dealt, "group").groupBy("group").applyInArrow(pack, "row long, sequence long, place long")
+    carried = [stored[f"`{name}`"] for name in stored.columns[:-1]]
+    packed = short.join(broadcast_if_few(places, count), short["offset"] == places["row"])
+    packed = packed.select(*carried, places["sequence"].alias("sequence_id"), places["place"].alias("offset"))
+    # Packed sequences have even numbers, and those of full pieces odd ones.
+    return packed.union(stored.where(is_full).select(*carried, 2 * F.col("offset") + 1, F.lit(0)))
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:

@@ -92,7 +92,7 @@ def test_copies_of_one_row_are_dealt_over_groups_with_distinct_sequences(spark):
     pieces = local_frame(spark, [(7, 0, 5, "old")] * 900, "doc_id bigint, piece int, length bigint, offset string")
     placed = packing.place_pieces(pieces, capacity=10, pieces_per_group=100)
     assert 450 <= assert_gapless(placed, 10)[0] <= 455
-    assert max(Counter(sequence % 9 for (sequence,) in tuples(placed.select("sequence_id"))).values()) < 150
+    assert max(Counter(sequence // 2 % 9 for (sequence,) in tuples(placed.select("sequence_id"))).values()) < 150
 
 
 def test_an_empty_table_gives_no_pieces_and_an_oversized_piece_is_refused(spark):
