@@ -139,9 +139,9 @@ def _score_chunk(
     )
 
 
-def _encode(words: pa.DictionaryArray, subwords: Subwords) -> tuple[np.ndarray, np.ndarray]:
+def _encode(words: pa.DictionaryArray, subwords: Subwords, remember: bool = True) -> tuple[np.ndarray, np.ndarray]:
     """The ids of words, each with a space before it, and the offsets between the words."""
-    return subwords.encode_words(pc.binary_replace_slice(words.dictionary, 0, 0, " "), words.indices)
+    return subwords.encode_words(pc.binary_replace_slice(words.dictionary, 0, 0, " "), words.indices, remember)
 
 
 def _word_counts(texts: DataFrame) -> DataFrame:
@@ -165,12 +165,11 @@ def _subword_counts(word_counts: DataFrame, subwords: Broadcast, size: int) -> n
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros(size)
         for chunk in in_chunks(batches):
-            ids, offsets = _encode(chunk["text"].dictionary_encode(), subwords.value)
+            ids, offsets = _encode(chunk["text"].dictionary_encode(), subwords.value, remember=False)
             totals += np.bincount(ids, np.repeat(chunk["count"].to_numpy(), np.diff(offsets)), size)
         yield pa.record_batch({"id": np.flatnonzero(totals), "count": totals[totals > 0]})
 
-    # With the frequent words first, those are the ones that each worker's tokenizer remembers.
-    words = word_counts.withColumnRenamed("word", "text").sortWithinPartitions(F.desc("count"))
+    words = word_counts.withColumnRenamed("word", "text")
     table = words.mapInArrow(count, "id long, count double").groupBy("id").sum("count").toArrow()
     return np.bincount(table[0].to_numpy(), table[1].to_numpy(), size)
 

@@ -54,14 +54,17 @@ class Subwords:
         ids, word_offsets = self.encode_words(words.dictionary, words.indices)
         return ids, word_offsets[np.searchsorted(cuts, text_offsets)]
 
-    def encode_words(self, distinct: pa.Array, codes: pa.Array | np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of the words ``distinct[codes]``, each encoded alone, and the offsets between the words."""
+    def encode_words(self, distinct: pa.Array, codes: pa.Array, remember: bool = True) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the words ``distinct[codes]``, each encoded alone, and the offsets between the words.
+
+        Only the words of running text are worth remembering: those of a word list are nearly all rare.
+        """
         words = distinct.cast(pa.large_binary()).to_numpy(zero_copy_only=False).tolist()
         encoded = list(map(self._remembered.get, words))
         unknown = [place for place, ids in enumerate(encoded) if ids is None]
         for place, ids in zip(unknown, self._tokenize([words[place] for place in unknown])):
             encoded[place] = ids
-        for place in unknown[: _REMEMBERED_WORDS - len(self._remembered)]:
+        for place in unknown[: _REMEMBERED_WORDS - len(self._remembered) if remember else 0]:
             if len(words[place]) <= _REMEMBERED_BYTES:
                 self._remembered[words[place]] = encoded[place]
         content, offsets = raw_bytes(pa.array(encoded, pa.large_binary()).take(codes))
