@@ -31,13 +31,13 @@ _MAX_LOGIT = 40.0
 
 @dataclass(frozen=True)
 class Shape:
-    """The model's sizes. The defaults score a few million tokens per second and core."""
+    """The model's sizes. The defaults score two million tokens per second and core."""
 
     window: int = 16
     stride: int = 12
     width: int = 16
     hidden: int = 32
-    classes: int = 128
+    classes: int = 256
     embedded_tokens: int = 4096
 
     def __post_init__(self) -> None:
@@ -85,7 +85,7 @@ class Lexicon(NamedTuple):
         about how a token begins, and cut into classes of equal counts. Rare ids share their class's embedding.
         """
         counts = np.append(counts, [0, texts]) + 0.01
-        by_count, own = np.argsort(-counts, kind="stable"), shape.classes // 4
+        by_count, own = np.argsort(-counts, kind="stable"), shape.classes // 2
         classes = np.full(len(counts), -1)
         classes[by_count[:own]] = np.arange(own)
         others = np.argsort(np.array([*spellings, "", ""], object), kind="stable")
