@@ -23,8 +23,10 @@ def labelled_texts(documents: DataFrame, labels: DataFrame, label: str, max_rows
     """
     marks = labels.select("doc_id", F.col(label).cast("int").alias("label")).where("label IN (0, 1)")
     agreed = marks.groupBy("doc_id").agg(F.avg("label").alias("label")).where("label IN (0, 1)")
-    present = agreed.join(documents.select("doc_id").distinct(), "doc_id")
-    chosen = materialize(present.orderBy(F.xxhash64("doc_id")).limit(max_rows))
+    present = materialize(agreed.join(documents.select("doc_id").distinct(), "doc_id"))
+    # Thinning out first keeps the sort small, however many labels there are.
+    thinned = present.where(F.pmod(F.xxhash64("doc_id"), F.lit(present.count() + 1)) < 2 * max_rows + 100)
+    chosen = materialize(thinned.orderBy(F.xxhash64("doc_id")).limit(max_rows))
     texts = documents.selectExpr("doc_id", "coalesce(string(text), '') AS text")
     sample = texts.join(broadcast_if_few(chosen, max_rows), "doc_id").groupBy("doc_id", "label")
     return sample.agg(F.max("text").alias("text")).selectExpr("text", "int(label) AS label").distinct()
