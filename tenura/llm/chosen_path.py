@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tenura.functions.key_sets import touched_by
 from tenura.functions.rows import broadcast_if_few, union_all
 from tenura.llm.linking import Link, agreeing, links_in_groups, spanning_links
 from tenura.llm.shingles import PROBE_BITS, TOKEN, TOKENS
@@ -71,11 +72,14 @@ class Forest:
         def match(ids: tuple[int, ...], signatures: tuple[bytes, ...]) -> set[Link]:
             return spanning_links(ids, agreeing(signatures, self.min_agreement))
 
-        signatures = sets.select("set_id", "signature")
-        frontier = signatures.withColumn("nodes", F.array(*(F.xxhash64(F.lit(tree)) for tree in range(self.trees))))
+        sets = sets.select("set_id", "signature", "probe")
+        frontier = sets.withColumn("nodes", F.array(*(F.xxhash64(F.lit(tree)) for tree in range(self.trees))))
         leaves, unresolved = [], []
         for steps_left in reversed(range(STEPS)):
             members = materialize(_in_shared_nodes(self._descend(frontier), leaf_sets))
+            if not leaves:
+                # Most sets are alone in all their nodes, and their signatures need never be shuffled.
+                sets = materialize(touched_by(sets, members, ["set_id"]))
             in_small_nodes = members.where("NOT crowded")
             leaves.append(in_small_nodes.groupBy("node").agg(F.expr("sort_array(collect_set(set_id)) AS ids")))
             crowded = members.where("crowded")
@@ -85,10 +89,10 @@ class Forest:
             is_final = F.col("closeness") >= (_DENSE * self.similarity if steps_left else 0)
             unresolved.append(crowded.where(is_final).selectExpr("set_id AS node", "first_set AS neighbour"))
             frontier = crowded.where(~is_final).groupBy("set_id").agg(F.collect_list("node").alias("nodes"))
-            frontier = frontier.join(signatures, "set_id")
+            frontier = frontier.join(sets, "set_id")
         # Near copies make the same leaf in many trees, and it is compared once.
         distinct = union_all(leaves).select("ids").distinct().selectExpr("xxhash64(ids) AS leaf", "ids")
-        in_leaves = distinct.selectExpr("leaf", "explode(ids) AS set_id").join(signatures, "set_id")
+        in_leaves = distinct.selectExpr("leaf", "explode(ids) AS set_id").join(sets.drop("probe"), "set_id")
         return union_all([links_in_groups(in_leaves, ["leaf"], match), *unresolved])
 
     def children(self, tokens: np.ndarray, rows: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -59,7 +59,7 @@ def near_duplicate_classes(
     sets = materialize(_distinct_sets(sketches))
     neighbourhoods = _components(forest.candidate_links(sets, leaf_sets)).toDF("set_id", "neighbourhood")
     check = _FullSetCheck(Fraction(str(similarity)), shingle_words, forest.min_agreement, block_shingles)
-    labels = check.labels(_with_texts(sets.join(neighbourhoods, "set_id"), texts))
+    labels = check.labels(_with_texts(sets.join(lookup_table(neighbourhoods), "set_id"), texts))
     classes = sets.join(labels, "set_id", "left").where("label IS NOT NULL OR copies > 1")
     classes = materialize(classes.selectExpr("digest", "doc_id", "coalesce(label, set_id) AS label"))
     smallest = lookup_table(classes.groupBy("label").agg(F.min("doc_id").alias("smallest")))
