@@ -1,3 +1,3 @@
 """Subscription retention analytics on Spark: periods in, churn, cohorts and forecasts out."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
