@@ -191,7 +191,8 @@ def _merge_customers(source: str, store: Warehouse) -> DataFrame:
 
 def _follow_deletes(source: str, store: Warehouse, states: DataFrame) -> KeySet:
     """Restore the periods of customers whose delete was overruled, drop those of the deleted, and return these."""
-    listed = store.read(ERASURES, erasure.LIST_SCHEMA)
+    # The list as readers see it, and not as a catch-up that stopped has left it.
+    listed = Warehouse(store.spark, store.root).read(ERASURES, erasure.LIST_SCHEMA)
     revived = erasure.erased_ids(listed.join(erasure.updated_list(listed, states), "erased_id", "anti"))
     if revived.size:
         history = revived.select(delivered_activity(store.spark, source))

@@ -1,5 +1,7 @@
 """File operations on whatever file system Spark is set up for: local, HDFS or an object store."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -62,7 +64,7 @@ class Location:
 
     def publish_bytes(self, content: bytes) -> None:
         """Create this small file so that readers see all of it or no file at all."""
-        draft = self._path.suffix(".draft")
+        draft = self._path.suffix(f".{uuid.uuid4().hex}.draft")
         stream = self._system.create(draft, False)
         try:
             stream.write(bytearray(content))

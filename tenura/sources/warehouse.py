@@ -14,7 +14,7 @@ A table has one writer at a time. A run removes only folders that it wrote itsel
 
 import json
 import uuid
-from collections.abc import Callable, Collection, Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import date
 from itertools import chain, islice
@@ -32,7 +32,7 @@ from tenura.sources.scratch import materialize, scratch_folder, scratch_scope
 MANIFEST = "_manifest.json"
 # A table that is divided by key gets about one bucket for so many bytes.
 BUCKET_BYTES = 128 << 20
-# Appended folders are rewritten as one when a part has this many.
+# After so many appends, the folders that are smaller than a bucket are rewritten as one.
 MAX_FOLDERS = 64
 # A restart offers only the latest batches again, so older names can be forgotten.
 MAX_BATCH_NAMES = 10_000
@@ -52,8 +52,12 @@ class _Version(NamedTuple):
     parts: dict[str, list[str]] = {}
     awaits: str | None = None
 
-    def folders(self, parts: Collection[str] | None = None) -> list[str]:
-        return [folder for part, own in self.parts.items() if parts is None or part in parts for folder in own]
+    def folders(self, near: DataFrame | None = None) -> list[str]:
+        """The folders of all parts, or of those that the rows ``near`` belong to."""
+        parts = self.parts
+        if near is not None and self.layout:
+            parts = {f"part={number}" for (number,) in near.select(_part(self.layout)).distinct().collect()}
+        return [folder for part in sorted(parts) for folder in self.parts.get(part, [])]
 
 
 class Warehouse:
@@ -99,7 +103,7 @@ class Warehouse:
             if default_schema is None:
                 raise FileNotFoundError(f"no table {table} in {self.root}")
             return local_frame(self.spark, [], default_schema)
-        rows = self._scan(table, version, None if near is None else _parts_of(near, version.layout))
+        rows = self._scan(table, version, version.folders(near))
         return rows if bookkeeping else rows.drop(*(name for name in rows.columns if name.startswith("_")))
 
     def read_together(self, tables: Sequence[str]) -> dict[str, DataFrame]:
@@ -130,7 +134,7 @@ class Warehouse:
     def rewrite(self, table: str, change: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the rows by a function of them. The table keeps its date, layout and applied batches."""
         version = self._latest(table)
-        self._write(table, change(self._scan(table, version)), version._replace(parts={}))
+        self._write(table, change(self._scan(table, version, version.folders())), version._replace(parts={}))
 
     def append(
         self, table: str, rows: DataFrame, *batches: str, as_of: date | None = None, order_by: Sequence[str] = ()
@@ -138,11 +142,11 @@ class Warehouse:
         """Add rows. With ``order_by``, files are sorted and have small pages, so that a range is cheap to read."""
         version = self._latest(table)
         if not _has_applied(version, batches):
-            crowded = [part for part, folders in version.parts.items() if len(folders) >= MAX_FOLDERS]
-            if crowded:
-                rows = union_all([rows, self._scan(table, version, crowded, rows.sparkSession)])
+            due = (folder for own in version.parts.values() if len(own) % MAX_FOLDERS == 0 for folder in own)
+            if small := [folder for folder in due if self._at(table, folder).size() < BUCKET_BYTES]:
+                rows = union_all([rows, self._scan(table, version, small, rows.sparkSession)])
             rows, options = (rows.sortWithinPartitions(*order_by), _SMALL_PAGES) if order_by else (rows, {})
-            self._write(table, rows, _advanced(version, batches, as_of, crowded), **options)
+            self._write(table, rows, _advanced(version, batches, as_of, small), **options)
 
     def upsert(self, table: str, rows: DataFrame, key: Sequence[str], *batches: str, layout: str | None = None) -> None:
         """Let ``rows`` replace all stored rows with the same key, nulls being equal.
@@ -157,7 +161,7 @@ class Warehouse:
         version = self._latest(table)
         with scratch_scope():
             rows = materialize(rows, self.spark)
-            touched = _parts_of(rows, version.layout) if layout in (None, version.layout) else list(version.parts)
+            touched = version.folders(rows if layout in (None, version.layout) else None)
             kept = [KeySet.of(rows, key).reject(self._scan(table, version, touched))] if version.folder else []
             if version.layout and not layout:
                 rows = rows.repartition(F.expr(version.layout))
@@ -251,10 +255,10 @@ class Warehouse:
         return next(self._versions(table, self._pending), _Version())
 
     def _scan(
-        self, table: str, version: _Version, parts: Collection[str] | None = None, spark: SparkSession | None = None
+        self, table: str, version: _Version, folders: Sequence[str], spark: SparkSession | None = None
     ) -> DataFrame:
         schema = StructType.fromJson(version.schema)
-        paths = (f"{self.root}/{table}/{folder}" for folder in version.folders(parts))
+        paths = (f"{self.root}/{table}/{folder}" for folder in folders)
         return (spark or self.spark).read.schema(schema).parquet(*paths).select(*schema.names)
 
     def _unlisted(self, table: str, versions: Sequence[_Version]) -> Iterator[str]:
@@ -283,17 +287,15 @@ def _has_applied(version: _Version, batches: Sequence[str]) -> bool:
     return bool(batches) and set(batches) <= set(version.batches)
 
 
-def _advanced(version: _Version, batches: Sequence[str], as_of: date | None, dropped: Collection[str] = ()) -> _Version:
+def _advanced(version: _Version, batches: Sequence[str], as_of: date | None, dropped: Sequence[str] = ()) -> _Version:
+    gone = set(dropped)
+    parts = {part: [folder for folder in own if folder not in gone] for part, own in version.parts.items()}
     return version._replace(
         as_of=as_of.isoformat() if as_of else version.as_of,
         batches=[*version.batches, *batches][-MAX_BATCH_NAMES:],
-        parts={part: folders for part, folders in version.parts.items() if part not in dropped},
+        parts={part: own for part, own in parts.items() if own},
     )
 
 
 def _part(layout: str) -> Column:
     return F.expr(f"coalesce({layout}, -1)")
-
-
-def _parts_of(rows: DataFrame, layout: str | None) -> set[str]:
-    return {f"part={number}" for (number,) in rows.select(_part(layout)).distinct().collect()} if layout else {""}
