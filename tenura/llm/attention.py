@@ -11,6 +11,7 @@ and the token's share of its class comes from its count in the corpus (Goodman,
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
+from math import log
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -110,7 +111,6 @@ class _Pass(NamedTuple):
     attended: np.ndarray
     hidden: np.ndarray
     final: np.ndarray
-    odds: np.ndarray
 
 
 @dataclass(frozen=True)
@@ -141,9 +141,9 @@ class Transformer:
         scores = np.empty((len(windows), self.shape.stride), self.weights["bias"].dtype)
         for start in range(0, len(windows), _SCORED_WINDOWS):
             batch = windows[start : start + _SCORED_WINDOWS]
-            odds, targets = self._forward(batch).odds, batch[:, -self.shape.stride :].ravel()
-            chances = odds[np.arange(len(targets)), self.lexicon.classes[targets]] / _row_sums(odds)
-            logs = (np.log(chances) + self.lexicon.log_shares[targets]) * (targets != FILLING)
+            final, targets = self._forward(batch).final, batch[:, -self.shape.stride :].ravel()
+            logs = self._class_logs(final, self.lexicon.classes[targets]) + self.lexicon.log_shares[targets]
+            logs *= targets != FILLING
             scores[start : start + len(batch)] = logs.reshape(len(batch), -1)
         return scores
 
@@ -177,7 +177,7 @@ class Transformer:
         """The gradient of the targets' mean negative log probability."""
         weights, seen, stride = self.weights, self._forward(windows), self.shape.stride
         targets = windows[:, -stride:].ravel()
-        logits = seen.odds / _row_sums(seen.odds)[:, None]
+        logits = self._class_chances(seen.final)
         logits[np.arange(len(targets)), self.lexicon.classes[targets]] -= 1
         logits *= ((targets != FILLING) / np.count_nonzero(targets != FILLING)).astype(logits.dtype)[:, None]
         # From here on, each name holds the gradient with respect to the forward pass's value of that name.
@@ -214,9 +214,24 @@ class Transformer:
         attended = own + gathered @ weights["value"]
         hidden = np.maximum(attended @ weights["expand"], 0)
         final = attended + hidden @ weights["contract"]
-        logits = final @ weights["output"]
-        logits += weights["bias"]
-        return _Pass(states, own, queries, attention, gathered, attended, hidden, final, _exponentials(logits))
+        return _Pass(states, own, queries, attention, gathered, attended, hidden, final)
+
+    def _class_chances(self, final: np.ndarray) -> np.ndarray:
+        odds = _exponentials(final @ self.weights["output"] + self.weights["bias"])
+        return odds / _row_sums(odds)[:, None]
+
+    def _class_logs(self, final: np.ndarray, classes: np.ndarray) -> np.ndarray:
+        """The log probability of one class per row. Scoring spends most of its time here.
+
+        So the wide array is passed over as seldom as can be: the bias joins in with the sum, and the logits go
+        unclipped unless that turns out to overflow. Powers of two and small products are also the fastest.
+        """
+        bias, rows = self.weights["bias"], np.arange(len(final))
+        logits = final.reshape(-1, self.shape.stride, self.shape.width) @ (self.weights["output"] / log(2))
+        with np.errstate(all="ignore"):
+            odds = np.exp2(logits, out=logits).reshape(len(final), -1)
+            logs = np.log(odds[rows, classes] / (odds @ np.exp(bias))) + bias[classes]
+        return logs if np.isfinite(logs).all() else np.log(self._class_chances(final)[rows, classes])
 
 
 def _exponentials(logits: np.ndarray) -> np.ndarray:

@@ -70,6 +70,11 @@ def test_a_prediction_is_a_distribution_that_sees_earlier_tokens_and_no_later_on
     assert np.ptp(before) < 1e-12 and np.ptp(later) > 1e-3
 
 
+def test_logits_that_would_overflow_still_give_finite_scores(model):
+    extreme = model.with_weights((30 * model.flat_weights()).astype(np.float32))
+    assert np.isfinite(extreme.log_probabilities(np.arange(28).reshape(4, 7))).all()
+
+
 def test_training_in_shards_learns_word_order(spark):
     rng, phrases = random.Random(2), ["the cat sat down", "a dog ran off", "the bird flew away", "a fish swam by"]
     texts = [" ".join(rng.choices(phrases, k=30)) for _ in range(1001)]
