@@ -174,6 +174,11 @@ def build_from_periods(store: Warehouse, customers: DataFrame, acq_orders: DataF
     _replace_months(store, activity, count_copies(dimension, dimensions.PROFILE_COLUMNS), as_of)
 
 
+def staging_views(spark: SparkSession, source: str) -> dict[str, DataFrame]:
+    """Register the typed raw tables as the session's views ``stg_customers`` and so on."""
+    return _publish({view: stage(read_table(spark, source, table), table) for view, table in STAGING_VIEWS.items()})
+
+
 def publish_tables(store: Warehouse, tables: Sequence[str] = BUILT_TABLES) -> dict[str, DataFrame]:
     """Point the session's names for built tables at their current rows, and return those."""
     return _publish(store.read_together(tables))
@@ -183,8 +188,7 @@ def built_relations(source: str, store: Warehouse) -> dict[str, DataFrame]:
     """Publish the seven relations as they stand. The warehouse is built first only if one of its tables is missing."""
     if not all(map(store.has, BUILT_TABLES)):
         build_tables(source, store, store.as_of(MONTHLY_FACT) or AS_OF)
-    views = {view: stage(read_table(store.spark, source, table), table) for view, table in STAGING_VIEWS.items()}
-    return _publish(views) | publish_tables(store)
+    return staging_views(store.spark, source) | publish_tables(store)
 
 
 def stored_monthly_table(spark: SparkSession, source: str, target: str | None) -> DataFrame:

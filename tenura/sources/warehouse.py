@@ -176,7 +176,7 @@ class Warehouse:
         if part_bytes > 2 * BUCKET_BYTES:
             buckets = int(part_bytes * len(version.parts) / BUCKET_BYTES)
             layout = f"pmod(xxhash64('bucket', {', '.join(key)}), {buckets})"
-            rows = self._scan(table, version).repartition(F.expr(layout))
+            rows = self._scan(table, version, version.folders()).repartition(F.expr(layout))
             self._write(table, rows, version._replace(layout=layout, parts={}))
 
     @contextmanager
