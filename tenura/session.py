@@ -17,6 +17,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A shuffled row is often a whole customer and turns into dozens of months, so small partitions are worth a task.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # A file per year of the calendar may be open at once, which spares the largest tables a sort on writing.
+    "spark.sql.maxConcurrentOutputFileWriters": "18",
     # Builds and batches run the same steps again, and would push each other's generated code out of the default cache.
     "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every column expression makes building a plan several times slower.

@@ -161,8 +161,12 @@ class Warehouse:
         version = self._latest(table)
         with scratch_scope():
             rows = materialize(rows, self.spark)
-            touched = version.folders(rows if layout in (None, version.layout) else None)
-            kept = [KeySet.of(rows, key).reject(self._scan(table, version, touched))] if version.folder else []
+            keys = KeySet.of(rows, key)
+            if layout in (None, version.layout):
+                touched = version.folders(near=rows) if keys.size else []
+            else:
+                touched = version.folders()
+            kept = [keys.reject(self._scan(table, version, touched))] if version.folder else []
             if version.layout and not layout:
                 rows = rows.repartition(F.expr(version.layout))
             after = _advanced(version, batches, None, touched)._replace(layout=layout or version.layout)
@@ -171,8 +175,8 @@ class Warehouse:
     def bucket(self, table: str, key: Sequence[str]) -> None:
         """Divide a table by the hash of a key, anew whenever it has doubled, so that few keys mean few bytes."""
         version = self._latest(table)
-        some = version.folders()[:8]
-        part_bytes = sum(self._at(table, folder).size() for folder in some) / (len(some) or 1)
+        some = list(version.parts.values())[:8]
+        part_bytes = sum(self._at(table, folder).size() for folder in chain.from_iterable(some)) / (len(some) or 1)
         if part_bytes > 2 * BUCKET_BYTES:
             buckets = int(part_bytes * len(version.parts) / BUCKET_BYTES)
             layout = f"pmod(xxhash64('bucket', {', '.join(key)}), {buckets})"
