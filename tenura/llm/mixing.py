@@ -158,16 +158,21 @@ def _target_tokens(cells: DataFrame, number: int, target: Target, budget_tokens:
 
 
 def _rescale(cells: DataFrame, number: int, size: int) -> DataFrame:
-    """One raking step: scale the factors of each value of a dimension by its target over its expected tokens."""
+    """One raking step: scale the factors of each value of a dimension by its target over its expected tokens.
+
+    Cells that are already kept whole can't give more, so a rise is worked out on the others alone.
+    """
     level = f"level_{number}"
     values = cells.groupBy(level).agg(
         F.expr(f"max(target_{number}) AS target"),
         F.expr("sum(tokens) AS available"),
         F.expr("sum(tokens * least(factor, 1)) AS expected"),
+        F.expr("sum(if(factor < 1, tokens * factor, 0)) AS raisable"),
         F.expr("min(nullif(factor, 0)) AS lowest"),
     )
     ratio = """CASE WHEN expected = 0 THEN 1
                     WHEN target >= available THEN greatest(1 / lowest, 1)
+                    WHEN target > expected AND raisable > 0 THEN 1 + (target - expected) / raisable
                     ELSE target / expected END AS ratio"""
     scaled = join_null_safe(cells, broadcast_if_few(values.selectExpr(level, ratio), size), [level])
     changes = {"factor": F.expr("factor * ratio"), "miss": F.expr("greatest(miss, abs(ratio - 1))")}

@@ -61,6 +61,15 @@ def test_a_scarce_value_is_kept_whole_and_an_unwanted_one_goes(spark):
     }
 
 
+def test_other_cells_make_up_for_one_that_is_kept_whole(spark, caplog):
+    sizes = {("books", "de"): 100, ("books", "en"): 100, ("web", "de"): 300, ("web", "en"): 1500}
+    table = documents(spark, [(1, *cell, "a", words) for cell, words in sizes.items()], SCHEMA)
+    mixture = rake(table, {"source": Target({"books": 0.2}), "lang": Target({"de": 0.4})}, F.col("words"), 0.4)
+    assert mixture.cells.where("probability = 1").count() == 1
+    assert all(expected == pytest.approx(target, rel=2e-3) for _, target, expected in marginals(mixture).values())
+    assert "can't all be met" not in caplog.text
+
+
 def test_targets_that_contradict_each_other_end_with_a_warning(spark, caplog):
     table = documents(spark, [(1, "web", "en", "a", 100), (2, "books", "de", "a", 100)], SCHEMA)
     rake(table, {"source": Target({"web": 0.8}), "lang": Target({"en": 0.2})}, F.col("words"), 0.5)
