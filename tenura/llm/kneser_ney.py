@@ -56,9 +56,12 @@ class Alphabet(NamedTuple):
         Equal spans count once per text, so that chanting a word is no evidence of anything.
         """
         spans, offsets = self.spans(*_plain(texts))
-        found = [sorted_distinct(spans[start:end]) for start, end in pairwise(offsets.tolist())]
-        grams = self.suffix(np.concatenate([spans[:0], *found]), self.order)
-        return grams, offsets_of(np.fromiter(map(len, found), np.int64))
+        ends = [0]
+        for start, end in pairwise(offsets.tolist()):
+            own = self.suffix(sorted_distinct(spans[start:end]), self.order)
+            spans[ends[-1] : ends[-1] + len(own)] = own
+            ends.append(ends[-1] + len(own))
+        return spans[: ends[-1]], np.array(ends)
 
     def suffix(self, grams: np.ndarray, length: int) -> np.ndarray:
         """The last symbols of n-grams."""
@@ -97,13 +100,29 @@ BYTES = Alphabet(8, 6, _byte_spans)
 WORDS = Alphabet(_WORD_BITS, 1, _word_spans, doubt=0.1)
 
 
+class _Table(NamedTuple):
+    """A pair of logarithms per key, in order of the keys. That takes a third of the memory of a hash table."""
+
+    keys: np.ndarray
+    logs: np.ndarray
+
+    @classmethod
+    def of(cls, keys: np.ndarray, values: np.ndarray) -> Self:
+        order = np.argsort(keys)
+        return cls(keys[order], np.log(values[order]))
+
+    def find(self, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which of some keys are here, and the logarithms of those. It is fastest if they come in order."""
+        places = np.searchsorted(self.keys, wanted)
+        found = self.keys.take(places, mode="clip") == wanted
+        return found, self.logs[places[found]]
+
+
 class _Level(NamedTuple):
-    """The n-grams of one length with their log probabilities, and their contexts with their log backoff weights."""
+    """The n-grams of one length with their probabilities, and their contexts with their backoff weights."""
 
-    grams: pd.Index
-    log_probabilities: np.ndarray
-    contexts: pd.Index
-    log_backoffs: np.ndarray
+    grams: _Table
+    contexts: _Table
 
 
 @dataclass(frozen=True)
@@ -124,13 +143,13 @@ class ClassModels:
 
     def log_probabilities(self, grams: np.ndarray) -> np.ndarray:
         """For each n-gram, the natural log of both models' probability of its last symbol after the others."""
-        values, open_rows, bits = np.zeros((len(grams), 2), np.float32), np.arange(len(grams)), self.alphabet.bits
+        values, open_rows, bits = np.zeros((len(grams), 2), np.float32), np.argsort(grams), self.alphabet.bits
         for length, level in reversed(list(enumerate(self.levels, 1))):
             wanted = self.alphabet.suffix(grams[open_rows], length)
-            places = level.grams.get_indexer(wanted)
-            values[open_rows[places >= 0]] += level.log_probabilities[places[places >= 0]]
-            open_rows, contexts = open_rows[places < 0], level.contexts.get_indexer(wanted[places < 0] >> bits)
-            values[open_rows[contexts >= 0]] += level.log_backoffs[contexts[contexts >= 0]]
+            seen, logs = level.grams.find(wanted)
+            values[open_rows[seen]] += logs
+            open_rows, (has_context, backoffs) = open_rows[~seen], level.contexts.find(wanted[~seen] >> bits)
+            values[open_rows[has_context]] += backoffs
         values[open_rows] -= bits * np.log(2)
         return values
 
@@ -157,8 +176,7 @@ class ClassModels:
         totals = _sums(context, probabilities) + reserved
         probabilities += reserved[context] * lower[suffix]
         probabilities /= totals[context]
-        backoffs = np.log(reserved / totals)
-        self.levels.append(_Level(pd.Index(grams), np.log(probabilities), pd.Index(contexts), backoffs))
+        self.levels.append(_Level(_Table.of(grams, probabilities), _Table.of(contexts, reserved / totals)))
         return probabilities, shares
 
     def _shares(self, class_counts: np.ndarray, inherited: np.ndarray, priors: np.ndarray) -> np.ndarray:

@@ -158,7 +158,7 @@ def test_a_much_copied_toxic_document_does_not_taint_its_harmless_words(spark):
 def test_a_bounded_toxicity_model_still_works(spark):
     corpus = tables(spark, labelled_corpus(1, 300))
     model = fit_toxicity_model(*corpus, max_ngrams=2000)
-    assert 1000 < len(model.pairs[0].levels[-1].grams) <= 2000
+    assert 1000 < len(model.pairs[0].levels[-1].grams.keys) <= 2000
     assert model.score(corpus[0]).where("predicted <> int(doc_id % 8 = 1)").isEmpty()
 
 
