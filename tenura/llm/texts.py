@@ -69,11 +69,16 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> 31)
 
 
-def chunk_slices(texts: pa.Array) -> list[slice]:
-    """Runs of whole texts of about ``CHUNK_BYTES``. Spark's own batches go by rows, however long those are."""
+def chunk_slices(texts: pa.Array) -> Iterator[slice]:
+    """Runs of whole texts of about ``CHUNK_BYTES``, whatever the size of Spark's own batches.
+
+    Arrow's spare memory is given back after each, since workers live on and NumPy could not reuse it.
+    """
     starts = offsets_of(pc.binary_length(texts).fill_null(0).to_numpy())[:-1]
     cuts = np.flatnonzero(np.diff(starts // CHUNK_BYTES)) + 1
-    return [slice(start, end) for start, end in pairwise([0, *cuts.tolist(), len(texts)])]
+    for start, end in pairwise([0, *cuts.tolist(), len(texts)]):
+        yield slice(start, end)
+        pa.default_memory_pool().release_unused()
 
 
 def in_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
