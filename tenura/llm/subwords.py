@@ -14,8 +14,8 @@ from tenura.llm.texts import offsets_of, raw_bytes
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 ID = np.dtype("<u4")
 
-# A worker remembers this many short words, about 100 MB. Frequent words turn up first, so they are among them.
-_REMEMBERED_WORDS = 600_000
+# A worker remembers this many short words, about 50 MB. Frequent words turn up first, so they are among them.
+_REMEMBERED_WORDS = 340_000
 _REMEMBERED_BYTES = 40
 _WORDS_PER_CALL = 256
 # The first bytes of all white space characters in UTF-8.
