@@ -16,7 +16,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tenura.llm.runtime import prepare_workers
+from tenura.llm.runtime import prepare_workers, release_memory
 from tenura.llm.text_statistics import STATISTICS, statistics_column
 from tenura.llm.training import labelled_texts, lasso_logistic, prior_log_odds, sigmoid
 
@@ -103,7 +103,9 @@ def fit_quality_rules(
     table = sample.select("label", statistics_column().alias("of_text")).select("label", "of_text.*").toArrow()
     examples = np.array([column.to_numpy() for column in table.columns], np.float64)
     examples = examples[:, np.lexsort(examples)]
-    return RuleEnsemble.fit(np.ascontiguousarray(examples[1:]), examples[0])
+    rules = RuleEnsemble.fit(np.ascontiguousarray(examples[1:]), examples[0])
+    release_memory()
+    return rules
 
 
 def _meets(rule: Rule, values: np.ndarray | Sequence[Column]) -> np.ndarray | Column:

@@ -6,6 +6,7 @@ from pathlib import Path
 from typing import TypeVar
 from weakref import WeakSet
 
+import pyarrow as pa
 from pyspark import Broadcast, SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
@@ -50,7 +51,15 @@ def _ship_library(spark: SparkSession) -> None:
 def share(spark: SparkSession, model: Model) -> Broadcast:
     """Broadcast a model whose size is bounded by its parameters, together with the code that it needs."""
     prepare_workers(spark)
-    return spark.sparkContext.broadcast(model)
+    shared = spark.sparkContext.broadcast(model)
+    release_memory()
+    return shared
+
+
+def release_memory() -> None:
+    """Give back what Arrow and the C allocator still hold of a finished fit, since the process may run on for long."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:

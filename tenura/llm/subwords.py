@@ -1,5 +1,6 @@
 """Subword ids from a published byte-level BPE vocabulary, with each distinct word encoded only once."""
 
+import json
 import os
 from functools import cached_property
 from itertools import chain, pairwise
@@ -18,6 +19,7 @@ ID = np.dtype("<u4")
 _REMEMBERED_WORDS = 340_000
 _REMEMBERED_BYTES = 40
 _WORDS_PER_CALL = 256
+_SPLITTING = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
 # The first bytes of all white space characters in UTF-8.
 _MAY_BE_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 
@@ -35,12 +37,11 @@ class Subwords:
     def __init__(self, path: str | None = None):
         self._definition = Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)).read_text("utf-8")
         self._remembered: dict[bytes, bytes] = {}
-        tokenizer = Tokenizer.from_str(self._definition)
-        splitter = tokenizer.pre_tokenizer
-        if tokenizer.normalizer or not getattr(splitter, "use_regex", False) or splitter.add_prefix_space:
+        settings = json.loads(self._definition)
+        if settings["normalizer"] or not _SPLITTING.items() <= (settings["pre_tokenizer"] or {}).items():
             raise ValueError("the vocabulary has to be byte-level BPE without a normaliser or a prefix space")
-        self.size = tokenizer.get_vocab_size()
-        self.spellings = [tokenizer.id_to_token(number) for number in range(self.size)]
+        ids = settings["model"]["vocab"] | {token["content"]: token["id"] for token in settings["added_tokens"]}
+        self.size, self.spellings = len(ids), sorted(ids, key=ids.get)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the offsets between the texts."""
