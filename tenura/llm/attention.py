@@ -5,13 +5,15 @@ as context, so every token is scored once and none lacks a history. Attention fa
 logits (Press et al., 2022), which takes the place of position embeddings.
 
 A softmax over a whole subword vocabulary would cost a hundred times the rest. So the network predicts a token's class,
-and the token's share of its class comes from its count in the corpus (Goodman, 2001).
+and the token's share of its class comes from its count in the corpus (Goodman, 2001). The class is itself chosen in two
+steps, a group and then a member of it (Morin and Bengio, 2005), so a thousand classes cost 64 logits.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
-from math import log
+from itertools import pairwise, starmap
+from math import isqrt
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -24,7 +26,7 @@ BOUNDARY, FILLING = -1, -2
 
 Weights = dict[str, np.ndarray]
 
-_SCORED_WINDOWS = 96
+_SCORED_WINDOWS = 768
 _TRAINED_WINDOWS = 96
 # Logits are held within this range, which spares each softmax the search for its largest.
 _MAX_LOGIT = 40.0
@@ -32,13 +34,13 @@ _MAX_LOGIT = 40.0
 
 @dataclass(frozen=True)
 class Shape:
-    """The model's sizes. The defaults score two million tokens per second and core."""
+    """The model's sizes. The defaults score over a million tokens per second and core."""
 
     window: int = 16
     stride: int = 12
     width: int = 16
     hidden: int = 32
-    classes: int = 256
+    classes: int = 1024
     embedded_tokens: int = 4096
 
     def __post_init__(self) -> None:
@@ -63,6 +65,11 @@ class Shape:
         text, number = places_in_segments(counts)
         return sliding_window_view(laid_out, self.window + 1)[starts[text] + number * self.stride], offsets_of(counts)
 
+    @property
+    def branches(self) -> int:
+        """The number of groups of classes, and of classes in a group."""
+        return isqrt(self.classes - 1) + 1
+
     @cached_property
     def mask(self) -> np.ndarray:
         """The factor on the attention that each scored position pays to each other: zero for later ones."""
@@ -82,21 +89,22 @@ class Lexicon(NamedTuple):
     def of(cls, counts: np.ndarray, texts: int, spellings: Sequence[str], shape: Shape) -> Self:
         """Divide the ids by their corpus counts.
 
-        The most frequent have classes of their own. The others are taken in alphabetical order, since context says most
-        about how a token begins, and cut into classes of equal counts. Rare ids share their class's embedding.
+        The most frequent have classes of their own, and the others are cut into classes of equal counts. Both are taken
+        in alphabetical order, since context says most about how a token begins. Rare ids share their class's embedding.
         """
         counts = np.append(counts, [0, texts]) + 0.01
-        by_count, own = np.argsort(-counts, kind="stable"), shape.classes // 2
-        classes = np.full(len(counts), -1)
-        classes[by_count[:own]] = np.arange(own)
-        others = np.argsort(np.array([*spellings, "", ""], object), kind="stable")
-        others = others[classes[others] < 0]
+        by_count, own = np.argsort(-counts, kind="stable"), shape.classes * 3 // 4
+        by_spelling = np.argsort(np.array([*spellings, "", ""], object), kind="stable")
+        is_frequent = np.isin(by_spelling, by_count[:own])
+        frequent, others = by_spelling[is_frequent], by_spelling[~is_frequent]
+        classes = np.empty(len(counts), np.intp)
+        classes[frequent] = np.arange(len(frequent))
         before = np.cumsum(counts[others]) - counts[others]
         classes[others] = own + before / counts[others].sum() * (shape.classes - own)
         rows, embedded = classes.copy(), by_count[: shape.embedded_tokens]
         rows[embedded] = shape.classes + np.arange(len(embedded))
         counts[FILLING] = 1e-12
-        class_counts = np.bincount(classes, counts, shape.classes)
+        class_counts = np.bincount(classes, counts, shape.branches**2)
         return cls(rows, classes, np.log(counts / class_counts[classes]).astype(np.float32), class_counts)
 
 
@@ -113,6 +121,20 @@ class _Pass(NamedTuple):
     final: np.ndarray
 
 
+class _Choices(NamedTuple):
+    """The two choices that lead to each target's class, with the targets put in ``order`` so that ``groups`` are runs.
+
+    ``inputs`` are the final states and a one for the biases. ``odds`` has those of all groups, then those of the
+    members of the target's group, and ``chosen`` the flat positions of the target's own among them.
+    """
+
+    order: np.ndarray
+    groups: list[slice]
+    inputs: np.ndarray
+    odds: np.ndarray
+    chosen: np.ndarray
+
+
 @dataclass(frozen=True)
 class Transformer:
     """The model. With one head, the query and key maps fold into one matrix, and so do the value and output maps."""
@@ -125,24 +147,28 @@ class Transformer:
     def untrained(cls, shape: Shape, lexicon: Lexicon, seed: int = 0) -> Self:
         """Random weights that, before any training, predict each token by its count alone."""
         random, width = np.random.default_rng(seed), shape.width
+        counts = lexicon.class_counts.reshape(shape.branches, shape.branches) + 1e-12
         weights = {
             "embeddings": random.normal(0, 0.3, (shape.classes + shape.embedded_tokens, width)),
             "query_key": random.normal(0, 0.1 / width, (width, width)),
             "value": random.normal(0, width**-0.5, (width, width)),
             "expand": random.normal(0, width**-0.5, (width, shape.hidden)),
             "contract": random.normal(0, shape.hidden**-0.5, (shape.hidden, width)),
-            "output": np.zeros((width, shape.classes)),
-            "bias": np.log(lexicon.class_counts / lexicon.class_counts.sum() + 1e-12),
+            "group": _biases_only(counts.sum(axis=1), width),
+            "member": _biases_only(counts, width),
         }
         return cls(shape, lexicon, {name: values.astype(np.float32) for name, values in weights.items()})
 
     def log_probabilities(self, windows: np.ndarray) -> np.ndarray:
         """The natural log of each target's probability, with one row per window and zero for the filling."""
-        scores = np.empty((len(windows), self.shape.stride), self.weights["bias"].dtype)
+        scores = np.empty((len(windows), self.shape.stride), self.weights["group"].dtype)
         for start in range(0, len(windows), _SCORED_WINDOWS):
             batch = windows[start : start + _SCORED_WINDOWS]
-            final, targets = self._forward(batch).final, batch[:, -self.shape.stride :].ravel()
-            logs = self._class_logs(final, self.lexicon.classes[targets]) + self.lexicon.log_shares[targets]
+            targets = batch[:, -self.shape.stride :].ravel()
+            choices = self._choices(self._forward(batch).final, targets)
+            steps = np.log(choices.odds.take(choices.chosen) / _row_sums(choices.odds))
+            logs = self.lexicon.log_shares[targets].astype(scores.dtype)
+            logs[choices.order] += steps.sum(axis=0)
             logs *= targets != FILLING
             scores[start : start + len(batch)] = logs.reshape(len(batch), -1)
         return scores
@@ -177,11 +203,14 @@ class Transformer:
         """The gradient of the targets' mean negative log probability."""
         weights, seen, stride = self.weights, self._forward(windows), self.shape.stride
         targets = windows[:, -stride:].ravel()
-        logits = self._class_chances(seen.final)
-        logits[np.arange(len(targets)), self.lexicon.classes[targets]] -= 1
-        logits *= ((targets != FILLING) / np.count_nonzero(targets != FILLING)).astype(logits.dtype)[:, None]
+        order, groups, inputs, odds, chosen = self._choices(seen.final, targets)
         # From here on, each name holds the gradient with respect to the forward pass's value of that name.
-        final = logits @ weights["output"].T
+        logits = odds / _row_sums(odds)[..., None]
+        logits.reshape(-1)[chosen] -= 1
+        logits *= ((targets[order] != FILLING) / np.count_nonzero(targets != FILLING)).astype(logits.dtype)[:, None]
+        through_members = np.concatenate([logits[1, rows] @ own.T for rows, own in zip(groups, weights["member"])])
+        final = np.empty_like(seen.final)
+        final[order] = (logits[0] @ weights["group"].T + through_members)[:, :-1]
         hidden = (final @ weights["contract"].T) * (seen.hidden > 0)
         attended = final + hidden @ weights["expand"].T
         gathered = (attended @ weights["value"].T).reshape(len(windows), stride, -1)
@@ -198,8 +227,8 @@ class Transformer:
             "value": seen.gathered.T @ attended,
             "expand": seen.attended.T @ hidden,
             "contract": seen.hidden.T @ final,
-            "output": seen.final.T @ logits,
-            "bias": logits.sum(axis=0),
+            "group": inputs.T @ logits[0],
+            "member": np.array([inputs[rows].T @ logits[1, rows] for rows in groups]),
         }
 
     def _forward(self, windows: np.ndarray) -> _Pass:
@@ -216,22 +245,27 @@ class Transformer:
         final = attended + hidden @ weights["contract"]
         return _Pass(states, own, queries, attention, gathered, attended, hidden, final)
 
-    def _class_chances(self, final: np.ndarray) -> np.ndarray:
-        odds = _exponentials(final @ self.weights["output"] + self.weights["bias"])
-        return odds / _row_sums(odds)[:, None]
-
-    def _class_logs(self, final: np.ndarray, classes: np.ndarray) -> np.ndarray:
-        """The log probability of one class per row. Scoring spends most of its time here.
-
-        So the wide array is passed over as seldom as can be: the bias joins in with the sum, and the logits go
-        unclipped unless that turns out to overflow. Powers of two and small products are also the fastest.
-        """
-        bias, rows = self.weights["bias"], np.arange(len(final))
-        logits = final.reshape(-1, self.shape.stride, self.shape.width) @ (self.weights["output"] / log(2))
-        with np.errstate(all="ignore"):
-            odds = np.exp2(logits, out=logits).reshape(len(final), -1)
-            logs = np.log(odds[rows, classes] / (odds @ np.exp(bias))) + bias[classes]
-        return logs if np.isfinite(logs).all() else np.log(self._class_chances(final)[rows, classes])
+    def _choices(self, final: np.ndarray, targets: np.ndarray) -> _Choices:
+        count, branches = len(targets), self.shape.branches
+        # Sixteen bits get a radix sort.
+        steps = np.array(np.divmod(self.lexicon.classes[targets], branches), np.uint16)
+        order = np.argsort(steps[0], kind="stable")
+        groups = list(starmap(slice, pairwise(offsets_of(np.bincount(steps[0], minlength=branches)).tolist())))
+        inputs = np.ones((count, self.shape.width + 1), final.dtype)
+        inputs[:, :-1] = final.take(order, axis=0)
+        logits = np.empty((2, count, branches), final.dtype)
+        np.matmul(inputs, self.weights["group"], out=logits[0])
+        for rows, own in zip(groups, self.weights["member"]):
+            np.matmul(inputs[rows], own, out=logits[1, rows])
+        chosen = np.arange(0, logits.size, branches).reshape(2, count) + steps.take(order, axis=1)
+        return _Choices(order, groups, inputs, _exponentials(logits), chosen)
+
+
+def _biases_only(counts: np.ndarray, width: int) -> np.ndarray:
+    """Output maps that ignore the state and choose in proportion to the counts. The last row of each is its bias."""
+    maps = np.zeros((*counts.shape[:-1], width + 1, counts.shape[-1]))
+    maps[..., -1, :] = np.log(counts / counts.sum(axis=-1, keepdims=True))
+    return maps
 
 
 def _exponentials(logits: np.ndarray) -> np.ndarray:

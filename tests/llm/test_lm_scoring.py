@@ -4,6 +4,7 @@ import math
 import random
 import zlib
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -70,6 +71,15 @@ def test_a_prediction_is_a_distribution_that_sees_earlier_tokens_and_no_later_on
     assert np.ptp(before) < 1e-12 and np.ptp(later) > 1e-3
 
 
+@pytest.mark.parametrize("classes", [1, 8, 9, 64])
+def test_an_untrained_model_predicts_by_counts_however_the_classes_are_grouped(classes):
+    shape, counts = replace(TINY, classes=classes), np.arange(1, IDS + 1) * 100
+    untrained = Transformer.untrained(shape, Lexicon.of(counts, 500, list(map(str, range(IDS))), shape))
+    windows, _ = shape.windows(np.arange(IDS), np.array([0, IDS]))
+    chances = np.exp(untrained.log_probabilities(windows).ravel()[: IDS + 1])
+    np.testing.assert_allclose(chances, np.append(counts, 500) / (counts.sum() + 500), rtol=1e-3)
+
+
 def test_logits_that_would_overflow_still_give_finite_scores(model):
     extreme = model.with_weights((30 * model.flat_weights()).astype(np.float32))
     assert np.isfinite(extreme.log_probabilities(np.arange(28).reshape(4, 7))).all()
@@ -108,3 +118,9 @@ def test_the_job_counts_exactly_and_generalises_to_held_out_documents(spark, med
     seen, unseen = totals.score / totals.n_tokens
     assert unseen == pytest.approx(seen, rel=0.05)
     assert totals.score[True] > 1.15 * totals.base_score[True]
+
+
+def test_with_enough_text_the_transformer_beats_word_counts_on_held_out_documents(spark, large):
+    held_out = jobs.language_model_scores(spark, large).where("held_out")
+    score, base_score = held_out.selectExpr("sum(score)", "sum(base_score)").first()
+    assert score > 0.98 * base_score
