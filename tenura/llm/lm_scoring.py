@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tenura.llm.attention import Lexicon, Shape, Transformer
 from tenura.llm.runtime import share, spread
-from tenura.llm.subwords import Subwords
+from tenura.llm.subwords import Subwords, unpacked
 from tenura.llm.texts import in_chunks, offsets_of, places_in_segments, segment_sums, split_words
 from tenura.llm.training import most_frequent
 from tenura.sources.scratch import materialize, scratch_scope
@@ -139,9 +139,13 @@ def _score_chunk(
     )
 
 
-def _encode(words: pa.DictionaryArray, subwords: Subwords, remember: bool = True) -> tuple[np.ndarray, np.ndarray]:
+def _encode(words: pa.DictionaryArray, subwords: Subwords) -> tuple[np.ndarray, np.ndarray]:
     """The ids of words, each with a space before it, and the offsets between the words."""
-    return subwords.encode_words(pc.binary_replace_slice(words.dictionary, 0, 0, " "), words.indices, remember)
+    return unpacked(_packed_ids(words.dictionary, subwords).take(words.indices))
+
+
+def _packed_ids(words: pa.Array, subwords: Subwords) -> pa.Array:
+    return subwords.packed_ids(pc.binary_replace_slice(words, 0, 0, " "))
 
 
 def _word_counts(texts: DataFrame) -> DataFrame:
@@ -165,7 +169,7 @@ def _subword_counts(word_counts: DataFrame, subwords: Broadcast, size: int) -> n
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros(size)
         for chunk in in_chunks(batches):
-            ids, offsets = _encode(chunk["text"].dictionary_encode(), subwords.value, remember=False)
+            ids, offsets = _encode(chunk["text"].dictionary_encode(), subwords.value)
             totals += np.bincount(ids, np.repeat(chunk["count"].to_numpy(), np.diff(offsets)), size)
         yield pa.record_batch({"id": np.flatnonzero(totals), "count": totals[totals > 0]})
 

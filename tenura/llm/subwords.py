@@ -1,13 +1,16 @@
-"""Subword ids from a published byte-level BPE vocabulary, with each distinct word encoded only once."""
+"""Subword ids from a published byte-level BPE vocabulary, with each distinct word of a batch encoded only once."""
 
 import json
 import os
-from functools import cached_property
-from itertools import chain, pairwise
+import re
+import unicodedata
+from functools import cache, cached_property
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from tokenizers import Tokenizer
 
 from tenura.llm.texts import offsets_of, raw_bytes
@@ -15,11 +18,13 @@ from tenura.llm.texts import offsets_of, raw_bytes
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 ID = np.dtype("<u4")
 
-# A worker remembers this many short words, about 50 MB. Frequent words turn up first, so they are among them.
-_REMEMBERED_WORDS = 340_000
-_REMEMBERED_BYTES = 40
 _WORDS_PER_CALL = 256
+# Merging by rank takes quadratic time in the length of a word.
+_MAX_RANKED_CHARACTERS = 8192
 _SPLITTING = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
+# The pieces within which byte-level BPE merges, and the bytes that it spells as the characters from U+0100 on.
+_PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+_INVISIBLE_BYTES = dict(enumerate([*range(0x21), *range(0x7F, 0xA1), 0xAD], 0x100))
 # The first bytes of all white space characters in UTF-8.
 _MAY_BE_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 
@@ -28,63 +33,54 @@ class Subwords:
     """Encodes texts exactly as the ``tokenizers`` file at ``path`` does without added special tokens.
 
     The file is read where this object is made and travels with it, so executors need no copy. It defaults to
-    ``byte_bpe_50k.json`` in the folder that ``TOKENIZER_DIR`` names.
+    ``byte_bpe_50k.json`` in the folder that ``TOKENIZER_DIR`` names. A byte that is not UTF-8 reads as ``?``.
 
     In byte-level BPE a token always starts at a space that is followed by a visible character. Texts are cut there
-    and the tokenizer sees each distinct word once, which is several times faster than giving it whole texts.
+    and each distinct word is encoded once. ``tiktoken`` applies the same merges five times as fast, so it takes the
+    words on which the two libraries are sure to agree.
     """
 
     def __init__(self, path: str | None = None):
         self._definition = Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)).read_text("utf-8")
-        self._remembered: dict[bytes, bytes] = {}
         settings = json.loads(self._definition)
         if settings["normalizer"] or not _SPLITTING.items() <= (settings["pre_tokenizer"] or {}).items():
             raise ValueError("the vocabulary has to be byte-level BPE without a normaliser or a prefix space")
-        ids = settings["model"]["vocab"] | {token["content"]: token["id"] for token in settings["added_tokens"]}
+        self._added = {token["content"]: token["id"] for token in settings["added_tokens"]}
+        self._ids_are_ranks = _merges_in_order_of_id(settings["model"], set(self._added))
+        ids = settings["model"]["vocab"] | self._added
         self.size, self.spellings = len(ids), sorted(ids, key=ids.get)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the offsets between the texts."""
         content, text_offsets = raw_bytes(texts)
         is_cut = np.zeros(len(content) + 1, bool)
-        is_cut[:-2] = (content[:-1] == ord(" ")) & ~_MAY_BE_SPACE[content[1:]]
+        spaces = np.flatnonzero(content[:-1] == ord(" "))
+        is_cut[spaces] = ~_MAY_BE_SPACE.take(content[1:].take(spaces))
         is_cut[text_offsets] = True
         cuts = np.flatnonzero(is_cut)
-        buffers = [None, pa.py_buffer(cuts), pa.py_buffer(content)]
-        words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
-        ids, word_offsets = self.encode_words(words.dictionary, words.indices)
+        words = _binary_array(content, cuts).dictionary_encode()
+        ids, word_offsets = unpacked(self.packed_ids(words.dictionary).take(words.indices))
         return ids, word_offsets[np.searchsorted(cuts, text_offsets)]
 
-    def encode_words(self, distinct: pa.Array, codes: pa.Array, remember: bool = True) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of the words ``distinct[codes]``, each encoded alone, and the offsets between the words.
+    def packed_ids(self, words: pa.Array) -> pa.Array:
+        """The ids of each word, encoded alone, as one binary value.
 
-        Only the words of running text are worth remembering: those of a word list are nearly all rare.
+        Words that are sure to start a token share a call with those before them, and are told apart by their bytes.
         """
-        words = distinct.cast(pa.large_binary()).to_numpy(zero_copy_only=False).tolist()
-        encoded = list(map(self._remembered.get, words))
-        unknown = [place for place, ids in enumerate(encoded) if ids is None]
-        for place, ids in zip(unknown, self._tokenize([words[place] for place in unknown])):
-            encoded[place] = ids
-        for place in unknown[: _REMEMBERED_WORDS - len(self._remembered) if remember else 0]:
-            if len(words[place]) <= _REMEMBERED_BYTES:
-                self._remembered[words[place]] = encoded[place]
-        content, offsets = raw_bytes(pa.array(encoded, pa.large_binary()).take(codes))
-        return content.view(ID), offsets // ID.itemsize
-
-    def _tokenize(self, words: list[bytes]) -> list[bytes]:
-        """Each word's packed ids. Words that start at a cut share a call, and are told apart by their bytes."""
-        starts = [
-            place
-            for place, word in enumerate(words)
-            if place % _WORDS_PER_CALL == 0 or len(word) < 2 or word[0] != ord(" ") or _MAY_BE_SPACE[word[1]]
-        ]
-        lines = [b"".join(words[start:end]).decode(errors="replace") for start, end in pairwise([*starts, len(words)])]
-        encodings = (self._tokenizer.encode_batch_fast([line], add_special_tokens=False)[0] for line in lines)
-        ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), ID)
-        word_ends = offsets_of(np.fromiter(map(len, words), np.int64))
-        offsets = np.searchsorted(offsets_of(self._token_bytes[ids]), word_ends) * ID.itemsize
-        packed = ids.tobytes()
-        return [packed[start:end] for start, end in pairwise(offsets.tolist())]
+        content, offsets = raw_bytes(words)
+        padded, starts = np.pad(content, (0, 2)), offsets[:-1]
+        shares_call = (np.diff(offsets) > 1) & (padded[starts] == ord(" ")) & ~_MAY_BE_SPACE[padded[starts + 1]]
+        shares_call[::_WORDS_PER_CALL] = False
+        calls = pairwise([*starts[~shares_call].tolist(), len(content)])
+        ids = np.concatenate([np.empty(0, ID), *(self._tokenize(content[start:end].tobytes()) for start, end in calls)])
+        return _binary_array(ids, np.searchsorted(offsets_of(self._token_bytes.take(ids)), offsets) * ID.itemsize)
+
+    def _tokenize(self, words: bytes) -> np.ndarray:
+        line = words.decode(errors="surrogateescape").encode(errors="replace").decode()
+        is_plain = len(line) <= _MAX_RANKED_CHARACTERS and not any(token in line for token in self._added)
+        if self._ids_are_ranks and is_plain and _settled_characters().fullmatch(line):
+            return self._ranks.encode_to_numpy(line)
+        return np.array(self._tokenizer.encode_batch_fast([line], add_special_tokens=False)[0].ids, ID)
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -95,7 +91,38 @@ class Subwords:
         tokenizer.no_padding()
         return tokenizer
 
+    @cached_property
+    def _ranks(self) -> tiktoken.Encoding:
+        merged = ((spelling, rank) for rank, spelling in enumerate(self.spellings) if spelling not in self._added)
+        ranks = {spelling.translate(_INVISIBLE_BYTES).encode("latin-1"): rank for spelling, rank in merged}
+        return tiktoken.Encoding("subwords", pat_str=_PIECES, mergeable_ranks=ranks, special_tokens={})
+
     @cached_property
     def _token_bytes(self) -> np.ndarray:
         """A byte-level vocabulary spells each byte as one character."""
         return np.array([len(spelling) for spelling in self.spellings])
+
+
+def unpacked(packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Packed ids end to end, and the offsets between the words that they belong to."""
+    content, offsets = raw_bytes(packed)
+    return content.view(ID), offsets // ID.itemsize
+
+
+def _binary_array(content: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(content)]
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
+
+
+def _merges_in_order_of_id(model: dict, added: set[str]) -> bool:
+    """Whether every token but the bytes and the added ones comes from one merge, and ids rise with the merges."""
+    made = [model["vocab"].get("".join(merge).replace(" ", ""), -1) for merge in model.get("merges", ())]
+    return len(made) + 256 == len(model["vocab"].keys() - added) and bool((np.diff(made) > 0).all())
+
+
+@cache
+def _settled_characters() -> re.Pattern:
+    """Runs of characters whose category is still that of Unicode 3.2, so that every library splits them alike."""
+    basic = map(chr, range(0x10000))
+    settled = (one for one in basic if unicodedata.ucd_3_2_0.category(one) == unicodedata.category(one) != "Cn")
+    return re.compile(f"[{re.escape(''.join(settled))}]*+")

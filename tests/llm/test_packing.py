@@ -1,9 +1,11 @@
 """Packing keeps every token in its place, follows the sum-of-squares rule and wastes little."""
 
+import json
 import os
 import random
 import zlib
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +34,11 @@ def subwords():
     return Subwords()
 
 
+def ids_by_text(subwords, texts):
+    ids, offsets = subwords.encode(pa.array(texts))
+    return [own.tolist() for own in np.split(ids, offsets[1:-1])]
+
+
 def pieces_by_hand(rows, encode, capacity):
     for doc_id, text in rows:
         ids = np.array([*encode(text), 2], "<u4")
@@ -107,3 +114,23 @@ def test_the_job_packs_the_sample_corpus_within_a_percent_of_the_bound(spark, me
     assert bag(placed.drop("sequence_id", "offset")) == bag([(*piece[:4], zlib.crc32(piece[4])) for piece in expected])
     sequences, tokens = assert_gapless(placed, 1024)
     assert sequences <= 1.01 * tokens / 1024
+
+
+def test_every_basic_character_is_split_and_merged_as_the_tokenizer_does(subwords, encode):
+    texts = [f"a{chr(code)}'s {chr(code)}1 \n{chr(code)}" for code in (*range(0xD800), *range(0xE000, 0x10000))]
+    assert ids_by_text(subwords, texts) == list(map(encode, texts))
+
+
+def test_bytes_that_are_not_utf8_leave_the_other_words_alone(subwords, encode):
+    # The broken bytes are made up for the test.
+    texts = [b"the caf\xe9 is \xff\xfe shut", b"the shop is open"]
+    assert ids_by_text(subwords, texts) == [encode("the caf? is ?? shut"), encode("the shop is open")]
+
+
+def test_a_vocabulary_whose_ids_do_not_follow_its_merges_is_still_encoded_exactly(tmp_path):
+    settings = json.loads(Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY).read_text("utf-8"))
+    settings["model"]["merges"].reverse()
+    path, text = tmp_path / "reversed.json", prose(random.Random(5), 300)
+    path.write_text(json.dumps(settings))
+    expected = Tokenizer.from_file(str(path)).encode(text, add_special_tokens=False).ids
+    assert ids_by_text(Subwords(str(path)), [text]) == [expected]
