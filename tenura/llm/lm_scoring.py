@@ -8,7 +8,7 @@ cost several times as much as scoring, so they are taken on evenly spaced passag
 from collections.abc import Iterator
 from dataclasses import dataclass
 from math import ceil, log
-from typing import Self
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +24,7 @@ from tenura.llm.texts import in_chunks, offsets_of, places_in_segments, segment_
 from tenura.llm.training import most_frequent
 from tenura.sources.scratch import materialize, scratch_scope
 
-# The counts of this many words travel with the model. Rarer ones are joined, and so none of them is a hot key.
+# The counts and ids of this many words travel with the model. Rarer ones are joined, so none of them is a hot key.
 FREQUENT_WORDS = 200_000
 PASSAGE_WORDS = 64
 
@@ -91,7 +91,7 @@ class CorpusModel:
         texts tie, other columns are ignored, and an empty table gives no rows.
         """
         short = self.word_counts.where(F.octet_length("word") <= _FREQUENT_WORD_BYTES)
-        frequent = most_frequent(short, frequent_words).toArrow().combine_chunks()
+        frequent = _FrequentWords.of(most_frequent(short, frequent_words).toArrow(), self.subwords.value)
         shared, subwords = share(documents.sparkSession, (self.transformer, frequent)), self.subwords
 
         def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -115,16 +115,41 @@ class CorpusModel:
         )
 
 
+class _FrequentWords(NamedTuple):
+    """Words with their counts and packed ids, which spares tasks both joining and tokenising them."""
+
+    words: pa.Array
+    counts: np.ndarray
+    ids: pa.Array
+
+    @classmethod
+    def of(cls, counted: pa.Table, subwords: Subwords) -> Self:
+        words = counted["word"].combine_chunks()
+        return cls(words, counted["count"].to_numpy(), _packed_ids(words, subwords))
+
+    def look_up(self, distinct: pa.Array, subwords: Subwords) -> tuple[np.ndarray, pa.Array]:
+        """The count of each distinct word, or zero if it is not among these, and its packed ids."""
+        # Arrow hashes the second argument, so that is the shorter one.
+        places = pc.index_in(self.words, distinct).fill_null(-1).to_numpy()
+        found, counts = np.flatnonzero(places >= 0), np.zeros(len(distinct), np.int64)
+        counts[places[found]] = self.counts[found]
+        rare = np.flatnonzero(counts == 0)
+        ids = pa.concat_arrays([self.ids.take(found), _packed_ids(distinct.take(rare), subwords)])
+        positions = np.empty(len(distinct), np.intp)
+        positions[np.append(places[found], rare)] = np.arange(len(distinct))
+        return counts, ids.take(positions)
+
+
 def _score_chunk(
-    chunk: pa.RecordBatch, subwords: Subwords, transformer: Transformer, frequent: pa.Table
+    chunk: pa.RecordBatch, subwords: Subwords, transformer: Transformer, frequent: _FrequentWords
 ) -> pa.RecordBatch:
     words, offsets = split_words(chunk["text"])
     words = words.dictionary_encode()
-    ids, word_offsets = _encode(words, subwords)
+    counts, packed = frequent.look_up(words.dictionary, subwords)
+    ids, word_offsets = unpacked(packed.take(words.indices))
     windows, window_offsets = transformer.shape.windows(ids, word_offsets[offsets])
     logs = transformer.log_probabilities(windows)
     codes = words.indices.to_numpy()
-    counts = frequent["count"].take(pc.index_in(words.dictionary, frequent["word"])).fill_null(0).to_numpy()
     is_rare = (counts == 0)[codes]
     rare = segment_sums(is_rare, offsets)
     return pa.record_batch(
