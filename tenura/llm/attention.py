@@ -5,15 +5,14 @@ as context, so every token is scored once and none lacks a history. Attention fa
 logits (Press et al., 2022), which takes the place of position embeddings.
 
 A softmax over a whole subword vocabulary would cost a hundred times the rest. So the network predicts a token's class,
-and the token's share of its class comes from its count in the corpus (Goodman, 2001). The class is itself chosen in two
-steps, a group and then a member of it (Morin and Bengio, 2005), so a thousand classes cost 64 logits.
+and the token's share of its class comes from its count in the corpus (Goodman, 2001). The class is itself chosen in
+three steps down a tree (Morin and Bengio, 2005), so a thousand classes cost thirty logits.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
-from itertools import pairwise, starmap
-from math import isqrt
+from itertools import count, pairwise
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -26,7 +25,8 @@ BOUNDARY, FILLING = -1, -2
 
 Weights = dict[str, np.ndarray]
 
-_SCORED_WINDOWS = 768
+_LEVELS = 3
+_SCORED_WINDOWS = 1536
 _TRAINED_WINDOWS = 96
 # Logits are held within this range, which spares each softmax the search for its largest.
 _MAX_LOGIT = 40.0
@@ -40,7 +40,7 @@ class Shape:
     stride: int = 12
     width: int = 16
     hidden: int = 32
-    classes: int = 1024
+    classes: int = 1000
     embedded_tokens: int = 4096
 
     def __post_init__(self) -> None:
@@ -67,8 +67,13 @@ class Shape:
 
     @property
     def branches(self) -> int:
-        """The number of groups of classes, and of classes in a group."""
-        return isqrt(self.classes - 1) + 1
+        """The number of children of each node in the tree whose leaves are the classes."""
+        return next(branches for branches in count(1) if branches**_LEVELS >= self.classes)
+
+    @cached_property
+    def paths(self) -> np.ndarray:
+        """The branch that leads to each leaf, with one row per level."""
+        return np.indices((self.branches,) * _LEVELS).reshape(_LEVELS, -1)
 
     @cached_property
     def mask(self) -> np.ndarray:
@@ -104,7 +109,7 @@ class Lexicon(NamedTuple):
         rows, embedded = classes.copy(), by_count[: shape.embedded_tokens]
         rows[embedded] = shape.classes + np.arange(len(embedded))
         counts[FILLING] = 1e-12
-        class_counts = np.bincount(classes, counts, shape.branches**2)
+        class_counts = np.bincount(classes, counts, shape.branches**_LEVELS)
         return cls(rows, classes, np.log(counts / class_counts[classes]).astype(np.float32), class_counts)
 
 
@@ -122,14 +127,14 @@ class _Pass(NamedTuple):
 
 
 class _Choices(NamedTuple):
-    """The two choices that lead to each target's class, with the targets put in ``order`` so that ``groups`` are runs.
+    """The choices that lead to each target's class, with the targets put in the ``order`` of their classes.
 
-    ``inputs`` are the final states and a one for the biases. ``odds`` has those of all groups, then those of the
-    members of the target's group, and ``chosen`` the flat positions of the target's own among them.
+    ``nodes`` has each node's level and the run of targets that pass through it. ``inputs`` are the final states and a
+    one for the biases. ``odds`` is by level, target and branch, and ``chosen`` the flat positions of the taken ones.
     """
 
     order: np.ndarray
-    groups: list[slice]
+    nodes: list[tuple[int, slice]]
     inputs: np.ndarray
     odds: np.ndarray
     chosen: np.ndarray
@@ -147,27 +152,26 @@ class Transformer:
     def untrained(cls, shape: Shape, lexicon: Lexicon, seed: int = 0) -> Self:
         """Random weights that, before any training, predict each token by its count alone."""
         random, width = np.random.default_rng(seed), shape.width
-        counts = lexicon.class_counts.reshape(shape.branches, shape.branches) + 1e-12
+        subtrees = (lexicon.class_counts.reshape(shape.branches**level, shape.branches, -1) for level in range(_LEVELS))
         weights = {
             "embeddings": random.normal(0, 0.3, (shape.classes + shape.embedded_tokens, width)),
             "query_key": random.normal(0, 0.1 / width, (width, width)),
             "value": random.normal(0, width**-0.5, (width, width)),
             "expand": random.normal(0, width**-0.5, (width, shape.hidden)),
             "contract": random.normal(0, shape.hidden**-0.5, (shape.hidden, width)),
-            "group": _biases_only(counts.sum(axis=1), width),
-            "member": _biases_only(counts, width),
+            "output": _biases_only(np.vstack([counts.sum(axis=2) + 1e-12 for counts in subtrees]), width),
         }
         return cls(shape, lexicon, {name: values.astype(np.float32) for name, values in weights.items()})
 
     def log_probabilities(self, windows: np.ndarray) -> np.ndarray:
         """The natural log of each target's probability, with one row per window and zero for the filling."""
-        scores = np.empty((len(windows), self.shape.stride), self.weights["group"].dtype)
+        scores = np.empty((len(windows), self.shape.stride), self.weights["output"].dtype)
         for start in range(0, len(windows), _SCORED_WINDOWS):
             batch = windows[start : start + _SCORED_WINDOWS]
             targets = batch[:, -self.shape.stride :].ravel()
             choices = self._choices(self._forward(batch).final, targets)
             steps = np.log(choices.odds.take(choices.chosen) / _row_sums(choices.odds))
-            logs = self.lexicon.log_shares[targets].astype(scores.dtype)
+            logs = self.lexicon.log_shares.take(targets).astype(scores.dtype)
             logs[choices.order] += steps.sum(axis=0)
             logs *= targets != FILLING
             scores[start : start + len(batch)] = logs.reshape(len(batch), -1)
@@ -203,14 +207,15 @@ class Transformer:
         """The gradient of the targets' mean negative log probability."""
         weights, seen, stride = self.weights, self._forward(windows), self.shape.stride
         targets = windows[:, -stride:].ravel()
-        order, groups, inputs, odds, chosen = self._choices(seen.final, targets)
+        order, nodes, inputs, odds, chosen = self._choices(seen.final, targets)
         # From here on, each name holds the gradient with respect to the forward pass's value of that name.
         logits = odds / _row_sums(odds)[..., None]
         logits.reshape(-1)[chosen] -= 1
         logits *= ((targets[order] != FILLING) / np.count_nonzero(targets != FILLING)).astype(logits.dtype)[:, None]
-        through_members = np.concatenate([logits[1, rows] @ own.T for rows, own in zip(groups, weights["member"])])
-        final = np.empty_like(seen.final)
-        final[order] = (logits[0] @ weights["group"].T + through_members)[:, :-1]
+        in_order, final = np.zeros_like(seen.final), np.empty_like(seen.final)
+        for (level, rows), own in zip(nodes, weights["output"][:, :-1].mT):
+            in_order[rows] += logits[level, rows] @ own
+        final[order] = in_order
         hidden = (final @ weights["contract"].T) * (seen.hidden > 0)
         attended = final + hidden @ weights["expand"].T
         gathered = (attended @ weights["value"].T).reshape(len(windows), stride, -1)
@@ -227,13 +232,12 @@ class Transformer:
             "value": seen.gathered.T @ attended,
             "expand": seen.attended.T @ hidden,
             "contract": seen.hidden.T @ final,
-            "group": inputs.T @ logits[0],
-            "member": np.array([inputs[rows].T @ logits[1, rows] for rows in groups]),
+            "output": np.array([inputs[rows].T @ logits[level, rows] for level, rows in nodes]),
         }
 
     def _forward(self, windows: np.ndarray) -> _Pass:
         weights, shape = self.weights, self.shape
-        states = weights["embeddings"].take(self.lexicon.rows[windows[:, :-1]], axis=0)
+        states = weights["embeddings"].take(self.lexicon.rows.take(windows[:, :-1]), axis=0)
         own = states[:, -shape.stride :].reshape(-1, shape.width)
         queries = own @ weights["query_key"]
         attention = _exponentials(queries.reshape(len(windows), shape.stride, -1) @ states.mT)
@@ -246,25 +250,25 @@ class Transformer:
         return _Pass(states, own, queries, attention, gathered, attended, hidden, final)
 
     def _choices(self, final: np.ndarray, targets: np.ndarray) -> _Choices:
-        count, branches = len(targets), self.shape.branches
-        # Sixteen bits get a radix sort.
-        steps = np.array(np.divmod(self.lexicon.classes[targets], branches), np.uint16)
-        order = np.argsort(steps[0], kind="stable")
-        groups = list(starmap(slice, pairwise(offsets_of(np.bincount(steps[0], minlength=branches)).tolist())))
-        inputs = np.ones((count, self.shape.width + 1), final.dtype)
+        classes, branches = self.lexicon.classes.take(targets), self.shape.branches
+        # Small integers get a radix sort.
+        order = np.argsort(classes.astype(np.min_scalar_type(self.shape.classes)), kind="stable")
+        sizes = np.bincount(classes, minlength=branches**_LEVELS)
+        bounds = (offsets_of(sizes)[:: branches ** (_LEVELS - level)].tolist() for level in range(_LEVELS))
+        nodes = [(level, slice(*run)) for level, own in enumerate(bounds) for run in pairwise(own)]
+        inputs = np.ones((len(targets), self.shape.width + 1), final.dtype)
         inputs[:, :-1] = final.take(order, axis=0)
-        logits = np.empty((2, count, branches), final.dtype)
-        np.matmul(inputs, self.weights["group"], out=logits[0])
-        for rows, own in zip(groups, self.weights["member"]):
-            np.matmul(inputs[rows], own, out=logits[1, rows])
-        chosen = np.arange(0, logits.size, branches).reshape(2, count) + steps.take(order, axis=1)
-        return _Choices(order, groups, inputs, _exponentials(logits), chosen)
+        logits = np.empty((_LEVELS, len(targets), branches), final.dtype)
+        for (level, rows), own in zip(nodes, self.weights["output"]):
+            np.matmul(inputs[rows], own, out=logits[level, rows])
+        chosen = np.arange(0, logits.size, branches).reshape(_LEVELS, -1) + self.shape.paths.repeat(sizes, axis=1)
+        return _Choices(order, nodes, inputs, _exponentials(logits), chosen)
 
 
 def _biases_only(counts: np.ndarray, width: int) -> np.ndarray:
-    """Output maps that ignore the state and choose in proportion to the counts. The last row of each is its bias."""
-    maps = np.zeros((*counts.shape[:-1], width + 1, counts.shape[-1]))
-    maps[..., -1, :] = np.log(counts / counts.sum(axis=-1, keepdims=True))
+    """Each node's map that ignores the state and chooses in proportion to its counts. The last row is the bias."""
+    maps = np.zeros((len(counts), width + 1, counts.shape[1]))
+    maps[:, -1] = np.log(counts / counts.sum(axis=1, keepdims=True))
     return maps
 
 
