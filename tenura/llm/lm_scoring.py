@@ -1,8 +1,8 @@
 """Scoring every document with a causal self-attention model that is trained on the corpus itself.
 
 A text is its lower-cased words and an end. The transformer reads those words as subword ids; beside its score stands
-that of a plain word-count model, as a yardstick. Word and subword counts cover all training documents. Gradient steps
-cost several times as much as scoring, so they are taken on evenly spaced passages from the whole training set.
+that of a plain word-count model, as a yardstick. Word counts, subword counts and gradient steps all cover the whole text
+of every training document.
 """
 
 from collections.abc import Iterator
@@ -20,13 +20,12 @@ from pyspark.sql import functions as F
 from tenura.llm.attention import Lexicon, Shape, Transformer
 from tenura.llm.runtime import share, spread
 from tenura.llm.subwords import Subwords, unpacked
-from tenura.llm.texts import in_chunks, offsets_of, places_in_segments, segment_sums, split_words
+from tenura.llm.texts import in_chunks, offsets_of, segment_sums, split_words
 from tenura.llm.training import most_frequent
 from tenura.sources.scratch import materialize, scratch_scope
 
 # The counts and ids of this many words travel with the model. Rarer ones are joined, so none of them is a hot key.
 FREQUENT_WORDS = 200_000
-PASSAGE_WORDS = 64
 
 _FREQUENT_WORD_BYTES = 40
 _COMBINED_WORDS = 1_000_000
@@ -35,15 +34,13 @@ _SCORES = "doc_id long, n_tokens long, score double, n_known long, log_counts do
 
 @dataclass(frozen=True)
 class Schedule:
-    """How much the transformer trains.
+    """How the transformer trains.
 
-    It reads every ``passage_spacing``-th passage, or more if that would be under ``min_words``; 1 means all text. It
-    starts in one process on ``shard_windows`` windows, so that all shards begin from the same sensible weights. Then,
-    ``epochs`` times, shards of that size train side by side and their weights are averaged (McDonald et al., 2010).
+    It starts in one process on ``shard_windows`` windows, so that all shards begin from the same sensible weights.
+    Then, ``epochs`` times, all windows are learnt in shards of that size, which train side by side and have their
+    weights averaged (McDonald et al., 2010).
     """
 
-    passage_spacing: int = 32
-    min_words: int = 1_000_000
     shard_windows: int = 100_000
     epochs: int = 1
     first_rate: float = 0.03
@@ -76,9 +73,8 @@ class CorpusModel:
         word_counts, count = materialize(_word_counts(texts)), texts.count()
         distinct, words = word_counts.selectExpr("count(*)", "coalesce(sum(count), 0)").first()
         lexicon = Lexicon.of(_subword_counts(word_counts, subwords, tokenizer.size), count, tokenizer.spellings, shape)
-        spacing = max(1, min(schedule.passage_spacing, words // schedule.min_words))
         with scratch_scope():
-            windows = materialize(_training_windows(texts, subwords, shape, spacing))
+            windows = materialize(_training_windows(texts, subwords, shape))
             transformer = _train(Transformer.untrained(shape, lexicon), windows, schedule)
         return cls(transformer, subwords, word_counts, count, words + count, distinct + (count > 0))
 
@@ -203,23 +199,19 @@ def _subword_counts(word_counts: DataFrame, subwords: Broadcast, size: int) -> n
     return np.bincount(table[0].to_numpy(), table[1].to_numpy(), size)
 
 
-def _training_windows(texts: DataFrame, subwords: Broadcast, shape: Shape, spacing: int) -> DataFrame:
-    """The distinct windows of every ``spacing``-th passage. Copies give the same ones, so they are learnt once."""
+def _training_windows(texts: DataFrame, subwords: Broadcast, shape: Shape) -> DataFrame:
+    """The distinct windows of all texts, cut as for scoring. Copies give the same ones, so they are learnt once."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in in_chunks(batches):
             words, offsets = split_words(chunk["text"])
-            row, number = places_in_segments(np.diff(offsets) // PASSAGE_WORDS + 1)
-            chosen = number % spacing == chunk["phase"].to_numpy()[row]
-            starts = offsets[row[chosen]] + number[chosen] * PASSAGE_WORDS
-            sizes = np.minimum(PASSAGE_WORDS, offsets[row[chosen] + 1] - starts)
-            passage, place = places_in_segments(sizes)
-            ids, word_offsets = _encode(words.take(starts[passage] + place).dictionary_encode(), subwords.value)
-            windows, _ = shape.windows(ids, word_offsets[offsets_of(sizes)], sizes < PASSAGE_WORDS)
-            yield pa.record_batch({"window": pa.array((window.tobytes() for window in windows), pa.binary())})
-
-    phased = texts.withColumn("phase", F.pmod(F.xxhash64("text"), F.lit(spacing)))
-    return phased.mapInArrow(cut, "window binary").distinct().withColumn("turn", F.xxhash64("window"))
+            ids, word_offsets = _encode(words.dictionary_encode(), subwords.value)
+            windows, _ = shape.windows(ids, word_offsets[offsets])
+            row_type = pa.binary(windows.shape[1] * windows.itemsize)
+            packed = pa.Array.from_buffers(row_type, len(windows), [None, pa.py_buffer(windows.ravel())])
+            yield pa.record_batch({"window": packed.cast(pa.binary())})
+
+    return texts.mapInArrow(cut, "window binary").distinct().withColumn("turn", F.xxhash64("window"))
 
 
 def _train(model: Transformer, windows: DataFrame, schedule: Schedule) -> Transformer:

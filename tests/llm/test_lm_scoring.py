@@ -7,12 +7,13 @@ from collections import Counter
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from tenura.llm import jobs
+from tenura.llm import jobs, lm_scoring
 from tenura.llm.attention import BOUNDARY, FILLING, Lexicon, Shape, Transformer
 from tenura.llm.lm_scoring import CorpusModel, Schedule
-from tests.llm.corpus import corpus_sql, documents, odd_rows, words_of
+from tests.llm.corpus import corpus_sql, documents, odd_rows, prose, words_of
 from tests.support import bag, nearly, tuples
 
 TINY = Shape(window=6, stride=4, width=4, hidden=5, classes=8, embedded_tokens=10)
@@ -88,7 +89,7 @@ def test_logits_that_would_overflow_still_give_finite_scores(model):
 def test_training_in_shards_learns_word_order(spark):
     rng, phrases = random.Random(2), ["the cat sat down", "a dog ran off", "the bird flew away", "a fish swam by"]
     texts = [" ".join(rng.choices(phrases, k=30)) for _ in range(1001)]
-    schedule = Schedule(passage_spacing=2, min_words=1000, shard_windows=1000, epochs=2)
+    schedule = Schedule(shard_windows=1000, epochs=2)
     fitted = CorpusModel.fit(documents(spark, list(enumerate(texts[1:]))), schedule=schedule)
     shuffled = " ".join(rng.sample(texts[0].split(), 120))
     ordered, jumbled = sorted(fitted.score(documents(spark, [(0, texts[0]), (1, shuffled)])).collect())
@@ -96,6 +97,24 @@ def test_training_in_shards_learns_word_order(spark):
     assert jumbled.score < ordered.base_score < 2 * ordered.score
 
 
+def test_every_token_of_a_corpus_of_millions_of_words_is_trained_on(spark, monkeypatch):
+    rng, average, dealt_out = random.Random(3), lm_scoring._average_of_shards, set()
+    texts = [prose(rng, words) for words in (0, 1, 63, 64, 65, 500, 20_000)]
+
+    def recording(model, dealt, learning_rate):
+        dealt_out.update(dealt.toArrow()["window"].to_pylist())
+        return average(model, dealt, learning_rate)
+
+    monkeypatch.setattr(lm_scoring, "_average_of_shards", recording)
+    fitted = CorpusModel.fit(documents(spark, list(enumerate(texts * 150))))
+    spaced = pa.array(["".join(f" {word}" for word in words_of(text)) for text in texts])
+    ids, _ = fitted.subwords.value.encode(spaced)
+    targets = np.concatenate([np.frombuffer(window, np.int32)[-Shape().stride :] for window in dealt_out])
+    assert fitted.tokens > 3_000_000
+    assert np.count_nonzero(targets != FILLING) == len(ids) + len(texts)
+    assert Counter(targets[targets != FILLING].tolist()) == Counter([*ids.tolist(), *[BOUNDARY] * len(texts)])
+
+
 @pytest.mark.parametrize("trained_on", [slice(0, None, 2), slice(0)])
 def test_odd_rows_are_counted_as_by_hand_also_where_words_are_joined(spark, trained_on):
     rows = odd_rows()
