@@ -27,8 +27,6 @@ from tenura.sources.scratch import materialize, scratch_scope
 
 THRESHOLD = 0.7
 MAX_TRAINING_ROWS = 50_000
-# A pair of models is broadcast, at about 20 bytes per n-gram. Beyond this number the rarest are left to the backoff.
-MAX_NGRAMS = 1_000_000
 # Per alphabet, a text counts as this much longer, so that one odd word doesn't decide about a very short one.
 PRIOR_LENGTHS = {BYTES: 200, WORDS: 35}
 
@@ -90,13 +88,16 @@ def fit_toxicity_model(
     labels: DataFrame,
     label: str = "toxic",
     max_training_rows: int = MAX_TRAINING_ROWS,
-    max_ngrams: int = MAX_NGRAMS,
+    max_ngrams: int | None = None,
 ) -> ToxicityModel:
     """Learn from the texts of at most ``max_training_rows`` labelled documents, whose n-grams Spark counts.
 
     Null labels are ignored. Texts with the same smallest shingle count once, so that a much copied toxic document
     doesn't taint its harmless words. Without both labels the model is the smoothed share of label 1, which is one half
     if there are no labels at all.
+
+    Every n-gram of those texts enters the models, which are broadcast at about 20 bytes per n-gram. A caller who sets
+    ``max_ngrams`` gets smaller ones, which learn nothing from the rarest n-grams, not even for the backoff.
     """
     prepare_workers(documents.sparkSession)
     with scratch_scope():
@@ -126,7 +127,7 @@ def _evidence(pairs: Sequence[ClassModels], texts: pa.Array) -> np.ndarray:
     return evidence
 
 
-def _count_ngrams(sample: DataFrame, alphabet: Alphabet, max_ngrams: int) -> tuple[np.ndarray, np.ndarray]:
+def _count_ngrams(sample: DataFrame, alphabet: Alphabet, max_ngrams: int | None) -> tuple[np.ndarray, np.ndarray]:
     """The sample's n-grams in order, and their counts by fold and label."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -140,7 +141,7 @@ def _count_ngrams(sample: DataFrame, alphabet: Alphabet, max_ngrams: int) -> tup
 
     partial = sample.mapInArrow(count, ", ".join(f"{name} long" for name in ("gram", *_COUNTS)))
     counted = materialize(partial.groupBy("gram").agg(*sums(_COUNTS)).withColumn("count", F.expr(" + ".join(_COUNTS))))
-    kept = most_frequent(counted, max_ngrams).orderBy("gram")
+    kept = (counted if max_ngrams is None else most_frequent(counted, max_ngrams)).orderBy("gram")
     table = kept.select("gram", F.array(*_COUNTS).cast("array<float>").alias("counts")).toArrow()
     return table["gram"].to_numpy(), pc.list_flatten(table["counts"]).to_numpy().reshape(-1, _FOLDS, 2)
 

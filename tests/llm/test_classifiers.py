@@ -1,6 +1,7 @@
 """The quality and toxicity classifiers: their arithmetic, their accuracy on held-out rows, and odd input."""
 
 import random
+import string
 import zlib
 
 import numpy as np
@@ -162,6 +163,18 @@ def test_a_bounded_toxicity_model_still_works(spark):
     assert model.score(corpus[0]).where("predicted <> int(doc_id % 8 = 1)").isEmpty()
 
 
+def test_a_rare_toxic_expression_is_learnt_among_over_a_million_ngrams(spark):
+    # The random letters and the insult are made up for the test.
+    rng = random.Random(9)
+    texts = ["".join(rng.choices(string.ascii_lowercase, k=100_000)) for _ in range(11)] + ["zörglü"]
+    rows = [(doc_id, text, 1, int(doc_id == 11)) for doc_id, text in enumerate(texts)]
+    levels = fit_toxicity_model(*tables(spark, rows)).pairs[0].levels
+    grams, _ = BYTES.ngrams(pa.array(texts))
+    assert len(levels) == BYTES.order and len(levels[-1].grams.keys) > 1_000_000
+    for length, level in enumerate(levels, 1):
+        np.testing.assert_array_equal(level.grams.keys, np.unique(BYTES.suffix(grams, length)))
+
+
 JOBS = [(jobs.quality_scores, "quality", 5, 0), (jobs.toxicity_scores, "toxic", 3, 1)]
 
 
