@@ -34,8 +34,8 @@ def packed_pieces(
     spark: SparkSession, source: str, *, capacity: int = packing.CAPACITY, vocabulary: str | None = None
 ) -> DataFrame:
     """Pack all documents into training sequences, and list where each piece goes with a checksum of its ids."""
-    pieces = packing.token_pieces(read_corpus_table(spark, source, "documents"), capacity, vocabulary=vocabulary)
-    return packing.place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity)
+    packed = packing.pack_documents(read_corpus_table(spark, source, "documents"), capacity, vocabulary=vocabulary)
+    return packed.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
 
 
 def near_duplicate_classes(
@@ -92,14 +92,16 @@ def language_model_scores(spark: SparkSession, source: str, *, vocabulary: str |
 
 def document_shards(spark: SparkSession, source: str, *, shards: int = 40) -> DataFrame:
     """List each document's shard and slot, its size and checksum, and where it would go with one shard more."""
-    manifest = read_corpus_table(spark, source, "documents").selectExpr(
+    documents = read_corpus_table(spark, source, "documents").select("doc_id", "text")
+    listed = sharding.assign_shards(documents, "doc_id", shards).selectExpr(
         "doc_id",
         "coalesce(octet_length(text), 0) + 16L AS size",
         "crc32(coalesce(text, '')) AS text_crc32",
         "'key' AS law",
+        "shard",
+        "slot",
     )
-    assigned = sharding.assign_shards(manifest, "doc_id", shards)
-    return assigned.withColumn("grown_shard", sharding.rendezvous_shard("doc_id", shards + 1))
+    return listed.withColumn("grown_shard", sharding.rendezvous_shard("doc_id", shards + 1))
 
 
 def archived_pages(

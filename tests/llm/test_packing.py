@@ -11,6 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings, strategies
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tenura.functions.rows import local_frame
@@ -116,6 +117,14 @@ def test_the_job_packs_the_sample_corpus_within_a_percent_of_the_bound(spark, me
     assert sequences <= 1.01 * tokens / 1024
 
 
+def test_the_job_takes_checksums_from_the_placed_ids(spark, small, encode, monkeypatch):
+    place, doubled = packing.place_pieces, F.concat("ids", "ids")
+    monkeypatch.setattr(packing, "place_pieces", lambda *args: place(*args).withColumn("ids", doubled))
+    expected = pieces_by_hand(tuples(corpus_sql(small, "SELECT doc_id, text FROM documents")), encode, 1024)
+    listed = jobs.packed_pieces(spark, small).drop("sequence_id", "offset")
+    assert bag(listed) == bag([(*piece[:4], zlib.crc32(piece[4] * 2)) for piece in expected])
+
+
 def test_every_basic_character_is_split_and_merged_as_the_tokenizer_does(subwords, encode):
     texts = [f"a{chr(code)}'s {chr(code)}1 \n{chr(code)}" for code in (*range(0xD800), *range(0xE000, 0x10000))]
     assert ids_by_text(subwords, texts) == list(map(encode, texts))

@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from tenura.llm import jobs, sharding
 from tests.llm.corpus import corpus_sql, documents, odd_rows
@@ -82,3 +83,11 @@ def test_the_job_lists_every_document_without_python(spark, medium):
     assert bag(listed.drop("slot")) == bag(expected)
     assert_gapless(listed)
     assert "Python" not in plan_of(listed) and "Arrow" not in plan_of(listed)
+
+
+def test_the_job_takes_sizes_and_checksums_from_the_sharded_texts(spark, small, monkeypatch):
+    assign = sharding.assign_shards
+    monkeypatch.setattr(sharding, "assign_shards", lambda *args: assign(*args).withColumn("text", F.repeat("text", 2)))
+    texts = tuples(corpus_sql(small, "SELECT doc_id, encode(text || text) FROM documents"))
+    listed = jobs.document_shards(spark, small).select("doc_id", "size", "text_crc32")
+    assert bag(listed) == bag([(key, len(text) + 16, zlib.crc32(text)) for key, text in texts])
