@@ -48,6 +48,14 @@ def touches_month(days: str, month: str) -> Column:
     return F.shiftleft(_from_month(days, month), 64 - MONTH_SLOTS) != 0
 
 
+def since_month(days: str, month: int) -> Column:
+    """The set without the words that lie wholly before a month index, and without the years that this leaves empty."""
+    year, word = month // 12, month % 12 // 2
+    later = f"year > {year} OR (year = {year} AND array_max(slice(words, {word + 1}, {6 - word})) > 0)"
+    cleared = f"if(year = {year}, concat(array_repeat(0L, {word}), slice(words, {word + 1}, {6 - word})), words)"
+    return F.expr(f"transform_values(map_filter({days}, (year, words) -> {later}), (year, words) -> {cleared})")
+
+
 def union(days: str, other: str) -> Column:
     """The days of either set. ``other`` may be null."""
     merged_year = "coalesce(zip_with(ours, theirs, (a, b) -> a | b), ours, theirs)"

@@ -29,6 +29,16 @@ def expand_copies(counted: DataFrame, spread_by: Sequence[str]) -> DataFrame:
     )
 
 
+def repeat_in_place(counted: DataFrame) -> DataFrame:
+    """Repeat each row ``copies`` times without a shuffle, which suits rows that have no huge group of copies."""
+    return counted.selectExpr("*", "explode(sequence(1, copies)) AS copy").drop("copies", "copy")
+
+
+def has_huge_group(counted: DataFrame) -> bool:
+    """Whether a row has more ``copies`` than should go to one task."""
+    return not counted.where(F.col("copies") > COPIES_PER_PIECE).isEmpty()
+
+
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", condition: Column | None = None
 ) -> DataFrame:

@@ -14,7 +14,7 @@ from tenura.functions import day_sets
 from tenura.functions.dates import month_end, month_index, month_length, month_start, reporting_month
 from tenura.functions.intervals import each_step
 from tenura.functions.key_sets import touched_by
-from tenura.functions.rows import expand_copies, join_null_safe
+from tenura.functions.rows import expand_copies, has_huge_group, join_null_safe, repeat_in_place
 from tenura.operators.coverage import identified
 from tenura.operators.dimensions import PROFILE_COLUMNS
 from tenura.sources.schemas import CATEGORY, COUNTRY
@@ -92,17 +92,20 @@ def lifecycle_flags(grid: DataFrame) -> DataFrame:
     )
 
 
-def monthly_rows(coverage: DataFrame, profiles: DataFrame, as_of: date, wanted: str = "true") -> DataFrame:
+def monthly_rows(
+    coverage: DataFrame, profiles: DataFrame, as_of: date, wanted: str = "true", spread: bool = True
+) -> DataFrame:
     """The monthly table from customers' coverage and counted profiles, or the rows of its grid that are ``wanted``.
 
     Activity decides who is in it. A customer without a profile has null country and category, and one with several
-    copies has its rows repeated.
+    copies has its rows repeated. Without ``spread``, these stay in the task that joined them, which spares a shuffle.
 
     Rows come out clustered by country, category and cohort. That keeps the files small and lets Parquet's page
     statistics skip what a report filters out, and it is done by sorting customers, not months.
     """
     customers = coverage.join(profiles, "customer_id", "left").fillna({"copies": 1})
-    clustered = expand_copies(customers, PROFILE_COLUMNS).sortWithinPartitions(COUNTRY, CATEGORY, "first_active_date")
+    repeated = expand_copies(customers, PROFILE_COLUMNS) if spread else repeat_in_place(customers)
+    clustered = repeated.sortWithinPartitions(COUNTRY, CATEGORY, "first_active_date")
     return lifecycle_flags(customer_months(clustered, as_of).where(wanted)).select(*MONTHLY_COLUMNS)
 
 
@@ -151,10 +154,14 @@ def corrected_months(revised: DataFrame, profiles: DataFrame, published: date) -
 
 
 def new_months(coverage: DataFrame, profiles: DataFrame, published: date, as_of: date) -> DataFrame:
-    """Everybody's rows for the months after the published one, through the as-of month."""
+    """Everybody's rows for the months after the published one, through the as-of month.
+
+    They depend on no day before the published month, so the customers' earlier days are not shuffled.
+    """
     last_published = reporting_month(published)
     due = coverage.where(F.lit(reporting_month(as_of) > last_published))
-    return monthly_rows(due, profiles, as_of, f"month > {last_published}")
+    recent = due.withColumn("days", day_sets.since_month("days", last_published))
+    return monthly_rows(recent, profiles, as_of, f"month > {last_published}", spread=has_huge_group(profiles))
 
 
 def restatements(activity: DataFrame, deliveries: DataFrame, published: date) -> DataFrame:

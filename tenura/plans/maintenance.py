@@ -29,6 +29,8 @@ from tenura.plans.registry import job
 from tenura.sources.batches import Batch, pending_batches
 from tenura.sources.schemas import (
     ACTIVITY_COLUMNS,
+    CATEGORY,
+    COUNTRY,
     CUSTOMER_DIMENSION,
     MONTHLY_FACT,
     MONTHLY_LAYOUT,
@@ -74,7 +76,8 @@ def monthly_activity_refresh(
     store = Warehouse(spark, target)
     _refuse_going_back(store, as_of)
     with scratch_scope():
-        customers = materialize(built_profiles(source, store))
+        # Every new month shuffles the profiles, and equal texts next to each other take up far less room there.
+        customers = materialize(built_profiles(source, store).sortWithinPartitions(COUNTRY, CATEGORY, "customer_id"))
         if COVERAGE not in store.batches(MONTHLY_FACT):
             _start_refresh(source, store, customers)
         for batch in _pending_deliveries(source, store, MONTHLY_FACT):

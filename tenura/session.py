@@ -9,6 +9,8 @@ from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
+_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -18,7 +20,7 @@ SETTINGS = {
     # A shuffled row is often a whole customer and turns into dozens of months, so small partitions are worth a task.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # A file per year of the calendar may be open at once, which spares the largest tables a sort on writing.
-    "spark.sql.maxConcurrentOutputFileWriters": "18",
+    _OPEN_FILES: "18",
     # Builds and batches run the same steps again, and would push each other's generated code out of the default cache.
     "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every column expression makes building a plan several times slower.
@@ -31,6 +33,15 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("tenura").config(map={**SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def write_without_sorting(spark: SparkSession) -> None:
+    """Let a task write to several folders at once, unless the session has a limit of its own on open files.
+
+    Otherwise Spark first sorts the task's rows by folder, and so holds or spills all that the task generates.
+    """
+    if spark.conf.get(_OPEN_FILES, None) is None:
+        spark.conf.set(_OPEN_FILES, SETTINGS[_OPEN_FILES])
+
+
 def run_together(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
     """Submit independent steps at once, so that the tail of one doesn't leave the cluster idle.
 

@@ -26,6 +26,7 @@ from pyspark.sql.types import StructType
 
 from tenura.functions.key_sets import KeySet
 from tenura.functions.rows import local_frame, union_all
+from tenura.session import write_without_sorting
 from tenura.sources.files import Location, OwnFolder
 from tenura.sources.scratch import materialize, scratch_folder, scratch_scope
 
@@ -222,6 +223,7 @@ class Warehouse:
         name = f"{max(map(int, numbers), default=0) + 1:06d}"
         folder, schema = OwnFolder(self.spark, f"{self.root}/{table}/{name}"), rows.schema.jsonValue()
         if version.layout:
+            write_without_sorting(rows.sparkSession)
             rows, partition_by = rows.withColumn("part", _part(version.layout)), ["part"]
         try:
             rows.write.options(**options).mode("append").partitionBy(*partition_by).parquet(folder.path)
