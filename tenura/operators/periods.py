@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tenura.functions.key_sets import touched_by
 from tenura.functions.rows import union_all
 from tenura.operators.coverage import sound_rows
-from tenura.sources.schemas import ACTIVITY_COLUMNS, PERIOD_KEY, SUBSCRIPTION_KEY
+from tenura.sources.schemas import PERIOD_KEY, SUBSCRIPTION_KEY
 
 _DERIVED_COLUMNS = ("subscription_period_end_date", "subscription_start_date", "subscription_period")
 # A merged fact notes here how a row has changed since the last full build.
@@ -65,10 +65,15 @@ def merge_deliveries(periods: DataFrame, deliveries: DataFrame) -> DataFrame:
         *(f"{name} AS old_{name}" for name in _DERIVED_COLUMNS),
     )
     carried = ["was_built", *(f"old_{name}" for name in _DERIVED_COLUMNS)]
+    # Either side has a period at most once, so its stored row is followed by its delivered one, if by any.
+    in_order = Window.partitionBy(*SUBSCRIPTION_KEY).orderBy("from_date", F.asc_nulls_last("was_built"))
+    start = F.struct("from_date")
+    delivered_end = F.when(F.lead(start).over(in_order) == start, F.lead("to_date").over(in_order))
+    is_second = F.lag(start).over(in_order).eqNullSafe(start)
     collapsed = (
-        union_all([known, deliveries.select(*ACTIVITY_COLUMNS)])
-        .groupBy(*SUBSCRIPTION_KEY, "from_date")
-        .agg(*(F.max(name).alias(name) for name in ("to_date", *carried)))
+        union_all([known, collapse_periods(deliveries)])
+        .withColumns({"to_date": F.greatest("to_date", delivered_end), "is_second": is_second})
+        .where("NOT is_second")
     )
     differs = " OR ".join(f"NOT {name} <=> old_{name}" for name in _DERIVED_COLUMNS)
     changed = _numbered(collapsed, *carried).where(differs)
