@@ -17,6 +17,7 @@ from tests.support import write_source
 WRITING_JOBS = [
     "monthly_activity_refresh",
     "periods_merge",
+    "build_warehouse",
 ]
 
 
