@@ -7,7 +7,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tenura.functions.dates import CALENDAR_END, CALENDAR_START
+from tenura.functions import bitsets
+from tenura.functions.dates import CALENDAR_END, CALENDAR_START, month_index
+from tenura.functions.key_sets import touched_by
 from tenura.functions.rows import count_copies, union_all
 from tenura.operators.monthly import MONTHLY_KEY
 from tenura.sources.schemas import ACTIVITY_COLUMNS, CUSTOMER_DIMENSION, MONTHLY_FACT, PERIOD_FACT, PERIOD_KEY
@@ -34,6 +36,19 @@ def check_unique_combination(rows: DataFrame, columns: Sequence[str]) -> DataFra
     return count_copies(rows, columns).where("copies > 1").withColumnRenamed("copies", "n_records")
 
 
+def check_unique_months(monthly: DataFrame) -> DataFrame:
+    """``check_unique_combination`` on customer and month, without shuffling every month of every customer.
+
+    A customer with as many distinct calendar months as rows repeats none. Only the others' rows are counted by key.
+    """
+    months = monthly.select("customer_id", month_index("month_start_date").alias("month"))
+    customers = months.groupBy("customer_id").agg(
+        F.count("*").alias("records"), bitsets.union_of_spans("month", "month").alias("months")
+    )
+    suspects = customers.where(F.col("records") > bitsets.count_members("months"))
+    return check_unique_combination(touched_by(monthly.select(*MONTHLY_KEY), suspects, ["customer_id"]), MONTHLY_KEY)
+
+
 def check_expression(rows: DataFrame, rule: Column | str) -> DataFrame:
     """The rows for which a rule, a column or SQL text, is false. Where it is unknown, the row passes."""
     return rows.where(~(F.expr(rule) if isinstance(rule, str) else rule))
@@ -57,8 +72,9 @@ CHECKS = (
     Check("stg_activity", "expression", partial(check_expression, rule=PERIOD_RULE)),
     *(
         Check(model, "unique_combination", partial(check_unique_combination, columns=key))
-        for model, key in (("stg_activity", ACTIVITY_COLUMNS), (PERIOD_FACT, PERIOD_KEY), (MONTHLY_FACT, MONTHLY_KEY))
+        for model, key in (("stg_activity", ACTIVITY_COLUMNS), (PERIOD_FACT, PERIOD_KEY))
     ),
+    Check(MONTHLY_FACT, "unique_combination", check_unique_months),
 )
 
 

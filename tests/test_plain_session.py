@@ -18,6 +18,7 @@ WRITING_JOBS = [
     "monthly_activity_refresh",
     "periods_merge",
     "build_warehouse",
+    "warehouse_catch_up",
 ]
 
 
