@@ -19,6 +19,7 @@ WRITING_JOBS = [
     "periods_merge",
     "build_warehouse",
     "warehouse_catch_up",
+    "customer_erasure",
 ]
 
 
