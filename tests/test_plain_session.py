@@ -20,6 +20,7 @@ WRITING_JOBS = [
     "build_warehouse",
     "warehouse_catch_up",
     "customer_erasure",
+    "warehouse_catalog",
 ]
 
 
