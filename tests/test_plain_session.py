@@ -21,6 +21,7 @@ WRITING_JOBS = [
     "warehouse_catch_up",
     "customer_erasure",
     "warehouse_catalog",
+    "warehouse_reclaim",
 ]
 
 
