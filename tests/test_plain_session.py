@@ -22,6 +22,7 @@ WRITING_JOBS = [
     "customer_erasure",
     "warehouse_catalog",
     "warehouse_reclaim",
+    "churn_drivers",
 ]
 
 
