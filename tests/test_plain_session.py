@@ -23,6 +23,7 @@ WRITING_JOBS = [
     "warehouse_catalog",
     "warehouse_reclaim",
     "churn_drivers",
+    "churn_mix_effects",
 ]
 
 
