@@ -24,6 +24,7 @@ WRITING_JOBS = [
     "warehouse_reclaim",
     "churn_drivers",
     "churn_mix_effects",
+    "churn_spikes",
 ]
 
 
