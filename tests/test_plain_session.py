@@ -25,6 +25,7 @@ WRITING_JOBS = [
     "churn_drivers",
     "churn_mix_effects",
     "churn_spikes",
+    "cohort_curves_selected",
 ]
 
 
