@@ -26,6 +26,7 @@ WRITING_JOBS = [
     "churn_mix_effects",
     "churn_spikes",
     "cohort_curves_selected",
+    "cohort_matrix",
 ]
 
 
