@@ -27,6 +27,7 @@ WRITING_JOBS = [
     "churn_spikes",
     "cohort_curves_selected",
     "cohort_matrix",
+    "cohort_quality_index",
 ]
 
 
