@@ -28,6 +28,7 @@ WRITING_JOBS = [
     "cohort_curves_selected",
     "cohort_matrix",
     "cohort_quality_index",
+    "cohort_retention",
 ]
 
 
