@@ -29,6 +29,7 @@ WRITING_JOBS = [
     "cohort_matrix",
     "cohort_quality_index",
     "cohort_retention",
+    "cohort_sizes",
 ]
 
 
