@@ -30,6 +30,7 @@ WRITING_JOBS = [
     "cohort_quality_index",
     "cohort_retention",
     "cohort_sizes",
+    "filter_options",
 ]
 
 
