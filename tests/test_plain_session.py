@@ -31,6 +31,7 @@ WRITING_JOBS = [
     "cohort_retention",
     "cohort_sizes",
     "filter_options",
+    "latest_kpis",
 ]
 
 
