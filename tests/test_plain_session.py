@@ -32,6 +32,7 @@ WRITING_JOBS = [
     "cohort_sizes",
     "filter_options",
     "latest_kpis",
+    "month_bounds",
 ]
 
 
