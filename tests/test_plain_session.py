@@ -33,6 +33,7 @@ WRITING_JOBS = [
     "filter_options",
     "latest_kpis",
     "month_bounds",
+    "monthly_activity",
 ]
 
 
