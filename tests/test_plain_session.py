@@ -34,6 +34,7 @@ WRITING_JOBS = [
     "latest_kpis",
     "month_bounds",
     "monthly_activity",
+    "monthly_counts",
 ]
 
 
