@@ -74,7 +74,8 @@ class CorpusModel:
         distinct, words = word_counts.selectExpr("count(*)", "coalesce(sum(count), 0)").first()
         lexicon = Lexicon.of(_subword_counts(word_counts, subwords, tokenizer.size), count, tokenizer.spellings, shape)
         with scratch_scope():
-            windows = materialize(_training_windows(texts, subwords, shape))
+            # Ids are small numbers that rarely repeat in runs, which Snappy hardly shrinks.
+            windows = materialize(_training_windows(texts, subwords, shape), compression="zstd")
             transformer = _train(Transformer.untrained(shape, lexicon), windows, schedule)
         return cls(transformer, subwords, word_counts, count, words + count, distinct + (count > 0))
 
@@ -211,15 +212,15 @@ def _training_windows(texts: DataFrame, subwords: Broadcast, shape: Shape) -> Da
             packed = pa.Array.from_buffers(row_type, len(windows), [None, pa.py_buffer(windows.ravel())])
             yield pa.record_batch({"window": packed.cast(pa.binary())})
 
-    return texts.mapInArrow(cut, "window binary").distinct().withColumn("turn", F.xxhash64("window"))
+    return texts.mapInArrow(cut, "window binary").distinct()
 
 
 def _train(model: Transformer, windows: DataFrame, schedule: Schedule) -> Transformer:
     count = windows.count()
     if not count:
         return model
-    dealt = windows.withColumn("shard", F.pmod("turn", F.lit(ceil(count / schedule.shard_windows))))
-    model = model.trained(_in_turn(dealt.where("shard = 0").toArrow()), schedule.first_rate)
+    dealt = windows.withColumn("shard", F.pmod(F.xxhash64("window"), F.lit(ceil(count / schedule.shard_windows))))
+    model = model.trained(_in_turn(_with_turn(dealt.where("shard = 0")).toArrow()), schedule.first_rate)
     for _ in range(schedule.epochs):
         model = _average_of_shards(model, dealt, schedule.later_rate)
     return model
@@ -232,11 +233,16 @@ def _average_of_shards(model: Transformer, dealt: DataFrame, learning_rate: floa
         values = start.value.trained(_in_turn(shard), learning_rate).flat_weights()
         return pa.table({"place": np.arange(len(values), dtype=np.int32), "value": values})
 
-    trained = spread(dealt, "shard").groupBy("shard").applyInArrow(train, "place int, value float")
+    trained = _with_turn(spread(dealt, "shard")).groupBy("shard").applyInArrow(train, "place int, value float")
     averages = trained.groupBy("place").agg(F.avg("value").cast("float")).toArrow().sort_by("place")
     return model.with_weights(averages[1].to_numpy())
 
 
+def _with_turn(windows: DataFrame) -> DataFrame:
+    """Add the hash that orders a shard. It can't be compressed, so it is worked out last and never stored."""
+    return windows.withColumn("turn", F.xxhash64("window"))
+
+
 def _in_turn(shard: pa.Table) -> np.ndarray:
     """A shard's windows as a matrix, shuffled in a way that doesn't depend on how they arrived."""
     packed = shard.sort_by("turn")["window"].to_numpy()

@@ -13,6 +13,7 @@ import pytest
 from tenura.llm import jobs, lm_scoring
 from tenura.llm.attention import BOUNDARY, FILLING, Lexicon, Shape, Transformer
 from tenura.llm.lm_scoring import CorpusModel, Schedule
+from tenura.sources.files import Location
 from tests.llm.corpus import corpus_sql, documents, odd_rows, prose, words_of
 from tests.support import bag, nearly, tuples
 
@@ -115,6 +116,18 @@ def test_every_token_of_a_corpus_of_millions_of_words_is_trained_on(spark, monke
     assert Counter(targets[targets != FILLING].tolist()) == Counter([*ids.tolist(), *[BOUNDARY] * len(texts)])
 
 
+def test_stored_windows_take_less_than_half_their_size_in_memory(spark, monkeypatch):
+    rng, bytes_each = random.Random(4), []
+
+    def measuring(model, windows, schedule):
+        bytes_each.append(sum(Location(spark, file).size() for file in windows.inputFiles()) / windows.count())
+        return model
+
+    monkeypatch.setattr(lm_scoring, "_train", measuring)
+    CorpusModel.fit(documents(spark, [(number, prose(rng, 1000)) for number in range(100)]))
+    assert 0 < bytes_each[0] < (Shape().window + 1) * 4 / 2
+
+
 @pytest.mark.parametrize("trained_on", [slice(0, None, 2), slice(0)])
 def test_odd_rows_are_counted_as_by_hand_also_where_words_are_joined(spark, trained_on):
     rows = odd_rows()
