@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenura.functions import rows as row_functions
-from tenura.functions.rows import join_null_safe
+from tenura.functions.rows import count_copies, join_null_safe
 from tenura.sources.scratch import lookup_table, materialize
 
 
@@ -38,6 +38,13 @@ class KeySet:
         suspects, others = self._divide(table)
         return self._join(suspects, "anti").union(others)
 
+    def count_in(self, table: DataFrame) -> DataFrame:
+        """The keys that the table holds, each with its number of ``copies``. Other keys are dropped before counting."""
+        columns = self.keys.columns
+        if self.size <= row_functions.MAX_BROADCAST_ROWS:
+            return count_copies(self.select(table), columns)
+        return join_null_safe(count_copies(self._divide(table)[0], columns), self.keys.hint("merge"), columns, "semi")
+
     def _join(self, table: DataFrame, how: str) -> DataFrame:
         return look_up(table, self.keys, self.size, self.keys.columns, how)
 

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenura.functions.key_sets import KeySet
-from tenura.functions.rows import broadcast_if_few, count_copies, union_all
+from tenura.functions.rows import union_all
+from tenura.operators.coverage import identified
 from tenura.operators.customer_changes import latest_states
 
 # All that is kept of an erased customer: its id and the delete, so that only a later change can overrule that.
@@ -28,17 +29,16 @@ def erased_ids(listed: DataFrame) -> KeySet:
 def erasure_ledger(tables: Mapping[str, DataFrame], erased: KeySet) -> DataFrame:
     """Per table: its rows, those that remain without the distinct erased ids, and how many of those ids it holds.
 
-    Only the id column is read, and it is counted per customer before the join.
+    Only the id column is read, and only the erased customers are counted one by one.
     """
-    marked = broadcast_if_few(erased.keys.withColumn("is_erased", F.lit(True)), erased.size)
-    return union_all(
-        count_copies(table, ["customer_id"])
-        .join(marked, "customer_id", "left")
-        .select(
+
+    def entry(name: str, table: DataFrame) -> DataFrame:
+        counts = union_all([table.selectExpr("count(*) AS total"), erased.count_in(identified(table))])
+        return counts.select(
             F.lit(name).alias("table_name"),
-            F.expr("coalesce(sum(copies), 0) AS rows_before"),
-            F.expr("coalesce(sum(copies) FILTER (WHERE is_erased IS NULL), 0) AS rows_after"),
-            F.expr("count(is_erased) AS customers_removed"),
+            F.expr("coalesce(sum(total), 0) AS rows_before"),
+            F.expr("coalesce(sum(total), 0) - coalesce(sum(copies), 0) AS rows_after"),
+            F.expr("count(copies) AS customers_removed"),
         )
-        for name, table in tables.items()
-    )
+
+    return union_all(entry(name, table) for name, table in tables.items())
