@@ -13,6 +13,8 @@ COPIES_PER_PIECE = 10_000
 # The most rows of a few fixed-width columns that are broadcast: about 100 MB as a hash table.
 MAX_BROADCAST_ROWS = 1_000_000
 
+_KEY_BUCKETS = 4096
+
 
 def count_copies(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per distinct combination, nulls being equal, with its number of ``copies``."""
@@ -39,6 +41,17 @@ def has_huge_group(counted: DataFrame) -> bool:
     return not counted.where(F.col("copies") > COPIES_PER_PIECE).isEmpty()
 
 
+def may_have_hot_key(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """A condition that holds for the rows of every key that is too frequent for one task, and for few others.
+
+    Rows are counted in a fixed number of hash buckets, so this takes no memory or shuffle per key.
+    """
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(_KEY_BUCKETS))
+    sizes = dict(rows.groupBy(bucket).count().collect())
+    limit = max(COPIES_PER_PIECE, 2 * sum(sizes.values()) / _KEY_BUCKETS)
+    return bucket.isin([number for number, size in sizes.items() if size > limit])
+
+
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", condition: Column | None = None
 ) -> DataFrame:

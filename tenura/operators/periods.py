@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tenura.functions.key_sets import touched_by
-from tenura.functions.rows import union_all
+from tenura.functions.rows import may_have_hot_key, union_all
 from tenura.operators.coverage import sound_rows
 from tenura.sources.schemas import PERIOD_KEY, SUBSCRIPTION_KEY
 
@@ -26,8 +26,21 @@ def collapse_periods(activity: DataFrame) -> DataFrame:
 
 
 def subscription_periods(activity: DataFrame) -> DataFrame:
-    """The period fact: collapsed periods, with their subscription's first start and their number in it."""
-    return _numbered(collapse_periods(activity))
+    """The period fact: collapsed periods, with their subscription's first start and their number in it.
+
+    One shuffle and one sort serve both to collapse and to number. Only a subscription with too many rows for one task
+    is collapsed beforehand.
+    """
+    hot = may_have_hot_key(activity, SUBSCRIPTION_KEY)
+    thinned = collapse_periods(activity.where(hot))
+    return _numbered(_latest_ends(activity.where(~hot).select(*thinned.columns).union(thinned)))
+
+
+def _latest_ends(activity: DataFrame) -> DataFrame:
+    """The rows of ``collapse_periods``, which come out in renewal order."""
+    order = in_renewal_order().orderBy("from_date", F.desc("to_date"))
+    is_latest = (F.row_number().over(order) == 1) | ~F.lag("from_date").over(order).eqNullSafe(F.col("from_date"))
+    return activity.withColumn("is_latest", is_latest).where("is_latest").drop("is_latest")
 
 
 def _numbered(collapsed: DataFrame, *carried: str) -> DataFrame:

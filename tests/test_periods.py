@@ -1,12 +1,33 @@
-"""Merging deliveries into the period fact."""
+"""Building the period fact and merging deliveries into it."""
 
 from datetime import date
+from itertools import product
+
+import pytest
 
 from tenura.functions.rows import local_frame
 from tenura.operators import periods
 from tenura.sources.schemas import schema_of
 from tenura.sources.scratch import materialize
-from tests.support import bag, plan_of
+from tenura.sources.tables import read_table
+from tests.support import assert_as_specified, bag, plan_of, write_source
+
+
+def test_ordinary_periods_are_shuffled_and_sorted_once_and_held_in_no_hash_table(spark, example):
+    plan = plan_of(periods.subscription_periods(read_table(spark, example, "activity")))
+    assert plan.count("Exchange") == plan.count("Sort [") == 1
+    assert "HashAggregate" not in plan
+
+
+@pytest.mark.parametrize("rows_per_task", [0, 20, 10_000])
+def test_repeats_and_nulls_collapse_alike_under_hot_and_ordinary_keys(spark, tmp_path, monkeypatch, rows_per_task):
+    monkeypatch.setattr("tenura.functions.rows.COPIES_PER_PIECE", rows_per_task)
+    days = [date(2024, 3, 1), None, date(2024, 4, 1)]
+    rows = [*product([1, None], [7, None], days, days), *[(1, None, None, days[0])] * 30, *[(2, 2, None, None)] * 2]
+    source = write_source(tmp_path, activity=rows)
+    built = periods.subscription_periods(read_table(spark, source, "activity"))
+    assert ("partial_max" in plan_of(built)) == (rows_per_task < 30)
+    assert_as_specified(built, "subscription_periods", source)
 
 
 def test_stored_periods_are_merged_without_being_held_in_a_hash_table(spark):
