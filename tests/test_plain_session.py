@@ -86,7 +86,7 @@ def test_a_table_is_stored_by_year_without_sorting_its_rows(steps, name):
     assert not [step for step in steps[name] if step.startswith("Sort [part#")]
 
 
-@pytest.mark.parametrize("name", ["warehouse_catalog", "warehouse_reclaim"])
+@pytest.mark.parametrize("name", ["warehouse_catalog", "warehouse_reclaim", "build_warehouse"])
 def test_a_build_does_not_group_periods_before_it_numbers_them(steps, name):
     assert any("row_number()" in step for step in steps[name])
     assert not [step for step in steps[name] if re.match(r"HashAggregate\(keys=\[[^]]*from_date#", step)]
