@@ -65,7 +65,7 @@ class Shape:
         text, number = places_in_segments(counts)
         return sliding_window_view(laid_out, self.window + 1)[starts[text] + number * self.stride], offsets_of(counts)
 
-    @property
+    @cached_property
     def branches(self) -> int:
         """The number of children of each node in the tree whose leaves are the classes."""
         return next(branches for branches in count(1) if branches**_LEVELS >= self.classes)
@@ -75,6 +75,11 @@ class Shape:
         """The branch that leads to each leaf, with one row per level."""
         return np.indices((self.branches,) * _LEVELS).reshape(_LEVELS, -1)
 
+    @cached_property
+    def cells(self) -> np.ndarray:
+        """The flat position of each value in the matrix of embeddings."""
+        return np.arange((self.classes + self.embedded_tokens) * self.width).reshape(-1, self.width)
+
     @cached_property
     def mask(self) -> np.ndarray:
         """The factor on the attention that each scored position pays to each other: zero for later ones."""
@@ -129,13 +134,13 @@ class _Pass(NamedTuple):
 class _Choices(NamedTuple):
     """The choices that lead to each target's class, with the targets put in the ``order`` of their classes.
 
-    ``nodes`` has each node's level and the run of targets that pass through it. ``inputs`` are the final states and a
-    one for the biases. ``odds`` is by level, target and branch, and ``chosen`` the flat positions of the taken ones.
+    ``nodes`` has the number of each node that targets pass through, with views of their inputs and odds and the rows
+    that they take in the odds of all levels. Inputs are the final states and a one for the biases. ``odds`` is by
+    level, target and branch, and ``chosen`` the flat positions of the taken ones.
     """
 
     order: np.ndarray
-    nodes: list[tuple[int, slice]]
-    inputs: np.ndarray
+    nodes: list[tuple[int, np.ndarray, np.ndarray, slice]]
     odds: np.ndarray
     chosen: np.ndarray
 
@@ -181,16 +186,17 @@ class Transformer:
         """The model after one pass of Adam over the windows in their order, at a rate that falls linearly to zero."""
         values = self.flat_weights()
         model = self.with_weights(values)
-        mean, square = np.zeros_like(values), np.zeros_like(values)
+        mean, square, gradient, change = np.zeros((4, len(values)), values.dtype)
         starts = range(0, len(windows), _TRAINED_WINDOWS)
         for step, start in enumerate(starts, 1):
             gradients = model.gradients(windows[start : start + _TRAINED_WINDOWS])
-            gradient = np.concatenate([gradients[name].ravel() for name in self.weights])
-            # The tiny terms keep the moments of unused embeddings from fading into slow subnormal numbers.
-            mean += 0.1 * (gradient + 1e-20 - mean)
-            square += 0.01 * (gradient * gradient + 1e-20 - square)
+            np.concatenate([gradients[name].ravel() for name in self.weights], out=gradient)
+            _approach(square, np.square(gradient, out=change), 0.01)
+            _approach(mean, gradient, 0.1)
             rate = learning_rate * (1 - (step - 1) / len(starts)) * (1 - 0.99**step) ** 0.5 / (1 - 0.9**step)
-            values -= rate * mean / (np.sqrt(square) + 1e-6)
+            np.sqrt(square, out=change)
+            change += 1e-6
+            values -= np.divide(np.multiply(mean, rate, out=gradient), change, out=change)
         return model
 
     def flat_weights(self) -> np.ndarray:
@@ -207,15 +213,18 @@ class Transformer:
         """The gradient of the targets' mean negative log probability."""
         weights, seen, stride = self.weights, self._forward(windows), self.shape.stride
         targets = windows[:, -stride:].ravel()
-        order, nodes, inputs, odds, chosen = self._choices(seen.final, targets)
+        order, nodes, logits, chosen = self._choices(seen.final, targets)
         # From here on, each name holds the gradient with respect to the forward pass's value of that name.
-        logits = odds / _row_sums(odds)[..., None]
+        logits /= _row_sums(logits)[..., None]
         logits.reshape(-1)[chosen] -= 1
-        logits *= ((targets[order] != FILLING) / np.count_nonzero(targets != FILLING)).astype(logits.dtype)[:, None]
-        in_order, final = np.zeros_like(seen.final), np.empty_like(seen.final)
-        for (level, rows), own in zip(nodes, weights["output"][:, :-1].mT):
-            in_order[rows] += logits[level, rows] @ own
-        final[order] = in_order
+        logits[:, np.flatnonzero(targets[order] == FILLING)] = 0
+        logits *= 1 / int(np.count_nonzero(targets != FILLING))
+        output, maps, final = np.zeros_like(weights["output"]), weights["output"][:, :-1].mT, np.empty_like(seen.final)
+        by_level = np.empty((_LEVELS * len(final), self.shape.width), final.dtype)
+        for node, own_inputs, own_logits, rows in nodes:
+            own_inputs.T.dot(own_logits, output[node])
+            own_logits.dot(maps[node], by_level[rows])
+        final[order] = by_level.reshape(_LEVELS, *final.shape).sum(axis=0)
         hidden = (final @ weights["contract"].T) * (seen.hidden > 0)
         attended = final + hidden @ weights["expand"].T
         gathered = (attended @ weights["value"].T).reshape(len(windows), stride, -1)
@@ -224,7 +233,7 @@ class Transformer:
         queries = (affinities @ seen.states).reshape(seen.own.shape)
         states = seen.attention.mT @ gathered + affinities.mT @ seen.queries.reshape(gathered.shape)
         states[:, -stride:] += (attended + queries @ weights["query_key"].T).reshape(gathered.shape)
-        cells = self.lexicon.rows[windows[:, :-1], None] * self.shape.width + np.arange(self.shape.width)
+        cells = self.shape.cells.take(self.lexicon.rows.take(windows[:, :-1]), axis=0)
         embeddings = np.bincount(cells.ravel(), states.ravel(), weights["embeddings"].size).astype(states.dtype)
         return {
             "embeddings": embeddings.reshape(weights["embeddings"].shape),
@@ -232,7 +241,7 @@ class Transformer:
             "value": seen.gathered.T @ attended,
             "expand": seen.attended.T @ hidden,
             "contract": seen.hidden.T @ final,
-            "output": np.array([inputs[rows].T @ logits[level, rows] for level, rows in nodes]),
+            "output": output,
         }
 
     def _forward(self, windows: np.ndarray) -> _Pass:
@@ -254,15 +263,29 @@ class Transformer:
         # Small integers get a radix sort.
         order = np.argsort(classes.astype(np.min_scalar_type(self.shape.classes)), kind="stable")
         sizes = np.bincount(classes, minlength=branches**_LEVELS)
-        bounds = (offsets_of(sizes)[:: branches ** (_LEVELS - level)].tolist() for level in range(_LEVELS))
-        nodes = [(level, slice(*run)) for level, own in enumerate(bounds) for run in pairwise(own)]
         inputs = np.ones((len(targets), self.shape.width + 1), final.dtype)
         inputs[:, :-1] = final.take(order, axis=0)
-        logits = np.empty((_LEVELS, len(targets), branches), final.dtype)
-        for (level, rows), own in zip(nodes, self.weights["output"]):
-            np.matmul(inputs[rows], own, out=logits[level, rows])
+        logits, maps = np.empty((_LEVELS * len(targets), branches), final.dtype), self.weights["output"]
+        bounds, numbers, nodes = offsets_of(sizes), count(), []
+        for level in range(_LEVELS):
+            above = level * len(targets)
+            for (start, end), node in zip(pairwise(bounds[:: branches ** (_LEVELS - level)].tolist()), numbers):
+                if start < end:
+                    rows = slice(above + start, above + end)
+                    nodes.append((node, inputs[start:end], logits[rows], rows))
+        for node, own_inputs, own_logits, _ in nodes:
+            own_inputs.dot(maps[node], own_logits)
         chosen = np.arange(0, logits.size, branches).reshape(_LEVELS, -1) + self.shape.paths.repeat(sizes, axis=1)
-        return _Choices(order, nodes, inputs, _exponentials(logits), chosen)
+        return _Choices(order, nodes, _exponentials(logits).reshape(_LEVELS, -1, branches), chosen)
+
+
+def _approach(average: np.ndarray, latest: np.ndarray, share: float) -> None:
+    """Move a running average by a share of the way to the latest values, which are overwritten."""
+    # The tiny term keeps the moments of unused embeddings from fading into slow subnormal numbers.
+    latest += 1e-20
+    latest -= average
+    latest *= share
+    average += latest
 
 
 def _biases_only(counts: np.ndarray, width: int) -> np.ndarray:

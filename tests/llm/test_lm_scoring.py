@@ -56,6 +56,24 @@ def test_gradients_equal_finite_differences(model):
     np.testing.assert_allclose(np.concatenate([gradients[name].ravel() for name in model.weights]), slopes, atol=1e-7)
 
 
+def test_only_the_nodes_on_the_way_to_a_target_are_worked_out(model):
+    choices = model._choices(np.ones((2, TINY.width)), np.array([3, 3]))
+    leaf = model.lexicon.classes[3]
+    assert [node for node, *_ in choices.nodes] == [0, 1 + leaf // 4, 3 + leaf // 2]
+
+
+def test_training_takes_the_steps_of_adam(model):
+    windows, _ = TINY.windows(np.random.default_rng(5).integers(0, IDS, 1000), np.array([0, 401, 1000]))
+    values, mean, square = model.flat_weights(), 0, 0
+    for step, batch in enumerate(np.split(windows, [96, 192]), 1):
+        gradients = model.with_weights(values).gradients(batch)
+        gradient = np.concatenate([gradients[name].ravel() for name in model.weights])
+        mean, square = 0.9 * mean + 0.1 * gradient, 0.99 * square + 0.01 * gradient**2
+        rate = 0.03 * (4 - step) / 3 * (1 - 0.99**step) ** 0.5 / (1 - 0.9**step)
+        values = values - rate * mean / (np.sqrt(square) + 1e-6)
+    np.testing.assert_allclose(model.trained(windows, 0.03).flat_weights(), values, atol=1e-7)
+
+
 def test_windows_overlap_and_make_each_token_and_the_end_a_target_once():
     offsets = np.cumsum([0, 0, 1, 3, 4, 5, 13])
     windows, firsts = TINY.windows(np.arange(26), offsets)
