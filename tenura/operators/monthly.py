@@ -14,7 +14,14 @@ from tenura.functions import day_sets
 from tenura.functions.dates import month_end, month_index, month_length, month_start, reporting_month
 from tenura.functions.intervals import each_step
 from tenura.functions.key_sets import touched_by
-from tenura.functions.rows import expand_copies, has_huge_group, join_null_safe, repeat_in_place
+from tenura.functions.rows import (
+    count_copies,
+    expand_copies,
+    has_huge_group,
+    join_null_safe,
+    may_have_hot_key,
+    repeat_in_place,
+)
 from tenura.operators.coverage import identified
 from tenura.operators.dimensions import PROFILE_COLUMNS
 from tenura.sources.schemas import CATEGORY, COUNTRY
@@ -109,6 +116,20 @@ def monthly_rows(
     return lifecycle_flags(customer_months(clustered, as_of).where(wanted)).select(*MONTHLY_COLUMNS)
 
 
+def monthly_rows_of_dimension(activity: DataFrame, dimension: DataFrame, as_of: date) -> DataFrame:
+    """The monthly table from the activity and a stored customer dimension.
+
+    A customer's months are generated in the task that joins it. Only an id with too many rows of the dimension for one
+    task has its copies counted and dealt out, which takes two more shuffles.
+    """
+    profiles = dimension.dropna(subset="customer_id").select(*PROFILE_COLUMNS)
+    hot = may_have_hot_key(profiles, ["customer_id"])
+    single = profiles.where(~hot).withColumn("copies", F.lit(1)).hint("merge")
+    counted = count_copies(profiles.where(hot), PROFILE_COLUMNS)
+    ordinary = monthly_rows(customer_coverage(activity.where(~hot)), single, as_of, spread=False)
+    return ordinary.union(monthly_rows(customer_coverage(activity.where(hot)), counted, as_of))
+
+
 def active_days_by_month(activity: DataFrame) -> DataFrame:
     """The distinct covered days of every customer and month that has any. Null ids form one customer."""
     return (

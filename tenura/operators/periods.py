@@ -29,29 +29,35 @@ def subscription_periods(activity: DataFrame) -> DataFrame:
     """The period fact: collapsed periods, with their subscription's first start and their number in it.
 
     One shuffle and one sort serve both to collapse and to number. Only a subscription with too many rows for one task
-    is collapsed beforehand.
+    is collapsed beforehand. A customer's subscriptions come out side by side, so that later steps reduce it to one row
+    before their shuffles. Only those of a customer with too many rows for one task are dealt out singly.
     """
     hot = may_have_hot_key(activity, SUBSCRIPTION_KEY)
     thinned = collapse_periods(activity.where(hot))
-    return _numbered(_latest_ends(activity.where(~hot).select(*thinned.columns).union(thinned)))
+    rows = activity.where(~hot).select(*thinned.columns).union(thinned)
+    lot = F.when(may_have_hot_key(activity, ["customer_id"]), F.xxhash64(*SUBSCRIPTION_KEY))
+    lot = lot.otherwise(F.xxhash64("customer_id"))
+    # The lot follows from the key, so naming it changes no window and lets them all use the shuffle by lot.
+    renewals = Window.partitionBy(*SUBSCRIPTION_KEY, "lot").orderBy("from_date")
+    return _numbered(_latest_ends(rows.repartition(lot).withColumn("lot", lot), renewals), renewals)
 
 
-def _latest_ends(activity: DataFrame) -> DataFrame:
+def _latest_ends(activity: DataFrame, renewals: WindowSpec) -> DataFrame:
     """The rows of ``collapse_periods``, which come out in renewal order."""
-    order = in_renewal_order().orderBy("from_date", F.desc("to_date"))
+    order = renewals.orderBy("from_date", F.desc("to_date"))
     is_latest = (F.row_number().over(order) == 1) | ~F.lag("from_date").over(order).eqNullSafe(F.col("from_date"))
     return activity.withColumn("is_latest", is_latest).where("is_latest").drop("is_latest")
 
 
-def _numbered(collapsed: DataFrame, *carried: str) -> DataFrame:
+def _numbered(collapsed: DataFrame, renewals: WindowSpec, *carried: str) -> DataFrame:
     return collapsed.select(
         *SUBSCRIPTION_KEY,
         F.expr("from_date AS subscription_period_start_date"),
         F.expr("to_date AS subscription_period_end_date"),
         F.min("from_date")
-        .over(in_renewal_order().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+        .over(renewals.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
         .alias("subscription_start_date"),
-        F.row_number().over(in_renewal_order()).cast("long").alias("subscription_period"),
+        F.row_number().over(renewals).cast("long").alias("subscription_period"),
         *carried,
     )
 
@@ -89,7 +95,7 @@ def merge_deliveries(periods: DataFrame, deliveries: DataFrame) -> DataFrame:
         .where("NOT is_second")
     )
     differs = " OR ".join(f"NOT {name} <=> old_{name}" for name in _DERIVED_COLUMNS)
-    changed = _numbered(collapsed, *carried).where(differs)
+    changed = _numbered(collapsed, in_renewal_order(), *carried).where(differs)
     return changed.selectExpr(*PERIOD_KEY, *_DERIVED_COLUMNS, f"if(was_built, 'updated', 'inserted') AS {_MARK}")
 
 

@@ -123,7 +123,11 @@ def monthly_activity(spark: SparkSession, source: str, target: str | None = None
     """
     store = Warehouse(spark, target)
     activity = periods.as_activity(store.read(PERIOD_FACT)) if store.has(PERIOD_FACT) else stg_activity(spark, source)
-    return _replace_months(store, activity, built_profiles(source, store), as_of)
+    if store.has(CUSTOMER_DIMENSION):
+        rows = monthly.monthly_rows_of_dimension(activity, store.read(CUSTOMER_DIMENSION), as_of)
+    else:
+        rows = monthly.monthly_rows(monthly.customer_coverage(activity), profiles(spark, source), as_of)
+    return _replace_months(store, rows, as_of)
 
 
 @job
@@ -171,7 +175,7 @@ def build_from_periods(store: Warehouse, customers: DataFrame, acq_orders: DataF
     activity = periods.as_activity(store.read(PERIOD_FACT))
     dimension = dimensions.dim_customer(customers, acq_orders, activity, as_of)
     dimension = store.replace(CUSTOMER_DIMENSION, dimension, *store.batches(PERIOD_FACT), as_of=as_of)
-    _replace_months(store, activity, count_copies(dimension, dimensions.PROFILE_COLUMNS), as_of)
+    _replace_months(store, monthly.monthly_rows_of_dimension(activity, dimension, as_of), as_of)
 
 
 def staging_views(spark: SparkSession, source: str) -> dict[str, DataFrame]:
@@ -209,8 +213,7 @@ def built_profiles(source: str, store: Warehouse) -> DataFrame:
     return profiles(store.spark, source)
 
 
-def _replace_months(store: Warehouse, activity: DataFrame, customers: DataFrame, as_of: date) -> DataFrame:
-    rows = monthly.monthly_rows(monthly.customer_coverage(activity), customers, as_of)
+def _replace_months(store: Warehouse, rows: DataFrame, as_of: date) -> DataFrame:
     return store.replace(MONTHLY_FACT, rows, *store.batches(PERIOD_FACT), as_of=as_of, layout=MONTHLY_LAYOUT)
 
 
