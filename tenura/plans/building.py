@@ -12,7 +12,7 @@ from tenura.operators import coverage, dimensions, master_data, monthly, periods
 from tenura.operators.staging import stage
 from tenura.plans.defaults import AS_OF
 from tenura.plans.registry import job
-from tenura.session import run_together
+from tenura.session import run_together, tasks_sized_for
 from tenura.sources.schemas import (
     CATEGORY,
     COUNTRY,
@@ -62,7 +62,9 @@ def collapse_periods(spark: SparkSession, source: str) -> DataFrame:
 @job
 def subscription_periods(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Replace the period fact: one row per renewal period, numbered within its subscription."""
-    return Warehouse(spark, target).replace(PERIOD_FACT, periods.subscription_periods(stg_activity(spark, source)))
+    activity = stg_activity(spark, source)
+    with tasks_sized_for(activity):
+        return Warehouse(spark, target).replace(PERIOD_FACT, periods.subscription_periods(activity))
 
 
 @job
@@ -76,7 +78,9 @@ def customer_bounds(spark: SparkSession, source: str) -> DataFrame:
 def dim_customer(spark: SparkSession, source: str, target: str | None = None, *, as_of: date = AS_OF) -> DataFrame:
     """Replace the customer dimension: country, acquisition category, join date and status at the as-of date."""
     sources = (stg_customers(spark, source), stg_acq_orders(spark, source), stg_activity(spark, source))
-    return Warehouse(spark, target).replace(CUSTOMER_DIMENSION, dimensions.dim_customer(*sources, as_of), as_of=as_of)
+    dimension = dimensions.dim_customer(*sources, as_of)
+    with tasks_sized_for(*sources):
+        return Warehouse(spark, target).replace(CUSTOMER_DIMENSION, dimension, as_of=as_of)
 
 
 @job
@@ -127,7 +131,8 @@ def monthly_activity(spark: SparkSession, source: str, target: str | None = None
         rows = monthly.monthly_rows_of_dimension(activity, store.read(CUSTOMER_DIMENSION), as_of)
     else:
         rows = monthly.monthly_rows(monthly.customer_coverage(activity), profiles(spark, source), as_of)
-    return _replace_months(store, rows, as_of)
+    with tasks_sized_for(activity):
+        return _replace_months(store, rows, as_of)
 
 
 @job
@@ -161,13 +166,14 @@ def build_tables(source: str, store: Warehouse, as_of: date) -> None:
     """Replace the four tables together, each from the layer below."""
     on_calendar(as_of)
     spark = store.spark
-    with store.together():
+    activity, accounts = stg_activity(spark, source), (stg_customers(spark, source), stg_acq_orders(spark, source))
+    with store.together(), tasks_sized_for(activity, *accounts):
         run_together(
             spark,
-            lambda: store.replace(PERIOD_FACT, periods.subscription_periods(stg_activity(spark, source))),
+            lambda: store.replace(PERIOD_FACT, periods.subscription_periods(activity)),
             lambda: store.replace(DATE_DIMENSION, dimensions.dim_date(dimensions.date_spine(spark))),
         )
-        build_from_periods(store, stg_customers(spark, source), stg_acq_orders(spark, source), as_of)
+        build_from_periods(store, *accounts, as_of)
 
 
 def build_from_periods(store: Warehouse, customers: DataFrame, acq_orders: DataFrame, as_of: date) -> None:

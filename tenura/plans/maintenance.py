@@ -26,6 +26,7 @@ from tenura.plans.building import (
 from tenura.plans.checking import CHECK_RESULTS
 from tenura.plans.defaults import AS_OF, FEED_AS_OF, FEED_START
 from tenura.plans.registry import job
+from tenura.session import tasks_sized_for
 from tenura.sources.batches import Batch, pending_batches
 from tenura.sources.schemas import (
     ACTIVITY_COLUMNS,
@@ -57,7 +58,9 @@ def periods_merge(spark: SparkSession, source: str, target: str | None = None) -
     """
     store = Warehouse(spark, target)
     if not store.has(PERIOD_FACT):
-        store.replace(PERIOD_FACT, periods.subscription_periods(stg_activity(spark, source)))
+        activity = stg_activity(spark, source)
+        with tasks_sized_for(activity):
+            store.replace(PERIOD_FACT, periods.subscription_periods(activity))
     _merge_periods(source, store)
     publish_tables(store, [PERIOD_FACT])
     return periods.with_change_kind(store.read(PERIOD_FACT, bookkeeping=True))
@@ -128,7 +131,8 @@ def warehouse_catch_up(
             "stg_activity": erased.reject(delivered_activity(spark, source)),
             "stg_acq_orders": stg_acq_orders(spark, source),
         }
-        build_from_periods(store, inputs["stg_customers"], inputs["stg_acq_orders"], as_of)
+        with tasks_sized_for(store.read(PERIOD_FACT)):
+            build_from_periods(store, inputs["stg_customers"], inputs["stg_acq_orders"], as_of)
         store.replace(CHECK_RESULTS, quality.run_checks(inputs | store.read_together(BUILT_TABLES)), as_of=as_of)
     tables = publish_tables(store)
     return trends.country_months(tables[PERIOD_FACT], tables[CUSTOMER_DIMENSION], tables[MONTHLY_FACT])

@@ -1,14 +1,19 @@
 """Starting a Spark session and sharing it between writes. The library itself works with any session."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import ExitStack, contextmanager
+from math import ceil
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 Result = TypeVar("Result")
 
+# The input rows that one task of a build is meant to sort: about 100 MB in memory.
+ROWS_PER_TASK = 1_000_000
+
 _OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 
 SETTINGS = {
@@ -42,6 +47,28 @@ def write_without_sorting(spark: SparkSession) -> None:
         spark.conf.set(_OPEN_FILES, SETTINGS[_OPEN_FILES])
 
 
+@contextmanager
+def tasks_sized_for(*tables: DataFrame) -> Iterator[None]:
+    """Let the steps that run within the block take more tasks as the tables grow, not larger ones.
+
+    Spark has a fixed number of shuffle partitions, and sizes tasks by compressed bytes. Ids and dates compress so well
+    that its defaults give a task many millions of rows. A session's own value of a setting is left as it is.
+    """
+    conf, rows = tables[0].sparkSession.conf, sum(table.count() for table in tables)
+    partitions = max(int(conf.get("spark.sql.shuffle.partitions")), ceil(rows / ROWS_PER_TASK))
+    settings = {
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": partitions,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
+        "spark.sql.files.maxPartitionBytes": "32m",
+    }
+    with ExitStack() as restore:
+        for key, value in settings.items():
+            if conf.get(key, None) is None:
+                conf.set(key, value)
+                restore.callback(conf.unset, key)
+        yield
+
+
 def run_together(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
     """Submit independent steps at once, so that the tail of one doesn't leave the cluster idle.
 
