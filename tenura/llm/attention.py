@@ -27,6 +27,8 @@ Weights = dict[str, np.ndarray]
 
 _LEVELS = 3
 _SCORED_WINDOWS = 1536
+# The layers' arrays for more windows than this leave the cache, and are fetched from the system anew for each batch.
+_FORWARD_WINDOWS = 384
 _TRAINED_WINDOWS = 96
 # Logits are held within this range, which spares each softmax the search for its largest.
 _MAX_LOGIT = 40.0
@@ -171,10 +173,15 @@ class Transformer:
     def log_probabilities(self, windows: np.ndarray) -> np.ndarray:
         """The natural log of each target's probability, with one row per window and zero for the filling."""
         scores = np.empty((len(windows), self.shape.stride), self.weights["output"].dtype)
+        final = np.empty((scores[:_SCORED_WINDOWS].size, self.shape.width), scores.dtype)
+        room = self._room_for_choices(final)
         for start in range(0, len(windows), _SCORED_WINDOWS):
             batch = windows[start : start + _SCORED_WINDOWS]
             targets = batch[:, -self.shape.stride :].ravel()
-            choices = self._choices(self._forward(batch).final, targets)
+            for first in range(0, len(batch), _FORWARD_WINDOWS):
+                piece = self._forward(batch[first : first + _FORWARD_WINDOWS]).final
+                final[first * self.shape.stride :][: len(piece)] = piece
+            choices = self._choices(final[: len(targets)], targets, room)
             steps = np.log(choices.odds.take(choices.chosen) / _row_sums(choices.odds))
             logs = self.lexicon.log_shares.take(targets).astype(scores.dtype)
             logs[choices.order] += steps.sum(axis=0)
@@ -258,14 +265,19 @@ class Transformer:
         final = attended + hidden @ weights["contract"]
         return _Pass(states, own, queries, attention, gathered, attended, hidden, final)
 
-    def _choices(self, final: np.ndarray, targets: np.ndarray) -> _Choices:
+    def _room_for_choices(self, final: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Arrays for the inputs and logits of so many final states, which one batch can pass on to the next."""
+        inputs = np.ones((len(final), self.shape.width + 1), final.dtype)
+        return inputs, np.empty((_LEVELS * len(final), self.shape.branches), final.dtype)
+
+    def _choices(self, final: np.ndarray, targets: np.ndarray, room: tuple[np.ndarray, ...] = ()) -> _Choices:
         classes, branches = self.lexicon.classes.take(targets), self.shape.branches
         # Small integers get a radix sort.
         order = np.argsort(classes.astype(np.min_scalar_type(self.shape.classes)), kind="stable")
         sizes = np.bincount(classes, minlength=branches**_LEVELS)
-        inputs = np.ones((len(targets), self.shape.width + 1), final.dtype)
-        inputs[:, :-1] = final.take(order, axis=0)
-        logits, maps = np.empty((_LEVELS * len(targets), branches), final.dtype), self.weights["output"]
+        inputs, logits = room or self._room_for_choices(final)
+        inputs[: len(targets), :-1] = final.take(order, axis=0)
+        logits, maps = logits[: _LEVELS * len(targets)], self.weights["output"]
         bounds, numbers, nodes = offsets_of(sizes), count(), []
         for level in range(_LEVELS):
             above = level * len(targets)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tenura.llm.attention import Lexicon, Shape, Transformer
 from tenura.llm.runtime import share, spread
 from tenura.llm.subwords import Subwords, unpacked
-from tenura.llm.texts import in_chunks, offsets_of, segment_sums, split_words
+from tenura.llm.texts import in_chunks, offsets_of, raw_bytes, segment_sums, split_words
 from tenura.llm.training import most_frequent
 from tenura.sources.scratch import materialize, scratch_scope
 
@@ -73,9 +73,10 @@ class CorpusModel:
         word_counts, count = materialize(_word_counts(texts)), texts.count()
         distinct, words = word_counts.selectExpr("count(*)", "coalesce(sum(count), 0)").first()
         lexicon = Lexicon.of(_subword_counts(word_counts, subwords, tokenizer.size), count, tokenizer.spellings, shape)
+        frequent = share(documents.sparkSession, _FrequentWords.of(word_counts, FREQUENT_WORDS, tokenizer))
         with scratch_scope():
             # Ids are small numbers that rarely repeat in runs, which Snappy hardly shrinks.
-            windows = materialize(_training_windows(texts, subwords, shape), compression="zstd")
+            windows = materialize(_training_windows(texts, subwords, frequent, shape), compression="zstd")
             transformer = _train(Transformer.untrained(shape, lexicon), windows, schedule)
         return cls(transformer, subwords, word_counts, count, words + count, distinct + (count > 0))
 
@@ -87,8 +88,7 @@ class CorpusModel:
         training. A null or blank text is the end alone. Repeated rows and null ids are scored like any other, equal
         texts tie, other columns are ignored, and an empty table gives no rows.
         """
-        short = self.word_counts.where(F.octet_length("word") <= _FREQUENT_WORD_BYTES)
-        frequent = _FrequentWords.of(most_frequent(short, frequent_words).toArrow(), self.subwords.value)
+        frequent = _FrequentWords.of(self.word_counts, frequent_words, self.subwords.value)
         shared, subwords = share(documents.sparkSession, (self.transformer, frequent)), self.subwords
 
         def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -120,7 +120,8 @@ class _FrequentWords(NamedTuple):
     ids: pa.Array
 
     @classmethod
-    def of(cls, counted: pa.Table, subwords: Subwords) -> Self:
+    def of(cls, word_counts: DataFrame, limit: int, subwords: Subwords) -> Self:
+        counted = most_frequent(word_counts.where(F.octet_length("word") <= _FREQUENT_WORD_BYTES), limit).toArrow()
         words = counted["word"].combine_chunks()
         return cls(words, counted["count"].to_numpy(), _packed_ids(words, subwords))
 
@@ -200,13 +201,15 @@ def _subword_counts(word_counts: DataFrame, subwords: Broadcast, size: int) -> n
     return np.bincount(table[0].to_numpy(), table[1].to_numpy(), size)
 
 
-def _training_windows(texts: DataFrame, subwords: Broadcast, shape: Shape) -> DataFrame:
+def _training_windows(texts: DataFrame, subwords: Broadcast, frequent: Broadcast, shape: Shape) -> DataFrame:
     """The distinct windows of all texts, cut as for scoring. Copies give the same ones, so they are learnt once."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in in_chunks(batches):
             words, offsets = split_words(chunk["text"])
-            ids, word_offsets = _encode(words.dictionary_encode(), subwords.value)
+            words = words.dictionary_encode()
+            _, word_ids = frequent.value.look_up(words.dictionary, subwords.value)
+            ids, word_offsets = unpacked(word_ids.take(words.indices))
             windows, _ = shape.windows(ids, word_offsets[offsets])
             row_type = pa.binary(windows.shape[1] * windows.itemsize)
             packed = pa.Array.from_buffers(row_type, len(windows), [None, pa.py_buffer(windows.ravel())])
@@ -245,5 +248,5 @@ def _with_turn(windows: DataFrame) -> DataFrame:
 
 def _in_turn(shard: pa.Table) -> np.ndarray:
     """A shard's windows as a matrix, shuffled in a way that doesn't depend on how they arrived."""
-    packed = shard.sort_by("turn")["window"].to_numpy()
-    return np.frombuffer(b"".join(packed), np.int32).reshape(len(shard), -1)
+    content, _ = raw_bytes(shard["window"].combine_chunks())
+    return content.view(np.int32).reshape(len(shard), -1).take(np.argsort(shard["turn"].to_numpy()), axis=0)

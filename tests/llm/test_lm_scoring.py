@@ -2,6 +2,7 @@
 
 import math
 import random
+import tracemalloc
 import zlib
 from collections import Counter
 from dataclasses import replace
@@ -105,6 +106,40 @@ def test_logits_that_would_overflow_still_give_finite_scores(model):
     assert np.isfinite(extreme.log_probabilities(np.arange(28).reshape(4, 7))).all()
 
 
+def test_many_windows_are_scored_in_little_memory_and_as_they_are_in_small_groups():
+    rng, shape = np.random.default_rng(6), Shape()
+    model = Transformer.untrained(shape, Lexicon.of(rng.integers(0, 50, IDS), 5, list(map(str, range(IDS))), shape))
+    flat = model.flat_weights()
+    model = model.with_weights(flat + 0.1 * rng.standard_normal(len(flat), np.float32))
+    windows, _ = shape.windows(rng.integers(0, IDS, 43_000), np.array([0, 43_000]))
+    tracemalloc.start()
+    try:
+        scores = model.log_probabilities(windows)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 11 << 20
+    in_groups = np.concatenate([model.log_probabilities(group) for group in np.array_split(windows, 50)])
+    np.testing.assert_allclose(scores, in_groups, atol=1e-5)
+
+
+def test_training_windows_take_the_ids_of_frequent_words_from_their_table(spark, monkeypatch):
+    tabulate, targets = lm_scoring._FrequentWords.of, []
+
+    def marking(word_counts, limit, subwords):
+        return tabulate(word_counts, 1, subwords)._replace(ids=pa.array([b"\7\0\0\0"], pa.large_binary()))
+
+    def recording(model, windows, schedule):
+        targets.extend(np.frombuffer(windows.first().window, np.int32)[-Shape().stride :].tolist())
+        return model
+
+    monkeypatch.setattr(lm_scoring._FrequentWords, "of", marking)
+    monkeypatch.setattr(lm_scoring, "_train", recording)
+    fitted = CorpusModel.fit(documents(spark, [(0, "The zeppelin the")]))
+    rare, _ = fitted.subwords.value.encode(pa.array([" zeppelin"]))
+    assert [target for target in targets if target != FILLING] == [7, *rare.tolist(), 7, BOUNDARY]
+
+
 def test_training_in_shards_learns_word_order(spark):
     rng, phrases = random.Random(2), ["the cat sat down", "a dog ran off", "the bird flew away", "a fish swam by"]
     texts = [" ".join(rng.choices(phrases, k=30)) for _ in range(1001)]
