@@ -11,8 +11,9 @@ three steps down a tree (Morin and Bengio, 2005), so a thousand classes cost thi
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from functools import cached_property
-from itertools import count, pairwise
+from functools import cache, cached_property
+from itertools import count
+from math import prod
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -26,10 +27,15 @@ BOUNDARY, FILLING = -1, -2
 Weights = dict[str, np.ndarray]
 
 _LEVELS = 3
-_SCORED_WINDOWS = 1536
-# The layers' arrays for more windows than this leave the cache, and are fetched from the system anew for each batch.
-_FORWARD_WINDOWS = 384
+_SCORED_WINDOWS = 3072
 _TRAINED_WINDOWS = 96
+# With more than these at once, the arrays of the layers, of the tree and of Adam leave a core's cache.
+_FORWARD_WINDOWS = 96
+_CHOSEN_TARGETS = 3072
+_UPDATED_WEIGHTS = 32_768
+_CACHE_LINE_BYTES = 64
+# For a node with up to this many targets, a call of its own costs more than padding them to this number.
+_STACKED_TARGETS = 24
 # Logits are held within this range, which spares each softmax the search for its largest.
 _MAX_LOGIT = 40.0
 
@@ -77,6 +83,13 @@ class Shape:
         """The branch that leads to each leaf, with one row per level."""
         return np.indices((self.branches,) * _LEVELS).reshape(_LEVELS, -1)
 
+    @cached_property
+    def spans(self) -> np.ndarray:
+        """For each node, from the root down: its level, its first leaf and the one after its last, as three rows."""
+        levels, leaves = ((level, self.branches ** (_LEVELS - level)) for level in range(_LEVELS)), self.paths.shape[1]
+        nodes = [(level, first, first + size) for level, size in levels for first in range(0, leaves, size)]
+        return np.array(nodes).T.copy()
+
     @cached_property
     def cells(self) -> np.ndarray:
         """The flat position of each value in the matrix of embeddings."""
@@ -121,28 +134,70 @@ class Lexicon(NamedTuple):
 
 
 class _Pass(NamedTuple):
-    """What a forward pass computes. All but ``states`` and ``attention`` have one row per target."""
+    """The arrays that a forward pass fills, and the next one fills again.
+
+    ``keys`` are the states transposed, and ``spare`` is room for two more arrays like ``attention``. Those from ``own``
+    on have one row per target. ``mask`` and ``zeros`` are constants at full size, which spares NumPy broadcasting them.
+    """
 
     states: np.ndarray
+    keys: np.ndarray
+    attention: np.ndarray
+    mask: np.ndarray
+    spare: np.ndarray
     own: np.ndarray
     queries: np.ndarray
-    attention: np.ndarray
     gathered: np.ndarray
     attended: np.ndarray
-    hidden: np.ndarray
     final: np.ndarray
+    hidden: np.ndarray
+    zeros: np.ndarray
+
+    @classmethod
+    def blank(cls, shape: Shape, windows: int, dtype: np.dtype) -> Self:
+        attention, targets = (windows, shape.stride, shape.window), windows * shape.stride
+        sizes = [(windows, shape.window, shape.width), (windows, shape.width, shape.window)]
+        sizes += [attention, attention, (2, *attention), *[(targets, shape.width)] * 5, *[(targets, shape.hidden)] * 2]
+        arrays = cls(*(_aligned_zeros(size, dtype) for size in sizes))
+        arrays.mask[:] = shape.mask
+        return arrays
+
+
+class _Stack(NamedTuple):
+    """The first targets of each node of the last level, padded so that one call multiplies them all.
+
+    ``members`` numbers the targets by node and place, and ``inputs`` has theirs, or zeros in the padding. ``slots`` is
+    each target's flat position among the members, and means nothing for a target that found no place.
+    """
+
+    members: np.ndarray
+    inputs: np.ndarray
+    slots: np.ndarray
+
+    @classmethod
+    def of(cls, inputs: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> Self:
+        """Stack the nodes' runs of ``inputs``, whose last row is the padding."""
+        places = np.arange(_STACKED_TARGETS)
+        members = np.where(places < sizes[:, None], starts[:, None] + places, len(inputs) - 1)
+        slots = (np.arange(0, members.size, _STACKED_TARGETS) - starts).repeat(sizes)
+        return cls(members, inputs.take(members, axis=0), slots + np.arange(len(slots)))
+
+    def unstack(self, stacked: np.ndarray, out: np.ndarray) -> None:
+        """Give each target the row of its slot."""
+        _take_rows(stacked.reshape(self.members.size, -1), self.slots, out)
 
 
 class _Choices(NamedTuple):
     """The choices that lead to each target's class, with the targets put in the ``order`` of their classes.
 
-    ``nodes`` has the number of each node that targets pass through, with views of their inputs and odds and the rows
-    that they take in the odds of all levels. Inputs are the final states and a one for the biases. ``odds`` is by
-    level, target and branch, and ``chosen`` the flat positions of the taken ones.
+    ``nodes`` has the number of each node that targets pass through and that the ``stack`` doesn't settle, with views of
+    their inputs and odds and the rows that they take in the odds of all levels. Inputs are the final states and a one
+    for the biases. ``odds`` is by level, target and branch, and ``chosen`` the flat positions of the taken ones.
     """
 
     order: np.ndarray
     nodes: list[tuple[int, np.ndarray, np.ndarray, slice]]
+    stack: _Stack | None
     odds: np.ndarray
     chosen: np.ndarray
 
@@ -172,38 +227,41 @@ class Transformer:
 
     def log_probabilities(self, windows: np.ndarray) -> np.ndarray:
         """The natural log of each target's probability, with one row per window and zero for the filling."""
-        scores = np.empty((len(windows), self.shape.stride), self.weights["output"].dtype)
-        final = np.empty((scores[:_SCORED_WINDOWS].size, self.shape.width), scores.dtype)
-        room = self._room_for_choices(final)
+        scores = np.empty((len(windows), self.shape.stride), self._dtype)
+        final = _aligned_zeros((scores[:_SCORED_WINDOWS].size, self.shape.width), scores.dtype)
+        seen, room = None, self._room_for_choices(_CHOSEN_TARGETS)
         for start in range(0, len(windows), _SCORED_WINDOWS):
             batch = windows[start : start + _SCORED_WINDOWS]
-            targets = batch[:, -self.shape.stride :].ravel()
+            rows, targets = self.lexicon.rows.take(batch[:, :-1]), batch[:, -self.shape.stride :].ravel()
             for first in range(0, len(batch), _FORWARD_WINDOWS):
-                piece = self._forward(batch[first : first + _FORWARD_WINDOWS]).final
-                final[first * self.shape.stride :][: len(piece)] = piece
-            choices = self._choices(final[: len(targets)], targets, room)
-            steps = np.log(choices.odds.take(choices.chosen) / _row_sums(choices.odds))
-            logs = self.lexicon.log_shares.take(targets).astype(scores.dtype)
-            logs[choices.order] += steps.sum(axis=0)
+                seen = self._forward(rows[first : first + _FORWARD_WINDOWS], seen)
+                final[first * self.shape.stride :][: len(seen.final)] = seen.final
+            logs, order = self.lexicon.log_shares.take(targets).astype(scores.dtype), self._in_order_of_class(targets)
+            for first in range(0, len(order), _CHOSEN_TARGETS):
+                choices = self._choices(final, targets, room, order[first : first + _CHOSEN_TARGETS])
+                logs[choices.order] += np.log(choices.odds.take(choices.chosen) / _row_sums(choices.odds)).sum(axis=0)
             logs *= targets != FILLING
             scores[start : start + len(batch)] = logs.reshape(len(batch), -1)
         return scores
 
     def trained(self, windows: np.ndarray, learning_rate: float) -> Self:
         """The model after one pass of Adam over the windows in their order, at a rate that falls linearly to zero."""
-        values = self.flat_weights()
-        model = self.with_weights(values)
-        mean, square, gradient, change = np.zeros((4, len(values)), values.dtype)
+        initial = self.flat_weights()
+        values, mean, square, gradient = (_aligned_zeros(initial.shape, initial.dtype) for _ in range(4))
+        values[:] = initial
+        model, gradients = self.with_weights(values), self.with_weights(gradient).weights
+        # The first embeddings are those of classes whose ids all have their own, so nothing ever moves them.
+        firsts = range(self.lexicon.rows.min() * self.shape.width, len(values), _UPDATED_WEIGHTS)
+        blocks = [[whole[first:][:_UPDATED_WEIGHTS] for whole in (values, mean, square, gradient)] for first in firsts]
+        spare = _aligned_zeros((_UPDATED_WEIGHTS,), values.dtype)
+        seen = _Pass.blank(self.shape, _TRAINED_WINDOWS, values.dtype)
+        room = self._room_for_choices(len(seen.final))
         starts = range(0, len(windows), _TRAINED_WINDOWS)
         for step, start in enumerate(starts, 1):
-            gradients = model.gradients(windows[start : start + _TRAINED_WINDOWS])
-            np.concatenate([gradients[name].ravel() for name in self.weights], out=gradient)
-            _approach(square, np.square(gradient, out=change), 0.01)
-            _approach(mean, gradient, 0.1)
+            model._fill_gradients(gradients, windows[start : start + _TRAINED_WINDOWS], seen, room)
             rate = learning_rate * (1 - (step - 1) / len(starts)) * (1 - 0.99**step) ** 0.5 / (1 - 0.9**step)
-            np.sqrt(square, out=change)
-            change += 1e-6
-            values -= np.divide(np.multiply(mean, rate, out=gradient), change, out=change)
+            for block in blocks:
+                _adam_step(*block, rate, spare)
         return model
 
     def flat_weights(self) -> np.ndarray:
@@ -218,77 +276,156 @@ class Transformer:
 
     def gradients(self, windows: np.ndarray) -> Weights:
         """The gradient of the targets' mean negative log probability."""
-        weights, seen, stride = self.weights, self._forward(windows), self.shape.stride
-        targets = windows[:, -stride:].ravel()
-        order, nodes, logits, chosen = self._choices(seen.final, targets)
-        # From here on, each name holds the gradient with respect to the forward pass's value of that name.
-        logits /= _row_sums(logits)[..., None]
+        gradients = {name: np.empty_like(values) for name, values in self.weights.items()}
+        self._fill_gradients(gradients, windows)
+        return gradients
+
+    @property
+    def _dtype(self) -> np.dtype:
+        return self.weights["output"].dtype
+
+    def _fill_gradients(
+        self, gradients: Weights, windows: np.ndarray, seen: _Pass | None = None, room: tuple[np.ndarray, ...] = ()
+    ) -> None:
+        weights, stride = self.weights, self.shape.stride
+        rows, targets = self.lexicon.rows.take(windows[:, :-1]), windows[:, -stride:].ravel()
+        seen, by_window = self._forward(rows, seen), (len(windows), stride, -1)
+        # From here on, each name holds the gradient with respect to the forward pass's value of that name. It is
+        # written over a value that is no longer needed, whose array is still in the cache.
+        final = self._through_choices(seen.final, targets, gradients["output"], room)
+        np.matmul(seen.hidden.T, final, out=gradients["contract"])
+        is_active = (seen.hidden > 0).view(np.uint8)
+        hidden = np.matmul(final, weights["contract"].T.copy(), out=seen.hidden)
+        hidden *= is_active
+        np.matmul(seen.attended.T, hidden, out=gradients["expand"])
+        attended = np.matmul(hidden, weights["expand"].T.copy(), out=seen.attended)
+        attended += final
+        np.matmul(seen.gathered.T, attended, out=gradients["value"])
+        gathered = np.matmul(attended, weights["value"].T.copy(), out=seen.gathered).reshape(by_window)
+        affinities, spare = seen.spare
+        np.matmul(gathered, seen.keys, out=affinities)
+        affinities -= _repeated_row_sums(np.multiply(affinities, seen.attention, out=spare), spare)
+        affinities *= seen.attention
+        queries = np.matmul(affinities, seen.states, out=final.reshape(by_window)).reshape(final.shape)
+        states = np.matmul(seen.attention.mT, gathered, out=seen.states)
+        states += np.matmul(affinities.mT, seen.queries.reshape(by_window), out=seen.keys.reshape(states.shape))
+        np.matmul(seen.own.T, queries, out=gradients["query_key"])
+        own = np.matmul(queries, weights["query_key"].T.copy(), out=seen.own)
+        own += attended
+        states[:, -stride:] += own.reshape(by_window)
+        self._add_up_by_row(rows.ravel(), states, gradients["embeddings"])
+
+    def _through_choices(
+        self, final: np.ndarray, targets: np.ndarray, output: np.ndarray, room: tuple[np.ndarray, ...]
+    ) -> np.ndarray:
+        """Replace the final states with their gradient, and fill ``output`` with that of the nodes' maps."""
+        order, nodes, stack, logits, chosen = self._choices(final, targets, room)
+        logits /= _repeated_row_sums(logits, np.empty_like(logits))
         logits.reshape(-1)[chosen] -= 1
-        logits[:, np.flatnonzero(targets[order] == FILLING)] = 0
-        logits *= 1 / int(np.count_nonzero(targets != FILLING))
-        output, maps, final = np.zeros_like(weights["output"]), weights["output"][:, :-1].mT, np.empty_like(seen.final)
+        filling = (targets.take(order) == FILLING).nonzero()[0]
+        logits[:, filling] = 0
+        logits *= 1 / (len(targets) - len(filling))
+        output.fill(0)
+        maps = self.weights["output"][:, :-1].mT
         by_level = np.empty((_LEVELS * len(final), self.shape.width), final.dtype)
+        if stack:
+            stacked, last = _take_rows(logits[-1], stack.members), slice(-len(stack.members), None)
+            np.matmul(stack.inputs.mT, stacked, out=output[last])
+            stack.unstack(stacked @ maps[last].copy(), by_level[-len(final) :])
         for node, own_inputs, own_logits, rows in nodes:
             own_inputs.T.dot(own_logits, output[node])
             own_logits.dot(maps[node], by_level[rows])
-        final[order] = by_level.reshape(_LEVELS, *final.shape).sum(axis=0)
-        hidden = (final @ weights["contract"].T) * (seen.hidden > 0)
-        attended = final + hidden @ weights["expand"].T
-        gathered = (attended @ weights["value"].T).reshape(len(windows), stride, -1)
-        attention = gathered @ seen.states.mT
-        affinities = seen.attention * (attention - _row_sums(attention * seen.attention)[..., None])
-        queries = (affinities @ seen.states).reshape(seen.own.shape)
-        states = seen.attention.mT @ gathered + affinities.mT @ seen.queries.reshape(gathered.shape)
-        states[:, -stride:] += (attended + queries @ weights["query_key"].T).reshape(gathered.shape)
-        cells = self.shape.cells.take(self.lexicon.rows.take(windows[:, :-1]), axis=0)
-        embeddings = np.bincount(cells.ravel(), states.ravel(), weights["embeddings"].size).astype(states.dtype)
-        return {
-            "embeddings": embeddings.reshape(weights["embeddings"].shape),
-            "query_key": seen.own.T @ queries,
-            "value": seen.gathered.T @ attended,
-            "expand": seen.attended.T @ hidden,
-            "contract": seen.hidden.T @ final,
-            "output": output,
-        }
-
-    def _forward(self, windows: np.ndarray) -> _Pass:
-        weights, shape = self.weights, self.shape
-        states = weights["embeddings"].take(self.lexicon.rows.take(windows[:, :-1]), axis=0)
-        own = states[:, -shape.stride :].reshape(-1, shape.width)
-        queries = own @ weights["query_key"]
-        attention = _exponentials(queries.reshape(len(windows), shape.stride, -1) @ states.mT)
-        attention *= shape.mask
-        attention /= _row_sums(attention)[..., None]
-        gathered = (attention @ states).reshape(own.shape)
-        attended = own + gathered @ weights["value"]
-        hidden = np.maximum(attended @ weights["expand"], 0)
-        final = attended + hidden @ weights["contract"]
-        return _Pass(states, own, queries, attention, gathered, attended, hidden, final)
-
-    def _room_for_choices(self, final: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Arrays for the inputs and logits of so many final states, which one batch can pass on to the next."""
-        inputs = np.ones((len(final), self.shape.width + 1), final.dtype)
-        return inputs, np.empty((_LEVELS * len(final), self.shape.branches), final.dtype)
-
-    def _choices(self, final: np.ndarray, targets: np.ndarray, room: tuple[np.ndarray, ...] = ()) -> _Choices:
-        classes, branches = self.lexicon.classes.take(targets), self.shape.branches
+        total, *lower = by_level.reshape(_LEVELS, *final.shape)
+        for level in lower:
+            total += level
+        places = np.empty_like(order)
+        places[order] = np.arange(len(order))
+        return _take_rows(total, places, final)
+
+    def _add_up_by_row(self, rows: np.ndarray, states: np.ndarray, embeddings: np.ndarray) -> None:
+        """Fill ``embeddings`` with the sum of the states of each row. Only the few rows that occur are added up."""
+        used, places = (np.bincount(rows) > 0).nonzero()[0], np.empty(len(embeddings), np.intp)
+        places[used] = np.arange(len(used))
+        sums = np.bincount(self.shape.cells.take(places.take(rows), axis=0).ravel(), states.ravel())
+        embeddings.fill(0)
+        embeddings[used] = sums.astype(states.dtype).reshape(len(used), -1)
+
+    def _forward(self, rows: np.ndarray, seen: _Pass | None = None) -> _Pass:
+        """Run the layers on windows given as their embeddings' rows, in the arrays of an earlier pass if they fit."""
+        weights, shape, by_window = self.weights, self.shape, (len(rows), self.shape.stride, -1)
+        if seen is None or len(seen.states) != len(rows):
+            seen = _Pass.blank(shape, len(rows), self._dtype)
+        states, keys, attention, mask, spare, own, queries, gathered, attended, final, hidden, zeros = seen
+        _take_rows(weights["embeddings"], rows, states)
+        # A small product is up to three times slower if its second factor is a transposed view.
+        keys[:] = states.mT
+        own.reshape(by_window)[:] = states[:, -shape.stride :]
+        np.matmul(own, weights["query_key"], out=queries)
+        _exponentials(np.matmul(queries.reshape(by_window), keys, out=attention))
+        attention *= mask
+        attention /= _repeated_row_sums(attention, spare[0])
+        np.matmul(attention, states, out=gathered.reshape(by_window))
+        np.matmul(gathered, weights["value"], out=attended)
+        attended += own
+        np.maximum(np.matmul(attended, weights["expand"], out=hidden), zeros, out=hidden)
+        np.matmul(hidden, weights["contract"], out=final)
+        final += attended
+        return seen
+
+    def _room_for_choices(self, targets: int) -> tuple[np.ndarray, np.ndarray]:
+        """Arrays for the inputs and logits of so many targets, which one batch can pass on to the next."""
+        inputs = np.zeros((targets + 1, self.shape.width + 1), self._dtype)
+        inputs[:-1, -1] = 1
+        return inputs, _aligned_zeros((_LEVELS * targets, self.shape.branches), self._dtype)
+
+    def _in_order_of_class(self, targets: np.ndarray) -> np.ndarray:
         # Small integers get a radix sort.
-        order = np.argsort(classes.astype(np.min_scalar_type(self.shape.classes)), kind="stable")
-        sizes = np.bincount(classes, minlength=branches**_LEVELS)
-        inputs, logits = room or self._room_for_choices(final)
-        inputs[: len(targets), :-1] = final.take(order, axis=0)
-        logits, maps = logits[: _LEVELS * len(targets)], self.weights["output"]
-        bounds, numbers, nodes = offsets_of(sizes), count(), []
-        for level in range(_LEVELS):
-            above = level * len(targets)
-            for (start, end), node in zip(pairwise(bounds[:: branches ** (_LEVELS - level)].tolist()), numbers):
-                if start < end:
-                    rows = slice(above + start, above + end)
-                    nodes.append((node, inputs[start:end], logits[rows], rows))
-        for node, own_inputs, own_logits, _ in nodes:
-            own_inputs.dot(maps[node], own_logits)
-        chosen = np.arange(0, logits.size, branches).reshape(_LEVELS, -1) + self.shape.paths.repeat(sizes, axis=1)
-        return _Choices(order, nodes, _exponentials(logits).reshape(_LEVELS, -1, branches), chosen)
+        return self.lexicon.classes.take(targets).astype(np.min_scalar_type(self.shape.classes)).argsort(kind="stable")
+
+    def _choices(
+        self, final: np.ndarray, targets: np.ndarray, room: tuple[np.ndarray, ...] = (), order: np.ndarray | None = None
+    ) -> _Choices:
+        """The choices of all targets, or of those in one stretch of their ``order`` by class."""
+        order = self._in_order_of_class(targets) if order is None else order
+        classes, branches = self.lexicon.classes.take(targets.take(order)), self.shape.branches
+        inputs, logits = room or self._room_for_choices(len(order))
+        inputs[: len(order), :-1] = final.take(order, axis=0)
+        logits, maps = logits[: _LEVELS * len(order)], self.weights["output"]
+        starts, ends = classes.searchsorted(self.shape.spans[1:])
+        sizes, last, stack, nodes = ends - starts, slice(-(branches ** (_LEVELS - 1)), None), None, []
+        # A single row is multiplied by another routine than several, so padding it would change its rounding.
+        is_stacked = (sizes[last] > 1) & (sizes[last] <= _STACKED_TARGETS)
+        if 2 * np.count_nonzero(is_stacked) > len(is_stacked):
+            stack = _Stack.of(inputs, starts[last], sizes[last])
+            stack.unstack(stack.inputs @ maps[last], logits[-len(order) :])
+            sizes[last][is_stacked] = 0
+        left = sizes.nonzero()[0]
+        bounds = starts.take(left), ends.take(left), self.shape.spans[0].take(left) * len(order)
+        for node, start, end, above in zip(left.tolist(), *(bound.tolist() for bound in bounds)):
+            own_inputs, rows = inputs[start:end], slice(above + start, above + end)
+            nodes.append((node, own_inputs, own_inputs.dot(maps[node], logits[rows]), rows))
+        chosen = np.arange(0, logits.size, branches).reshape(_LEVELS, -1)
+        chosen += self.shape.paths.take(classes, axis=1)
+        return _Choices(order, nodes, stack, _exponentials(logits).reshape(_LEVELS, -1, branches), chosen)
+
+
+def _adam_step(
+    values: np.ndarray, mean: np.ndarray, square: np.ndarray, gradient: np.ndarray, rate: float, spare: np.ndarray
+) -> None:
+    """Update the values and their two moments in place. The gradient is overwritten."""
+    change = spare[: len(values)]
+    _approach(square, np.square(gradient, out=change), 0.01)
+    _approach(mean, gradient, 0.1)
+    np.sqrt(square, out=change)
+    change += 1e-6
+    values -= np.divide(np.multiply(mean, rate, out=gradient), change, out=change)
+
+
+def _aligned_zeros(shape: tuple[int, ...], dtype: np.dtype) -> np.ndarray:
+    """Zeros that start on a cache line, so that no vector instruction has to touch two."""
+    size = prod(shape) * dtype.itemsize
+    memory = np.zeros(size + _CACHE_LINE_BYTES, np.uint8)
+    return memory[-memory.ctypes.data % _CACHE_LINE_BYTES :][:size].view(dtype).reshape(shape)
 
 
 def _approach(average: np.ndarray, latest: np.ndarray, share: float) -> None:
@@ -308,9 +445,33 @@ def _biases_only(counts: np.ndarray, width: int) -> np.ndarray:
 
 
 def _exponentials(logits: np.ndarray) -> np.ndarray:
-    return np.exp(np.clip(logits, -_MAX_LOGIT, _MAX_LOGIT, out=logits), out=logits)
+    if logits.max() > _MAX_LOGIT or logits.min() < -_MAX_LOGIT:
+        logits.clip(-_MAX_LOGIT, _MAX_LOGIT, out=logits)
+    return np.exp(logits, out=logits)
+
+
+@cache
+def _ones(shape: tuple[int, ...], dtype: np.dtype) -> np.ndarray:
+    return np.ones(shape, dtype)
+
+
+def _repeated_row_sums(values: np.ndarray, out: np.ndarray) -> np.ndarray:
+    """Each row's sum in all its places, since broadcasting along short rows is slow.
+
+    The second column of zeros is there because NumPy doesn't hand a product over a single one to BLAS.
+    """
+    length = values.shape[-1]
+    sums = np.zeros((values.size // length, 2), values.dtype)
+    sums[:, 0] = _row_sums(values).ravel()
+    np.matmul(sums, _ones((2, length), values.dtype), out=out.reshape(-1, length))
+    return out
 
 
 def _row_sums(values: np.ndarray) -> np.ndarray:
     """Sums over the last axis as a matrix product, which is several times faster for short rows."""
-    return (values.reshape(-1, values.shape[-1]) @ np.ones(values.shape[-1], values.dtype)).reshape(values.shape[:-1])
+    return (values.reshape(-1, values.shape[-1]) @ _ones(values.shape[-1:], values.dtype)).reshape(values.shape[:-1])
+
+
+def _take_rows(matrix: np.ndarray, rows: np.ndarray, out: np.ndarray | None = None) -> np.ndarray:
+    """Copy rows, the last standing in for any beyond it. In its default mode, ``take`` would go through a buffer."""
+    return matrix.take(rows, axis=0, out=out, mode="clip")

@@ -5,7 +5,8 @@ that of a plain word-count model, as a yardstick. Word counts, subword counts an
 of every training document.
 """
 
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from math import ceil, log
 from typing import NamedTuple, Self
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenura.llm.attention import Lexicon, Shape, Transformer
-from tenura.llm.runtime import share, spread
+from tenura.llm.runtime import share
 from tenura.llm.subwords import Subwords, unpacked
 from tenura.llm.texts import in_chunks, offsets_of, raw_bytes, segment_sums, split_words
 from tenura.llm.training import most_frequent
@@ -29,6 +30,10 @@ FREQUENT_WORDS = 200_000
 
 _FREQUENT_WORD_BYTES = 40
 _COMBINED_WORDS = 1_000_000
+# Arrow hashes all frequent words anew for each look-up, so one serves this much text.
+_LOOKED_UP_BYTES = 8 << 20
+_SHARDS_PER_TASK = 4
+_WEIGHTS_PER_ROW = 16
 _SCORES = "doc_id long, n_tokens long, score double, n_known long, log_counts double, rare_words array<string>"
 
 
@@ -92,8 +97,9 @@ class CorpusModel:
         shared, subwords = share(documents.sparkSession, (self.transformer, frequent)), self.subwords
 
         def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for chunk in in_chunks(batches):
-                yield _score_chunk(chunk, subwords.value, *shared.value)
+            transformer, table = shared.value
+            for chunk, words in _look_up(batches, table, subwords.value):
+                yield _score_chunk(chunk, words, transformer)
 
         texts = documents.selectExpr("bigint(doc_id) AS doc_id", "string(text) AS text")
         scored = materialize(texts.mapInArrow(score, _SCORES).withColumn("row", F.monotonically_increasing_id()))
@@ -125,30 +131,50 @@ class _FrequentWords(NamedTuple):
         words = counted["word"].combine_chunks()
         return cls(words, counted["count"].to_numpy(), _packed_ids(words, subwords))
 
-    def look_up(self, distinct: pa.Array, subwords: Subwords) -> tuple[np.ndarray, pa.Array]:
-        """The count of each distinct word, or zero if it is not among these, and its packed ids."""
-        # Arrow hashes the second argument, so that is the shorter one.
-        places = pc.index_in(self.words, distinct).fill_null(-1).to_numpy()
-        found, counts = np.flatnonzero(places >= 0), np.zeros(len(distinct), np.int64)
-        counts[places[found]] = self.counts[found]
-        rare = np.flatnonzero(counts == 0)
-        ids = pa.concat_arrays([self.ids.take(found), _packed_ids(distinct.take(rare), subwords)])
-        positions = np.empty(len(distinct), np.intp)
-        positions[np.append(places[found], rare)] = np.arange(len(distinct))
-        return counts, ids.take(positions)
-
-
-def _score_chunk(
-    chunk: pa.RecordBatch, subwords: Subwords, transformer: Transformer, frequent: _FrequentWords
-) -> pa.RecordBatch:
-    words, offsets = split_words(chunk["text"])
-    words = words.dictionary_encode()
-    counts, packed = frequent.look_up(words.dictionary, subwords)
-    ids, word_offsets = unpacked(packed.take(words.indices))
-    windows, window_offsets = transformer.shape.windows(ids, word_offsets[offsets])
+    def extended(self, words: Sequence[pa.Array], subwords: Subwords) -> tuple[Self, np.ndarray]:
+        """This table with the rare ones among the words added at a count of zero, and each word's place in it."""
+        # A dictionary is in the order of first appearance, so the frequent words keep their places.
+        coded = pa.concat_arrays([self.words.cast(words[0].type), *words]).dictionary_encode()
+        rare = coded.dictionary[len(self.words) :]
+        ids = pa.concat_arrays([self.ids, _packed_ids(rare, subwords)])
+        table = self._replace(words=coded.dictionary, counts=np.pad(self.counts, (0, len(rare))), ids=ids)
+        return table, coded.indices.to_numpy()[len(self.words) :]
+
+
+class _Words(NamedTuple):
+    """Texts' words end to end as their places in a table, and the offsets between the texts."""
+
+    table: _FrequentWords
+    places: np.ndarray
+    offsets: np.ndarray
+
+    def windows(self, shape: Shape) -> tuple[np.ndarray, np.ndarray]:
+        """The windows over the texts' ids, and the offsets between the texts."""
+        ids, word_offsets = unpacked(self.table.ids.take(self.places))
+        return shape.windows(ids, word_offsets[self.offsets])
+
+
+def _look_up(
+    batches: Iterator[pa.RecordBatch], frequent: _FrequentWords, subwords: Subwords
+) -> Iterator[tuple[pa.RecordBatch, _Words]]:
+    """Each chunk of the batches with its words. Several chunks share a table, so their rare words are encoded once."""
+    chunks = in_chunks(batches)
+    for first in chunks:
+        held, size = [first], first.nbytes
+        while size < _LOOKED_UP_BYTES and (more := next(chunks, None)) is not None:
+            held.append(more)
+            size += more.nbytes
+        words, offsets = zip(*(split_words(chunk["text"]) for chunk in held))
+        table, places = frequent.extended(words, subwords)
+        for chunk, start, own in zip(held, offsets_of(list(map(len, words))), offsets):
+            yield chunk, _Words(table, places[start : start + own[-1]], own)
+
+
+def _score_chunk(chunk: pa.RecordBatch, words: _Words, transformer: Transformer) -> pa.RecordBatch:
+    table, places, offsets = words
+    windows, window_offsets = words.windows(transformer.shape)
     logs = transformer.log_probabilities(windows)
-    codes = words.indices.to_numpy()
-    is_rare = (counts == 0)[codes]
+    is_rare = (table.counts == 0).take(places)
     rare = segment_sums(is_rare, offsets)
     return pa.record_batch(
         {
@@ -156,17 +182,12 @@ def _score_chunk(
             "n_tokens": np.diff(offsets) + 1,
             "score": segment_sums(logs.ravel(), window_offsets * logs.shape[1]) / log(10),
             "n_known": np.diff(offsets) - rare,
-            "log_counts": segment_sums(np.log10(2.0 * counts + 1)[codes], offsets),
-            "rare_words": pa.ListArray.from_arrays(offsets_of(rare), words.dictionary.take(codes[is_rare])),
+            "log_counts": segment_sums(np.log10(2.0 * table.counts.take(places) + 1), offsets),
+            "rare_words": pa.ListArray.from_arrays(offsets_of(rare), table.words.take(places[is_rare])),
         }
     )
 
 
-def _encode(words: pa.DictionaryArray, subwords: Subwords) -> tuple[np.ndarray, np.ndarray]:
-    """The ids of words, each with a space before it, and the offsets between the words."""
-    return unpacked(_packed_ids(words.dictionary, subwords).take(words.indices))
-
-
 def _packed_ids(words: pa.Array, subwords: Subwords) -> pa.Array:
     return subwords.packed_ids(pc.binary_replace_slice(words, 0, 0, " "))
 
@@ -192,7 +213,7 @@ def _subword_counts(word_counts: DataFrame, subwords: Broadcast, size: int) -> n
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros(size)
         for chunk in in_chunks(batches):
-            ids, offsets = _encode(chunk["text"].dictionary_encode(), subwords.value)
+            ids, offsets = unpacked(_packed_ids(chunk["text"], subwords.value))
             totals += np.bincount(ids, np.repeat(chunk["count"].to_numpy(), np.diff(offsets)), size)
         yield pa.record_batch({"id": np.flatnonzero(totals), "count": totals[totals > 0]})
 
@@ -205,12 +226,8 @@ def _training_windows(texts: DataFrame, subwords: Broadcast, frequent: Broadcast
     """The distinct windows of all texts, cut as for scoring. Copies give the same ones, so they are learnt once."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in in_chunks(batches):
-            words, offsets = split_words(chunk["text"])
-            words = words.dictionary_encode()
-            _, word_ids = frequent.value.look_up(words.dictionary, subwords.value)
-            ids, word_offsets = unpacked(word_ids.take(words.indices))
-            windows, _ = shape.windows(ids, word_offsets[offsets])
+        for _, words in _look_up(batches, frequent.value, subwords.value):
+            windows, _ = words.windows(shape)
             row_type = pa.binary(windows.shape[1] * windows.itemsize)
             packed = pa.Array.from_buffers(row_type, len(windows), [None, pa.py_buffer(windows.ravel())])
             yield pa.record_batch({"window": packed.cast(pa.binary())})
@@ -222,23 +239,35 @@ def _train(model: Transformer, windows: DataFrame, schedule: Schedule) -> Transf
     count = windows.count()
     if not count:
         return model
-    dealt = windows.withColumn("shard", F.pmod(F.xxhash64("window"), F.lit(ceil(count / schedule.shard_windows))))
-    model = model.trained(_in_turn(_with_turn(dealt.where("shard = 0")).toArrow()), schedule.first_rate)
+    shards = ceil(count / schedule.shard_windows)
+    shard = F.pmod(F.xxhash64("window"), F.lit(shards)).cast("int")
+    model = model.trained(_in_turn(_with_turn(windows.where(shard == 0)).toArrow()), schedule.first_rate)
+    # Shards go to the tasks in turn. So each has about as many, and few enough to tell them apart without a sort.
+    partitions = int(windows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(min(shards, partitions), ceil(shards / _SHARDS_PER_TASK))
+    dealt = windows.repartitionById(tasks, shard % tasks).withColumn("shard", shard)
     for _ in range(schedule.epochs):
         model = _average_of_shards(model, dealt, schedule.later_rate)
     return model
 
 
 def _average_of_shards(model: Transformer, dealt: DataFrame, learning_rate: float) -> Transformer:
-    start = share(dealt.sparkSession, model)
-
-    def train(shard: pa.Table) -> pa.Table:
-        values = start.value.trained(_in_turn(shard), learning_rate).flat_weights()
-        return pa.table({"place": np.arange(len(values), dtype=np.int32), "value": values})
-
-    trained = _with_turn(spread(dealt, "shard")).groupBy("shard").applyInArrow(train, "place int, value float")
-    averages = trained.groupBy("place").agg(F.avg("value").cast("float")).toArrow().sort_by("place")
-    return model.with_weights(averages[1].to_numpy())
+    """Train on each shard, all of which has to be in one partition. Weights travel several to a row, to save rows."""
+    start, size = share(dealt.sparkSession, model), len(model.flat_weights())
+    columns, rows = [f"value_{number}" for number in range(_WEIGHTS_PER_ROW)], ceil(size / _WEIGHTS_PER_ROW)
+
+    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shards = defaultdict(list)
+        for batch in batches:
+            for number in batch["shard"].unique():
+                shards[number.as_py()].append(batch.filter(pc.equal(batch["shard"], number)))
+        for shard in map(pa.Table.from_batches, shards.values()):
+            values = start.value.trained(_in_turn(shard), learning_rate).flat_weights()
+            yield pa.record_batch([np.arange(rows), *np.resize(values, (len(columns), rows))], ["place", *columns])
+
+    trained = _with_turn(dealt).mapInArrow(train, ", ".join(["place long", *(f"{name} float" for name in columns)]))
+    averages = trained.groupBy("place").avg(*columns).toArrow().sort_by("place").columns[1:]
+    return model.with_weights(np.concatenate([column.to_numpy() for column in averages])[:size].astype(np.float32))
 
 
 def _with_turn(windows: DataFrame) -> DataFrame:

@@ -10,10 +10,12 @@ from dataclasses import replace
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from tenura.llm import jobs, lm_scoring
+from tenura.llm import attention, jobs, lm_scoring
 from tenura.llm.attention import BOUNDARY, FILLING, Lexicon, Shape, Transformer
 from tenura.llm.lm_scoring import CorpusModel, Schedule
+from tenura.llm.subwords import Subwords
 from tenura.sources.files import Location
 from tests.llm.corpus import corpus_sql, documents, odd_rows, prose, words_of
 from tests.support import bag, nearly, tuples
@@ -30,6 +32,17 @@ def model():
     return untrained.with_weights(flat + 0.3 * rng.normal(size=len(flat)))
 
 
+@pytest.fixture
+def full_size():
+    """A model of the default shape, and five batches of windows in which a few ids are frequent and most are rare."""
+    rng, shape, chances = np.random.default_rng(7), Shape(), 1 / np.arange(1, 6001)
+    ids = rng.choice(len(chances), 5500, p=chances / chances.sum())
+    untrained = Transformer.untrained(shape, Lexicon.of(1e6 * chances, 5, list(map(str, range(len(chances)))), shape))
+    flat = untrained.flat_weights()
+    windows, _ = shape.windows(ids, np.array([0, 100, 2000, len(ids)]))
+    return untrained.with_weights(flat + 0.1 * rng.normal(size=len(flat))), windows
+
+
 def counts_by_hand(training, rows):
     counts = Counter(token for _, text in training for token in [*words_of(text), None])
     for doc_id, text in rows:
@@ -75,6 +88,69 @@ def test_training_takes_the_steps_of_adam(model):
     np.testing.assert_allclose(model.trained(windows, 0.03).flat_weights(), values, atol=1e-7)
 
 
+def test_nodes_with_few_targets_share_their_products_and_get_the_same_gradients(full_size, monkeypatch):
+    model, batch = full_size[0], full_size[1][:96]
+    targets = batch[:, -model.shape.stride :].ravel()
+    final = np.ones((len(targets), model.shape.width))
+    assert len(model._choices(final, targets).nodes) < 50
+    gradients, scores = model.gradients(batch), model.log_probabilities(batch)
+    monkeypatch.setattr(attention, "_STACKED_TARGETS", 0)
+    assert len(model._choices(final, targets).nodes) > 100
+    np.testing.assert_allclose(scores, model.log_probabilities(batch), rtol=0, atol=1e-12)
+    for name, one_by_one in model.gradients(batch).items():
+        np.testing.assert_allclose(gradients[name], one_by_one, rtol=0, atol=1e-14)
+
+
+def test_a_full_size_model_takes_the_steps_of_adam_in_its_reused_arrays(full_size):
+    model, windows = full_size
+    values, mean, square = model.flat_weights(), 0, 0
+    for step, batch in enumerate(np.split(windows, [96, 192, 288, 384]), 1):
+        gradients = model.with_weights(values).gradients(batch)
+        gradient = np.concatenate([gradients[name].ravel() for name in model.weights])
+        mean, square = 0.9 * mean + 0.1 * gradient, 0.99 * square + 0.01 * gradient**2
+        rate = 0.03 * (6 - step) / 5 * (1 - 0.99**step) ** 0.5 / (1 - 0.9**step)
+        values = values - rate * mean / (np.sqrt(square) + 1e-6)
+    np.testing.assert_allclose(model.trained(windows, 0.03).flat_weights(), values, rtol=0, atol=1e-10)
+
+
+@pytest.mark.parametrize("frequent", [[], ["the", "unused"]])
+def test_small_batches_share_one_look_up_of_their_words(frequent, monkeypatch):
+    subwords, words, pack, encoded = Subwords(), pa.array(frequent, pa.string()), lm_scoring._packed_ids, []
+    table = lm_scoring._FrequentWords(words, np.full(len(words), 9), pack(words, subwords))
+    texts = [["The zeppelin", None], [" "], [], ["zeppelin the blimp", "Blimp"]]
+
+    def recording(rare, subwords):
+        encoded.append(rare.to_pylist())
+        return pack(rare, subwords)
+
+    monkeypatch.setattr(lm_scoring, "_packed_ids", recording)
+    batches = (pa.record_batch({"text": pa.array(own, pa.string())}) for own in texts)
+    for own, (_, found) in zip(texts, lm_scoring._look_up(batches, table, subwords), strict=True):
+        expected = [word for text in own for word in words_of(text)]
+        assert found.table.words.take(found.places).to_pylist() == expected
+        assert found.table.counts[found.places].tolist() == [9 * (word in frequent) for word in expected]
+        assert found.table.ids.take(found.places) == pack(pa.array(expected, pa.string()), subwords)
+    assert encoded == [[word for word in ("the", "zeppelin", "blimp") if word not in frequent]]
+
+
+def test_more_shards_take_more_tasks_and_each_counts_once_in_the_average(spark, model, monkeypatch):
+    model, average, calls = model.with_weights(model.flat_weights().astype("f4")), lm_scoring._average_of_shards, []
+    rows = np.random.default_rng(8).integers(0, IDS, (2100, TINY.window + 1), np.int32)
+
+    def recording(start, dealt, learning_rate):
+        calls.append((start, lm_scoring._with_turn(dealt).withColumn("task", F.spark_partition_id()).toPandas()))
+        return average(start, dealt, learning_rate)
+
+    monkeypatch.setattr(lm_scoring, "_average_of_shards", recording)
+    windows = spark.createDataFrame(pa.table({"window": [row.tobytes() for row in rows]}))
+    trained = lm_scoring._train(model, windows, Schedule(shard_windows=100))
+    [(start, dealt)] = calls
+    assert sorted(dealt.groupby("task").shard.nunique()) == [3, 3, 3, 4, 4, 4]
+    shards = (lm_scoring._in_turn(pa.table(shard)) for _, shard in dealt.groupby("shard"))
+    by_hand = [start.trained(shard, Schedule().later_rate).flat_weights() for shard in shards]
+    np.testing.assert_allclose(trained.flat_weights(), np.mean(by_hand, axis=0, dtype=np.float64), rtol=1e-6)
+
+
 def test_windows_overlap_and_make_each_token_and_the_end_a_target_once():
     offsets = np.cumsum([0, 0, 1, 3, 4, 5, 13])
     windows, firsts = TINY.windows(np.arange(26), offsets)
